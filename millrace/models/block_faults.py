@@ -1,7 +1,7 @@
 """Learn from labelled blocks what the log lines of a faulty block look like."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +28,10 @@ def score_blocks(lines: DataFrame, labels: DataFrame) -> DataFrame:
     if measured["faulty"] in (0, measured["labelled"]):
         score = F.lit((measured["faulty"] + 1) / (measured["labelled"] + 2))
     else:
-        features = array_to_vector(F.col("symptoms"))
         regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-        model = regression.fit(examples.withColumn("features", features))
-        blocks = model.transform(blocks.withColumn("features", features))
-        score = vector_to_array(F.col("probability"))[1]
+        model = regression.fit(examples.withColumn("features", array_to_vector(F.col("symptoms"))))
+        weighted = (F.col("symptoms")[index] * weight for index, weight in enumerate(model.coefficients))
+        score = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
     return blocks.select("block_id", "line_count", score.alias("score"))
 
 

@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.ranking import top_per_group
+
 
 def section(report: str, rows: DataFrame, label: Column | str, **values: str) -> DataFrame:
     """``rows`` as the name of their report, a text ``label``, and the given columns under new names."""
@@ -16,3 +18,10 @@ def section(report: str, rows: DataFrame, label: Column | str, **values: str) ->
 def summary(*sections: DataFrame) -> DataFrame:
     """All sections below each other. A value that a section lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), sections)
+
+
+def preview(reports: DataFrame, rows: int) -> None:
+    """Print the ``rows`` rows with the largest values of each report in a summary."""
+    order = [F.desc(name) for name in reversed(reports.drop("report", "label").columns)]
+    shown = top_per_group(reports, ["report"], [*order, "label"], rows).orderBy("report", "place").drop("place")
+    shown.show(shown.count(), truncate=False)

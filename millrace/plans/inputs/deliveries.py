@@ -7,7 +7,7 @@ Lines come as rows of ``file_id``, ``feed``, ``line_no`` and ``line``. Each feed
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.delimited import field_text, split_fields
@@ -17,6 +17,7 @@ from millrace.operators.ranking import greatest_per_key
 from millrace.session import run_together
 from millrace.sources import files, tables
 from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.workspace import output_folder
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -29,6 +30,10 @@ class Feed:
     table: tables.Table
     ids: tuple[str, ...] = ()
 
+    def folder(self, spark: SparkSession, output_dir: str | None) -> str:
+        """Where the feed's table and quarantine are kept."""
+        return output_folder(spark, output_dir, f"stored_{self.name}")
+
 
 TWEET_FEED = Feed("tweets", tables.TWEETS)
 TRIP_FEED = Feed("trips", tables.TAXI_TRIPS, ids=("trip_id",))
@@ -71,6 +76,12 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(*LINE_KEY, "line", "reason")
 
 
+def quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines rejected so far."""
+    schema = "file_id bigint, line_no bigint, line string, reason string"
+    return spark.read.schema(schema).parquet(f"{folder}/quarantine")
+
+
 def _append_new(rows: DataFrame, path: str, delivery: DataFrame) -> DataFrame:
     """Append the rows whose line the table lacks, and return the table.
 

@@ -7,30 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.inputs import deliveries, inference, quality
 from millrace.sources.tables import CSV_LINES, LOG_LINES, MOVIES, RATINGS, TAXI_TRIPS, TWEETS
-from millrace.sources.workspace import output_folder
 
 
 def tweet_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered tweets into a table of text columns, setting broken lines aside."""
-    folder = output_folder(spark, output_dir, "delivered_tweets")
+    folder = deliveries.TWEET_FEED.folder(spark, output_dir)
     return deliveries.load(CSV_LINES.read(spark, data_dir), deliveries.TWEET_FEED, folder)
 
 
 def trip_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered trips into a typed table, setting invalid lines aside."""
-    folder = output_folder(spark, output_dir, "delivered_trips")
+    folder = deliveries.TRIP_FEED.folder(spark, output_dir)
     return deliveries.load(CSV_LINES.read(spark, data_dir), deliveries.TRIP_FEED, folder)
 
 
 def rating_delivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered ratings into a stored copy of the ratings, keeping the latest per user and movie."""
-    folder = output_folder(spark, output_dir, "merged_ratings")
+    folder = deliveries.RATING_FEED.folder(spark, output_dir)
     return deliveries.merge_ratings(RATINGS.read(spark, data_dir), CSV_LINES.read(spark, data_dir), folder)
 
 
 def movie_catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply delivered corrections and new titles to a stored copy of the catalog."""
-    folder = output_folder(spark, output_dir, "movie_catalog")
+    folder = deliveries.MOVIE_FEED.folder(spark, output_dir)
     return deliveries.upsert_movies(MOVIES.read(spark, data_dir), CSV_LINES.read(spark, data_dir), folder)
 
 

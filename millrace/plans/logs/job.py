@@ -59,11 +59,12 @@ def log_monitor_job(
     return monitor.read()
 
 
-def monitor_feed(feed: DataFrame, output_dir: str, run_seconds: float = float("inf")) -> DataFrame:
+def monitor_feed(feed: DataFrame, output_dir: str, run_seconds: float | None = None) -> DataFrame:
     """Monitor a stream of ``received_at`` and ``line`` that cannot be replayed, such as a socket.
 
     One stream does nothing but land the lines in files, and the reports read those. So there is one
     connection, all reports see the same lines, and every landed line counts once across restarts.
+    Without ``run_seconds`` the monitor runs until it is interrupted.
     """
     spark = feed.sparkSession
     folder = output_folder(spark, output_dir, "log_monitor")

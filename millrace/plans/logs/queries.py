@@ -13,7 +13,7 @@ from millrace.models.block_faults import score_blocks
 from millrace.models.log_templates import discover_templates
 from millrace.plans.logs import reports, streams
 from millrace.sources.tables import BLOCK_LABELS, LOG_LINES
-from millrace.sources.workspace import output_folder
+from millrace.sources.workspace import output_folder, save_table
 from millrace.streaming.outputs import StreamOutput
 from millrace.streaming.runner import final_result
 
@@ -31,9 +31,7 @@ def _replay(
 def log_field_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every line's time, level, component, block, address and size, saved as a Parquet table."""
     fields = reports.field_table(LOG_LINES.read(spark, data_dir))
-    path = output_folder(spark, output_dir, "log_fields")
-    fields.write.parquet(path, mode="overwrite")
-    return spark.read.schema(fields.schema).parquet(path)
+    return save_table(fields, output_folder(spark, output_dir, "log_fields"))
 
 
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

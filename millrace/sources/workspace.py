@@ -38,17 +38,22 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{output_dir.rstrip('/')}/{name}" if output_dir else new_folder(spark, name)
 
 
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` by ``rows``, and return them as saved."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a work table, which is kept until the application ends.
 
     This cuts the lineage in a way that survives the loss of executors. It also shows the planner the
     true size: a join broadcasts the table only if it is small, and can otherwise split skewed keys.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "work")
-    rows.write.parquet(path)
-    files.remove_on_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = new_folder(rows.sparkSession, "work")
+    stored = save_table(rows, path)
+    files.remove_on_exit(rows.sparkSession, path)
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -30,13 +30,13 @@ def final_result(output: StreamOutput) -> DataFrame:
     return output.read()
 
 
-def run_live(*outputs: StreamOutput, seconds: float = float("inf")) -> None:
-    """Keep the outputs current for ``seconds``, and let batches under way finish before stopping.
+def run_live(*outputs: StreamOutput, seconds: float | None = None) -> None:
+    """Keep the outputs current for ``seconds`` or without end, and let batches under way finish before stopping.
 
     If one stream fails, the others are stopped and its error is raised.
     """
     with _running(outputs, live=True) as queries:
-        deadline = time.monotonic() + seconds
+        deadline = float("inf") if seconds is None else time.monotonic() + seconds
         while time.monotonic() < deadline and all(query.isActive for query in queries):
             time.sleep(_POLL_SECONDS)
         for query in queries:
