@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from millrace.functions import clock
 
 # The patterns of the log format; the groups hold the values.
-DATE_AND_TIME = r"^(\d{6})\s(\d{6})"
 LEVEL = r"\d+\s+\d+\s+\d+\s+(\w+)"
 COMPONENT = r"\s([\w.$]+):"
 BLOCK = r"(blk_-?\d+)"
@@ -26,8 +25,7 @@ PROBLEM_LEVELS = ("WARN", "ERROR", "FATAL")
 
 def event_seconds(line: Column) -> Column:
     """The time at the very start of the line as epoch seconds (UTC, 2000-2099); null if absent or invalid."""
-    digits = F.concat(F.regexp_extract(line, DATE_AND_TIME, 1), F.regexp_extract(line, DATE_AND_TIME, 2))
-    return clock.parse_seconds(digits, clock.SHORT_YEAR)
+    return clock.parse_seconds(F.substring(line, 1, len(clock.SHORT_YEAR)), clock.SHORT_YEAR)
 
 
 def event_time(line: Column) -> Column:
@@ -62,7 +60,8 @@ def hostname(line: Column) -> Column:
 
 def block_size(line: Column) -> Column:
     """The first size in bytes; null if there is none or it exceeds 64 bits."""
-    return F.regexp_extract(line, SIZE, 1).try_cast("bigint")
+    # Most lines have no size, and a cast that fails costs far more than this test.
+    return F.when(line.contains("size"), F.regexp_extract(line, SIZE, 1).try_cast("bigint"))
 
 
 def transfer_hosts(line: Column) -> tuple[Column, Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import logtext
+from millrace.operators.joins import lookup
 from millrace.sources.workspace import materialize, materialize_and_measure
 
 WILDCARD = "<*>"
@@ -73,7 +74,7 @@ def _combined(shapes: DataFrame, *more: Column) -> DataFrame:
 def _mask_variable_words(shapes: DataFrame, max_variants: int) -> DataFrame:
     family = F.concat_ws(" ", F.size("words"), F.slice("words", 1, _FIXED_WORDS))
     shapes = shapes.withColumn("words", F.split(_tidy(F.col("template")), " ")).withColumn("family", family)
-    variables = materialize(
+    variables = (
         shapes.select("family", F.posexplode("words").alias("position", "word"))
         .groupBy("family", "position")
         .agg(F.count_distinct("word").alias("variants"))
@@ -84,7 +85,7 @@ def _mask_variable_words(shapes: DataFrame, max_variants: int) -> DataFrame:
     masked = F.transform(
         "words", lambda word, position: F.when(F.array_contains("variable", position), WILDCARD).otherwise(word)
     )
-    return shapes.join(variables, "family", "left").withColumn("template", F.array_join(masked, " "))
+    return lookup(shapes, variables, ["family"], "left").withColumn("template", F.array_join(masked, " "))
 
 
 def _complete_cut_lines(templates: DataFrame, common: DataFrame) -> DataFrame:

@@ -1,84 +1,107 @@
-"""Recommend movies from what people watch around the same time (item-based neighbours).
+"""Recommend what people of the same taste watch.
 
-Every step is linear in the number of ratings: no user is compared with the whole catalog, and a
-user's movies are linked along their history rather than with each other.
+Users are sorted into taste groups: at first by the genre they favour most unusually, and then by the group
+whose viewing best explains their own (a mixture of multinomials, fitted by hard EM). A user is given
+the group's most viewed movies that they haven't seen. Every step is linear in the number of ratings; no
+user is compared with other users or with the whole catalog.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.graph.links import both_directions
+from millrace.functions.genres import GENRES, genre_bits, has_genre
+from millrace.operators.joins import Lookup, lookup
 from millrace.operators.ordered import sum_before
 from millrace.operators.ranking import top_per_group
-from millrace.sources.workspace import materialize, materialize_and_measure
 
-# A longer history is dealt into strands of about this many movies, each of which one task sorts.
-_STRAND_LENGTH = 10_000
+# Per movie, the columns with its number of viewers in each group.
+_GROUPS = [f"group_{index}" for index in range(len(GENRES))]
 
-# Viewers added to every movie's count, which weakens the evidence of movies that few have seen.
-_PRIOR_VIEWERS = 10
+# Viewers added to every count, so that a movie which a group hasn't seen yet doesn't rule the group out.
+_PRIOR_VIEWERS = 0.1
 
-# Movies per page of the popularity list, and the number of parts into which equally popular ones are split.
-_PAGE = 32
+# Movies per page of a group's list, and the number of parts into which equally popular ones are split.
+_PAGE = 16
 _TIE_PARTS = 64
 
 
-def recommend(history: DataFrame, users: DataFrame, k: int = 10, reach: int = 3, neighbours: int = 20) -> DataFrame:
+def recommend(history: DataFrame, movies: DataFrame, users: DataFrame, k: int = 10, refits: int = 1) -> DataFrame:
     """``k`` unseen movies for each of ``users``, as ``user_id``, ``place`` and ``movie_id``.
 
-    ``history`` has one row per user and movie, with ``rated_at``. The model keeps, for each movie, the
-    ``neighbours`` movies most often seen within ``reach`` steps of it. Lists that it cannot fill are
-    completed by popularity, so they are short only if the user has seen nearly everything.
+    ``history`` has one row per user and movie, and at least one for each of ``users``. ``movies`` is the
+    catalog. A list is short only if the user has seen nearly every movie in ``history``.
     """
-    lengths = materialize(history.groupBy("user_id").agg(F.count("*").alias("length")))
-    viewers = materialize(history.groupBy("movie_id").agg(F.count("*").alias("viewers")))
-    model = materialize(_neighbours(history.join(lengths, "user_id"), viewers, reach, neighbours))
-    scores = (
-        history.join(users, "user_id", "left_semi")
-        .join(model, "movie_id")
-        .groupBy("user_id", F.col("neighbour").alias("movie_id"))
-        .agg(F.sum("strength").alias("score"))
-    )
-    chosen = materialize(_best_unseen(scores, history, k))
-    unfilled, measured = materialize_and_measure(
-        users.join(chosen.where(F.col("place") == k), "user_id", "left_anti").join(lengths, "user_id", "left"),
-        count=F.count("*"),
-    )
-    if measured["count"]:
-        fillers = _popular(unfilled, viewers, k).join(chosen, ["user_id", "movie_id"], "left_anti")
-        chosen = _best_unseen(chosen.drop("place").unionByName(fillers), history, k)
-    return chosen.select("user_id", "place", "movie_id")
-
-
-def _neighbours(history: DataFrame, viewers: DataFrame, reach: int, neighbours: int) -> DataFrame:
-    """Strengths are whole millionths, so that their sums don't depend on the order of adding."""
-    strand = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("length") / _STRAND_LENGTH))
-    in_order = Window.partitionBy("user_id", strand).orderBy("rated_at", "movie_id")
-    following = F.array(*(F.lead("movie_id", step).over(in_order) for step in range(1, reach + 1)))
-    steps = (
-        history.select(F.col("movie_id").alias("src"), following.alias("following"))
-        .select("src", F.explode("following").alias("dst"))
-        .where(F.isnotnull("dst"))
-    )
-    together = both_directions(steps).groupBy("src", "dst").count().toDF("movie_id", "neighbour", "together")
-    strength = F.ceil(F.col("together") * 1e6 / (F.col("viewers") + _PRIOR_VIEWERS))
-    return (
-        top_per_group(together, ["movie_id"], [F.desc("together"), "neighbour"], neighbours)
-        .join(viewers, "movie_id")
-        .select("movie_id", "neighbour", strength.alias("strength"))
+    catalog = _viewed_movies(history, movies)
+    seen = lookup(history.select("user_id", "movie_id"), users, ["user_id"], "left_semi")
+    groups = _likeliest_groups(catalog.join_to(seen, ["movie_id"]), _genre_evidence(catalog))
+    viewers = _viewers_per_group(seen, groups)
+    for _ in range(refits):
+        groups = _likeliest_groups(viewers.join_to(seen, ["movie_id"]), _viewing_evidence(viewers))
+        viewers = _viewers_per_group(seen, groups)
+    return _first_unseen(groups.table, _pages(catalog.table.join(viewers.table, "movie_id", "left")), seen, k)
+
+
+def _viewed_movies(history: DataFrame, movies: DataFrame) -> Lookup:
+    """Each movie's ``viewers`` and genres, measured for the viewings in all and of each genre."""
+    viewed = history.groupBy("movie_id").agg(F.count("*").alias("viewers")).join(movies, "movie_id", "left")
+    per_genre = {genre: F.sum(F.when(has_genre("genre_bits", genre), F.col("viewers"))) for genre in GENRES}
+    described = viewed.select("movie_id", "viewers", genre_bits("genres").alias("genre_bits"))
+    return Lookup.of(described, viewings=F.sum("viewers"), **per_genre)
+
+
+def _genre_evidence(catalog: Lookup) -> list[Column]:
+    """Per genre, by how many standard deviations a user has seen more of it than chance would have it."""
+    shares = (((catalog.measured[genre] or 0) + 1) / ((catalog.measured["viewings"] or 0) + 2) for genre in GENRES)
+    return [
+        (F.count_if(has_genre("genre_bits", genre)) - F.count("*") * share) / math.sqrt(share * (1 - share))
+        for genre, share in zip(GENRES, shares)
+    ]
+
+
+def _viewing_evidence(viewers: Lookup) -> list[Column]:
+    """Per group, the log-likelihood of a user's movies."""
+    prior = _PRIOR_VIEWERS * (viewers.measured["rows"] + 1)
+    return [
+        F.sum(F.log((F.col(group) + _PRIOR_VIEWERS) / ((viewers.measured[group] or 0) + prior))) for group in _GROUPS
+    ]
+
+
+def _likeliest_groups(seen: DataFrame, evidence: list[Column]) -> Lookup:
+    """Each user's ``group``, the one with the greatest evidence, and the ``length`` of their history."""
+    return Lookup.of(
+        seen.groupBy("user_id")
+        .agg(F.count("*").alias("length"), F.array(*evidence).alias("evidence"))
+        .selectExpr("user_id", "length", "array_position(evidence, array_max(evidence)) - 1 AS group")
     )
 
 
-def _best_unseen(scores: DataFrame, history: DataFrame, k: int) -> DataFrame:
-    unseen = scores.join(history, ["user_id", "movie_id"], "left_anti")
-    return top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], k)
+def _viewers_per_group(seen: DataFrame, groups: Lookup) -> Lookup:
+    counts = (F.count_if(F.col("group") == index).alias(name) for index, name in enumerate(_GROUPS))
+    viewers = groups.join_to(seen, ["user_id"]).groupBy("movie_id").agg(*counts)
+    return Lookup.of(viewers, **{name: F.sum(name) for name in _GROUPS})
 
 
-def _popular(users: DataFrame, viewers: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the most viewed movies to include ``k`` unseen ones, scored below all others."""
-    tier = F.struct(-F.col("viewers"), F.pmod("movie_id", F.lit(_TIE_PARTS)))
-    ranked = sum_before(viewers, "movie_id", tier, F.lit(1), "rank")
-    pages = ranked.select("movie_id", F.floor(F.col("rank") / _PAGE).alias("page"), (-F.col("rank")).alias("score"))
-    last_page = F.floor((F.nvl("length", F.lit(0)) + k) / _PAGE)
-    wanted = users.select("user_id", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
-    return wanted.join(materialize(pages), "page").drop("page")
+def _pages(viewers: DataFrame) -> DataFrame:
+    """Each group's list of all movies, most viewed by the group and then by everyone first, in pages."""
+    listed = viewers.select("movie_id", "viewers", F.posexplode(F.array(*_GROUPS)).alias("group", "in_group"))
+    tier = F.struct(-F.nvl("in_group", F.lit(0)), -F.col("viewers"), F.pmod("movie_id", F.lit(_TIE_PARTS)))
+    return (
+        sum_before(listed, ["movie_id"], tier, F.lit(1), "rank", keys=["group"])
+        .groupBy("group", F.floor(F.col("rank") / _PAGE).alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "movie_id")))["movie_id"].alias("movies"))
+    )
+
+
+def _first_unseen(users: DataFrame, pages: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """A user who has seen n movies finds ``k`` new ones among the first n + ``k`` of the list."""
+    needed = F.sequence(F.lit(0), F.floor((F.col("length") + k - 1) / _PAGE))
+    # The pages of a very long history are spread over tasks before they are opened.
+    wanted = users.select("user_id", "group", F.explode(needed).alias("page")).repartition("user_id", "page")
+    unseen = (
+        lookup(wanted, pages, ["group", "page"])
+        .select("user_id", "page", F.posexplode("movies").alias("line", "movie_id"))
+        .join(seen, ["user_id", "movie_id"], "left_anti")
+    )
+    return top_per_group(unseen, ["user_id"], ["page", "line"], k).select("user_id", "place", "movie_id")

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import Lookup
 from millrace.operators.regression import ridge_per_group
-from millrace.sources.workspace import materialize, materialize_and_measure
+from millrace.sources.workspace import materialize_and_measure
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
@@ -21,8 +22,8 @@ class TasteModel:
     """A rating is the mean, plus a bias (``w0``) of the user and of the movie, plus their factors' product."""
 
     mean: float
-    users: DataFrame
-    movies: DataFrame
+    users: Lookup
+    movies: Lookup
 
     @classmethod
     def fit(cls, ratings: DataFrame, factors: int = 3, passes: int = 3, penalty: float = 3.0) -> "TasteModel":
@@ -33,24 +34,26 @@ class TasteModel:
         mean = measured["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2
         features = ["1", *(f"w{index}" for index in range(1, factors + 1))]
 
-        def solve(key: str, with_other_side: DataFrame) -> DataFrame:
-            return materialize(ridge_per_group(with_other_side, key, features, f"rating - {mean}D - w0", penalty))
+        def solve(key: str, with_other_side: DataFrame) -> Lookup:
+            return Lookup.of(ridge_per_group(with_other_side, key, features, f"rating - {mean}D - w0", penalty))
 
         scattered = {name: F.hash("movie_id", F.lit(name)) / 2.0**32 for name in features[1:]}
         users = solve("user_id", ratings.withColumns({"w0": F.lit(0.0), **scattered}))
         for _ in range(passes):
-            movies = solve("movie_id", ratings.join(users, "user_id"))
-            users = solve("user_id", ratings.join(movies, "movie_id"))
+            movies = solve("movie_id", users.join_to(ratings, ["user_id"]))
+            users = solve("user_id", movies.join_to(ratings, ["movie_id"]))
         return cls(mean, users, movies)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``prediction`` within the rating scale. An unknown user or movie counts as average."""
-        bias, *factors = self.users.drop("user_id").columns
-        terms = [f"u.{bias}", f"m.{bias}", *(f"u.{name} * m.{name}" for name in factors)]
+        weights = self.users.table.drop("user_id").columns
+        known = pairs
+        for side, model in (("user", self.users), ("movie", self.movies)):
+            named = model.named(f"{side}_id", *(f"{side}_{name}" for name in weights))
+            known = named.join_to(known, [f"{side}_id"], "left")
+
+        bias, *factors = weights
+        terms = [f"user_{bias}", f"movie_{bias}", *(f"user_{name} * movie_{name}" for name in factors)]
         estimate = F.expr(" + ".join(f"nvl({term}, 0)" for term in terms)) + self.mean
         prediction = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-        return (
-            pairs.join(self.users.alias("u"), "user_id", "left")
-            .join(self.movies.alias("m"), "movie_id", "left")
-            .select(*pairs.columns, prediction.alias("prediction"))
-        )
+        return known.select(*pairs.columns, prediction.alias("prediction"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.graph.links import HUB_DEGREE, ITERATIONS_PER_PLAN, Links, both_directions
+from millrace.operators.joins import lookup
 from millrace.sources.workspace import materialize
 
 
@@ -29,5 +30,5 @@ def label_propagation(edges: DataFrame, votes: Column, iterations: int, hub_degr
         labels = links.send(labels).groupBy("id", "community").agg(tally).groupBy("id").agg(winner)
         if done % ITERATIONS_PER_PLAN == 0 or done == iterations:
             labels = materialize(labels)
-    sizes = materialize(labels.groupBy("community").agg(F.count("*").alias("community_size")))
-    return labels.join(sizes, "community").select("id", "community", "community_size")
+    sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
+    return lookup(labels, sizes, ["community"]).select("id", "community", "community_size")

@@ -1,57 +1,89 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.graph.links import both_directions
+from millrace.operators.joins import Lookup, lookup
+from millrace.session import runs_in_tasks
 from millrace.sources.workspace import materialize, materialize_and_measure
 
+# How many edges a task holds in memory at a time.
+_EDGES_AT_ONCE = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every vertex ``id`` with the lowest id of its ``component`` and the ``component_size``.
 
-    Direction is ignored. In each pass every vertex joins the member of its neighbourhood with the lowest
-    hash. That shrinks any graph by a constant factor, so the number of passes is logarithmic in its size
-    however long its chains are, and each pass has less to do than the one before.
+    Direction is ignored. In each pass, tasks merge the vertices that their own edges connect, and every
+    vertex follows the one with the lowest hash that any task offers it. That shrinks any graph by a
+    constant factor, so the number of passes is logarithmic in its size however long its chains are.
     """
-    is_link = F.col("src") != F.col("dst")
-    edges, measured = materialize_and_measure(edges.select("src", "dst"), links=F.count_if(is_link))
-    remaining, passes = edges.where(is_link), []
-    while measured["links"]:
-        leaders = materialize(_leaders(remaining, seed=len(passes)))
-        passes.append(leaders)
-        remaining, measured = materialize_and_measure(_contracted(remaining, leaders), links=F.count("*"))
-
-    groups = edges.select(F.explode(F.array("src", "dst")).alias("id")).dropna().distinct()
-    groups = materialize(_follow([groups.withColumn("leader", F.col("id")), *passes]))
+    remaining = materialize(edges.selectExpr("nvl(src, dst) AS src", "nvl(dst, src) AS dst").dropna())
+    passes: list[Lookup] = []
+    while True:
+        passes.append(Lookup.of(_leaders(remaining, seed=len(passes))))
+        remaining, measured = materialize_and_measure(_contracted(remaining, passes[-1]), edges=F.count("*"))
+        if not measured["edges"]:
+            break
+
+    groups = _last_leaders(passes)
     names = groups.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
-    return groups.join(materialize(names), "leader").select("id", "component", "component_size")
+    return lookup(groups, names, ["leader"]).select("id", "component", "component_size")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    src, dst = (
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("priority"), F.col(end).alias("id")) for end in ("src", "dst")
+    id_type = edges.schema["src"].dataType.simpleString()
+    offers = edges.mapInPandas(
+        lambda batches: (_merge_connected(part, seed) for part in _in_large_parts(batches)),
+        f"id {id_type}, leader {id_type}, priority bigint",
     )
-    leader = F.min(F.least(src, dst))["id"]
-    return both_directions(edges).groupBy(F.col("src").alias("id")).agg(leader.alias("leader"))
+    return offers.groupBy("id").agg(F.min_by("leader", "priority").alias("leader"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
     """The distinct edges between different leaders."""
-    return (
-        edges.join(leaders.toDF("src", "a"), "src")
-        .join(leaders.toDF("dst", "b"), "dst")
-        .where("a != b")
-        .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-        .distinct()
-    )
+    for end, leader in (("src", "a"), ("dst", "b")):
+        edges = leaders.named(end, leader).join_to(edges, [end])
+    return edges.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
 
 
-def _follow(passes: list[DataFrame]) -> DataFrame:
-    """The last leader of each vertex, composed from the late, small passes back to the first."""
+def _last_leaders(passes: list[Lookup]) -> DataFrame:
+    """The leader that each vertex ends up with, composed from the late, small passes back to the first."""
     final = passes[-1]
-    for leaders in reversed(passes[:-1]):
-        final = leaders.join(final.toDF("leader", "later"), "leader", "left").select(
-            "id", F.coalesce("later", "leader").alias("leader")
-        )
-    return final
+    for earlier in reversed(passes[:-1]):
+        followed = final.named("leader", "later").join_to(earlier.table, ["leader"], "left")
+        final = Lookup.of(followed.selectExpr("id", "nvl(later, leader) AS leader"))
+    return final.table
+
+
+@runs_in_tasks
+def _in_large_parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _EDGES_AT_ONCE:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
+@runs_in_tasks
+def _merge_connected(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+    """Offer each vertex the one with the lowest hash among those that these edges connect it to."""
+    ends, ids = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
+    priority = pd.util.hash_array(pd.util.hash_array(ids) + seed).astype(np.int64)
+    by_priority = priority.argsort()
+    a, b = by_priority.argsort()[ends].reshape(2, -1)
+    root = np.arange(len(ids))
+    while (a != b).any():
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    leader = by_priority[root]
+    return pd.DataFrame({"id": ids[by_priority], "leader": ids[leader], "priority": priority[leader]})

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import HotKeys
 from millrace.sources.workspace import materialize_and_measure
 
 # Iterations chained in one plan before the state is stored. Within a plan the links are shuffled once,
 # and a lost executor costs at most this many iterations.
 ITERATIONS_PER_PLAN = 10
 
-# The number of outgoing links from which a vertex is spread over several tasks.
+# The number of outgoing links from which a vertex may be spread over several tasks.
 HUB_DEGREE = 500_000
 
 
@@ -34,38 +35,25 @@ class Links:
 
     def __init__(self, edges: DataFrame, weight: Column, hub_degree: int = HUB_DEGREE):
         """``edges`` has one row per pair. A row with a null ``weight`` only declares its ends as vertices."""
-        def own_link(end: str) -> Column:
-            return F.struct(F.col(end).alias("src"), F.col(end).alias("dst"), F.lit(None).alias("weight"))
-
-        edge = F.when(weight.isNotNull(), F.struct("src", "dst", weight.alias("weight")))
-        links = edges.select(F.inline(F.array(edge, own_link("src"), own_link("dst"))))
-        self._links, measured = materialize_and_measure(
-            links.dropna(subset=["src", "dst"]).distinct(), count=F.count("*")
-        )
-        self._hubs = self._find_hubs(hub_degree) if measured["count"] > hub_degree else None
+        edge = F.when(weight.isNotNull(), _link("src", "dst", weight))
+        own = (_link(end, end, F.lit(None)) for end in ("src", "dst"))
+        links = edges.select(F.inline(F.array(edge, *own))).dropna(subset=["sender", "id"]).distinct()
+        self._links, measured = materialize_and_measure(links, count=F.count("*"))
+        may_have_hubs = measured["count"] > hub_degree
+        self._hubs = HotKeys.of(self._links, ["sender"], hub_degree) if may_have_hubs else HotKeys(["sender"])
 
     def vertices(self) -> DataFrame:
         """The ``id`` of every vertex."""
-        return self._links.where(F.isnull("weight")).select(F.col("src").alias("id"))
+        return self._links.where(F.isnull("weight")).select("id")
 
     def out_weights(self) -> DataFrame:
         """Every vertex with the total weight of its outgoing edges, null if it has none."""
-        return self._links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("out_weight"))
+        return self._links.groupBy(F.col("sender").alias("id")).agg(F.sum("weight").alias("out_weight"))
 
     def send(self, state: DataFrame) -> DataFrame:
-        """Copy each vertex's row along its links: ``id`` becomes the receiver and ``weight`` is added."""
-        links, senders, keys = self._links, state.withColumnRenamed("id", "src"), ["src"]
-        if self._hubs is not None:
-            slices = F.nvl("slices", F.lit(1))
-            links = self._with_slice(links, F.pmod(F.xxhash64("dst"), slices))
-            senders = self._with_slice(senders, F.explode(F.sequence(F.lit(0), slices - 1)))
-            keys.append("slice")
-        return links.join(senders.hint("shuffle_hash"), keys).drop(*keys).withColumnRenamed("dst", "id")
-
-    def _find_hubs(self, hub_degree: int) -> DataFrame | None:
-        slices = self._links.groupBy("src").agg(F.ceil(F.count("*") / hub_degree).alias("slices"))
-        hubs, measured = materialize_and_measure(slices.where("slices > 1"), count=F.count("*"))
-        return hubs if measured["count"] else None
-
-    def _with_slice(self, rows: DataFrame, slice_number: Column) -> DataFrame:
-        return rows.join(self._hubs, "src", "left").withColumn("slice", slice_number).drop("slices")
+        """Copy each vertex's row along its links: ``id`` becomes the receiver, beside ``sender`` and ``weight``."""
+        return self._hubs.join(self._links, state.withColumnRenamed("id", "sender"), salt=["id"])
+
+
+def _link(sender: str, receiver: str, weight: Column) -> Column:
+    return F.struct(F.col(sender).alias("sender"), F.col(receiver).alias("id"), weight.alias("weight"))

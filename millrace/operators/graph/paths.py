@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.graph.links import HUB_DEGREE, ITERATIONS_PER_PLAN, Links, reverse
 from millrace.operators.graph.property_graph import Graph
+from millrace.operators.joins import Lookup
 from millrace.sources.workspace import materialize, materialize_and_measure
 
 
@@ -55,22 +56,23 @@ def nearest_starts(graph: Graph, start: Column, target: Column, max_hops: int) -
     """
     roles = materialize(graph.vertices.select("id", start.alias("is_start"), target.alias("is_target")))
     edges = materialize(graph.edges.select("src", "dst").distinct())
-    frontier = roles.where("is_target").select("id", F.array("id").alias("path"), "is_start")
-    visited = frontier.select("id")
-    found = not frontier.where("is_start").isEmpty()
-    for _ in range(0 if found else max_hops):
+    found = F.bool_or("is_start")
+    frontier = Lookup.of(roles.where("is_target").select("id", F.array("id").alias("path"), "is_start"), found=found)
+    visited = frontier.table.select("id")
+    for _ in range(max_hops):
+        if frontier.measured["found"] or not frontier.measured["rows"]:
+            break
         reached = (
-            edges.join(frontier.withColumnRenamed("id", "dst"), "dst")
+            frontier.named("dst", "path", "is_start")
+            .join_to(edges, ["dst"])
             .groupBy(F.col("src").alias("id"))
             .agg(F.min("path").alias("path"))
             .join(visited, "id", "left_anti")
             .join(roles, "id")
             .select("id", F.concat(F.array("id"), "path").alias("path"), "is_start")
         )
-        frontier, measured = materialize_and_measure(reached, size=F.count("*"), found=F.bool_or("is_start"))
-        if measured["found"] or not measured["size"]:
-            break
-        visited = visited.union(frontier.select("id"))
-    return frontier.where("is_start").select(
+        frontier = Lookup.of(reached, found=found)
+        visited = visited.union(frontier.table.select("id"))
+    return frontier.table.where("is_start").select(
         "id", F.element_at("path", -1).alias("target"), (F.size("path") - 1).alias("distance"), "path"
     )

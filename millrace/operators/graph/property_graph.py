@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.workspace import materialize
+from millrace.operators.joins import Lookup
 
 
 @dataclass(frozen=True)
@@ -21,10 +21,10 @@ class Graph:
 
     def enriched_edges(self) -> DataFrame:
         """Each edge with the attributes of both of its ends, as ``src_<name>`` and ``dst_<name>``."""
-        vertices = materialize(self.vertices)
-        enriched, columns = self.edges, list(self.edges.columns)
+        attributes = self.vertices.drop("id").columns
+        vertices = Lookup.of(self.vertices.select("id", *attributes))
+        enriched = self.edges
         for end in ("src", "dst"):
-            names = {name: f"{end}_{name}" for name in vertices.columns if name != "id"}
-            enriched = enriched.join(vertices.withColumnsRenamed({"id": end, **names}), end, "left")
-            columns.extend(names.values())
-        return enriched.select(columns)
+            added = [f"{end}_{name}" for name in attributes]
+            enriched = vertices.named(end, *added).join_to(enriched, [end], "left").select(*enriched.columns, *added)
+        return enriched

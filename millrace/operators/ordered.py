@@ -1,46 +1,70 @@
-"""Running aggregates and exact medians that never sort a whole group in one task."""
+"""Sorting, running aggregates and exact medians that never put a whole group into one task."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.ranking import Order
 from millrace.sources.workspace import materialize
 
-# How finely ``exact_medians`` cuts the number line: each range spans about a thousandth of its values' size.
+# How finely ``value_range`` cuts the number line: each range spans about a thousandth of its values' size.
 _RANGES_PER_E_FOLD = 1024
 
 
-def sum_before(rows: DataFrame, order: str, chunk: Column, value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the rows that come earlier by ``chunk``, then ``order``; 0 at first."""
+def in_date_order(rows: DataFrame, date: Column) -> DataFrame:
+    """``rows`` sorted by ``date``, nulls first.
+
+    Ties are ordered by the partition they come from, so that a date with a large part of the rows, even of
+    equal ones, is sorted by many tasks. Both go into one number, which Spark sorts without comparisons.
+    """
+    day = F.nvl(F.unix_date(date), F.lit(-(2**31))).cast("bigint")
+    return rows.withColumn("_position", day * 2**31 + F.spark_partition_id()).orderBy("_position").drop("_position")
+
+
+def sum_before(
+    rows: DataFrame, order: Order, chunk: Column, value: Column, name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same ``keys`` that come earlier by ``chunk``, then ``order``.
+
+    The first row has 0. ``chunk`` must not be null, and should cut the rows into pieces that a task can sort.
+    """
     zero = F.lit(0)
-    return _before(rows, order, chunk, F.sum, lambda a, b: F.nvl(a, zero) + F.nvl(b, zero), value, name)
+    return _before(rows, keys, order, chunk, F.sum, lambda a, b: F.nvl(a, zero) + F.nvl(b, zero), value, name)
 
 
-def max_before(rows: DataFrame, order: str, chunk: Column, value: Column, name: str) -> DataFrame:
-    """Add the greatest ``value`` of the rows that come earlier by ``chunk``, then ``order``; null at first."""
-    return _before(rows, order, chunk, F.max, F.greatest, value, name)
+def max_before(
+    rows: DataFrame, order: Order, chunk: Column, value: Column, name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``sum_before``, for the greatest earlier ``value``. The first row has null."""
+    return _before(rows, keys, order, chunk, F.max, F.greatest, value, name)
 
 
 def _before(
     rows: DataFrame,
-    order: str,
+    keys: Sequence[str],
+    order: Order,
     chunk: Column,
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
     value: Column,
     name: str,
 ) -> DataFrame:
-    """Aggregate within chunks in parallel; only one total per chunk is put in a global order."""
+    """Aggregate within chunks in parallel; only one total per chunk is put in an overall order."""
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_chunk", chunk)
+    rows, piece = rows.withColumn("_chunk", chunk), [*keys, "_chunk"]
     carried = (
-        rows.groupBy("_chunk")
+        rows.groupBy(piece)
         .agg(aggregate(value).alias("_total"))
-        .select("_chunk", aggregate("_total").over(earlier.orderBy("_chunk")).alias("_carried"))
+        .select(*piece, aggregate("_total").over(earlier.partitionBy(*keys).orderBy("_chunk")).alias("_carried"))
     )
-    within = aggregate(value).over(earlier.partitionBy("_chunk").orderBy(order))
-    return rows.join(carried, "_chunk").withColumn(name, combine(F.col("_carried"), within)).drop("_chunk", "_carried")
+    within = aggregate(value).over(earlier.partitionBy(piece).orderBy(*order))
+    return rows.join(carried, piece).withColumn(name, combine(F.col("_carried"), within)).drop("_chunk", "_carried")
+
+
+def value_range(value: Column) -> Column:
+    """The number of the narrow range that holds ``value``. It never falls as the value rises."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _RANGES_PER_E_FOLD)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], column: str, min_rows: int = 1) -> DataFrame:
@@ -50,8 +74,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str, min_rows: i
     distinct values of those one or two narrow ranges are then sorted.
     """
     value, n = F.col(column), F.col("n")
-    value_range = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _RANGES_PER_E_FOLD)
-    values = materialize(rows.groupBy(*keys, column).agg(F.count("*").alias("n")).withColumn("range", value_range))
+    values = materialize(rows.groupBy(*keys, column).agg(F.count("*").alias("n"), value_range(value).alias("range")))
 
     group = Window.partitionBy(*keys)
     size, before = F.col("size"), F.col("before")

@@ -1,99 +1,156 @@
-"""The exact nearest neighbours of sets by Jaccard similarity.
+"""The exact nearest neighbours of sets by Jaccard similarity, without listing pairs.
 
-Overlaps are the entries of a sparse matrix product: each member adds 1 between the sets in its basket.
-That work grows with the square of the basket, so only baskets of bounded size take part in it. Members
-of more sets than that are looked up afterwards, and only where bounds show that they can change a list.
+Sets are dealt into tiles. A task receives the baskets of its tile's members, that is the sets each of them
+is in, counts one set's overlaps at a time, and passes on only the partners that can be among the best.
+A large set is split over several tiles. Members of very many sets are kept out of the baskets and
+added afterwards, wherever bounds show that they can change a list.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.graph.links import both_directions
+from millrace.operators.joins import Lookup
 from millrace.operators.ranking import top_per_group
+from millrace.session import runs_in_tasks, shuffle_tasks
 from millrace.sources.workspace import materialize, materialize_and_measure
 
-MAX_BASKET = 1000
+# The most sets in a basket, and about the most members of one set that a tile takes.
+MAX_BASKET = 2_000
+MAX_SLICE = 5_000
+
+# About the most basket entries that a task holds in memory.
+_TILE_ENTRIES = 10_000_000
 
 _PAIR = ["item", "partner"]
 
 
-def most_similar_sets(memberships: DataFrame, k: int, min_size: int, max_basket: int = MAX_BASKET) -> DataFrame:
+def most_similar_sets(
+    memberships: DataFrame, k: int, min_size: int, max_basket: int = MAX_BASKET, max_slice: int = MAX_SLICE
+) -> DataFrame:
     """For each set of at least ``min_size`` members, the ``k`` such sets that are most like it.
 
     ``memberships`` has two columns, a set's id and a member. The result has the columns ``item``, ``place``,
-    ``partner``, ``common`` and ``similarity``; ties go to the lower partner. ``max_basket`` doesn't affect it.
+    ``partner``, ``common`` and ``similarity``; ties go to the lower partner. ``max_basket`` and ``max_slice``
+    only decide how the work is divided.
     """
     entries = materialize(memberships.toDF("item", "member").distinct())
-    sizes = materialize(entries.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
-    entries = entries.join(sizes, "item", "left_semi")
-    busy, measured = materialize_and_measure(
-        entries.groupBy("member").agg(F.ceil(F.count("*") / max_basket).alias("slices")).where("slices > 1"),
-        count=F.count("*"),
-    )
-    overlaps = _basket_overlaps(entries.join(busy, "member", "left_anti"))
-    if measured["count"]:
-        overlaps = _with_busy_members(materialize(overlaps), materialize(entries.join(busy, "member")), sizes, k)
-    return _best(overlaps, sizes, k).select("item", "place", "partner", "common", "similarity")
-
-
-def _basket_overlaps(entries: DataFrame) -> DataFrame:
-    later = F.slice("basket", F.col("index") + 2, F.size("basket"))
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = (
-        entries.repartition(tasks, "member")
-        .groupBy("member")
-        .agg(F.sort_array(F.collect_list("item")).alias("basket"))
-        .select("basket", F.posexplode("basket").alias("index", "src"))
-        .select("src", F.explode(later).alias("dst"))
-        .groupBy("src", "dst")
-        .count()
+    sizes = Lookup.of(entries.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
+    entries = sizes.join_to(entries, ["item"])
+
+    length = F.col("count")
+    members, measured = materialize_and_measure(
+        entries.groupBy("member").count().where(length > 1),
+        busy=F.count_if(length > max_basket),
+        work=F.sum(F.when(length <= max_basket, length * length)),
     )
-    return both_directions(counts).toDF(*_PAIR, "common")
+    tiles = max(shuffle_tasks(entries.sparkSession), math.ceil((measured["work"] or 0) / _TILE_ENTRIES))
+    if measured["busy"]:
+        slices = F.ceil(length / max_basket).alias("slices")
+        busy = Lookup.of(members.where(length > max_basket).select("member", slices))
+        overlaps = _basket_overlaps(busy.join_to(entries, ["member"], "left_anti"), k, tiles, max_slice)
+        overlaps = _with_busy_members(materialize(overlaps), materialize(busy.join_to(entries, ["member"])), k)
+    else:
+        overlaps = _basket_overlaps(entries, k, tiles, max_slice)
+    return _best(overlaps, k).select("item", "place", "partner", "common", "similarity")
 
 
-def _with_sizes(overlaps: DataFrame, sizes: DataFrame) -> DataFrame:
-    return overlaps.join(sizes.toDF("partner", "partner_size"), "partner").join(sizes, "item")
+@runs_in_tasks
+def _jaccard(common, size, partner_size):
+    """The intersection over the union, of columns and of arrays alike."""
+    return common / (size + partner_size - common)
 
 
-def _jaccard(common: Column) -> Column:
-    return common / (F.col("size") + F.col("partner_size") - common)
+def _similarity(common: Column) -> Column:
+    return _jaccard(common, F.col("size"), F.col("partner_size"))
 
 
-def _best(overlaps: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
-    scored = _with_sizes(overlaps, sizes).withColumn("similarity", _jaccard(F.col("common")))
+def _best(overlaps: DataFrame, k: int) -> DataFrame:
+    scored = overlaps.withColumn("similarity", _similarity(F.col("common")))
     return top_per_group(scored, ["item"], [F.desc("similarity"), "partner"], k)
 
 
-def _with_busy_members(overlaps: DataFrame, busy: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
-    """Add the busy members to all overlaps that could be among an item's best ``k``.
+def _summed(overlaps: DataFrame) -> DataFrame:
+    return overlaps.groupBy(*_PAIR, "size", "partner_size").agg(F.sum("common").alias("common"))
+
+
+def _basket_overlaps(entries: DataFrame, k: int, tiles: int, max_slice: int) -> DataFrame:
+    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / max_slice))
+    tile = F.pmod(F.xxhash64("item", part), F.lit(tiles)).cast("int").alias("home")
+    id_type = entries.schema["item"].dataType.simpleString()
+    return _summed(
+        entries.groupBy("member")
+        .agg(F.collect_list(F.struct("item", "size", tile)).alias("basket"))
+        .where("size(basket) > 1")
+        .select(F.explode(F.array_distinct("basket.home")).alias("tile"), "basket.item", "basket.size", "basket.home")
+        .groupBy("tile")
+        .applyInArrow(
+            lambda baskets: _contenders_in_tile(baskets, k),
+            f"item {id_type}, partner {id_type}, size bigint, partner_size bigint, common bigint",
+        )
+    )
+
+
+@runs_in_tasks
+def _contenders_in_tile(baskets: pa.Table, k: int) -> pa.Table:
+    """Overlaps of the tile's sets. A partner is left out if it would miss the best ``k`` even with all the
+    members that this tile doesn't see."""
+    items, sizes, homes = (baskets[name].combine_chunks() for name in ("item", "size", "home"))
+    encoded = items.flatten().dictionary_encode()
+    codes, coded_baskets = encoded.indices.to_numpy(), pa.ListArray.from_arrays(items.offsets, encoded.indices)
+    size = np.zeros(len(encoded.dictionary), np.int64)
+    size[codes] = sizes.flatten().to_numpy()
+
+    own = np.flatnonzero(homes.flatten().to_numpy() == baskets["tile"][0].as_py())
+    own = own[codes[own].argsort()]
+    own_items, starts = np.unique(codes[own], return_index=True)
+    found = []
+    for item, members in zip(own_items, np.split(items.value_parent_indices().to_numpy()[own], starts[1:])):
+        met = coded_baskets.take(members).flatten().to_numpy()
+        partners, common = np.unique(met[met != item], return_counts=True)
+        at_least = _jaccard(common, size[item], size[partners])
+        at_most = _jaccard(np.minimum(common + size[item] - len(members), size[partners]), size[item], size[partners])
+        kept = at_most >= (np.partition(at_least, -k)[-k] if len(partners) > k else 0)
+        found.append((np.full(kept.sum(), item), partners[kept], common[kept]))
+
+    item, partner, common = map(np.concatenate, zip(*found))
+    ids = {"item": encoded.dictionary.take(item), "partner": encoded.dictionary.take(partner)}
+    return pa.table({**ids, "size": size[item], "partner_size": size[partner], "common": common})
+
+
+def _with_busy_members(overlaps: DataFrame, busy: DataFrame, k: int) -> DataFrame:
+    """Add the entries of ``busy`` members to all overlaps that could be among an item's best ``k``.
 
     The k-th similarity without them is a ``bar`` that the true one cannot be below, and they can add no
-    more than the item's ``slack``, its number of busy members, to any overlap.
+    more than the item's ``slack``, its number of busy members, to any overlap. An item is undecided if a
+    set that shares nothing but busy members with it might reach the bar; only those are searched in full.
     """
-    bars = _best(overlaps, sizes, k).where(F.col("place") == k).select("item", F.col("similarity").alias("bar"))
-    slack = busy.groupBy("item").agg(F.count("*").alias("slack"))
-    bounds = materialize(sizes.join(bars, "item", "left").join(slack, "item", "left").fillna(0))
-
-    at_most = F.least(F.col("common") + F.col("slack"), "partner_size")
-    contenders = materialize(
-        _with_sizes(overlaps, sizes)
-        .join(bounds.drop("size"), "item")
-        .where(_jaccard(at_most) >= F.col("bar"))
-        .select(*_PAIR, "common")
+    bars = _best(overlaps, k).where(F.col("place") == k).select("item", F.col("similarity").alias("bar"))
+    bounds = Lookup.of(
+        busy.groupBy("item", "size")
+        .agg(F.count("*").alias("slack"))
+        .join(bars, "item", "left")
+        .selectExpr("item", "slack", "bar", "bar IS NULL OR slack / size >= bar AS undecided")
     )
+    at_most = _similarity(F.least(F.col("common") + F.col("slack"), "partner_size"))
+    contenders = bounds.join_to(overlaps, ["item"], "left").where(F.isnull("bar") | (at_most >= F.col("bar")))
 
-    # An item is undecided if a set that shares nothing but busy members with it might reach the bar.
-    undecided = bounds.where(F.col("slack") / F.col("size") >= F.col("bar"))
-    partners = busy.withColumnRenamed("item", "partner")
+    partners = busy.selectExpr("member", "slices", "item AS partner", "size AS partner_size")
     confirmed = (
-        contenders.join(undecided, "item", "left_anti")
-        .join(busy, "item")
+        contenders.where("NOT undecided")
+        .join(busy.select("item", "member"), "item")
         .join(partners, ["partner", "member"], "left_semi")
     )
     searched = (
-        busy.join(undecided, "item", "left_semi")
+        bounds.join_to(busy, ["item"])
+        .where("undecided")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .join(partners.withColumn("slice", F.pmod(F.xxhash64("partner"), "slices")), ["member", "slice"])
+        .where("item != partner")
     )
-    shared = confirmed.select(_PAIR).union(searched.select(_PAIR)).withColumn("common", F.lit(1))
-    return contenders.union(shared).groupBy(_PAIR).agg(F.sum("common").alias("common"))
+    columns = [*_PAIR, "size", "partner_size"]
+    shared = confirmed.select(columns).union(searched.select(columns)).withColumn("common", F.lit(1))
+    return _summed(contenders.select(*columns, "common").union(shared))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions import clock, logtext
 from millrace.operators.graph import pagerank
+from millrace.operators.joins import lookup
 from millrace.operators.ordered import max_before
 from millrace.operators.projection import select_once
 from millrace.operators.sketches import distinct_sketch
-from millrace.sources.workspace import materialize
 
 LATENESS_SECONDS = 5
 LATENESS = f"{LATENESS_SECONDS} seconds"
@@ -127,9 +127,9 @@ def late_lines(
     event, cutoff = F.unix_seconds("event_time"), F.col("latest_before") - lateness_seconds
     batches = arrivals.groupBy("batch").agg(F.max(event).alias("latest"))
     day = clock.floor_to(F.col("batch"), clock.DAY)
-    cutoffs = materialize(max_before(batches, "batch", day, F.col("latest"), "latest_before"))
+    cutoffs = max_before(batches, ["batch"], day, F.col("latest"), "latest_before")
     return (
-        arrivals.join(cutoffs, "batch")
+        lookup(arrivals, cutoffs, ["batch"])
         .where(event < cutoff)
         .select(
             "line_id",

@@ -12,7 +12,8 @@ def _first(pattern: str, group: int = 1) -> str:
     return f"regexp_extract(line, '{pattern}', {group})"
 
 
-_TIME_DIGITS = f"'20' || {_first(logtext.DATE_AND_TIME)} || {_first(logtext.DATE_AND_TIME, 2)}"
+_DATE_AND_TIME = r"^(\d{6})\s(\d{6})"
+_TIME_DIGITS = f"'20' || {_first(_DATE_AND_TIME)} || {_first(_DATE_AND_TIME, 2)}"
 
 PARSED_LINES = f"""
 SELECT *, {time(_TIME_DIGITS, "%Y%m%d%H%M%S")} AS event_time, {_first(logtext.LEVEL)} AS log_level,

@@ -35,7 +35,10 @@ def closed_datanode_windows(lines: DataFrame, folder: str, lateness: str = LATEN
 
 
 def _ranking(totals: DataFrame, folder: str, measure: str) -> StreamOutput:
-    return published(totals.orderBy(F.desc(measure), "hostname"), folder, refresh=REFRESH)
+    order = (F.desc(measure), "hostname")
+    ranking = published(totals.orderBy(*order), folder, refresh=REFRESH)
+    # The files are numbered in rank order, but Spark reads the largest first.
+    return replace(ranking, read=lambda: ranking.read().orderBy(*order))
 
 
 def host_byte_ranking(lines: DataFrame, folder: str) -> StreamOutput:
@@ -60,8 +63,7 @@ def active_blocks(lines: DataFrame, folder: str, lateness: str = RECONNECT_LATEN
 
 def distinct_lines(lines: DataFrame, folder: str, lateness: str = RECONNECT_LATENESS) -> StreamOutput:
     """Append each timed line once, however often it is sent. Lines are remembered for ``lateness``."""
-    watched = timed(lines, "line").withWatermark("event_time", lateness)
-    return appended(drop_copies(watched, watched.columns), folder)
+    return appended(drop_copies(timed(lines, "line"), ["line", "event_time"], ("event_time", lateness)), folder)
 
 
 def host_sessions(
@@ -103,7 +105,7 @@ def block_write_times(
     def events(marker: str, time_column: str) -> DataFrame:
         marked = timed(lines.where(F.col("line").contains(marker)), *map(field, transfer))
         named = marked.where("block_id != '' AND hostname != ''").withColumnRenamed("event_time", time_column)
-        return drop_copies(named.withWatermark(time_column, lateness), named.columns)
+        return drop_copies(named, named.columns, (time_column, lateness))
 
     starts, ends = events(logtext.OPENING, "opened_at"), events(logtext.SEALED, "sealed_at")
     matches = match_within(starts, ends, transfer, "opened_at", "sealed_at", max_seconds)

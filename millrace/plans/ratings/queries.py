@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions import clock
 from millrace.models.holdout import hold_out_latest
 from millrace.models.recommendations import recommend
 from millrace.models.tastes import HIGHEST_RATING, LOWEST_RATING, TasteModel
+from millrace.operators.joins import lookup
+from millrace.operators.ordered import in_date_order
 from millrace.operators.ranking import greatest_per_key
 from millrace.operators.similarity import most_similar_sets
 from millrace.plans.ratings import job, reports
@@ -34,8 +37,7 @@ def rating_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its calendar parts, in date order with untimed ratings first."""
-    # The ids break ties, so that ratings with the same time, or with none, can be sorted by many tasks.
-    return reports.dated(RATINGS.read(spark, data_dir).orderBy("rated_at", "user_id", "movie_id"))
+    return reports.dated(in_date_order(RATINGS.read(spark, data_dir), clock.calendar_date(F.col("rated_at"))))
 
 
 def rating_band_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,15 +123,10 @@ def rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies for each regular user, chosen without knowing the user's latest movie."""
-    seen = (
-        RATINGS.read(spark, data_dir)
-        .where(F.isnotnull("rated_at"))
-        .join(MOVIES.read(spark, data_dir), "movie_id", "left_semi")
-        .groupBy("user_id", "movie_id")
-        .agg(F.max("rated_at").alias("rated_at"))
-    )
-    training, held_out = hold_out_latest(seen)
-    return recommend(training, held_out.select("user_id"))
+    ratings, movies = RATINGS.read(spark, data_dir), MOVIES.read(spark, data_dir)
+    listed = lookup(ratings.where(F.isnotnull("rated_at")), movies.select("movie_id"), ["movie_id"], "left_semi")
+    training, held_out = hold_out_latest(listed.groupBy("user_id", "movie_id").agg(F.max("rated_at").alias("rated_at")))
+    return recommend(training, movies, held_out.select("user_id"))
 
 
 def live_genre_totals(ratings: DataFrame, movies: DataFrame, folder: str) -> StreamOutput:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions import categories, clock
 from millrace.functions.genres import GENRES, distinct_genres, genre_bits, genre_mentions, has_genre
 from millrace.functions.parsing import nan_to_null
+from millrace.operators.joins import lookup
 from millrace.operators.ranking import percentage, top, top_per_group
 from millrace.operators.sketches import distinct_sketch
 
@@ -120,7 +121,7 @@ def genre_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _with_genre_bits(rows: DataFrame, movies: DataFrame, how: str) -> DataFrame:
-    return rows.join(movies.select("movie_id", genre_bits("genres").alias("genre_bits")), "movie_id", how)
+    return lookup(rows, movies.select("movie_id", genre_bits("genres").alias("genre_bits")), ["movie_id"], how)
 
 
 def raters_by_genre_and_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -128,11 +129,12 @@ def raters_by_genre_and_year(ratings: DataFrame, movies: DataFrame) -> DataFrame
 
     Genres are columns while the sketches are filled, so ratings are neither multiplied nor sorted.
     """
-    timed = _with_genre_bits(dated(ratings.where(F.isnotnull("rated_at"))), movies, "inner")
+    timed = dated(ratings.where(F.isnotnull("rated_at"))).select("movie_id", "user_id", "year")
     user = F.col("user_id")
     sketches = [distinct_sketch(F.when(has_genre("genre_bits", genre), user)).alias(genre) for genre in GENRES]
     return (
-        timed.groupBy("year")
+        _with_genre_bits(timed, movies, "inner")
+        .groupBy("year")
         .agg(*sketches)
         .unpivot("year", list(GENRES), "genre", "users")
         .groupingSets([["genre", "year"], ["genre"]], "genre", "year")

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 from millrace.functions import clock
 from millrace.functions.categories import bin_start
 from millrace.functions.parsing import read_as
+from millrace.operators.joins import lookup
 from millrace.operators.ordered import exact_medians
 from millrace.operators.projection import select_once
 from millrace.sources.csv_files import read_csv
-from millrace.sources.workspace import materialize
 
 MEASURES = ("fare", "trip_miles", "trip_seconds")
 METRICS_SCHEMA = (
@@ -99,9 +99,9 @@ def outliers(trips: DataFrame, factor: float = 4, min_trips: int = 5) -> DataFra
     """
     paid = trips.select("trip_id", "pickup_area", "dropoff_area", "fare").toDF("trip_id", "src", "dst", "fare")
     paid = paid.where("fare > 0").dropna()
-    medians = materialize(exact_medians(paid.distinct(), ["src", "dst"], "fare", min_trips))
+    medians = exact_medians(paid.distinct(), ["src", "dst"], "fare", min_trips)
     return (
-        paid.join(medians, ["src", "dst"])
+        lookup(paid, medians, ["src", "dst"])
         .where(F.col("fare") > F.col("median") * factor)
         .select(*paid.columns, F.col("median").alias("median_fare"))
         .distinct()

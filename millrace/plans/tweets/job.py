@@ -29,7 +29,6 @@ def tweet_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: WEEKDAY_TOTALS_FILE.save(reports.weekday_totals(hours), output_dir),
     )
     entries = reports.count_by(totals.where("NOT per_cell")).fillna(0)
-    workdays = reports.count_by(reports.workday_posts(hours, "tweet_count"), "tweet_date")
     return summary(
         section("entries", entries, F.lit("all"), n="tweet_count"),
         section("location", reports.location_counts(cells), "location", n="tweet_count"),
@@ -37,7 +36,7 @@ def tweet_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | Non
         section("time_period", periods, "time_period", n="tweet_count"),
         section("weekday", weekdays, "weekday", n="total_tweets"),
         section("above_average", reports.above_average_days(weekdays), "weekday", n="total_tweets"),
-        section("workday", workdays, "tweet_date", n="tweet_count"),
+        section("workday", reports.workday_counts(hours), "tweet_date", n="tweet_count"),
     )
 
 

@@ -16,8 +16,7 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_weekday_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tweets posted from Monday to Friday in UTC, in date order."""
-    # The time breaks ties, so that a day's tweets can be sorted by many tasks.
-    return reports.workday_posts(_posts(spark, data_dir), *TWEETS.schema.names).orderBy("tweet_date", "utc_time")
+    return reports.workday_posts(_posts(spark, data_dir), *TWEETS.schema.names)
 
 
 def tweet_grid_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from millrace.functions import clock, geo
 from millrace.functions.categories import PERIODS, label_at, label_of_greatest, period_index
 from millrace.functions.parsing import integer, number
 from millrace.operators.graph import connected_components
+from millrace.operators.ordered import in_date_order
 from millrace.operators.projection import select_once
 from millrace.operators.ranking import top, top_per_group, with_total
 from millrace.operators.sketches import frequent_values
@@ -49,22 +50,28 @@ def _complete(posts: DataFrame, *columns: Column | str) -> DataFrame:
     return select_once(posts, *columns, "tweet_count").dropna()
 
 
+def _on_workdays(posts: DataFrame, *columns: str) -> DataFrame:
+    return select_once(posts, *columns, "utc_seconds").where(clock.day_index(F.col("utc_seconds")) <= _FRIDAY)
+
+
 def workday_posts(posts: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the posts from Monday to Friday in UTC, with their time, date and weekday as text."""
+    """``columns`` of the posts from Monday to Friday in UTC, in date order, with time, date and weekday as text."""
     seconds = F.col("utc_seconds")
-    day = clock.day_index(seconds)
-    return (
-        select_once(posts, *columns, seconds)
-        .where(day <= _FRIDAY)
-        .select(
-            *columns,
-            clock.clock_text(seconds).alias("utc_time"),
-            clock.calendar_date(seconds).cast("string").alias("tweet_date"),
-            label_at(day, clock.WEEKDAYS).alias("weekday"),
-        )
+    date = clock.calendar_date(seconds)
+    return in_date_order(_on_workdays(posts, *columns), date).select(
+        *columns,
+        clock.clock_text(seconds).alias("utc_time"),
+        date.cast("string").alias("tweet_date"),
+        label_at(clock.day_index(seconds), clock.WEEKDAYS).alias("weekday"),
     )
 
 
+def workday_counts(posts: DataFrame) -> DataFrame:
+    """Tweets per UTC date from Monday to Friday."""
+    date = clock.calendar_date(F.col("utc_seconds")).alias("tweet_date")
+    return count_by(_on_workdays(posts, "tweet_count"), date)
+
+
 def grid_counts(posts: DataFrame) -> DataFrame:
     """Tweets per grid cell. An unreadable coordinate is null and groups like any other value."""
     return count_by(posts, *CELL)

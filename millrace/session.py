@@ -1,22 +1,26 @@
-"""Start a Spark session for the jobs, and run independent work on it side by side."""
+"""Start a Spark session for the jobs, and run work on it."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
 _DEFAULTS = {
+    # The jobs run unattended and serve no web page unless asked to.
+    "spark.ui.enabled": "false",
     # Results don't depend on the zone; it only decides how timestamps are printed.
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let the iterations of a graph algorithm, and successive reports, share compiled code.
+    # Let the iterations of a graph algorithm, successive reports and streams share compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression is slower than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,8 +31,19 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run steps that don't depend on each other at once, so that one's idle executors serve another."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def runs_in_tasks(function: T) -> T:
+    """Mark a function that executors call. Its code travels with the task, so they needn't install the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

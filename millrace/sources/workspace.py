@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and also give the named aggregates of the rows, taken in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))

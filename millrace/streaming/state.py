@@ -1,23 +1,29 @@
 """Stateful steps whose load stays even when one key brings a large part of the stream."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_COPY_SLICES = 64
+from millrace.session import runs_in_tasks
 
 
-def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on the first row of each key, across batches and restarts.
+def drop_copies(rows: DataFrame, keys: Sequence[str], watermark: tuple[str, str] | None = None) -> DataFrame:
+    """Pass on one of each group of equal rows, which ``keys`` identify, across batches and restarts.
 
     A stream drops duplicates only after shuffling all of them, so a row that is resent without end would
-    swamp one task. Copies are therefore thinned out in slices first, by the task that read them. Which
-    slice a copy falls into has no effect on the result. If ``keys`` include a column with a watermark,
-    older keys are forgotten.
+    swamp one task. The tasks that read the rows therefore thin out their own copies first. ``watermark``
+    names a time among the keys and the lateness after which a row is forgotten.
     """
-    sliced = rows.withColumn("_slice", F.spark_partition_id() % _COPY_SLICES)
-    return sliced.dropDuplicates([*keys, "_slice"]).drop("_slice").dropDuplicates(list(keys))
+    thinned = rows.mapInArrow(_distinct_within_batches, rows.schema)
+    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates(list(keys))
+
+
+@runs_in_tasks
+def _distinct_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 def match_within(

@@ -1,6 +1,8 @@
 """Compare a query's result with a DuckDB statement over the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -32,6 +34,13 @@ def rows(frame: DataFrame) -> list[tuple]:
     return [tuple(map(plain, row)) for row in frame.collect()]
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would run for ``frame``."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
