@@ -1,19 +1,26 @@
-"""The command line: ``python -m millrace <job>``, with everything else taken from the environment."""
+"""The command line. It says what to run; where to read and write is taken from the environment."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.summary import preview
+from millrace.plans.inputs import queries as input_queries
 from millrace.plans.inputs.job import delivery_load_job
-from millrace.plans.logs.job import log_monitor_job, monitor_feed
+from millrace.plans.logs import queries as log_queries
+from millrace.plans.logs.job import CONSOLE_VIEWS, log_monitor_job, monitor_feed, watch
+from millrace.plans.ratings import queries as rating_queries
 from millrace.plans.ratings.job import rating_analysis_job
+from millrace.plans.taxi import queries as taxi_queries
 from millrace.plans.taxi.job import taxi_analysis_job
+from millrace.plans.tweets import queries as tweet_queries
 from millrace.plans.tweets.job import tweet_analysis_job
 from millrace.session import build_session
 from millrace.settings import Settings
 from millrace.sources.socket_lines import socket_lines
+from millrace.sources.tables import LOG_LINES
 from millrace.sources.workspace import output_folder, save_table
 
 _BATCH_JOBS = {
@@ -27,12 +34,22 @@ _LOG_JOB = "logs"
 _ENVIRONMENT_HELP = """environment:
   MILLRACE_INPUT         folder with the tables, each as <name>.parquet or <name>.csv
   MILLRACE_OUTPUT        folder for the results
-  MILLRACE_LOG_HOST      with MILLRACE_LOG_PORT, the socket that 'logs' reads instead of stored lines
-  MILLRACE_RUN_SECONDS   how long 'logs' keeps running
+  MILLRACE_LOG_HOST      with MILLRACE_LOG_PORT, a socket to read log lines from instead of stored ones
+  MILLRACE_RUN_SECONDS   how long 'job logs' and 'watch' keep running
   AWS_ENDPOINT_URL, AWS_ACCESS_KEY_ID, AWS_SECRET_ACCESS_KEY
                          access to the object store behind s3a:// paths"""
 
 
+def available_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of a session and a data folder in the ``queries`` modules, by name."""
+    return {
+        name: function
+        for module in (tweet_queries, rating_queries, taxi_queries, log_queries, input_queries)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if "data_dir" in inspect.signature(function).parameters and not name.startswith("_")
+    }
+
+
 def run_job(spark: SparkSession, job: str, settings: Settings) -> DataFrame:
     """Run a job, save all of its reports as the table ``<job>_summary``, and return that."""
     if job != _LOG_JOB:
@@ -44,23 +61,73 @@ def run_job(spark: SparkSession, job: str, settings: Settings) -> DataFrame:
     return save_table(reports, output_folder(spark, settings.output_dir, f"{job}_summary"))
 
 
+def run_query(spark: SparkSession, name: str, settings: Settings) -> DataFrame:
+    """Run one query, save its result as the table ``queries/<name>``, and return that."""
+    query = available_queries()[name]
+    has_outputs = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, settings.input_dir, **({"output_dir": settings.output_dir} if has_outputs else {}))
+    return save_table(result, output_folder(spark, settings.output_dir, f"queries/{name}"))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named in ``arguments`` and print the largest rows of each of its reports."""
-    parser = argparse.ArgumentParser(
-        prog="millrace",
-        description="Run one of the analyses.",
-        epilog=_ENVIRONMENT_HELP,
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=[*_BATCH_JOBS, _LOG_JOB])
-    parser.add_argument("--rows", type=int, default=10, help="rows to print per report (default: %(default)s)")
+    """Carry out the command in ``arguments``."""
+    parser = _parser()
     options = parser.parse_args(arguments)
+    if options.command == "list":
+        for name, query in available_queries().items():
+            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        return
     try:
-        settings = Settings.from_environment()
+        settings = _settings_for(options)
     except ValueError as error:
         parser.error(str(error))
-    if not settings.input_dir and not (options.job == _LOG_JOB and settings.log_socket):
-        parser.error("Set MILLRACE_INPUT to the folder with the tables.")
 
-    with build_session(f"millrace {options.job}", settings.object_store.spark_conf()) as spark:
-        preview(run_job(spark, options.job, settings), options.rows)
+    with build_session(f"millrace {options.name}", settings.object_store.spark_conf() | dict(options.conf)) as spark:
+        if options.command == "job":
+            preview(run_job(spark, options.name, settings), options.rows)
+        elif options.command == "query":
+            run_query(spark, options.name, settings).show(options.rows, truncate=False)
+        elif settings.log_socket:
+            watch(socket_lines(spark, *settings.log_socket), options.name, options.rows, settings.run_seconds)
+        else:
+            watch(LOG_LINES.stream(spark, settings.input_dir), options.name, options.rows, settings.run_seconds)
+
+
+def _settings_for(options: argparse.Namespace) -> Settings:
+    settings = Settings.from_environment()
+    reads_socket = settings.log_socket and (options.command == "watch" or options.name == _LOG_JOB)
+    if not settings.input_dir and not reads_socket:
+        raise ValueError("Set MILLRACE_INPUT to the folder with the tables.")
+    if not settings.output_dir and options.command != "watch":
+        raise ValueError("Set MILLRACE_OUTPUT to the folder for the results.")
+    return settings
+
+
+def _spark_setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"'{text}' is not of the form NAME=VALUE")
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="millrace",
+        description="Analyse posts, ratings, taxi trips and storage logs on Spark.",
+        epilog=_ENVIRONMENT_HELP,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="describe the queries")
+    for name, description, choices, shown_as in (
+        ("job", "run a whole analysis and save its reports", [*_BATCH_JOBS, _LOG_JOB], None),
+        ("query", "run one query and save its result", available_queries(), "NAME"),
+        ("watch", "print a log report as lines arrive", CONSOLE_VIEWS, None),
+    ):
+        command = commands.add_parser(name, help=description)
+        command.add_argument("name", choices=choices, metavar=shown_as)
+        command.add_argument("--rows", type=int, default=10, help="rows to print per report (default: %(default)s)")
+        command.add_argument(
+            "--conf", type=_spark_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
+    return parser

@@ -22,6 +22,8 @@ OPENING = " opening blk_"
 SEALED = " sealed blk_"
 PROBLEM_LEVELS = ("WARN", "ERROR", "FATAL")
 
+COPIES_PER_BLOCK = 3
+
 
 def event_seconds(line: Column) -> Column:
     """The time at the very start of the line as epoch seconds (UTC, 2000-2099); null if absent or invalid."""

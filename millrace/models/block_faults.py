@@ -9,8 +9,6 @@ from millrace.functions import logtext
 from millrace.operators.projection import select_once
 from millrace.sources.workspace import materialize, materialize_and_measure
 
-_COPIES = 3
-
 
 def score_blocks(lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Every block of the log with its ``line_count`` and a ``score``, the probability that it is faulty.
@@ -57,9 +55,9 @@ def block_symptoms(lines: DataFrame) -> DataFrame:
 def _symptoms() -> list[Column]:
     opened, sealed, level = F.count_if("opens"), F.count_if("seals"), F.col("level")
     return [
-        opened < _COPIES,
-        opened < _COPIES - 1,
-        sealed < _COPIES,
+        opened < logtext.COPIES_PER_BLOCK,
+        opened < logtext.COPIES_PER_BLOCK - 1,
+        sealed < logtext.COPIES_PER_BLOCK,
         sealed == 0,
         sealed < opened,
         ~F.min("size").eqNullSafe(F.max("size")),

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import lookup
 from millrace.operators.ranking import Order
 from millrace.sources.workspace import materialize
 
@@ -67,6 +68,14 @@ def value_range(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _RANGES_PER_E_FOLD)
 
 
+def with_place(rows: DataFrame, score: Column, name: str) -> DataFrame:
+    """Add each row's place by a numeric ``score`` that is never null: 1 plus the number of rows that score higher."""
+    scored = rows.withColumn("_score", score)
+    counts = scored.groupBy("_score").agg(F.count("*").alias("_rows"))
+    higher = sum_before(counts, [F.desc("_score")], -value_range(F.col("_score")), F.col("_rows"), name)
+    return lookup(scored, higher.select("_score", (F.col(name) + 1).alias(name)), ["_score"]).drop("_score")
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], column: str, min_rows: int = 1) -> DataFrame:
     """The ``median`` of a numeric column in each group of at least ``min_rows`` rows. Nothing may be null.
 

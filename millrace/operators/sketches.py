@@ -28,6 +28,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
         rows.select(value.alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("part"))
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Without a key, a task that has no rows would make an empty sketch, which Spark cannot serialise.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
         .select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")).alias("value", "estimate"))
         .where(F.col("estimate") >= F.col("n") * share * 0.75)

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from millrace.functions import clock
 from millrace.operators.summary import section, summary
-from millrace.plans.logs import streams
+from millrace.plans.logs import reports, streams
 from millrace.sources.tables import LOG_LINES
 from millrace.sources.workspace import new_folder, output_folder
-from millrace.streaming.outputs import StreamOutput
+from millrace.streaming.outputs import StreamOutput, printed
 from millrace.streaming.runner import drain, run_live
 
+# What can be watched on the console: the report, its output mode and how often it refreshes.
+CONSOLE_VIEWS = {
+    "lines": (reports.stamped, "append", "0 seconds"),
+    "windows": (reports.component_windows, "update", "0 seconds"),
+    "host-bytes": (lambda lines: reports.ranked(reports.host_bytes(lines)), "complete", reports.REFRESH),
+    "info-blocks": (lambda lines: reports.ranked(reports.info_block_counts(lines)), "complete", reports.REFRESH),
+}
+
 
 class Monitor(NamedTuple):
     """The monitor's outputs."""
@@ -81,3 +89,10 @@ def monitor_feed(feed: DataFrame, output_dir: str, run_seconds: float | None = N
     run_live(landing, *monitor, seconds=run_seconds)
     drain(*monitor)
     return monitor.read()
+
+
+def watch(lines: DataFrame, view: str, rows: int = 20, run_seconds: float | None = None) -> None:
+    """Print the first ``rows`` rows of one of the ``CONSOLE_VIEWS`` after each batch. Nothing is kept."""
+    report, mode, refresh = CONSOLE_VIEWS[view]
+    console = printed(report(lines), new_folder(lines.sparkSession, "console"), mode, rows, refresh)
+    run_live(console, seconds=run_seconds)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.models.block_faults import score_blocks
 from millrace.models.log_templates import discover_templates
-from millrace.plans.logs import reports, streams
+from millrace.plans.logs import audits, reports, streams
 from millrace.sources.tables import BLOCK_LABELS, LOG_LINES
 from millrace.sources.workspace import output_folder, save_table
 from millrace.streaming.outputs import StreamOutput
@@ -36,12 +36,27 @@ def log_field_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that came behind the 5-second lateness limit and may be missing from windowed counts."""
-    return reports.late_lines(LOG_LINES.read(spark, data_dir))
+    return audits.late_lines(LOG_LINES.read(spark, data_dir))
+
+
+def lateness_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines would have been late under limits from 5 seconds to an hour, for choosing one."""
+    return audits.losses_by_limit(LOG_LINES.read(spark, data_dir))
+
+
+def host_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time a host went unmentioned for over ten minutes and then came back."""
+    return audits.host_silences(LOG_LINES.read(spark, data_dir))
+
+
+def block_copy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks with fewer than three sealed copies, or with copies of different sizes."""
+    return audits.unsafe_blocks(LOG_LINES.read(spark, data_dir))
 
 
 def host_transfer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storage hosts ranked by the block transfers that lead to them."""
-    return reports.host_ranks(LOG_LINES.read(spark, data_dir))
+    return audits.host_ranks(LOG_LINES.read(spark, data_dir))
 
 
 def log_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:

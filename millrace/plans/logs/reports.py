@@ -1,15 +1,9 @@
-"""Reports on log lines, which come in the column ``line``.
-
-Those that take a ``lateness`` limit, and the totals per host, work on streams and stored lines alike.
-"""
+"""Reports that work on streams and stored log lines alike. Lines come in the column ``line``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import clock, logtext
-from millrace.operators.graph import pagerank
-from millrace.operators.joins import lookup
-from millrace.operators.ordered import max_before
+from millrace.functions import logtext
 from millrace.operators.projection import select_once
 from millrace.operators.sketches import distinct_sketch
 
@@ -46,7 +40,7 @@ def field_table(lines: DataFrame) -> DataFrame:
 
 def stamped(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Every line with its event time. The lateness limit is declared for later steps and drops nothing."""
-    return lines.select("line_id", "line", field("event_time")).withWatermark("event_time", lateness)
+    return lines.drop("received_at").select("*", field("event_time")).withWatermark("event_time", lateness)
 
 
 def component_windows(
@@ -83,6 +77,12 @@ def info_block_counts(lines: DataFrame, drop_unmatched: bool = False) -> DataFra
     return _per_host(about_blocks, F.count("*").alias("entry_count"), drop_unmatched)
 
 
+def ranked(per_host: DataFrame) -> DataFrame:
+    """Totals per host, largest first and unknown ones last."""
+    (total,) = per_host.drop("hostname").columns
+    return per_host.orderBy(F.desc(total), "hostname")
+
+
 def host_traffic(lines: DataFrame, length: str = "1 minute", lateness: str = LATENESS) -> DataFrame:
     """Lines, bytes and reported problems per host and window of event time."""
     return (
@@ -112,38 +112,3 @@ def active_blocks(lines: DataFrame, lateness: str, length: str = "10 minutes") -
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "window_start")
     )
-
-
-def late_lines(
-    lines: DataFrame, batch_seconds: int = REFRESH_SECONDS, lateness_seconds: int = LATENESS_SECONDS
-) -> DataFrame:
-    """The stored lines that were behind the lateness limit when they arrived, and by how much.
-
-    Arrivals are taken in batches of ``batch_seconds``. A batch's cutoff is the latest event time of all
-    earlier batches minus ``lateness_seconds``, as for a running stream.
-    """
-    batch = clock.floor_to(clock.wall_clock_seconds(F.col("received_at")), batch_seconds).alias("batch")
-    arrivals = timed(lines, "line_id", batch)
-    event, cutoff = F.unix_seconds("event_time"), F.col("latest_before") - lateness_seconds
-    batches = arrivals.groupBy("batch").agg(F.max(event).alias("latest"))
-    day = clock.floor_to(F.col("batch"), clock.DAY)
-    cutoffs = max_before(batches, ["batch"], day, F.col("latest"), "latest_before")
-    return (
-        lookup(arrivals, cutoffs, ["batch"])
-        .where(event < cutoff)
-        .select(
-            "line_id",
-            "event_time",
-            F.timestamp_seconds(cutoff).alias("cutoff"),
-            (cutoff - event).alias("seconds_late"),
-        )
-    )
-
-
-def host_ranks(lines: DataFrame, iterations: int = 10) -> DataFrame:
-    """The PageRank of each host in the graph of block transfers."""
-    line = F.col("line")
-    sender, receiver = logtext.transfer_hosts(line)
-    transfers = select_once(lines.where(line.contains("opening blk_")), sender.alias("src"), receiver.alias("dst"))
-    counts = transfers.where("src != ''").groupBy("src", "dst").count()
-    return pagerank(counts, F.col("count"), iterations=iterations).withColumnRenamed("id", "hostname")

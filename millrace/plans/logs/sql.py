@@ -91,6 +91,8 @@ WHERE contains(a.line, ' opening blk_') AND contains(b.line, ' sealed blk_')
   AND b.event_time BETWEEN a.event_time AND a.event_time + INTERVAL 600 SECOND
 """
 
+BLOCK_LINE_COUNTS = f"SELECT block_id, count(*) AS line_count FROM ({PARSED_LINES}) WHERE block_id <> '' GROUP BY ALL"
+
 UNFINISHED_BLOCKS = f"""
 SELECT block_id, count(DISTINCT line) FILTER (contains(line, ' opening blk_')) AS opened,
        count(DISTINCT line) FILTER (contains(line, ' sealed blk_')) AS sealed
@@ -111,6 +113,31 @@ FROM ({TIMED_LINES})
 QUALIFY event_time < cutoff
 """
 
+LOSSES_BY_LIMIT = f"""
+SELECT lateness_seconds, count(line_id) AS late_count,
+       100 * late_count / (SELECT nullif(count(*), 0) FROM ({TIMED_LINES})) AS percentage
+FROM unnest([5, 30, 60, 300, 900, 1800, 3600]) limits(lateness_seconds)
+LEFT JOIN ({LATE_LINES}) ON seconds_late + 5 > lateness_seconds
+GROUP BY lateness_seconds
+"""
+
+HOST_SILENCES = f"""
+SELECT hostname, lag(event_time) OVER (PARTITION BY hostname ORDER BY event_time) AS last_heard,
+       event_time AS heard_again, date_diff('second', last_heard, event_time) AS seconds
+FROM ({TIMED_LINES})
+WHERE hostname <> ''
+QUALIFY seconds > 600
+"""
+
+UNSAFE_BLOCKS = f"""
+SELECT block_id, count(DISTINCT hostname) FILTER (seals AND hostname <> '') AS sealed_copies,
+       min(block_size) FILTER (seals) AS min_size, max(block_size) FILTER (seals) AS max_size
+FROM (SELECT *, contains(line, ' sealed blk_') AS seals FROM ({PARSED_LINES}))
+WHERE block_id <> '' AND (seals OR contains(line, ' opening blk_'))
+GROUP BY block_id
+HAVING sealed_copies < 3 OR min_size <> max_size
+"""
+
 TRANSFERS = f"""
 SELECT {_first(logtext.TRANSFER)} AS src, {_first(logtext.TRANSFER, 2)} AS dst, count(*) AS weight
 FROM log_lines

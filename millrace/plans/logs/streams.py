@@ -34,21 +34,20 @@ def closed_datanode_windows(lines: DataFrame, folder: str, lateness: str = LATEN
     return appended(reports.component_windows(lines, lateness=lateness), folder)
 
 
-def _ranking(totals: DataFrame, folder: str, measure: str) -> StreamOutput:
-    order = (F.desc(measure), "hostname")
-    ranking = published(totals.orderBy(*order), folder, refresh=REFRESH)
+def _ranking(totals: DataFrame, folder: str) -> StreamOutput:
+    ranking = published(reports.ranked(totals), folder, refresh=REFRESH)
     # The files are numbered in rank order, but Spark reads the largest first.
-    return replace(ranking, read=lambda: ranking.read().orderBy(*order))
+    return replace(ranking, read=lambda: reports.ranked(ranking.read()))
 
 
 def host_byte_ranking(lines: DataFrame, folder: str) -> StreamOutput:
     """Publish all hosts by their total bytes after each batch: largest first, those without sizes last."""
-    return _ranking(reports.host_bytes(lines), folder, "total_bytes")
+    return _ranking(reports.host_bytes(lines), folder)
 
 
 def host_info_ranking(lines: DataFrame, folder: str) -> StreamOutput:
     """Publish all hosts by their number of INFO lines about blocks after each batch, largest first."""
-    return _ranking(reports.info_block_counts(lines), folder, "entry_count")
+    return _ranking(reports.info_block_counts(lines), folder)
 
 
 def host_traffic(lines: DataFrame, folder: str, lateness: str = LATENESS) -> StreamOutput:

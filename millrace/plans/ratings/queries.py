@@ -13,7 +13,7 @@ from millrace.operators.ranking import greatest_per_key
 from millrace.operators.similarity import most_similar_sets
 from millrace.plans.ratings import job, reports
 from millrace.sources.tables import MOVIES, RATINGS
-from millrace.sources.workspace import output_folder
+from millrace.sources.workspace import materialize, output_folder
 from millrace.streaming.outputs import StreamOutput, published
 from millrace.streaming.runner import final_result
 
@@ -71,6 +71,16 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_movies_by_genre(_per_movie(spark, data_dir), MOVIES.read(spark, data_dir))
 
 
+def weighted_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best movies by a mean that is drawn towards the overall mean where ratings are few."""
+    return reports.weighted_top_movies(materialize(_per_movie(spark, data_dir)), MOVIES.read(spark, data_dir))
+
+
+def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How users' verdicts move between the bands when they rate a movie again."""
+    return reports.revisions(RATINGS.read(spark, data_dir))
+
+
 def top_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users with the most ratings."""
     return reports.top_users(_per_user(spark, data_dir))
@@ -139,6 +149,6 @@ def live_genre_totals(ratings: DataFrame, movies: DataFrame, folder: str) -> Str
 
 
 def stream_genre_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ``live_genre_totals`` table once all stored ratings have passed through it."""
+    """Each genre's running number and mean of ratings, once all stored ratings have been streamed."""
     folder = output_folder(spark, output_dir, "genre_ratings")
     return final_result(live_genre_totals(RATINGS.stream(spark, data_dir), MOVIES.read(spark, data_dir), folder))

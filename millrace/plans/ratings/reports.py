@@ -13,7 +13,7 @@ from millrace.functions import categories, clock
 from millrace.functions.genres import GENRES, distinct_genres, genre_bits, genre_mentions, has_genre
 from millrace.functions.parsing import nan_to_null
 from millrace.operators.joins import lookup
-from millrace.operators.ranking import percentage, top, top_per_group
+from millrace.operators.ranking import percentage, top, top_per_group, with_total
 from millrace.operators.sketches import distinct_sketch
 
 MIN_RATINGS = 100
@@ -100,6 +100,39 @@ def top_movies_by_genre(
     return best.select("genre", "place", "movie_id", "title", "average_rating", "num_ratings")
 
 
+def weighted_top_movies(
+    per_movie: DataFrame, movies: DataFrame, k: int = 10, prior_ratings: int = MIN_RATINGS
+) -> DataFrame:
+    """The ``k`` best listed movies once each is given ``prior_ratings`` more ratings of the overall mean.
+
+    Unlike a minimum number of ratings, this lets a less known movie in if its ratings are good enough.
+    """
+    weighted = (F.col("star_total") + F.col("overall_mean") * prior_ratings) / (F.col("star_count") + prior_ratings)
+    scored = (
+        with_total(per_movie, "overall_mean", F.try_divide(F.sum("star_total"), F.sum("star_count")))
+        .where("star_count > 0")
+        .join(movies, "movie_id")
+        .select("movie_id", "title", weighted.alias("weighted_rating"), F.col("rating_count").alias("num_ratings"))
+    )
+    return top(scored, [F.desc("weighted_rating"), "movie_id"], k)
+
+
+def revisions(ratings: DataFrame) -> DataFrame:
+    """Where users rated a movie again later: how often they moved from which band to which, and by how much.
+
+    Of several ratings in the same second, the lowest comes first.
+    """
+    act, first, last = F.struct("rated_at", "rating"), F.col("first.rating"), F.col("last.rating")
+    return (
+        ratings.dropna(subset=["rated_at", "rating"])
+        .groupBy("user_id", "movie_id")
+        .agg(F.min(act).alias("first"), F.max(act).alias("last"))
+        .where("first.rated_at < last.rated_at")
+        .groupBy(categories.rating_band(first).alias("first_group"), categories.rating_band(last).alias("last_group"))
+        .agg(F.count("*").alias("revision_count"), F.avg(last - first).alias("avg_change"))
+    )
+
+
 def genre_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per year and genre: ratings, their mean, their share of the year's and the change from the year before."""
     per_movie = dated(ratings.where(F.isnotnull("rated_at"))).groupBy("movie_id", "year").agg(*_totals())

@@ -68,6 +68,35 @@ FROM ({WELL_KNOWN_MOVIES}) JOIN ({MOVIE_GENRES}) USING (movie_id)
 QUALIFY place <= 10
 """
 
+WEIGHTED_TOP_MOVIES = f"""
+WITH rated AS ({CLASSIFIED_RATINGS}),
+scored AS (
+    SELECT movie_id, title,
+           (sum(stars) + 100 * (SELECT avg(stars) FROM rated)) / (count(stars) + 100) AS weighted_rating,
+           count(*) AS num_ratings
+    FROM rated JOIN movies USING (movie_id)
+    GROUP BY movie_id, title
+    HAVING count(stars) > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY weighted_rating DESC, movie_id) AS INTEGER) AS place, *
+FROM scored
+QUALIFY place <= 10
+"""
+
+REVISIONS = f"""
+WITH acts AS (
+    SELECT *, row_number() OVER (pair ORDER BY rated_at, stars) AS turn, count(*) OVER pair AS turns
+    FROM ({CLASSIFIED_RATINGS})
+    WHERE rated_at IS NOT NULL AND stars IS NOT NULL
+    WINDOW pair AS (PARTITION BY user_id, movie_id)
+)
+SELECT a.rating_group AS first_group, b.rating_group AS last_group, count(*) AS revision_count,
+       avg(b.stars - a.stars) AS avg_change
+FROM acts a JOIN acts b USING (user_id, movie_id)
+WHERE a.turn = 1 AND b.turn = b.turns AND a.rated_at < b.rated_at
+GROUP BY ALL
+"""
+
 USER_TOTALS = f"""
 SELECT user_id, count(*) AS rating_count, {_USER_CATEGORY} AS user_category FROM ratings GROUP BY user_id
 """

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.parsing import nan_to_null
 from millrace.operators import graph
+from millrace.operators.ordered import with_place
 from millrace.operators.ranking import greatest_per_key, top, with_total
 from millrace.sources.tables import conform
 
@@ -131,12 +132,25 @@ def ranks_by_fares(flows: DataFrame) -> DataFrame:
     return graph.pagerank(flows, F.col("total_fare"), iterations=ITERATIONS)
 
 
+def _comparable_rank() -> Column:
+    return F.round("pagerank", 6)
+
+
 def top_five(ranks: DataFrame) -> DataFrame:
     """The five highest ranks in order. Ranks that agree to six decimals tie, and the lower id wins."""
-    return top(ranks, [F.round("pagerank", 6).desc(), "id"], 5)
+    return top(ranks, [_comparable_rank().desc(), "id"], 5)
 
 
 def flag_top_five(ranks: DataFrame, best: DataFrame) -> DataFrame:
     """``ranks`` with ``top_five`` telling whether the area is among the five rows of ``best``."""
     marks = best.select("id", F.lit(True).alias("top_five"))
     return ranks.join(marks, "id", "left").fillna({"top_five": False})
+
+
+def compare_ranks(by_trips: DataFrame, by_fares: DataFrame) -> DataFrame:
+    """Each area's rank and place by trips and by fares. Ranks that agree to six decimals share a place."""
+    trips, fares = (
+        with_place(ranks, _comparable_rank(), f"place_by_{name}").withColumnRenamed("pagerank", f"rank_by_{name}")
+        for name, ranks in (("trips", by_trips), ("fares", by_fares))
+    )
+    return trips.join(fares, "id").withColumn("places_gained", F.col("place_by_trips") - F.col("place_by_fares"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from millrace.functions import clock
 from millrace.models.fares import predict_fares
 from millrace.operators import graph
-from millrace.plans.taxi import areas, fares, job
+from millrace.plans.taxi import areas, demand, fares, job
+from millrace.session import run_together
 from millrace.sources.csv_files import ReportFile
 from millrace.sources.tables import TAXI_TRIPS
 from millrace.sources.workspace import materialize, output_folder
@@ -49,6 +50,11 @@ def same_area_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.same_area_counts(TAXI_TRIPS.read(spark, data_dir))
 
 
+def same_area_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance, duration and fare of every trip that starts and ends in the same area."""
+    return areas.trip_graph(TAXI_TRIPS.read(spark, data_dir)).self_loops()
+
+
 def area_pair_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips between each pair of areas, with their total fare as edge weight."""
     return _flows(spark, data_dir).where(areas.is_edge()).withColumnRenamed("total_fare", "weight")
@@ -103,6 +109,13 @@ def area_pagerank_fares(spark: SparkSession, data_dir: str, output_dir: str | No
     return _with_saved_top_five(areas.ranks_by_fares(_flows(spark, data_dir)), job.TOP_BY_FARES_FILE, output_dir)
 
 
+def area_rank_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas ranked by trips and by fares side by side, which shows those that draw few but costly trips."""
+    flows = materialize(_flows(spark, data_dir))
+    rankings = run_together(spark, lambda: areas.ranks_by_trips(flows), lambda: areas.ranks_by_fares(flows))
+    return areas.compare_ranks(*rankings)
+
+
 def area_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of areas that trips connect, which shows places cut off from the main network."""
     return graph.connected_components(_flows(spark, data_dir))
@@ -113,6 +126,11 @@ def area_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.label_propagation(_flows(spark, data_dir), F.col("trip_count"), areas.ITERATIONS)
 
 
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that start, end and are still under way in each quarter of an hour, for sizing a fleet."""
+    return demand.under_way(TAXI_TRIPS.read(spark, data_dir))
+
+
 def fare_metrics_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each complete trip's fare, distance, duration and start hour, saved as CSV and read back."""
     return job.save_fare_metrics(TAXI_TRIPS.read(spark, data_dir), output_dir)
@@ -173,6 +191,6 @@ def live_pair_totals(trips: DataFrame, folder: str) -> StreamOutput:
 
 
 def stream_area_pair_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ``live_pair_totals`` table once all stored trips have passed through it."""
+    """The running trips and fares per pair of areas, once all stored trips have been streamed."""
     folder = output_folder(spark, output_dir, "area_pair_totals")
     return final_result(live_pair_totals(TAXI_TRIPS.stream(spark, data_dir), folder))

@@ -38,6 +38,8 @@ WHERE src = dst
 GROUP BY src
 """
 
+SAME_AREA_EDGES = f"SELECT * FROM ({EDGES}) WHERE src = dst"
+
 PAIR_FARES = f"SELECT src, dst, count(*) AS trip_count, sum({known('fare')}) AS weight FROM ({EDGES}) GROUP BY ALL"
 
 DISTINCT_TRIP_TOTALS = f"""
@@ -100,6 +102,13 @@ RANKS_BY_TRIPS = _ranked("trip_count", tolerance=0.01)
 RANKS_BY_CONNECTIONS = _ranked("1", iterations=10)
 RANKS_BY_FARES = _ranked("weight", iterations=10)
 
+RANK_COMPARISON = f"""
+SELECT id, a.pagerank AS rank_by_trips, rank() OVER (ORDER BY round(a.pagerank, 6) DESC) AS place_by_trips,
+       b.pagerank AS rank_by_fares, rank() OVER (ORDER BY round(b.pagerank, 6) DESC) AS place_by_fares,
+       place_by_trips - place_by_fares AS places_gained
+FROM ({RANKS_BY_TRIPS}) a JOIN ({RANKS_BY_FARES}) b USING (id)
+"""
+
 VOTES = f"""
 SELECT src, dst, trip_count AS votes FROM ({PAIR_FARES})
 UNION ALL SELECT dst, src, trip_count FROM ({PAIR_FARES}) WHERE src <> dst
@@ -132,12 +141,35 @@ labelled(step, id, community) AS (
 SELECT id, community, count(*) OVER (PARTITION BY community) AS community_size FROM labelled WHERE step = 10
 """
 
+TRIPS_UNDER_WAY = f"""
+WITH timed AS (
+    SELECT DISTINCT trip_id, trip_seconds, {START_TIME} AS began FROM taxi_trips WHERE trip_seconds >= 0
+),
+events(moment, started, ended) AS (
+    SELECT began, 1, NULL FROM timed UNION ALL SELECT began + to_seconds(trip_seconds), NULL, 1 FROM timed
+)
+SELECT *, CAST(sum(started - ended) OVER (ORDER BY interval_start) AS BIGINT) AS under_way
+FROM (
+    SELECT strftime(time_bucket(INTERVAL 15 MINUTE, moment), '%Y-%m-%d %H:%M:%S') AS interval_start,
+           count(started) AS started, count(ended) AS ended
+    FROM events
+    WHERE moment IS NOT NULL
+    GROUP BY ALL
+)
+"""
+
 FARE_METRICS = f"""
 SELECT fare, trip_miles, trip_seconds, CAST(hour({START_TIME}) AS INTEGER) AS hour_of_day
 FROM taxi_trips
 WHERE NOT isnan(fare) AND NOT isnan(trip_miles) AND trip_seconds IS NOT NULL AND hour_of_day IS NOT NULL
 """
 
+PAID_TRIPS = f"""
+SELECT DISTINCT trip_id, fare, day({START_TIME}) AS day_of_month
+FROM taxi_trips
+WHERE {known("fare")} > 0 AND {known("trip_miles")} >= 0 AND trip_seconds >= 0 AND day_of_month IS NOT NULL
+"""
+
 FARE_SUMMARY = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS metric, count(*) AS n, avg({name}) AS mean, stddev_samp({name}) AS stddev,

@@ -19,6 +19,11 @@ def tweet_weekday_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.workday_posts(_posts(spark, data_dir), *TWEETS.schema.names)
 
 
+def tweet_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tweet with the location, UTC hour, weekday and period that the reports count it under."""
+    return reports.period_rows(_posts(spark, data_dir))
+
+
 def tweet_grid_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tweets per 0.1-degree cell, busiest first, saved as one CSV file for a map."""
     return job.GRID_COUNTS_FILE.save(reports.grid_counts(_posts(spark, data_dir)), output_dir)
@@ -49,6 +54,11 @@ def tweet_cell_local_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cell_local_periods(_posts(spark, data_dir))
 
 
+def tweet_timezone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells whose tweets disagree on the time zone, where UTC times deserve less trust."""
+    return reports.timezone_conflicts(_posts(spark, data_dir))
+
+
 def tweet_daily_top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each UTC day's ten busiest cells."""
     return reports.daily_top_cells(_posts(spark, data_dir))
@@ -86,6 +96,6 @@ def live_map(tweets: DataFrame, folder: str, lateness: str | None = None) -> Str
 
 
 def stream_tweet_cell_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The ``live_map`` table once all stored tweets have passed through it."""
+    """The hourly counts per cell for a live map, once all stored tweets have been streamed."""
     folder = output_folder(spark, output_dir, "tweet_cell_hours")
     return final_result(live_map(TWEETS.stream(spark, data_dir), folder))

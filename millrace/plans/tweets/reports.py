@@ -72,6 +72,20 @@ def workday_counts(posts: DataFrame) -> DataFrame:
     return count_by(_on_workdays(posts, "tweet_count"), date)
 
 
+def period_rows(posts: DataFrame) -> DataFrame:
+    """Each post's own time and location, with the hour, weekday and period that it counts under in UTC."""
+    seconds = F.col("utc_seconds")
+    hour = clock.hour_of_day(seconds)
+    return posts.select(
+        "local_time",
+        "timezone",
+        geo.location_label(*map(F.col, CELL)).alias("location"),
+        hour.alias("hour_of_day"),
+        label_at(clock.day_index(seconds), clock.WEEKDAYS).alias("weekday"),
+        label_at(period_index(hour), PERIODS).alias("time_period"),
+    )
+
+
 def grid_counts(posts: DataFrame) -> DataFrame:
     """Tweets per grid cell. An unreadable coordinate is null and groups like any other value."""
     return count_by(posts, *CELL)
@@ -130,6 +144,21 @@ def cell_local_periods(posts: DataFrame) -> DataFrame:
     )
 
 
+def timezone_conflicts(posts: DataFrame) -> DataFrame:
+    """The cells whose posts disagree on the time zone: the commonest, lowest on a tie, and how many differ."""
+    count = F.col("tweet_count")
+    return (
+        count_by(_complete(posts, *CELL, "timezone"), *CELL, "timezone")
+        .groupBy(*CELL)
+        .agg(
+            F.min_by("timezone", F.struct(-count, "timezone")).alias("usual_timezone"),
+            F.sum(count).alias("tweet_count"),
+            (F.sum(count) - F.max(count)).alias("other_zone_count"),
+        )
+        .where("other_zone_count > 0")
+    )
+
+
 def daily_top_cells(posts: DataFrame, k: int = 10) -> DataFrame:
     """Each UTC day's ``k`` busiest cells, with their percentage of the day's tweets."""
     day = clock.calendar_date(F.col("utc_seconds")).alias("tweet_date")

@@ -33,14 +33,17 @@ FROM ({POSTS})
 WHERE dayname(utc) NOT IN ('Saturday', 'Sunday')
 """
 
-GRID_COUNTS = f"SELECT longitude_rounded, latitude_rounded, count(*) AS tweet_count FROM ({POSTS}) GROUP BY ALL"
-
-LOCATION_COUNTS = f"""
-SELECT printf('(%.1f, %.1f)', longitude_rounded, latitude_rounded) AS location, count(*) AS num_tweets
+PERIOD_ROWS = f"""
+SELECT local_time, zone AS timezone, printf('(%.1f, %.1f)', longitude_rounded, latitude_rounded) AS location,
+       CAST(hour(utc) AS INTEGER) AS hour_of_day, dayname(utc) AS weekday,
+       ['Morning', 'Afternoon', 'Evening', 'Night'][{_period_index("utc")}] AS time_period
 FROM ({POSTS})
-GROUP BY ALL
 """
 
+GRID_COUNTS = f"SELECT longitude_rounded, latitude_rounded, count(*) AS tweet_count FROM ({POSTS}) GROUP BY ALL"
+
+LOCATION_COUNTS = f"SELECT location, count(*) AS num_tweets FROM ({PERIOD_ROWS}) GROUP BY ALL"
+
 TOP_LOCATIONS = f"""
 SELECT CAST(row_number() OVER (ORDER BY num_tweets DESC, location NULLS LAST) AS INTEGER) AS place, *
 FROM ({LOCATION_COUNTS})
@@ -81,6 +84,14 @@ FROM (
 )
 """
 
+TIMEZONE_CONFLICTS = f"""
+SELECT longitude_rounded, latitude_rounded, zone AS usual_timezone,
+       CAST(sum(n) OVER cell AS BIGINT) AS tweet_count, tweet_count - n AS other_zone_count
+FROM (SELECT longitude_rounded, latitude_rounded, zone, count(*) AS n FROM ({PLACED_POSTS}) GROUP BY ALL)
+WINDOW cell AS (PARTITION BY longitude_rounded, latitude_rounded)
+QUALIFY row_number() OVER (cell ORDER BY n DESC, zone) = 1 AND other_zone_count > 0
+"""
+
 DAILY_TOP_CELLS = f"""
 SELECT tweet_date,
        CAST(row_number() OVER (

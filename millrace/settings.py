@@ -27,18 +27,16 @@ class ObjectStore:
 class Settings:
     """Where a job reads and writes and, for the log monitor, its live source and run time."""
 
-    output_dir: str
     input_dir: str | None = None
+    output_dir: str | None = None
     object_store: ObjectStore = ObjectStore()
     log_socket: tuple[str, int] | None = None
     run_seconds: float | None = None
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Settings":
-        """Read the variables listed in the README. Raises ``ValueError`` if they are incomplete."""
+        """Read the variables listed in the README. Raises ``ValueError`` if they don't make sense."""
         variable = {name: value for name, value in environment.items() if value}.get
-        if not variable("MILLRACE_OUTPUT"):
-            raise ValueError("Set MILLRACE_OUTPUT to the folder for the results.")
         host, port = variable("MILLRACE_LOG_HOST"), variable("MILLRACE_LOG_PORT")
         if bool(host) != bool(port):
             raise ValueError("Set both MILLRACE_LOG_HOST and MILLRACE_LOG_PORT, or neither.")

@@ -62,7 +62,7 @@ def published(
     return StreamOutput(spark, folder, writer, table.read, refresh)
 
 
-def printed(rows: DataFrame, folder: str, mode: str, refresh: str = "0 seconds") -> StreamOutput:
-    """Print each batch without shortening values, in the output mode ``append``, ``update`` or ``complete``."""
-    writer = rows.writeStream.outputMode(mode).format("console").option("truncate", False)
+def printed(rows: DataFrame, folder: str, mode: str, shown: int = 20, refresh: str = "0 seconds") -> StreamOutput:
+    """Print ``shown`` rows of each batch in full, in the output mode ``append``, ``update`` or ``complete``."""
+    writer = rows.writeStream.outputMode(mode).format("console").options(truncate=False, numRows=shown)
     return StreamOutput(rows.sparkSession, folder, writer, refresh=refresh)

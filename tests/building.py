@@ -44,6 +44,11 @@ def deliver(data_dir: Path, table: Table, rows: Iterable[tuple]) -> str:
     return str(data_dir)
 
 
+def stored_rows(data_dir: str, table: Table) -> list[tuple]:
+    """All rows of a Parquet table."""
+    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()]
+
+
 def trip(trip_id, src, dst, fare=10.0, miles=2.0, seconds=600, start="01/02/2024 01:15:00 PM") -> tuple:
     """A row of the trips table, without tracts and positions."""
     return trip_id, start, seconds, miles, None, None, src, dst, fare, None, None, None, None

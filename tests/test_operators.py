@@ -79,6 +79,12 @@ def test_running_aggregates_carry_over_chunks_but_not_keys(spark):
     assert_same_rows(rows(table), [(*row, sum(seen), max(seen, default=None)) for row, seen in earlier.items()])
 
 
+def test_equal_scores_share_a_place(spark):
+    scores = [1.0, 1.0000001, 1.0, -2.0, 0.0, 1e12, 1.0, -2.0]
+    found = ordered.with_place(frame(spark, "score double", zip(scores)), F.col("score"), "place")
+    assert_same_rows(rows(found), [(score, 1 + sum(other > score for other in scores)) for score in scores])
+
+
 def test_exact_medians(spark):
     chance = random.Random(2)
     groups = [[1.0], [1.0, 1e9], [-3.0, 0.0, 5.0], [2.0] * 50, [1.0, 1.0, 2.0, 2.0], [1.0, 2.0, 2.0, 3.0]]
