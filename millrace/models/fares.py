@@ -12,6 +12,9 @@ from millrace.functions.categories import PERIODS, period_index
 _MAX_SECONDS = 6 * clock.HOUR
 _MAX_MILES = 300
 
+# Higher fares are learned from as if they were this, which keeps the sums finite.
+_MAX_FARE = 1e9
+
 # Errors up to this amount of money count in full; larger ones weigh less and less (Huber's loss).
 _ORDINARY_ERROR = 1.0
 
@@ -25,7 +28,7 @@ def predict_fares(training: DataFrame, trips: DataFrame, refits: int = 2) -> Dat
     if training.isEmpty():
         return trips.withColumn("prediction", F.lit(0.0)).limit(0)
     regression = LinearRegression(labelCol="fare", weightCol="weight", solver="normal", regParam=1e-6)
-    examples = _with_features(training)
+    examples = _with_features(training.withColumn("fare", F.least("fare", F.lit(_MAX_FARE))))
     model = regression.fit(examples.withColumn("weight", 1 / F.greatest("fare", F.lit(_ORDINARY_ERROR))))
     error = F.greatest(F.abs(F.col("fare") - F.col("prediction")), F.lit(_ORDINARY_ERROR))
     for _ in range(refits):

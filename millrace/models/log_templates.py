@@ -102,7 +102,7 @@ def _complete_cut_lines(templates: DataFrame, common: DataFrame) -> DataFrame:
         & (F.col("whole_count") >= F.col("line_count") * _CUT_RATIO)
     )
     return (
-        templates.join(whole, is_cut, "left")
+        templates.join(F.broadcast(whole), is_cut, "left")
         .groupBy(templates.columns)
         .agg(F.max(F.struct("whole_count", "whole"))["whole"].alias("whole"))
         .withColumn("example_line_id", F.when(F.isnull("whole"), F.col("example_line_id")))

@@ -15,6 +15,7 @@ from millrace.functions.genres import GENRES, genre_bits, has_genre
 from millrace.operators.joins import Lookup, lookup
 from millrace.operators.ordered import sum_before
 from millrace.operators.ranking import top_per_group
+from millrace.sources.workspace import materialize
 
 # Per movie, the columns with its number of viewers in each group.
 _GROUPS = [f"group_{index}" for index in range(len(GENRES))]
@@ -34,7 +35,7 @@ def recommend(history: DataFrame, movies: DataFrame, users: DataFrame, k: int =
     catalog. A list is short only if the user has seen nearly every movie in ``history``.
     """
     catalog = _viewed_movies(history, movies)
-    seen = lookup(history.select("user_id", "movie_id"), users, ["user_id"], "left_semi")
+    seen = materialize(lookup(history.select("user_id", "movie_id"), users, ["user_id"], "left_semi"))
     groups = _likeliest_groups(catalog.join_to(seen, ["movie_id"]), _genre_evidence(catalog))
     viewers = _viewers_per_group(seen, groups)
     for _ in range(refits):

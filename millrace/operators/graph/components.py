@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import Lookup, lookup
 from millrace.session import runs_in_tasks
-from millrace.sources.workspace import materialize, materialize_and_measure
+from millrace.sources.workspace import materialize_and_measure
 
-# How many edges a task holds in memory at a time.
+# About the fewest edges that are worth a task, and the most that a task holds in memory at a time.
+_MIN_EDGES_PER_TASK = 50_000
 _EDGES_AT_ONCE = 1_000_000
 
 
@@ -22,12 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     vertex follows the one with the lowest hash that any task offers it. That shrinks any graph by a
     constant factor, so the number of passes is logarithmic in its size however long its chains are.
     """
-    remaining = materialize(edges.selectExpr("nvl(src, dst) AS src", "nvl(dst, src) AS dst").dropna())
+    ends = edges.selectExpr("nvl(src, dst) AS src", "nvl(dst, src) AS dst").dropna()
+    remaining, _ = _stored(ends)
     passes: list[Lookup] = []
     while True:
         passes.append(Lookup.of(_leaders(remaining, seed=len(passes))))
-        remaining, measured = materialize_and_measure(_contracted(remaining, passes[-1]), edges=F.count("*"))
-        if not measured["edges"]:
+        remaining, count = _stored(_contracted(remaining, passes[-1]))
+        if not count:
             break
 
     groups = _last_leaders(passes)
@@ -35,6 +37,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(groups, names, ["leader"]).select("id", "component", "component_size")
 
 
+def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges in partitions that are large enough for a task to find chains in, and their number."""
+    edges, measured = materialize_and_measure(edges, count=F.count("*"))
+    return edges.coalesce(measured["count"] // _MIN_EDGES_PER_TASK + 1), measured["count"]
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     id_type = edges.schema["src"].dataType.simpleString()
     offers = edges.mapInPandas(

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import HotKeys
+from millrace.operators.joins import HotKeys, fits_in_memory
+from millrace.session import shuffle_tasks
 from millrace.sources.workspace import materialize_and_measure
 
 # Iterations chained in one plan before the state is stored. Within a plan the links are shuffled once,
@@ -11,7 +12,10 @@ from millrace.sources.workspace import materialize_and_measure
 ITERATIONS_PER_PLAN = 10
 
 # The number of outgoing links from which a vertex may be spread over several tasks.
-HUB_DEGREE = 500_000
+HUB_DEGREE = 10_000
+
+# A generous size for one vertex's state in a hash table.
+_STATE_BYTES = 256
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -38,9 +42,15 @@ class Links:
         edge = F.when(weight.isNotNull(), _link("src", "dst", weight))
         own = (_link(end, end, F.lit(None)) for end in ("src", "dst"))
         links = edges.select(F.inline(F.array(edge, *own))).dropna(subset=["sender", "id"]).distinct()
-        self._links, measured = materialize_and_measure(links, count=F.count("*"))
-        may_have_hubs = measured["count"] > hub_degree
-        self._hubs = HotKeys.of(self._links, ["sender"], hub_degree) if may_have_hubs else HotKeys(["sender"])
+        self._links, measured = materialize_and_measure(links, vertices=F.count_if(F.isnull("weight")))
+
+        spark, vertices = edges.sparkSession, measured["vertices"]
+        self._hubs = HotKeys(["sender"])
+        if vertices > hub_degree:
+            self._hubs = HotKeys.of(self._links, "sender", min_rows=hub_degree)
+        # Hashing the state saves sorting the links in every iteration, but cannot spill to disk.
+        hashable = fits_in_memory(spark, vertices * _STATE_BYTES / shuffle_tasks(spark))
+        self._strategy = "shuffle_hash" if hashable else "merge"
 
     def vertices(self) -> DataFrame:
         """The ``id`` of every vertex."""
@@ -52,7 +62,7 @@ class Links:
 
     def send(self, state: DataFrame) -> DataFrame:
         """Copy each vertex's row along its links: ``id`` becomes the receiver, beside ``sender`` and ``weight``."""
-        return self._hubs.join(self._links, state.withColumnRenamed("id", "sender"), salt=["id"])
+        return self._hubs.join(self._links, state.withColumnRenamed("id", "sender"), ["id"], strategy=self._strategy)
 
 
 def _link(sender: str, receiver: str, weight: Column) -> Column:

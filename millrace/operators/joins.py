@@ -6,9 +6,10 @@ slices, and the table's row for that key is copied to all of them.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -27,6 +28,11 @@ _ROW_OVERHEAD = 32
 _SLICES_PER_TASK = 4
 
 
+def fits_in_memory(spark: SparkSession, size: float) -> bool:
+    """Whether a hash table of ``size`` bytes is within the session's limit."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The ``keys`` that hold too many rows for one task, each with its number of ``_slices``.
@@ -39,22 +45,33 @@ class HotKeys:
     slices: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], min_rows: int = 1) -> "HotKeys":
-        """Count the rows per key. A key with ``min_rows`` rows or fewer is never hot."""
+    @lru_cache(maxsize=8)
+    def of(cls, rows: DataFrame, *keys: str, min_rows: int = 1) -> "HotKeys":
+        """Count the rows per key, once for an algorithm that joins them repeatedly.
+
+        A key with ``min_rows`` rows or fewer is never hot.
+        """
         counts = with_total(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), "_total", F.sum("_rows"))
         slice_rows = F.col("_total") / (shuffle_tasks(rows.sparkSession) * _SLICES_PER_TASK)
         slices = F.ceil(F.col("_rows") / F.greatest(slice_rows, F.lit(min_rows))).alias("_slices")
         hot, measured = materialize_and_measure(counts.select(*keys, slices).where("_slices > 1"), count=F.count("*"))
         return cls(list(keys), hot if measured["count"] else None)
 
-    def join(self, rows: DataFrame, table: DataFrame, salt: Sequence[Column | str], how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        salt: Sequence[Column | str],
+        how: str = "inner",
+        strategy: str = "merge",
+    ) -> DataFrame:
         """A shuffled join of ``rows`` to a ``table`` with one row per key. ``salt`` decides a hot row's slice."""
         if self.slices is None:
-            return rows.join(table.hint("shuffle_hash"), self.keys, how)
+            return rows.join(table.hint(strategy), self.keys, how)
         slices = F.nvl("_slices", F.lit(1))
         dealt = self._sliced(rows, F.pmod(F.xxhash64(*salt), slices))
         copied = self._sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return dealt.join(copied.hint("shuffle_hash"), [*self.keys, "_slice"], how).drop("_slice")
+        return dealt.join(copied.hint(strategy), [*self.keys, "_slice"], how).drop("_slice")
 
     def _sliced(self, rows: DataFrame, slice_number: Column) -> DataFrame:
         marked = rows.join(F.broadcast(self.slices), self.keys, "left")
@@ -80,11 +97,10 @@ class Lookup:
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner join or one of the left joins."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
-        if self.measured["bytes"] <= limit:
+        if fits_in_memory(rows.sparkSession, self.measured["bytes"]):
             return rows.join(F.broadcast(self.table), list(keys), how)
         # The partition is part of the salt so that copies of one row are spread as well.
-        return HotKeys.of(rows, keys).join(rows, self.table, [F.spark_partition_id(), *rows.columns], how)
+        return HotKeys.of(rows, *keys).join(rows, self.table, [F.spark_partition_id(), *rows.columns], how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -53,7 +53,7 @@ def _before(
 ) -> DataFrame:
     """Aggregate within chunks in parallel; only one total per chunk is put in an overall order."""
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    rows, piece = rows.withColumn("_chunk", chunk), [*keys, "_chunk"]
+    rows, piece = materialize(rows).withColumn("_chunk", chunk), [*keys, "_chunk"]
     carried = (
         rows.groupBy(piece)
         .agg(aggregate(value).alias("_total"))

@@ -39,7 +39,7 @@ def most_similar_sets(
     """
     entries = materialize(memberships.toDF("item", "member").distinct())
     sizes = Lookup.of(entries.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
-    entries = sizes.join_to(entries, ["item"])
+    entries = materialize(sizes.join_to(entries, ["item"]))
 
     length = F.col("count")
     members, measured = materialize_and_measure(

@@ -11,14 +11,15 @@ from millrace.operators.joins import lookup
 from millrace.operators.ordered import max_before
 from millrace.operators.projection import select_once
 from millrace.plans.logs.reports import LATENESS_SECONDS, REFRESH_SECONDS, field, timed
+from millrace.sources.workspace import materialize
 
 LIMITS_TO_COMPARE = (LATENESS_SECONDS, 30, 60, 300, 900, 1800, 3600)
 
 
-def _arrivals(lines: DataFrame, batch_seconds: int) -> DataFrame:
+def _arrivals(lines: DataFrame, batch_seconds: int, *columns: str) -> DataFrame:
     """Timed lines with the seconds that they are ``behind`` the latest event of all earlier batches, if any."""
     batch = clock.floor_to(clock.wall_clock_seconds(F.col("received_at")), batch_seconds).alias("batch")
-    arrivals, event = timed(lines, "line_id", batch), F.unix_seconds("event_time")
+    arrivals, event = materialize(timed(lines, *columns, batch)), F.unix_seconds("event_time")
     batches = arrivals.groupBy("batch").agg(F.max(event).alias("latest"))
     day = clock.floor_to(F.col("batch"), clock.DAY)
     progress = max_before(batches, ["batch"], day, F.col("latest"), "latest_before").drop("latest")
@@ -35,7 +36,7 @@ def late_lines(
     """
     cutoff = F.timestamp_seconds(F.col("latest_before") - lateness_seconds).alias("cutoff")
     return (
-        _arrivals(lines, batch_seconds)
+        _arrivals(lines, batch_seconds, "line_id")
         .select("line_id", "event_time", cutoff, (F.col("behind") - lateness_seconds).alias("seconds_late"))
         .where("seconds_late > 0")
     )

@@ -27,8 +27,6 @@ EDGE_SCHEMA = (
     .add("fare", "double")
 )
 
-_ENDS = {"pickup_area": "src", "dropoff_area": "dst"}
-
 
 def is_edge() -> Column:
     """Whether both ``src`` and ``dst`` are known."""
@@ -50,9 +48,14 @@ def vertices(trips: DataFrame) -> DataFrame:
     return conform(greatest_per_key(places, ["id"], ["latitude", "longitude", "census_tract"]), VERTEX_SCHEMA)
 
 
+def directed(trips: DataFrame) -> DataFrame:
+    """The trips with their pickup area as ``src`` and their dropoff area as ``dst``."""
+    return trips.withColumnsRenamed({"pickup_area": "src", "dropoff_area": "dst"})
+
+
 def edges(trips: DataFrame) -> DataFrame:
     """One edge per trip whose two areas are known."""
-    return conform(trips.withColumnsRenamed(_ENDS), EDGE_SCHEMA).where(is_edge())
+    return conform(directed(trips), EDGE_SCHEMA).where(is_edge())
 
 
 def trip_graph(trips: DataFrame) -> graph.Graph:
@@ -72,16 +75,18 @@ def same_area_counts(trips: DataFrame) -> DataFrame:
     return with_total(counts, "total_trips", F.sum("trip_count"))
 
 
+def pair_totals(edges: DataFrame) -> DataFrame:
+    """``trip_count`` and ``total_fare`` per ``src`` and ``dst``. The total is null if no fare is known."""
+    totals = F.count("*").alias("trip_count"), F.sum(nan_to_null("fare")).alias("total_fare")
+    return edges.groupBy("src", "dst").agg(*totals)
+
+
 def flows(trips: DataFrame) -> DataFrame:
-    """``trip_count`` and ``total_fare`` per ``src`` and ``dst``, the input of the graph algorithms.
+    """The ``pair_totals`` of all trips, which is the input of the graph algorithms.
 
-    Rows with one unknown end are kept, since their other end is still an area.
+    Trips with one unknown end are kept, since their other end is still an area.
     """
-    return (
-        trips.withColumnsRenamed(_ENDS)
-        .groupBy("src", "dst")
-        .agg(F.count("*").alias("trip_count"), F.sum(nan_to_null("fare")).alias("total_fare"))
-    )
+    return pair_totals(conform(directed(trips), EDGE_SCHEMA))
 
 
 def flow_balance(flows: DataFrame) -> DataFrame:
@@ -144,7 +149,7 @@ def top_five(ranks: DataFrame) -> DataFrame:
 def flag_top_five(ranks: DataFrame, best: DataFrame) -> DataFrame:
     """``ranks`` with ``top_five`` telling whether the area is among the five rows of ``best``."""
     marks = best.select("id", F.lit(True).alias("top_five"))
-    return ranks.join(marks, "id", "left").fillna({"top_five": False})
+    return ranks.join(F.broadcast(marks), "id", "left").fillna({"top_five": False})
 
 
 def compare_ranks(by_trips: DataFrame, by_fares: DataFrame) -> DataFrame:

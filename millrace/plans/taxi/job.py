@@ -1,4 +1,4 @@
-"""The whole taxi analysis. One pass over the trips feeds the graph algorithms, another the fare metrics."""
+"""The whole taxi analysis. The trips are summed per pair of areas once, for all graph algorithms."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from millrace.plans.taxi import areas, fares
 from millrace.session import run_together
 from millrace.sources.csv_files import ReportFile, save_rows
 from millrace.sources.tables import TAXI_TRIPS
-from millrace.sources.workspace import materialize, output_folder
+from millrace.sources.workspace import materialize, output_folder, save_table
 
 TOP_BY_TRIPS_FILE = ReportFile("top_areas_by_trips", ascending=("place",), columns=("id", "pagerank"))
 TOP_BY_CONNECTIONS_FILE = ReportFile("top_areas_by_connections", ascending=("place",), columns=("id", "pagerank"))
@@ -21,22 +21,24 @@ def save_fare_metrics(trips: DataFrame, output_dir: str | None) -> DataFrame:
 
 
 def taxi_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the top areas by trips and by fares, and the fare metrics.
+    """Save the graph's vertices and flows, the top areas by trips and by fares, and the fare metrics.
 
     Returns the graph's size, the distances to the landmark, both rankings and the mean fare by hour as
     (report, label, measure).
     """
     trips = TAXI_TRIPS.read(spark, data_dir)
-    flows = materialize(areas.flows(trips))
-    distances, by_trips, by_fares, metrics = run_together(
+    flows = save_table(areas.flows(trips), output_folder(spark, output_dir, "area_flows"))
+    by_trips, by_fares, distances, vertices, metrics = run_together(
         spark,
-        lambda: materialize(areas.landmark_distances(flows)),
         lambda: TOP_BY_TRIPS_FILE.save(areas.top_five(areas.ranks_by_trips(flows)), output_dir),
         lambda: TOP_BY_FARES_FILE.save(areas.top_five(areas.ranks_by_fares(flows)), output_dir),
+        lambda: materialize(areas.landmark_distances(flows)),
+        lambda: save_table(areas.vertices(trips), output_folder(spark, output_dir, "area_vertices")),
         lambda: save_fare_metrics(trips, output_dir),
     )
     return summary(
-        section("count", _graph_size(flows), "counted", measure="count"),
+        section("count", vertices.groupBy().count(), F.lit("areas"), measure="count"),
+        section("count", _trip_counts(flows), "counted", measure="count"),
         section("distance", distances, "id", measure="distance"),
         section("rank_trips", by_trips, "id", measure="pagerank"),
         section("rank_fares", by_fares, "id", measure="pagerank"),
@@ -44,7 +46,7 @@ def taxi_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def _graph_size(flows: DataFrame) -> DataFrame:
+def _trip_counts(flows: DataFrame) -> DataFrame:
     trips = F.col("trip_count")
     counts = flows.agg(
         F.sum(trips).alias("trips"),
@@ -52,6 +54,4 @@ def _graph_size(flows: DataFrame) -> DataFrame:
         F.count_if(areas.is_edge()).alias("pairs"),
         F.sum(F.when(F.col("src") == F.col("dst"), trips)).alias("same_area"),
     )
-    ends = flows.select(F.explode(F.array("src", "dst")).alias("id"))
-    area_count = ends.select(F.lit("areas"), F.count_distinct("id"))
-    return counts.fillna(0).unpivot([], counts.columns, "counted", "count").union(area_count)
+    return counts.fillna(0).unpivot([], counts.columns, "counted", "count")

@@ -185,9 +185,8 @@ def live_pair_totals(trips: DataFrame, folder: str) -> StreamOutput:
 
     A trip can be exported again at any later time, so the ids seen are never forgotten.
     """
-    between_areas = trips.where(F.isnotnull("pickup_area") & F.isnotnull("dropoff_area"))
-    once = drop_copies(between_areas.select("trip_id", "pickup_area", "dropoff_area", "fare"), ["trip_id"])
-    return upserted(areas.flows(once), folder, ["src", "dst"])
+    edges = areas.directed(trips).where(areas.is_edge()).select("trip_id", "src", "dst", "fare")
+    return upserted(areas.pair_totals(drop_copies(edges, ["trip_id"])), folder, ["src", "dst"])
 
 
 def stream_area_pair_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

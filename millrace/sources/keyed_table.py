@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.sources import files
+from millrace.sources.workspace import materialize
 
 _VERSION = "_version"
 _PRESENT = "_present"
@@ -65,8 +66,12 @@ class KeyedTable:
             self._merge_newest()
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``resolve`` makes of ``rows`` and the stored rows of their keys: one row per key."""
-        spans = self._spans()
+        """Upsert what ``resolve`` makes of ``rows`` and the stored rows of their keys: one row per key.
+
+        ``rows`` are resolved among themselves first. That leaves no hot key, and shows Spark whether they are
+        few enough to find the stored rows without shuffling the table.
+        """
+        spans, rows = self._spans(), materialize(resolve(rows))
         affected = self.read().join(rows.select(self._keys), self._keys, "left_semi")
         self.upsert(resolve(affected.unionByName(rows)), spans[-1].last + 1 if spans else 0)
 

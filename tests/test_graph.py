@@ -118,7 +118,8 @@ def test_connected_components(edges):
     assert_same_rows(rows(graph.connected_components(edges)), with_sizes(expected))
 
 
-def test_components_of_long_chains_that_are_scattered_over_tasks(spark, no_broadcasts):
+def test_components_of_long_chains_that_are_scattered_over_tasks(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(graph.components, "_MIN_EDGES_PER_TASK", 1000)
     name = "format_string('v%05d', {})".format
     chains = spark.range(9000).where("id % 3000 != 2999").selectExpr(f"{name('id')} src", f"{name('id + 1')} dst")
     expected = {f"v{vertex:05d}": f"v{vertex // 3000 * 3000:05d}" for vertex in range(9000)}
