@@ -4,7 +4,7 @@ Spark's own calendar functions follow the session time zone. These work on plain
 gives the same answer on every machine and never meets a daylight-saving gap.
 """
 
-import re
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,46 +14,32 @@ DAY = 24 * HOUR
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-# How the sources write their times: posts, taxi trips and log lines.
-COMPACT = "yyyyMMddHHmmss"
-TWELVE_HOUR = "MM/dd/yyyy hh:mm:ss a"
-SHORT_YEAR = "yyMMdd_HHmmss"
-
-# What each field of a layout may hold. An underscore stands for any one white-space character.
-_FIELD_SHAPES = {
-    "yyyy": r"\d{4}",
-    "yy": r"\d\d",
-    "MM": r"\d\d",
-    "dd": r"\d\d",
-    "HH": r"(?:[01]\d|2[0-3])",
-    "hh": "(?:0[1-9]|1[0-2])",
-    "mm": r"[0-5]\d",
-    "ss": r"[0-5]\d",
-    "a": "[AaPp][Mm]",
-    "_": r"\s",
-}
-_CENTURY = "20"
-
-
-def parse_seconds(text: Column, layout: str) -> Column:
-    """Seconds from 1970 to the clock reading in ``text``; null unless it names a real date and time.
-
-    ``layout`` is a datetime pattern made of the fields above. As they have fixed widths, each is cut from its
-    place, which is several times faster than Spark's general parser and as strict under any session setting.
-    """
-
-    def part(field: str) -> Column:
-        return F.substring(text, layout.index(field) + 1, len(field))
-
-    year = part("yyyy") if "yyyy" in layout else F.concat(F.lit(_CENTURY), part("yy"))
-    day = F.unix_date(F.concat_ws("-", year, part("MM"), part("dd")).try_cast("date")).cast("bigint")
-    if "hh" in layout:
-        hour = part("hh").cast("int") % 12 + F.when(part("a").isin("P", "p"), 12).otherwise(0)
-    else:
-        hour = part("HH").cast("int")
-    seconds = day * DAY + hour * HOUR + part("mm").cast("int") * 60 + part("ss").cast("int")
-    shape = re.sub("|".join(_FIELD_SHAPES), lambda field: _FIELD_SHAPES[field.group()], re.escape(layout))
-    return F.when(text.rlike(rf"\A{shape}\z"), seconds)
+
+class TimeFormat(NamedTuple):
+    """A Spark datetime pattern and the exact shape of the text that it may be applied to."""
+
+    pattern: str
+    shape: str
+
+
+# How posts and taxi trips write their times.
+COMPACT = TimeFormat("yyyyMMddHHmmss", r"\A\d{14}\z")
+TWELVE_HOUR = TimeFormat("MM/dd/yyyy hh:mm:ss a", r"\A\d\d/\d\d/\d{4} \d\d:\d\d:\d\d [AaPp][Mm]\z")
+
+
+def parse_seconds(text: Column, time_format: TimeFormat) -> Column:
+    """Seconds from 1970 to the clock reading in ``text``; null unless it has the exact shape and is a real time."""
+    return F.when(text.rlike(time_format.shape), utc_seconds(text, time_format.pattern))
+
+
+def utc_seconds(text: Column, pattern: str) -> Column:
+    """``text`` read by a Spark datetime pattern as a time in UTC, whatever the session's zone; null if invalid."""
+    return F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X")))
+
+
+def compact_hour(text: Column) -> Column:
+    """A ``COMPACT`` time set back to its full hour, still as text. It is valid exactly if ``text`` is."""
+    return F.when(text.rlike(r"\A\d{10}[0-5]\d[0-5]\d\z"), F.concat(F.substring(text, 1, 10), F.lit("0000")))
 
 
 def wall_clock_seconds(reading: Column) -> Column:

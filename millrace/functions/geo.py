@@ -8,7 +8,7 @@ from millrace.functions.parsing import number
 STEPS_PER_DEGREE = 10
 
 # Numbers that are safe to read as decimals: a longer exponent would take unbounded time to rescale.
-_MODEST_NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})? *\z"
+_MODEST_NUMBER = r"\A *[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d{1,3})? *\z"
 
 
 def grid_coordinate(text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions import clock
 
 # The patterns of the log format; the groups hold the values.
+DATE_AND_TIME = r"^(\d{6})\s(\d{6})"
 LEVEL = r"\d+\s+\d+\s+\d+\s+(\w+)"
 COMPONENT = r"\s([\w.$]+):"
 BLOCK = r"(blk_-?\d+)"
@@ -27,7 +28,8 @@ COPIES_PER_BLOCK = 3
 
 def event_seconds(line: Column) -> Column:
     """The time at the very start of the line as epoch seconds (UTC, 2000-2099); null if absent or invalid."""
-    return clock.parse_seconds(F.substring(line, 1, len(clock.SHORT_YEAR)), clock.SHORT_YEAR)
+    date_and_time = F.concat(F.substring(line, 1, 6), F.substring(line, 8, 6))
+    return F.when(line.rlike(DATE_AND_TIME), clock.utc_seconds(date_and_time, "yyMMddHHmmss"))
 
 
 def event_time(line: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
 # Spark's casts also accept 'NaN', '1d', hexadecimal and control characters, so text is matched first.
 INTEGER = r"\A *[+-]?\d+ *\z"
-NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+NUMBER = r"\A *[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
 def integer(text: Column, data_type: DataType | str = "bigint") -> Column:

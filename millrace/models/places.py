@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -13,6 +14,7 @@ from millrace.sources.workspace import materialize, materialize_and_measure
 Point = tuple[float, float]
 
 _AXES = ("longitude", "latitude")
+_CENTRES = pa.schema({"cluster": pa.int32(), "longitude": pa.float64(), "latitude": pa.float64(), "size": pa.int64()})
 _SEED = 1
 
 
@@ -33,8 +35,8 @@ def cluster_positions(positions: DataFrame, k: int, tolerance: float = 0.1) -> D
         if settled and outlier is None:
             break
         centres = means if outlier is None else [*means, outlier]
-    rows = [(index, *centre, cluster.size) for index, (centre, cluster) in enumerate(zip(centres, clusters))]
-    return positions.sparkSession.createDataFrame(rows, "cluster int, longitude double, latitude double, size long")
+    columns = [range(len(centres)), [x for x, _ in centres], [y for _, y in centres], [row.size for row in clusters]]
+    return positions.sparkSession.createDataFrame(pa.table(columns, schema=_CENTRES))
 
 
 def _means_and_size() -> list[Column]:

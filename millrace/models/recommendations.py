@@ -23,9 +23,9 @@ _GROUPS = [f"group_{index}" for index in range(len(GENRES))]
 # Viewers added to every count, so that a movie which a group hasn't seen yet doesn't rule the group out.
 _PRIOR_VIEWERS = 0.1
 
-# Movies per page of a group's list, and the number of parts into which equally popular ones are split.
+# Movies per page of a group's list, and about the most equally popular ones that one task puts in order.
 _PAGE = 16
-_TIE_PARTS = 64
+_TIES_PER_TASK = 1_000_000
 
 
 def recommend(history: DataFrame, movies: DataFrame, users: DataFrame, k: int = 10, refits: int = 1) -> DataFrame:
@@ -34,14 +34,15 @@ def recommend(history: DataFrame, movies: DataFrame, users: DataFrame, k: int =
     ``history`` has one row per user and movie, and at least one for each of ``users``. ``movies`` is the
     catalog. A list is short only if the user has seen nearly every movie in ``history``.
     """
-    catalog = _viewed_movies(history, movies)
-    seen = materialize(lookup(history.select("user_id", "movie_id"), users, ["user_id"], "left_semi"))
+    asking = users.select("user_id", F.lit(True).alias("asks"))
+    history = materialize(lookup(history.select("user_id", "movie_id"), asking, ["user_id"], "left"))
+    catalog, seen = _viewed_movies(history, movies), history.where("asks").drop("asks")
     groups = _likeliest_groups(catalog.join_to(seen, ["movie_id"]), _genre_evidence(catalog))
     viewers = _viewers_per_group(seen, groups)
     for _ in range(refits):
         groups = _likeliest_groups(viewers.join_to(seen, ["movie_id"]), _viewing_evidence(viewers))
         viewers = _viewers_per_group(seen, groups)
-    return _first_unseen(groups.table, _pages(catalog.table.join(viewers.table, "movie_id", "left")), seen, k)
+    return _first_unseen(groups.table, _pages(catalog, viewers), seen, k)
 
 
 def _viewed_movies(history: DataFrame, movies: DataFrame) -> Lookup:
@@ -84,10 +85,12 @@ def _viewers_per_group(seen: DataFrame, groups: Lookup) -> Lookup:
     return Lookup.of(viewers, **{name: F.sum(name) for name in _GROUPS})
 
 
-def _pages(viewers: DataFrame) -> DataFrame:
+def _pages(catalog: Lookup, viewers: Lookup) -> DataFrame:
     """Each group's list of all movies, most viewed by the group and then by everyone first, in pages."""
-    listed = viewers.select("movie_id", "viewers", F.posexplode(F.array(*_GROUPS)).alias("group", "in_group"))
-    tier = F.struct(-F.nvl("in_group", F.lit(0)), -F.col("viewers"), F.pmod("movie_id", F.lit(_TIE_PARTS)))
+    per_group = F.posexplode(F.array(*_GROUPS)).alias("group", "in_group")
+    listed = catalog.table.join(viewers.table, "movie_id", "left").select("movie_id", "viewers", per_group)
+    part = F.pmod(F.xxhash64("movie_id"), F.lit(catalog.measured["rows"] // _TIES_PER_TASK + 1))
+    tier = F.struct(-F.nvl("in_group", F.lit(0)), -F.col("viewers"), part)
     return (
         sum_before(listed, ["movie_id"], tier, F.lit(1), "rank", keys=["group"])
         .groupBy("group", F.floor(F.col("rank") / _PAGE).alias("page"))

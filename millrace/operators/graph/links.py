@@ -44,13 +44,13 @@ class Links:
         links = edges.select(F.inline(F.array(edge, *own))).dropna(subset=["sender", "id"]).distinct()
         self._links, measured = materialize_and_measure(links, vertices=F.count_if(F.isnull("weight")))
 
-        spark, vertices = edges.sparkSession, measured["vertices"]
+        self.vertex_count: int = measured["vertices"]
         self._hubs = HotKeys(["sender"])
-        if vertices > hub_degree:
+        if self.vertex_count > hub_degree:
             self._hubs = HotKeys.of(self._links, "sender", min_rows=hub_degree)
         # Hashing the state saves sorting the links in every iteration, but cannot spill to disk.
-        hashable = fits_in_memory(spark, vertices * _STATE_BYTES / shuffle_tasks(spark))
-        self._strategy = "shuffle_hash" if hashable else "merge"
+        bytes_per_task = self.vertex_count * _STATE_BYTES / shuffle_tasks(edges.sparkSession)
+        self._strategy = "shuffle_hash" if fits_in_memory(edges.sparkSession, bytes_per_task) else "merge"
 
     def vertices(self) -> DataFrame:
         """The ``id`` of every vertex."""

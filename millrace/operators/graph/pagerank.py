@@ -1,6 +1,8 @@
 """Weighted PageRank."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.operators.graph.links import HUB_DEGREE, ITERATIONS_PER_PLAN, Links
@@ -27,38 +29,18 @@ def pagerank(
     if (tolerance if iterations is None else iterations) <= 0 or not 0 < reset_probability <= 1:
         raise ValueError("Iterations and tolerance must be positive, and the reset probability in (0, 1].")
 
-    links = Links(edges, F.when((weight > 0) & (weight < float("inf")), weight), hub_degree)
-    state = links.out_weights().withColumn("rank", F.lit(1.0))
+    links = Links(edges, F.when((weight > 0) & (weight < math.inf), weight), hub_degree)
+    state, mean = links.out_weights().withColumn("rank", F.lit(1.0)), 1.0
     received = F.nvl(F.sum(F.col("rank") * F.col("weight") / F.col("out_weight")), F.lit(0.0))
-    next_rank = (reset_probability + (1 - reset_probability) * received).alias("rank")
-    if iterations is None:
-        return _until_settled(links, state, next_rank, tolerance)
-
-    out_weight = _own("out_weight").alias("out_weight")
-    for done in range(1, iterations + 1):
-        state = links.send(state).groupBy("id").agg(out_weight, next_rank)
-        if done % ITERATIONS_PER_PLAN == 0 or done == iterations:
-            state, measured = materialize_and_measure(state, mean=F.avg("rank"))
-    return _scaled(state, "rank", measured["mean"])
-
-
-def _until_settled(links: Links, state: DataFrame, next_rank: Column, tolerance: float) -> DataFrame:
-    """Run a plan's worth of iterations at a time, keeping all their ranks, and pick the first that settled."""
-    history = [f"rank_{age}_ago" for age in range(ITERATIONS_PER_PLAN, 0, -1)] + ["rank"]
-    steps = list(zip(history, history[1:]))
-    carried = [_own("out_weight").alias("out_weight"), *(_own(later).alias(earlier) for earlier, later in steps)]
-    measures = {
-        later: F.struct(F.max(F.abs(F.col(later) - F.col(earlier))).alias("moved"), F.avg(later).alias("mean"))
-        for earlier, later in steps
-    }
-    state = state.withColumns(dict.fromkeys(history[:-1], F.col("rank")))
-    while True:
-        for _ in steps:
-            state = links.send(state).groupBy("id").agg(*carried, next_rank)
-        state, measured = materialize_and_measure(state, **measures)
-        for _, rank in steps:
-            if (measured[rank].moved or 0.0) <= tolerance:
-                return _scaled(state, rank, measured[rank].mean)
+    next_state = [
+        _own("out_weight").alias("out_weight"),
+        (reset_probability + (1 - reset_probability) * received).alias("rank"),
+    ]
+    if links.vertex_count and iterations:
+        state, mean = _after_iterations(links, state, next_state, iterations)
+    elif links.vertex_count:
+        state, mean = _once_settled(links, state, next_state, tolerance)
+    return state.select("id", (F.col("rank") / mean).alias("pagerank"))
 
 
 def _own(column: str) -> Column:
@@ -66,5 +48,46 @@ def _own(column: str) -> Column:
     return F.max(F.when(F.isnull("weight"), F.col(column)))
 
 
-def _scaled(state: DataFrame, rank: str, mean: float | None) -> DataFrame:
-    return state.select("id", (F.col(rank) / (mean or 1.0)).alias("pagerank"))
+def _stored_with_mean(state: DataFrame) -> tuple[DataFrame, float]:
+    stored, measured = materialize_and_measure(state, mean=F.avg("rank"))
+    return stored, measured["mean"]
+
+
+def _after_iterations(
+    links: Links, state: DataFrame, next_state: list[Column], iterations: int
+) -> tuple[DataFrame, float]:
+    for done in range(iterations):
+        if done and done % ITERATIONS_PER_PLAN == 0:
+            state, _ = _stored_with_mean(state)
+        state = links.send(state).groupBy("id").agg(*next_state)
+    return _stored_with_mean(state)
+
+
+def _once_settled(
+    links: Links, start: DataFrame, next_state: list[Column], tolerance: float
+) -> tuple[DataFrame, float]:
+    """Run several iterations per plan and note each one's largest move. A plan that went too far is cut and rerun."""
+    aggregates = [*next_state, _own("rank").alias("previous")]
+    largest_move = F.max(F.abs(F.col("rank") - F.col("previous"))).alias("move")
+    planned = ITERATIONS_PER_PLAN
+    while True:
+        state, observations = start, [Observation() for _ in range(planned)]
+        for observation in observations:
+            state = links.send(state).groupBy("id").agg(*aggregates).observe(observation, largest_move)
+        state, mean = _stored_with_mean(state)
+        moves = [observation.get["move"] for observation in observations]
+        settled_after = next((done for done, move in enumerate(moves, start=1) if move <= tolerance), None)
+        if settled_after == planned:
+            return state, mean
+        if settled_after:
+            planned = settled_after
+        else:
+            start, planned = state, _iterations_to_plan(moves, tolerance)
+
+
+def _iterations_to_plan(moves: list[float], tolerance: float) -> int:
+    """How many more iterations it takes to settle if the moves keep shrinking as they last did."""
+    if len(moves) < 2 or moves[-1] >= moves[-2]:
+        return min(2 * len(moves), ITERATIONS_PER_PLAN)
+    needed = math.ceil(math.log(tolerance / moves[-1], moves[-1] / moves[-2]))
+    return max(1, min(needed, ITERATIONS_PER_PLAN))

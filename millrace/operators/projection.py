@@ -10,4 +10,4 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expressions into it, which
     parses each text two or more times. It cannot push a filter below a generator.
     """
-    return rows.select(F.inline(F.array(F.struct(*columns))))
+    return rows.select(*columns).selectExpr("inline(array(struct(*)))")

@@ -7,7 +7,8 @@ from millrace.operators.summary import section, summary
 from millrace.plans.inputs import deliveries
 from millrace.plans.inputs.deliveries import MOVIE_FEED, RATING_FEED, TRIP_FEED, TWEET_FEED
 from millrace.session import run_together
-from millrace.sources.tables import CSV_LINES, MOVIES, RATINGS
+from millrace.sources.delivered_files import delivered_lines
+from millrace.sources.tables import MOVIES, RATINGS
 
 
 def delivery_load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -16,7 +17,7 @@ def delivery_load_job(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns (report, label, n) with a report per feed: the rows now 'stored', and the lines in quarantine
     for each reason, which tells a sender what to fix.
     """
-    lines = CSV_LINES.read(spark, data_dir)
+    lines = delivered_lines(spark, data_dir)
     folders = {feed: feed.folder(spark, output_dir) for feed in (TWEET_FEED, TRIP_FEED, RATING_FEED, MOVIE_FEED)}
     tables = run_together(
         spark,

@@ -6,36 +6,37 @@ Given an ``output_dir``, loads and merges build on what earlier calls stored the
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.inputs import deliveries, inference, quality
-from millrace.sources.tables import CSV_LINES, LOG_LINES, MOVIES, RATINGS, TAXI_TRIPS, TWEETS
+from millrace.sources.delivered_files import delivered_lines
+from millrace.sources.tables import LOG_LINES, MOVIES, RATINGS, TAXI_TRIPS, TWEETS
 
 
 def tweet_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered tweets into a table of text columns, setting broken lines aside."""
     folder = deliveries.TWEET_FEED.folder(spark, output_dir)
-    return deliveries.load(CSV_LINES.read(spark, data_dir), deliveries.TWEET_FEED, folder)
+    return deliveries.load(delivered_lines(spark, data_dir), deliveries.TWEET_FEED, folder)
 
 
 def trip_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered trips into a typed table, setting invalid lines aside."""
     folder = deliveries.TRIP_FEED.folder(spark, output_dir)
-    return deliveries.load(CSV_LINES.read(spark, data_dir), deliveries.TRIP_FEED, folder)
+    return deliveries.load(delivered_lines(spark, data_dir), deliveries.TRIP_FEED, folder)
 
 
 def rating_delivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered ratings into a stored copy of the ratings, keeping the latest per user and movie."""
     folder = deliveries.RATING_FEED.folder(spark, output_dir)
-    return deliveries.merge_ratings(RATINGS.read(spark, data_dir), CSV_LINES.read(spark, data_dir), folder)
+    return deliveries.merge_ratings(RATINGS.read(spark, data_dir), delivered_lines(spark, data_dir), folder)
 
 
 def movie_catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply delivered corrections and new titles to a stored copy of the catalog."""
     folder = deliveries.MOVIE_FEED.folder(spark, output_dir)
-    return deliveries.upsert_movies(MOVIES.read(spark, data_dir), CSV_LINES.read(spark, data_dir), folder)
+    return deliveries.upsert_movies(MOVIES.read(spark, data_dir), delivered_lines(spark, data_dir), folder)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of each delivered feed."""
-    return inference.infer_columns(CSV_LINES.read(spark, data_dir))
+    return inference.infer_columns(delivered_lines(spark, data_dir))
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,13 +199,12 @@ def user_class_counts(per_user: DataFrame) -> DataFrame:
 
 def user_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user: ratings, distinct movies, mean rating, first and last date, class and most-rated genre."""
-    per_pair = ratings.groupBy("user_id", "movie_id").agg(
-        *_totals(), F.min("rated_at").alias("first"), F.max("rated_at").alias("last")
-    )
     count = F.col("rating_count")
     per_genre = F.array(*(F.sum(F.when(has_genre("genre_bits", genre), count)) for genre in GENRES))
     return (
-        _with_genre_bits(per_pair, movies, "left")
+        _with_genre_bits(ratings, movies, "left")
+        .groupBy("user_id", "movie_id", "genre_bits")
+        .agg(*_totals(), F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
         .groupBy("user_id")
         .agg(
             *_count_and_mean(),

@@ -20,7 +20,8 @@ WEEKDAY_TOTALS_FILE = ReportFile("tweet_weekday_totals", ascending=("day_index",
 def tweet_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the counts by cell, time of day and weekday, and return all reports as (report, label, n)."""
     totals = materialize(_cell_and_hour_totals(TWEETS.read(spark, data_dir)))
-    cells, hours = totals.where("usable AND per_cell"), totals.where("usable AND NOT per_cell")
+    posts = reports.timed(totals)
+    cells, hours = posts.where("per_cell"), posts.where("NOT per_cell")
 
     _, periods, weekdays = run_together(
         spark,
@@ -41,11 +42,10 @@ def tweet_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _cell_and_hour_totals(tweets: DataFrame) -> DataFrame:
-    """Tweets per cell and, in other rows, per UTC hour: all that the reports need."""
-    hour = clock.floor_to(F.col("utc_seconds"), clock.HOUR).alias("utc_seconds")
+    """Each time zone's tweets per cell and, in other rows, per local hour: all that the reports need."""
     return (
-        reports.parsed(tweets)
-        .select(F.isnotnull("timezone").alias("usable"), *CELL, hour)
-        .groupingSets([["usable", *CELL], ["usable", "utc_seconds"]], "usable", *CELL, "utc_seconds")
-        .agg(F.count("*").alias("tweet_count"), (F.grouping("utc_seconds") == 1).alias("per_cell"))
+        reports.located(tweets)
+        .withColumn("local_time", clock.compact_hour(F.col("local_time")))
+        .groupingSets([["timezone", *CELL], ["timezone", "local_time"]], "timezone", *CELL, "local_time")
+        .agg(F.count("*").alias("tweet_count"), (F.grouping("local_time") == 1).alias("per_cell"))
     )

@@ -14,6 +14,10 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.posts(TWEETS.read(spark, data_dir))
 
 
+def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_posts(TWEETS.read(spark, data_dir))
+
+
 def tweet_weekday_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tweets posted from Monday to Friday in UTC, in date order."""
     return reports.workday_posts(_posts(spark, data_dir), *TWEETS.schema.names)
@@ -31,17 +35,17 @@ def tweet_grid_counts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def tweet_time_of_day_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tweets in the UTC morning, afternoon, evening and night, saved as one CSV file."""
-    return job.TIME_OF_DAY_FILE.save(reports.time_of_day_counts(_posts(spark, data_dir)), output_dir)
+    return job.TIME_OF_DAY_FILE.save(reports.time_of_day_counts(_hourly(spark, data_dir)), output_dir)
 
 
 def tweet_weekday_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tweets per UTC day of the week, saved as one CSV file."""
-    return job.WEEKDAY_TOTALS_FILE.save(reports.weekday_totals(_posts(spark, data_dir)), output_dir)
+    return job.WEEKDAY_TOTALS_FILE.save(reports.weekday_totals(_hourly(spark, data_dir)), output_dir)
 
 
 def tweet_above_average_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the week with more tweets than the mean day."""
-    return reports.above_average_days(reports.weekday_totals(_posts(spark, data_dir)))
+    return reports.above_average_days(reports.weekday_totals(_hourly(spark, data_dir)))
 
 
 def tweet_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:

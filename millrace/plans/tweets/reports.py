@@ -22,22 +22,35 @@ CELL = ("longitude_rounded", "latitude_rounded")
 _FRIDAY = 5
 
 
-def parsed(tweets: DataFrame) -> DataFrame:
-    """All tweets with their offset, local and UTC time in seconds, and grid cell; null where unreadable."""
+def located(tweets: DataFrame) -> DataFrame:
+    """All tweets with their time zone as a number and their grid cell, null where unreadable, and a count of 1."""
     return tweets.withColumns(
         {
             "timezone": integer(F.col("timezone"), "int"),
-            "local_seconds": clock.parse_seconds(F.col("local_time"), clock.COMPACT),
             "longitude_rounded": geo.grid_coordinate(F.col("longitude")),
             "latitude_rounded": geo.grid_coordinate(F.col("latitude")),
             "tweet_count": F.lit(1),
         }
-    ).withColumn("utc_seconds", F.col("local_seconds") - F.col("timezone").cast("bigint") * clock.HOUR)
+    )
+
+
+def timed(located: DataFrame) -> DataFrame:
+    """The rows with a time zone, and their local and UTC time in seconds, null where invalid."""
+    return (
+        located.where(F.isnotnull("timezone"))
+        .withColumn("local_seconds", clock.parse_seconds(F.col("local_time"), clock.COMPACT))
+        .withColumn("utc_seconds", F.col("local_seconds") - F.col("timezone").cast("bigint") * clock.HOUR)
+    )
 
 
 def posts(tweets: DataFrame) -> DataFrame:
     """The parsed tweets that the reports use: those whose time zone is a whole number of hours."""
-    return parsed(tweets).where(F.isnotnull("timezone"))
+    return timed(located(tweets))
+
+
+def hourly_posts(tweets: DataFrame) -> DataFrame:
+    """``posts`` counted per hour and time zone. Parsing a time is the costliest step, and happens once per count."""
+    return timed(count_by(located(tweets), "timezone", clock.compact_hour(F.col("local_time")).alias("local_time")))
 
 
 def count_by(posts: DataFrame, *keys: Column | str) -> DataFrame:

@@ -25,7 +25,7 @@ class KeyedTable:
     """Each write adds a folder with the changed rows only, and reading takes the newest row per key.
 
     A write counts once Spark has marked it successful, so an interrupted one changes nothing, and
-    writing a version again replaces it. Beyond ``max_folders`` the newest folders are merged. There
+    the latest version may be written again. Beyond ``max_folders`` the newest folders are merged. There
     must be only one writer at a time.
     """
 
@@ -57,7 +57,9 @@ class KeyedTable:
         spans = self._spans()
         self._forget_superseded(spans)
         changes = self._stamped(rows, version, keep)
-        if spans and version <= spans[-1].last:
+        if spans and version < spans[-1].last:
+            raise ValueError(f"{self._path} is already past version {version}. Was its stream's checkpoint lost?")
+        if spans and version == spans[-1].last:
             # Stored before a restart. A stream still has to compute the batch to commit its state.
             changes.write.format("noop").mode("append").save()
             return

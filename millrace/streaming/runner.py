@@ -46,15 +46,14 @@ def run_live(*outputs: StreamOutput, seconds: float | None = None) -> None:
 
 
 def _stop_after_batch(query: StreamingQuery) -> None:
+    """Stop once the stream is idle or has finished the batch that it is working on, even if that is its first."""
+
     def last_report() -> str | None:
         progress = query.lastProgress
         return progress and progress["timestamp"]
 
     before = last_report()
-    while query.isActive and last_report() == before:
-        status = query.status
-        if not (status["isTriggerActive"] and status["isDataAvailable"]):
-            break
+    while query.isActive and last_report() == before and not query.status["message"].startswith("Waiting"):
         time.sleep(_POLL_SECONDS)
     query.stop()
 

@@ -8,7 +8,7 @@ import pytest
 
 from millrace.operators.joins import BROADCAST_LIMIT
 from millrace.session import build_session
-from tests.building import deliver
+from tests.building import configured, deliver
 from tests.odd_rows import ODD_ROWS
 
 
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     conf = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, to show that no result depends on it.
@@ -31,12 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every join take the way that it takes for large tables."""
-    settings = (BROADCAST_LIMIT, "spark.sql.autoBroadcastJoinThreshold")
-    for name in settings:
-        spark.conf.set(name, "-1")
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, {BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -53,7 +53,9 @@ def test_an_object_store_uses_tls_unless_its_address_says_otherwise():
     assert ObjectStore("store.invalid").spark_conf()["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
 
 
-@pytest.mark.parametrize(("name", "value"), [("MILLRACE_INPUT", ""), ("MILLRACE_OUTPUT", ""), ("MILLRACE_LOG_PORT", "9")])
+@pytest.mark.parametrize(
+    ("name", "value"), [("MILLRACE_INPUT", ""), ("MILLRACE_OUTPUT", ""), ("MILLRACE_LOG_PORT", "9")]
+)
 def test_incomplete_settings_are_explained(session_conf, monkeypatch, capsys, name, value):
     monkeypatch.setenv(name, value)
     with pytest.raises(SystemExit):

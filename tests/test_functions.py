@@ -39,13 +39,17 @@ def test_numbers_may_have_a_point_and_an_exponent(spark):
 
 
 @pytest.mark.parametrize(
-    ("layout", "python_format"),
-    [(clock.COMPACT, "%Y%m%d%H%M%S"), (clock.TWELVE_HOUR, "%m/%d/%Y %I:%M:%S %p"), (clock.SHORT_YEAR, "%y%m%d %H%M%S")],
+    ("read", "python_format"),
+    [
+        (lambda text: clock.parse_seconds(text, clock.COMPACT), "%Y%m%d%H%M%S"),
+        (lambda text: clock.parse_seconds(text, clock.TWELVE_HOUR), "%m/%d/%Y %I:%M:%S %p"),
+        (logtext.event_seconds, "%y%m%d %H%M%S"),
+    ],
 )
 @a_few_examples
 @given(times=st.lists(st.datetimes(datetime(2000, 1, 1), datetime(2099, 12, 31)), min_size=40, max_size=40))
-def test_written_times_are_read_back(spark, layout, python_format, times):
-    found = evaluate(spark, lambda text: clock.parse_seconds(text, layout), [f"{t:{python_format}}" for t in times])
+def test_written_times_are_read_back(spark, read, python_format, times):
+    found = evaluate(spark, read, [time.strftime(python_format) for time in times])
     assert found == [seconds(*time.timetuple()[:6]) for time in times]
 
 

@@ -59,14 +59,18 @@ def test_pagerank(edges, until):
     assert_same_rows(rows(graph.pagerank(edges, F.col("weight"), **until)), brute_force_pagerank(**until))
 
 
+def test_pagerank_settles_when_its_state_is_too_large_to_hash(edges, no_broadcasts):
+    assert_same_rows(rows(graph.pagerank(edges, F.col("weight"), tolerance=0.5)), brute_force_pagerank(tolerance=0.5))
+
+
 def test_pagerank_with_split_hubs(edges):
     ranks = graph.pagerank(edges, F.col("weight"), iterations=3, hub_degree=3)
     assert_same_rows(rows(ranks), brute_force_pagerank(iterations=3))
 
 
 def test_edges_without_a_positive_weight_carry_no_rank(spark):
-    unpaid = frame(spark, "src string, dst string, weight double", [("a", "b", 0.0), ("a", "c", -1.0), ("b", "c", None)])
-    assert_same_rows(rows(graph.pagerank(unpaid, F.col("weight"), iterations=2)), [("a", 1.0), ("b", 1.0), ("c", 1.0)])
+    unpaid = frame(spark, "src string, dst string, fare double", [("a", "b", 0.0), ("a", "c", -1.0), ("b", "c", None)])
+    assert_same_rows(rows(graph.pagerank(unpaid, F.col("fare"), iterations=2)), [("a", 1.0), ("b", 1.0), ("c", 1.0)])
 
 
 @pytest.mark.parametrize("until", [{}, {"iterations": 1, "tolerance": 0.1}, {"iterations": 0}, {"tolerance": 0}])
@@ -103,7 +107,7 @@ def test_a_cheaper_route_with_too_many_hops_does_not_count(spark):
         ("id = 201", "id = 200", 10, []),
     ],
 )
-def test_the_search_stops_at_the_first_length_that_joins_both_conditions(spark, edges, start, target, max_hops, expected):
+def test_the_search_stops_at_the_first_length_with_a_path(spark, edges, start, target, max_hops, expected):
     network = graph.Graph(frame(spark, "id long", zip(VERTICES)), edges.dropna())
     assert sorted(rows(graph.nearest_starts(network, F.expr(start), F.expr(target), max_hops))) == expected
 

@@ -21,20 +21,23 @@ from millrace.sources.tables import BLOCK_LABELS, MOVIES, RATINGS, TAXI_TRIPS
 from tests.building import at, deliver, deliver_lines, frame, log_line, stored_rows, trip
 from tests.comparing import assert_same_rows, rows, sql_rows
 
+COLUMNS = {
+    ratings.rating_predictions: "user_id bigint, movie_id bigint, rating double, prediction double",
+    ratings.movie_recommendations: "user_id bigint, place int, movie_id bigint",
+    taxi.fare_predictions: "trip_id bigint, fare double, prediction double",
+    tweets.tweet_location_clusters: "cluster int, longitude double, latitude double, tweet_count bigint",
+    logs.block_fault_scores: "block_id string, line_count bigint, score double",
+    logs.log_message_templates: (
+        "template string, line_count bigint, cut_count bigint, first_seen timestamp, last_seen timestamp, "
+        "example_line_id bigint, percentage double, is_rare boolean"
+    ),
+}
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        ratings.rating_predictions,
-        ratings.movie_recommendations,
-        taxi.fare_predictions,
-        tweets.tweet_location_clusters,
-        logs.block_fault_scores,
-        logs.log_message_templates,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert rows(query(spark, empty_dir)) == []
+
+@pytest.mark.parametrize("query", COLUMNS)
+def test_empty_tables_give_the_usual_columns_and_no_rows(spark, empty_dir, query):
+    result = query(spark, empty_dir)
+    assert (", ".join(map(" ".join, result.dtypes)), rows(result)) == (COLUMNS[query], [])
 
 
 def split_latest(acts) -> tuple[dict, dict]:
@@ -95,7 +98,8 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, sample_dir):
 def test_a_user_who_has_seen_nearly_everything_gets_what_is_left(spark, no_broadcasts, tmp_path):
     deliver(tmp_path, MOVIES, [(movie, None, None) for movie in range(100)])
     acts = [(1, movie, None, movie) for movie in range(50)] + [(2, 60, None, 0), (2, 61, None, 0), (3, 61, None, 0)]
-    assert sorted(rows(ratings.movie_recommendations(spark, deliver(tmp_path, RATINGS, acts)))) == [(1, 1, 61), (1, 2, 60)]
+    found = ratings.movie_recommendations(spark, deliver(tmp_path, RATINGS, acts))
+    assert sorted(rows(found)) == [(1, 1, 61), (1, 2, 60)]
 
 
 def test_predicted_fares_have_under_half_the_error_of_the_median(spark, sample_dir):
@@ -133,7 +137,8 @@ def squared_error_of_settled_clusters(clusters: list[tuple], positions: list[tup
 
 
 def test_ten_centres_explain_most_of_the_spread(spark, sample_dir):
-    positions, clusters = sql_rows(tweet_sql.POSITIONS, sample_dir), rows(tweets.tweet_location_clusters(spark, sample_dir))
+    positions = sql_rows(tweet_sql.POSITIONS, sample_dir)
+    clusters = rows(tweets.tweet_location_clusters(spark, sample_dir))
     assert len(clusters) == 10
     assert squared_error_of_settled_clusters(clusters, positions) < np.var(positions, axis=0).sum() * len(positions) / 4
 
@@ -151,7 +156,8 @@ def test_faulty_blocks_outscore_sound_ones(spark, sample_dir):
     assert_same_rows([row[:2] for row in found], sql_rows(log_sql.BLOCK_LINE_COUNTS, sample_dir))
     scores = {block: score for block, _, score in found}
     assert all(0 <= score <= 1 for score in scores.values())
-    judged = [(scores[b], bad) for b, bad, held_out in stored_rows(sample_dir, BLOCK_LABELS) if held_out and b in scores]
+    labels = stored_rows(sample_dir, BLOCK_LABELS)
+    judged = [(scores[block], bad) for block, bad, held_out in labels if held_out and block in scores]
     faulty, sound = (np.array([score for score, bad in judged if bad == kind]) for kind in (True, False))
     assert (np.sign(faulty[:, None] - sound).mean() + 1) / 2 >= 0.85
 

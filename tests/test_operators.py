@@ -14,16 +14,15 @@ from millrace.operators.joins import BROADCAST_LIMIT, HotKeys, Lookup, lookup
 from millrace.operators.regression import ridge_per_group
 from millrace.operators.similarity import most_similar_sets
 from millrace.operators.sketches import frequent_values
-from tests.building import frame
+from tests.building import configured, frame
 from tests.comparing import assert_same_rows, physical_plan, rows
 
 
 @pytest.fixture
 def fixed_partitions(spark):
     """Keep Spark from merging small partitions, so that their sizes show how work is divided."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.enabled")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
 
 
 def largest_share(table) -> float:
@@ -131,12 +130,8 @@ def brute_force_neighbours(memberships, k, min_size):
         yield from ((item, place, *entry) for place, entry in enumerate(best, start=1))
 
 
-@pytest.mark.parametrize(
-    "division",
-    [{}, {"max_slice": 4}, {"max_basket": 12}, {"max_basket": 12, "max_slice": 7}, {"max_basket": 3}, {"max_basket": 1}],
-    ids=str,
-)
-def test_most_similar_sets_are_exact_however_the_work_is_divided(spark, division):
+@pytest.mark.parametrize(("max_basket", "max_slice"), [(999, 999), (999, 4), (12, 999), (12, 7), (3, 999), (1, 999)])
+def test_most_similar_sets_are_exact_however_the_work_is_divided(spark, max_basket, max_slice):
     chance = random.Random(3)
     clustered = [(member % 4 * 10 + chance.randrange(10), member) for member in range(120) for _ in range(5)]
     in_most_sets = [(item, member) for member in (-1, -2) for item in range(50) if chance.random() < 0.8]
@@ -144,5 +139,5 @@ def test_most_similar_sets_are_exact_however_the_work_is_divided(spark, division
     twins = [(item, member) for item in (60, 61, 62, 63, 64) for member in (500, 501)]
     loners = [(70, 600), (70, 601), (71, 0)]
     memberships = clustered + in_most_sets + with_most_members + twins + loners
-    found = most_similar_sets(frame(spark, "item long, member long", memberships), 3, 2, **division)
+    found = most_similar_sets(frame(spark, "item long, member long", memberships), 3, 2, max_basket, max_slice)
     assert_same_rows(rows(found), list(brute_force_neighbours(memberships, 3, 2)))

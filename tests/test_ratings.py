@@ -56,7 +56,8 @@ def test_ratings_come_in_date_order_with_untimed_ones_first(spark, sample_dir):
 def test_a_genre_given_twice_counts_twice(spark):
     ratings = frame(spark, RATINGS.schema, [(1, 1, 4.0, None), (2, 1, None, None), (1, 2, 1.0, 0), (1, 9, 5.0, 0)])
     movies = frame(spark, MOVIES.schema, [(1, "A", "War|War|Drama"), (2, "B", "War|war")])
-    assert_same_rows(rows(reports.genre_totals(reports.movie_totals(ratings), movies)), [("Drama", 2, 4), ("War", 5, 3)])
+    totals = reports.genre_totals(reports.movie_totals(ratings), movies)
+    assert_same_rows(rows(totals), [("Drama", 2, 4), ("War", 5, 3)])
 
 
 def test_top_movies_are_ordered_by_the_rounded_mean(spark):

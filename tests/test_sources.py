@@ -1,19 +1,22 @@
 """Reading tables, saving reports, work folders and tables that take upserts."""
 
+import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.sources import workspace
 from millrace.sources.csv_files import ReportFile, read_csv, save_rows
+from millrace.sources.delivered_files import delivered_lines
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.socket_lines import socket_lines
-from millrace.sources.tables import RATINGS, TWEETS
+from millrace.sources.tables import CSV_LINES, RATINGS, TWEETS
 from millrace.streaming.outputs import appended
 from millrace.streaming.runner import final_result
-from tests.building import frame, saved_csv
+from tests.building import configured, frame, saved_csv
 from tests.comparing import assert_same_rows, rows
 
 TOTALS = StructType().add("key", "string").add("n", "long")
@@ -41,6 +44,28 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
         TWEETS.read(spark, str(tmp_path))
 
 
+def test_delivered_files_are_numbered_across_splits(spark, tmp_path):
+    long, short = ["" if n % 7 == 0 else f"line {n}" for n in range(3000)], ["header", '1,"é"']
+    for feed in ("trips", "movies"):
+        (tmp_path / "deliveries" / feed).mkdir(parents=True)
+    assert rows(delivered_lines(spark, str(tmp_path))) == []
+
+    (tmp_path / "deliveries/trips/12.csv").write_text("\n".join(long))
+    (tmp_path / "deliveries/movies/3.csv.gz").write_bytes(gzip.compress("\r\n".join(short).encode()))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}):
+        found = delivered_lines(spark, str(tmp_path))
+    assert found.dtypes == frame(spark, CSV_LINES.schema, []).dtypes
+    delivered = {(12, "trips"): long, (3, "movies"): short}
+    assert_same_rows(rows(found), [(*file, *line) for file in delivered for line in enumerate(delivered[file], 1)])
+
+
+def test_a_delivered_file_without_an_id_is_not_skipped_silently(spark, tmp_path):
+    (tmp_path / "deliveries/trips").mkdir(parents=True)
+    (tmp_path / "deliveries/trips/latest.csv").write_text("header")
+    with pytest.raises(SparkRuntimeException, match="latest.csv is not named"):
+        delivered_lines(spark, str(tmp_path))
+
+
 def test_a_socket_is_not_contacted_before_its_stream_starts(spark):
     lines = socket_lines(spark, "logs.invalid", 9)
     assert lines.isStreaming
@@ -110,3 +135,9 @@ def test_a_table_removes_only_folders_that_it_wrote_itself(spark, tmp_path):
         table.replace(frame(spark, TOTALS, [("b", version)]), version)
     assert rows(table.read()) == [("b", 4)]
     assert from_earlier_run.exists() and len(list(tmp_path.iterdir())) == 3
+
+
+def test_an_older_version_is_refused_rather_than_ignored(spark, tmp_path):
+    keyed_table(spark, tmp_path).upsert(frame(spark, TOTALS, [("a", 1)]), 5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        keyed_table(spark, tmp_path).upsert(frame(spark, TOTALS, [("a", 2)]), 0)

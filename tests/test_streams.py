@@ -19,12 +19,19 @@ from millrace.plans.tweets import sql as tweet_sql
 from millrace.sources.tables import LOG_LINES, MOVIES, RATINGS, TAXI_TRIPS, TWEETS
 from millrace.streaming.outputs import appended
 from millrace.streaming.runner import final_result, run_live
-from tests.building import at, deliver, deliver_lines, log_line, stored_rows
+from tests.building import at, configured, deliver, deliver_lines, log_line, stored_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
 
 HOST = "10.0.0.1"
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    """Every partition opens and commits a state store at each of the many starts."""
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def after(spark, tmp_path):
     """Deliver more lines, start the query afresh from its checkpoint, and give what its output then holds."""
