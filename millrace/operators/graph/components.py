@@ -1,14 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import Lookup, lookup
-from millrace.session import runs_in_tasks
+from millrace.operators.tasks import in_parts, runs_in_tasks
 from millrace.sources.workspace import materialize_and_measure
 
 # About the fewest edges that are worth a task, and the most that a task holds in memory at a time.
@@ -46,7 +44,7 @@ def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     id_type = edges.schema["src"].dataType.simpleString()
     offers = edges.mapInPandas(
-        lambda batches: (_merge_connected(part, seed) for part in _in_large_parts(batches)),
+        lambda batches: (_merge_connected(pd.concat(part), seed) for part in in_parts(batches, _EDGES_AT_ONCE)),
         f"id {id_type}, leader {id_type}, priority bigint",
     )
     return offers.groupBy("id").agg(F.min_by("leader", "priority").alias("leader"))
@@ -68,18 +66,6 @@ def _last_leaders(passes: list[Lookup]) -> DataFrame:
     return final.table
 
 
-@runs_in_tasks
-def _in_large_parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= _EDGES_AT_ONCE:
-            yield pd.concat(held)
-            held = []
-    if held:
-        yield pd.concat(held)
-
-
 @runs_in_tasks
 def _merge_connected(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Offer each vertex the one with the lowest hash among those that these edges connect it to."""

@@ -6,7 +6,7 @@ A large set is split over several tiles. Members of very many sets are kept out
 added afterwards, wherever bounds show that they can change a list.
 """
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,26 +15,24 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import Lookup
 from millrace.operators.ranking import top_per_group
-from millrace.session import runs_in_tasks, shuffle_tasks
+from millrace.operators.tasks import in_parts, runs_in_tasks
+from millrace.session import shuffle_tasks
 from millrace.sources.workspace import materialize, materialize_and_measure
 
-# The most sets in a basket, and about the most members of one set that a tile takes.
-MAX_BASKET = 2_000
-MAX_SLICE = 5_000
-
-# About the most basket entries that a task holds in memory.
-_TILE_ENTRIES = 10_000_000
+# The most sets in a basket, and about the most basket entries that a task holds in memory.
+MAX_BASKET = 20_000
+MAX_ENTRIES = 20_000_000
 
 _PAIR = ["item", "partner"]
 
 
 def most_similar_sets(
-    memberships: DataFrame, k: int, min_size: int, max_basket: int = MAX_BASKET, max_slice: int = MAX_SLICE
+    memberships: DataFrame, k: int, min_size: int, max_basket: int = MAX_BASKET, max_entries: int = MAX_ENTRIES
 ) -> DataFrame:
     """For each set of at least ``min_size`` members, the ``k`` such sets that are most like it.
 
     ``memberships`` has two columns, a set's id and a member. The result has the columns ``item``, ``place``,
-    ``partner``, ``common`` and ``similarity``; ties go to the lower partner. ``max_basket`` and ``max_slice``
+    ``partner``, ``common`` and ``similarity``; ties go to the lower partner. ``max_basket`` and ``max_entries``
     only decide how the work is divided.
     """
     entries = materialize(memberships.toDF("item", "member").distinct())
@@ -42,22 +40,30 @@ def most_similar_sets(
     entries = materialize(sizes.join_to(entries, ["item"]))
 
     length = F.col("count")
+    in_baskets = F.when(length <= max_basket, length)
     members, measured = materialize_and_measure(
         entries.groupBy("member").count().where(length > 1),
         busy=F.count_if(length > max_basket),
-        work=F.sum(F.when(length <= max_basket, length * length)),
+        entries=F.nvl(F.sum(in_baskets), F.lit(1)),
+        tiles=_tiles_needed(in_baskets, shuffle_tasks(entries.sparkSession), max_entries / 2),
     )
-    tiles = max(shuffle_tasks(entries.sparkSession), math.ceil((measured["work"] or 0) / _TILE_ENTRIES))
+    division = measured["tiles"], measured["entries"], max_entries
     if measured["busy"]:
         slices = F.ceil(length / max_basket).alias("slices")
         busy = Lookup.of(members.where(length > max_basket).select("member", slices))
-        overlaps = _basket_overlaps(busy.join_to(entries, ["member"], "left_anti"), k, tiles, max_slice)
+        overlaps = _basket_overlaps(busy.join_to(entries, ["member"], "left_anti"), k, *division)
         overlaps = _with_busy_members(materialize(overlaps), materialize(busy.join_to(entries, ["member"])), k)
     else:
-        overlaps = _basket_overlaps(entries, k, tiles, max_slice)
+        overlaps = _basket_overlaps(entries, k, *division)
     return _best(overlaps, k).select("item", "place", "partner", "common", "similarity")
 
 
+def _tiles_needed(length: Column, at_least: int, tile_entries: float) -> Column:
+    """The aggregate for the number of tiles. A basket is sent to at most as many tiles as it has sets."""
+    everything_fits = F.sum(length) <= tile_entries
+    return F.greatest(F.lit(at_least), F.when(~everything_fits, F.ceil(F.sum(length * length) / tile_entries)))
+
+
 @runs_in_tasks
 def _jaccard(common, size, partner_size):
     """The intersection over the union, of columns and of arrays alike."""
@@ -77,27 +83,32 @@ def _summed(overlaps: DataFrame) -> DataFrame:
     return overlaps.groupBy(*_PAIR, "size", "partner_size").agg(F.sum("common").alias("common"))
 
 
-def _basket_overlaps(entries: DataFrame, k: int, tiles: int, max_slice: int) -> DataFrame:
-    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / max_slice))
+def _basket_overlaps(entries: DataFrame, k: int, tiles: int, entry_count: int, max_entries: int) -> DataFrame:
+    """A set with more members than a tile's share of ``entry_count`` is split into parts of that size."""
+    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / (entry_count / tiles)))
     tile = F.pmod(F.xxhash64("item", part), F.lit(tiles)).cast("int").alias("home")
     id_type = entries.schema["item"].dataType.simpleString()
+
+    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in in_parts(batches, max_entries, size=lambda batch: len(batch["item"].flatten())):
+            yield from _contenders_in_tile(pa.Table.from_batches(held), k).to_batches()
+
     return _summed(
         entries.groupBy("member")
         .agg(F.collect_list(F.struct("item", "size", tile)).alias("basket"))
         .where("size(basket) > 1")
         .select(F.explode(F.array_distinct("basket.home")).alias("tile"), "basket.item", "basket.size", "basket.home")
         .groupBy("tile")
-        .applyInArrow(
-            lambda baskets: _contenders_in_tile(baskets, k),
-            f"item {id_type}, partner {id_type}, size bigint, partner_size bigint, common bigint",
-        )
+        .applyInArrow(contenders, f"item {id_type}, partner {id_type}, size long, partner_size long, common long")
     )
 
 
 @runs_in_tasks
 def _contenders_in_tile(baskets: pa.Table, k: int) -> pa.Table:
-    """Overlaps of the tile's sets. A partner is left out if it would miss the best ``k`` even with all the
-    members that this tile doesn't see."""
+    """The overlaps that ``baskets`` show for the sets of their tile.
+
+    A partner is left out if it would miss the best ``k`` even with all of the set's members that aren't here.
+    """
     items, sizes, homes = (baskets[name].combine_chunks() for name in ("item", "size", "home"))
     encoded = items.flatten().dictionary_encode()
     codes, coded_baskets = encoded.indices.to_numpy(), pa.ListArray.from_arrays(items.offsets, encoded.indices)

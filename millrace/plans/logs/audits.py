@@ -10,7 +10,7 @@ from millrace.operators.graph import pagerank
 from millrace.operators.joins import lookup
 from millrace.operators.ordered import max_before
 from millrace.operators.projection import select_once
-from millrace.plans.logs.reports import LATENESS_SECONDS, REFRESH_SECONDS, field, timed
+from millrace.plans.logs.reports import LATENESS_SECONDS, REFRESH_SECONDS, parsed, timed
 from millrace.sources.workspace import materialize
 
 LIMITS_TO_COMPARE = (LATENESS_SECONDS, 30, 60, 300, 900, 1800, 3600)
@@ -63,7 +63,7 @@ def host_silences(lines: DataFrame, longer_than: int = 600) -> DataFrame:
     """
     time, interval = F.unix_seconds("event_time"), F.col("interval")
     heard = (
-        timed(lines, field("hostname"))
+        timed(lines, "hostname")
         .where("hostname != ''")
         .groupBy("hostname", clock.floor_to(time, longer_than).alias("interval"))
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
@@ -85,10 +85,10 @@ def unsafe_blocks(lines: DataFrame, copies: int = logtext.COPIES_PER_BLOCK) -> D
     line = F.col("line")
     seals = line.contains(logtext.SEALED)
     events = select_once(
-        lines.where(seals | line.contains(logtext.OPENING)),
-        field("block_id"),
-        F.when(seals, logtext.hostname(line)).alias("host"),
-        F.when(seals, logtext.block_size(line)).alias("size"),
+        parsed(lines).where(seals | line.contains(logtext.OPENING)),
+        "block_id",
+        F.when(seals, F.col("hostname")).alias("host"),
+        F.when(seals, F.col("block_size")).alias("size"),
     )
     return (
         events.where("block_id != ''")

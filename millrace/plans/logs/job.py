@@ -1,4 +1,4 @@
-"""The whole log monitor: stamped lines, DataNode activity and two host rankings, kept current together."""
+"""The whole log monitor: parsed lines, DataNode activity and two host rankings, kept current together."""
 
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from millrace.operators.summary import section, summary
 from millrace.plans.logs import reports, streams
 from millrace.sources.tables import LOG_LINES
 from millrace.sources.workspace import new_folder, output_folder
-from millrace.streaming.outputs import StreamOutput, printed
+from millrace.streaming.outputs import StreamOutput, follow, printed
 from millrace.streaming.runner import drain, run_live
 
 # What can be watched on the console: the report, its output mode and how often it refreshes.
@@ -23,7 +23,7 @@ CONSOLE_VIEWS = {
 
 
 class Monitor(NamedTuple):
-    """The monitor's outputs."""
+    """The monitor's outputs. The text is read and parsed once, into ``lines``; the reports follow that table."""
 
     lines: StreamOutput
     windows: StreamOutput
@@ -33,13 +33,20 @@ class Monitor(NamedTuple):
     @classmethod
     def of(cls, lines: DataFrame, folder: str) -> "Monitor":
         """The outputs for a stream of lines, each with its table and checkpoint under ``folder``."""
+        parsed = streams.parsed_lines(lines, f"{folder}/parsed_lines")
+        fields = follow(parsed)
         return cls(
-            streams.stamped_lines(lines, f"{folder}/stamped_lines"),
-            streams.datanode_windows(lines, f"{folder}/datanode_windows"),
-            streams.host_byte_ranking(lines, f"{folder}/host_bytes"),
-            streams.host_info_ranking(lines, f"{folder}/info_host_counts"),
+            parsed,
+            streams.datanode_windows(fields, f"{folder}/datanode_windows"),
+            streams.host_byte_ranking(fields, f"{folder}/host_bytes"),
+            streams.host_info_ranking(fields, f"{folder}/info_host_counts"),
         )
 
+    def catch_up(self) -> None:
+        """Bring all outputs to the same line, the last that has arrived."""
+        drain(self.lines)
+        drain(self.windows, self.host_bytes, self.info_blocks)
+
     def read(self) -> DataFrame:
         """What the outputs hold now, as (report, label, n)."""
         timing = F.nvl2("event_time", F.lit("timed"), F.lit("untimed")).alias("timing")
@@ -62,8 +69,7 @@ def log_monitor_job(
     monitor = Monitor.of(LOG_LINES.stream(spark, data_dir), output_folder(spark, output_dir, "log_monitor"))
     if run_seconds is not None:
         run_live(*monitor, seconds=run_seconds)
-    # The outputs refresh at different times; this leaves them all at the same line.
-    drain(*monitor)
+    monitor.catch_up()
     return monitor.read()
 
 
@@ -87,7 +93,7 @@ def monitor_feed(feed: DataFrame, output_dir: str, run_seconds: float | None = N
     spark.createDataFrame([], LOG_LINES.schema).write.parquet(landed, mode="ignore")
     monitor = Monitor.of(LOG_LINES.stream(spark, f"{folder}/received"), folder)
     run_live(landing, *monitor, seconds=run_seconds)
-    drain(*monitor)
+    monitor.catch_up()
     return monitor.read()
 
 

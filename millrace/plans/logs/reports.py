@@ -1,4 +1,7 @@
-"""Reports that work on streams and stored log lines alike. Lines come in the column ``line``."""
+"""Reports that work on streams and stored log lines alike.
+
+Lines come as text in the column ``line``, or with their fields already parsed.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,24 +26,25 @@ _FIELDS = {
 }
 
 
-def field(name: str) -> Column:
-    """A field of ``line``, under its usual column name."""
-    return _FIELDS[name](F.col("line")).alias(name)
+def parsed(lines: DataFrame) -> DataFrame:
+    """``lines`` with a column for each field that they don't have yet. Spark computes only those that are used."""
+    return lines.withColumns({name: read(F.col("line")) for name, read in _FIELDS.items() if name not in lines.columns})
 
 
 def timed(lines: DataFrame, *columns: Column | str) -> DataFrame:
-    """``columns`` and ``event_time`` of the lines that have an event time."""
-    return select_once(lines, *columns, field("event_time")).where(F.isnotnull("event_time"))
+    """``columns``, which may be fields, and ``event_time`` of the lines that have an event time."""
+    return select_once(parsed(lines), *columns, "event_time").where(F.isnotnull("event_time"))
 
 
 def field_table(lines: DataFrame) -> DataFrame:
     """Every line's id and all of its fields."""
-    return lines.select("line_id", *map(field, _FIELDS))
+    return parsed(lines).select("line_id", *_FIELDS)
 
 
 def stamped(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Every line with its event time. The lateness limit is declared for later steps and drops nothing."""
-    return lines.drop("received_at").select("*", field("event_time")).withWatermark("event_time", lateness)
+    kept = lines.drop("received_at").columns
+    return parsed(lines).select(*kept, "event_time").withWatermark("event_time", lateness)
 
 
 def component_windows(
@@ -52,7 +56,7 @@ def component_windows(
 ) -> DataFrame:
     """The lines of components with ``component`` in their name, counted per sliding window of event time."""
     return (
-        timed(lines.where(field("component").contains(component)))
+        timed(parsed(lines).where(F.col("component").contains(component)))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", length, slide))
         .count()
@@ -61,19 +65,19 @@ def component_windows(
     )
 
 
-def _per_host(lines: DataFrame, total: Column, drop_unmatched: bool) -> DataFrame:
-    totals = lines.groupBy(field("hostname")).agg(total)
+def _per_host(fields: DataFrame, total: Column, drop_unmatched: bool) -> DataFrame:
+    totals = fields.groupBy("hostname").agg(total)
     return totals.where("hostname != ''") if drop_unmatched else totals
 
 
 def host_bytes(lines: DataFrame, drop_unmatched: bool = False) -> DataFrame:
     """The sum of sizes per host: null if it has none, or beyond 64 bits. Lines without a host go under ''."""
-    return _per_host(lines, F.try_sum(field("block_size")).alias("total_bytes"), drop_unmatched)
+    return _per_host(parsed(lines), F.try_sum("block_size").alias("total_bytes"), drop_unmatched)
 
 
 def info_block_counts(lines: DataFrame, drop_unmatched: bool = False) -> DataFrame:
     """The number of INFO lines about blocks per host. Lines without a host go under ''."""
-    about_blocks = lines.where((field("log_level") == "INFO") & F.col("line").rlike(logtext.BLOCK))
+    about_blocks = parsed(lines).where("log_level = 'INFO' AND block_id != ''")
     return _per_host(about_blocks, F.count("*").alias("entry_count"), drop_unmatched)
 
 
@@ -86,7 +90,7 @@ def ranked(per_host: DataFrame) -> DataFrame:
 def host_traffic(lines: DataFrame, length: str = "1 minute", lateness: str = LATENESS) -> DataFrame:
     """Lines, bytes and reported problems per host and window of event time."""
     return (
-        timed(lines, field("hostname"), field("block_size"), field("log_level"))
+        timed(lines, "hostname", "block_size", "log_level")
         .withWatermark("event_time", lateness)
         .groupBy("hostname", F.window("event_time", length))
         .agg(
@@ -105,7 +109,7 @@ def active_blocks(lines: DataFrame, lateness: str, length: str = "10 minutes") -
         F.hll_sketch_estimate(distinct_sketch(F.nullif(name, F.lit("")))) for name in ("block_id", "hostname")
     )
     return (
-        timed(lines, field("block_id"), field("hostname"))
+        timed(lines, "block_id", "hostname")
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", length))
         .agg(F.count("*").alias("line_count"), blocks.alias("block_estimate"), hosts.alias("host_estimate"))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import logtext
+from millrace.operators.projection import select_once
 from millrace.plans.logs import reports
-from millrace.plans.logs.reports import LATENESS, REFRESH, field, timed
+from millrace.plans.logs.reports import LATENESS, REFRESH, parsed, timed
 from millrace.streaming.outputs import StreamOutput, appended, published, upserted
 from millrace.streaming.state import drop_copies, match_within
 
@@ -24,6 +25,11 @@ def stamped_lines(lines: DataFrame, folder: str) -> StreamOutput:
     return appended(reports.stamped(lines), folder)
 
 
+def parsed_lines(lines: DataFrame, folder: str) -> StreamOutput:
+    """Append every line with its event time and its other fields, for further streams to read."""
+    return appended(parsed(lines), folder)
+
+
 def datanode_windows(lines: DataFrame, folder: str, lateness: str = LATENESS) -> StreamOutput:
     """Keep the count of every DataNode activity window current, open ones included."""
     return upserted(reports.component_windows(lines, lateness=lateness), folder, ["window_start"])
@@ -74,7 +80,7 @@ def host_sessions(
     the sessions that are still open, from the stream's checkpoint.
     """
     sessions = (
-        timed(lines, field("hostname"))
+        timed(lines, "hostname")
         .where("hostname != ''")
         .withWatermark("event_time", lateness)
         .groupBy("hostname", F.session_window("event_time", gap))
@@ -102,7 +108,7 @@ def block_write_times(
     transfer = ["block_id", "hostname"]
 
     def events(marker: str, time_column: str) -> DataFrame:
-        marked = timed(lines.where(F.col("line").contains(marker)), *map(field, transfer))
+        marked = timed(lines.where(F.col("line").contains(marker)), *transfer)
         named = marked.where("block_id != '' AND hostname != ''").withColumnRenamed("event_time", time_column)
         return drop_copies(named, named.columns, (time_column, lateness))
 
@@ -120,8 +126,12 @@ def unfinished_blocks(lines: DataFrame, folder: str) -> StreamOutput:
     """
     line = F.col("line")
     opens, seals = line.contains(logtext.OPENING), line.contains(logtext.SEALED)
-    events = lines.where(opens | seals).select(
-        F.unhex(F.sha2(line, 256)).alias("digest"), field("block_id"), opens.alias("opens"), seals.alias("seals")
+    events = select_once(
+        parsed(lines).where(opens | seals),
+        F.unhex(F.sha2(line, 256)).alias("digest"),
+        "block_id",
+        opens.alias("opens"),
+        seals.alias("seals"),
     )
     counts = (
         drop_copies(events.where("block_id != ''"), ["digest"])

@@ -35,6 +35,12 @@ def scheme(spark: SparkSession, path: str) -> str:
     return system.getUri().getScheme()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller made earlier in this run."""
     system, location = _locate(spark, path)

@@ -35,10 +35,16 @@ class StreamOutput:
 def appended(rows: DataFrame, folder: str) -> StreamOutput:
     """Append each final row to a Parquet table exactly once."""
     spark, table = rows.sparkSession, f"{folder}/table"
+    files.make_folder(spark, table)
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", table)
     return StreamOutput(spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(table))
 
 
+def follow(output: StreamOutput) -> DataFrame:
+    """The rows of an ``appended`` output as a stream of their own. Each of its batches shows up whole or not at all."""
+    return output.spark.readStream.schema(output.read().schema).parquet(f"{output.folder}/table")
+
+
 def upserted(totals: DataFrame, folder: str, keys: Sequence[str], keep: Column | None = None) -> StreamOutput:
     """Upsert the changed rows of an aggregation, and remove those for which ``keep`` has become false."""
     table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema, keys)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import runs_in_tasks
+from millrace.operators.tasks import runs_in_tasks
 
 
 def drop_copies(rows: DataFrame, keys: Sequence[str], watermark: tuple[str, str] | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ def test_a_lookup_spreads_a_hot_key(spark, no_broadcasts, fixed_partitions):
 
 
 def test_even_keys_are_not_salted(spark):
-    assert HotKeys.of(spark.range(1000).selectExpr("id % 100 AS key"), ["key"]).slices is None
+    assert HotKeys.of(spark.range(1000).selectExpr("id % 100 AS key"), "key").slices is None
 
 
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, no_broadcasts):
@@ -130,8 +130,10 @@ def brute_force_neighbours(memberships, k, min_size):
         yield from ((item, place, *entry) for place, entry in enumerate(best, start=1))
 
 
-@pytest.mark.parametrize(("max_basket", "max_slice"), [(999, 999), (999, 4), (12, 999), (12, 7), (3, 999), (1, 999)])
-def test_most_similar_sets_are_exact_however_the_work_is_divided(spark, max_basket, max_slice):
+@pytest.mark.parametrize(
+    ("max_basket", "max_entries"), [(999, 9999), (999, 100), (12, 9999), (12, 40), (3, 9999), (1, 9999)]
+)
+def test_most_similar_sets_are_exact_however_the_work_is_divided(spark, max_basket, max_entries):
     chance = random.Random(3)
     clustered = [(member % 4 * 10 + chance.randrange(10), member) for member in range(120) for _ in range(5)]
     in_most_sets = [(item, member) for member in (-1, -2) for item in range(50) if chance.random() < 0.8]
@@ -139,5 +141,7 @@ def test_most_similar_sets_are_exact_however_the_work_is_divided(spark, max_bask
     twins = [(item, member) for item in (60, 61, 62, 63, 64) for member in (500, 501)]
     loners = [(70, 600), (70, 601), (71, 0)]
     memberships = clustered + in_most_sets + with_most_members + twins + loners
-    found = most_similar_sets(frame(spark, "item long, member long", memberships), 3, 2, max_basket, max_slice)
-    assert_same_rows(rows(found), list(brute_force_neighbours(memberships, 3, 2)))
+    table = frame(spark, "item long, member long", memberships)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = rows(most_similar_sets(table, 3, 2, max_basket, max_entries))
+    assert_same_rows(found, list(brute_force_neighbours(memberships, 3, 2)))
