@@ -1,12 +1,11 @@
 """Predict taxi fares with a linear model that meter faults and overcharged trips don't distort."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
 from millrace.functions.categories import PERIODS, period_index
+from millrace.operators.regression import least_squares
 
 # Readings of zero or above these limits are taken for meter faults.
 _MAX_SECONDS = 6 * clock.HOUR
@@ -23,21 +22,20 @@ def predict_fares(training: DataFrame, trips: DataFrame, refits: int = 2) -> Dat
     """Learn from ``training`` and add a ``prediction`` to ``trips``; no rows if there is nothing to learn from.
 
     Both have ``trip_miles``, ``trip_seconds`` and ``start_seconds``, and ``training`` also ``fare``. Each
-    fit is solved from sums taken in one pass, and each refit weighs trips by their error in the last.
+    fit takes one pass, and weighs trips by their error in the fit before.
     """
     if training.isEmpty():
         return trips.withColumn("prediction", F.lit(0.0)).limit(0)
-    regression = LinearRegression(labelCol="fare", weightCol="weight", solver="normal", regParam=1e-6)
-    examples = _with_features(training.withColumn("fare", F.least("fare", F.lit(_MAX_FARE))))
-    model = regression.fit(examples.withColumn("weight", 1 / F.greatest("fare", F.lit(_ORDINARY_ERROR))))
-    error = F.greatest(F.abs(F.col("fare") - F.col("prediction")), F.lit(_ORDINARY_ERROR))
-    for _ in range(refits):
-        model = regression.fit(model.transform(examples).withColumn("weight", 1 / error).drop("prediction"))
-    predicted = model.transform(_with_features(trips))
-    return predicted.select(*trips.columns, F.greatest("prediction", F.lit(0.0)).alias("prediction"))
+    features, fare = _features(), F.col("fare")
+    examples = training.withColumns({**features, "fare": F.least(fare, F.lit(_MAX_FARE))})
+    tariff = F.lit(0.0)
+    for _ in range(1 + refits):
+        weighted = examples.withColumn("weight", 1 / F.greatest(F.abs(fare - tariff), F.lit(_ORDINARY_ERROR)))
+        tariff = least_squares(weighted, list(features), "fare", "weight")
+    return trips.withColumns(features).select(*trips.columns, F.greatest(tariff, F.lit(0.0)).alias("prediction"))
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
+def _features() -> dict[str, Column]:
     """Where one reading is faulty, the other has a rate of its own that makes up for it."""
     miles, seconds = F.col("trip_miles"), F.col("trip_seconds")
     has_miles, has_seconds = (miles > 0) & (miles <= _MAX_MILES), (seconds > 0) & (seconds <= _MAX_SECONDS)
@@ -46,13 +44,12 @@ def _with_features(trips: DataFrame) -> DataFrame:
     def only(condition: Column, value: Column | int = 1) -> Column:
         return F.when(condition, value).otherwise(0.0)
 
-    features = {
+    return {
         "miles": only(has_miles, miles),
-        "seconds": only(has_seconds, seconds),
+        "minutes": only(has_seconds, seconds / 60),
         "miles_alone": only(has_miles & ~has_seconds, miles),
-        "seconds_alone": only(has_seconds & ~has_miles, seconds),
+        "minutes_alone": only(has_seconds & ~has_miles, seconds / 60),
         "no_miles": only(~has_miles),
         "no_reading": only(~has_miles & ~has_seconds),
-        **{name: only(period == index) for index, name in enumerate(PERIODS[:-1], start=1)},
+        **{name.lower(): only(period == index) for index, name in enumerate(PERIODS[:-1], start=1)},
     }
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(trips.withColumns(features))

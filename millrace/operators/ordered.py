@@ -60,7 +60,9 @@ def _before(
         .select(*piece, aggregate("_total").over(earlier.partitionBy(*keys).orderBy("_chunk")).alias("_carried"))
     )
     within = aggregate(value).over(earlier.partitionBy(piece).orderBy(*order))
-    return rows.join(carried, piece).withColumn(name, combine(F.col("_carried"), within)).drop("_chunk", "_carried")
+    # A merge join leaves the rows partitioned by chunk, just as the window needs them.
+    joined = rows.join(carried.hint("merge"), piece)
+    return joined.withColumn(name, combine(F.col("_carried"), within)).drop("_chunk", "_carried")
 
 
 def value_range(value: Column) -> Column:

@@ -1,10 +1,30 @@
-"""A small ridge regression per group, solved by column expressions."""
+"""Linear regressions on a few features, from sums that are taken before any shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A penalty too small to bend a fit. It gives a feature that never varies a slope of 0.
+_SLIGHT_PENALTY = 1e-9
+
+
+def least_squares(rows: DataFrame, features: Sequence[str], target: str, weight: str) -> Column:
+    """The linear function of the ``features`` columns that best fits ``target``. There must be a row.
+
+    One aggregation yields the normal equations. MLlib's fit would turn every row into a vector object, twice.
+    """
+    terms = ["1", *features, target]
+    upper = np.triu_indices(len(terms))
+    moments = np.zeros((len(terms), len(terms)))
+    sums = rows.selectExpr(*(f"sum({weight} * {terms[i]} * {terms[j]})" for i, j in zip(*upper))).first()
+    moments[upper] = moments.T[upper] = np.array(sums) / sums[0]
+
+    penalty = np.diag([0, *[_SLIGHT_PENALTY] * len(features)])
+    slopes = np.linalg.solve(moments[:-1, :-1] + penalty, moments[:-1, -1]).tolist()
+    return F.expr(" + ".join(f"{slope!r}D * {term}" for slope, term in zip(slopes, terms)))
+
 
 def ridge_per_group(rows: DataFrame, key: str, features: Sequence[str], target: str, penalty: float) -> DataFrame:
     """Per ``key``, the weights ``w0``, ``w1``, ... that best fit ``target`` from ``features`` (SQL expressions).

@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.tasks import runs_in_tasks
 
+# A period of ``match_within`` is this many times as long as a start waits, so most starts lie in only one.
+_WAITS_PER_PERIOD = 6
+
 
 def drop_copies(rows: DataFrame, keys: Sequence[str], watermark: tuple[str, str] | None = None) -> DataFrame:
     """Pass on one of each group of equal rows, which ``keys`` identify, across batches and restarts.
@@ -36,10 +39,14 @@ def match_within(
     are forgotten.
     """
     start, end = F.col(start_time), F.col(end_time)
-    period = F.floor(F.unix_seconds(start) / seconds)
+    deadline = start + F.expr(f"INTERVAL {seconds} SECONDS")
+
+    def period(time: Column) -> Column:
+        return F.floor(F.unix_seconds(time) / (max(seconds, 1) * _WAITS_PER_PERIOD))
+
     return (
-        starts.withColumn("_period", F.explode(F.array(period, period + 1)))
-        .join(ends.withColumn("_period", F.floor(F.unix_seconds(end) / seconds)), [*keys, "_period"])
-        .where((end >= start) & (end <= start + F.expr(f"INTERVAL {seconds} SECONDS")))
+        starts.withColumn("_period", F.explode(F.sequence(period(start), period(deadline))))
+        .join(ends.withColumn("_period", period(end)), [*keys, "_period"])
+        .where((end >= start) & (end <= deadline))
         .drop("_period")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import ordered, ranking
 from millrace.operators.joins import BROADCAST_LIMIT, HotKeys, Lookup, lookup
-from millrace.operators.regression import ridge_per_group
+from millrace.operators.regression import least_squares, ridge_per_group
 from millrace.operators.similarity import most_similar_sets
 from millrace.operators.sketches import frequent_values
 from tests.building import configured, frame
@@ -105,6 +105,13 @@ def test_one_row_per_key_never_mixes_rows(spark):
     assert_same_rows(rows(ranking.greatest_per_key(table, ["key"], ["a", "b"])), [(1, 2, None), (2, None, None)])
 
 
+def test_weighted_least_squares_copes_with_a_constant_feature(spark):
+    x, y, weight = np.random.default_rng(4).uniform(1, 5, size=(3, 30))
+    table = frame(spark, "x double, y double, weight double", zip(x, y, weight)).withColumn("same", F.lit(7.0))
+    fitted = [value for (value,) in rows(table.select(least_squares(table, ["x", "same"], "y", "weight")))]
+    assert fitted == pytest.approx(np.polyval(np.polyfit(x, y, 1, w=np.sqrt(weight)), x))
+
+
 def test_ridge_regression_solves_the_normal_equations(spark):
     points = {key: np.random.default_rng(key).normal(size=(count, 3)) for key, count in ((1, 1), (2, 40))}
     table = frame(spark, "key int, a double, b double, y double", [(key, *p) for key in points for p in points[key]])

@@ -128,11 +128,12 @@ def test_a_late_line_joins_two_sessions_and_finished_ones_leave_the_state(spark,
 
 def test_transfers_match_in_either_order_and_are_then_forgotten(spark, tmp_path, after):
     query = logs.stream_block_write_times
-    assert after(query, opening(599), sealed(30, block=2), sealed(700, host="10.0.0.2")) == []
-    after(query, opening(599), sealed(598), sealed(1199), sealed(1199), sealed(1200), opening(30, block=2))
-    found = after(query, sealed(1199, size=99), opening(20_000, block=3), sealed(20_000, block=4))
-    assert_same_rows(found, [("blk_1", HOST, at(599), at(1199), 600), ("blk_2", HOST, at(30), at(30), 0)])
-    assert [state_rows(spark, tmp_path, joinSide=side) for side in ("left", "right")] == [2, 1]
+    # The first transfer runs over the full hour, where the join's periods meet.
+    assert after(query, opening(3599), sealed(30, block=2), sealed(3601, host="10.0.0.2")) == []
+    after(query, opening(3599), sealed(3598), sealed(4199), sealed(4199), sealed(4200), opening(30, block=2))
+    found = after(query, sealed(4199, size=99), opening(20_000, block=3), sealed(20_000, block=4))
+    assert_same_rows(found, [("blk_1", HOST, at(3599), at(4199), 600), ("blk_2", HOST, at(30), at(30), 0)])
+    assert [state_rows(spark, tmp_path, joinSide=side) for side in ("left", "right")] == [1, 1]
 
 
 def test_a_block_leaves_the_list_when_it_finishes_and_can_return(after):
