@@ -17,7 +17,7 @@ from millrace.plans.taxi import queries as taxi_queries
 from millrace.plans.taxi.job import taxi_analysis_job
 from millrace.plans.tweets import queries as tweet_queries
 from millrace.plans.tweets.job import tweet_analysis_job
-from millrace.session import build_session
+from millrace.session import build_session, size_shuffles
 from millrace.settings import Settings
 from millrace.sources.socket_lines import socket_lines
 from millrace.sources.tables import LOG_LINES
@@ -53,6 +53,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 def run_job(spark: SparkSession, job: str, settings: Settings) -> DataFrame:
     """Run a job, save all of its reports as the table ``<job>_summary``, and return that."""
     if job != _LOG_JOB:
+        size_shuffles(spark, settings.input_dir)
         reports = _BATCH_JOBS[job](spark, settings.input_dir, settings.output_dir)
     elif settings.log_socket:
         reports = monitor_feed(socket_lines(spark, *settings.log_socket), settings.output_dir, settings.run_seconds)
@@ -63,6 +64,8 @@ def run_job(spark: SparkSession, job: str, settings: Settings) -> DataFrame:
 
 def run_query(spark: SparkSession, name: str, settings: Settings) -> DataFrame:
     """Run one query, save its result as the table ``queries/<name>``, and return that."""
+    if not name.startswith("stream_"):
+        size_shuffles(spark, settings.input_dir)
     query = available_queries()[name]
     has_outputs = "output_dir" in inspect.signature(query).parameters
     result = query(spark, settings.input_dir, **({"output_dir": settings.output_dir} if has_outputs else {}))

@@ -1,7 +1,6 @@
 """Control over where costly expressions are evaluated."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:

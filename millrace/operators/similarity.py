@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import Lookup
+from millrace.operators.joins import Lookup, lookup
 from millrace.operators.ranking import top_per_group
 from millrace.operators.tasks import in_parts, runs_in_tasks
 from millrace.session import shuffle_tasks
@@ -23,7 +23,7 @@ from millrace.sources.workspace import materialize, materialize_and_measure
 MAX_BASKET = 20_000
 MAX_ENTRIES = 20_000_000
 
-_PAIR = ["item", "partner"]
+_PAIR = ["item", "partner", "size", "partner_size"]
 
 
 def most_similar_sets(
@@ -80,7 +80,7 @@ def _best(overlaps: DataFrame, k: int) -> DataFrame:
 
 
 def _summed(overlaps: DataFrame) -> DataFrame:
-    return overlaps.groupBy(*_PAIR, "size", "partner_size").agg(F.sum("common").alias("common"))
+    return overlaps.groupBy(_PAIR).agg(F.sum("common").alias("common"))
 
 
 def _basket_overlaps(entries: DataFrame, k: int, tiles: int, entry_count: int, max_entries: int) -> DataFrame:
@@ -136,32 +136,37 @@ def _with_busy_members(overlaps: DataFrame, busy: DataFrame, k: int) -> DataFram
     """Add the entries of ``busy`` members to all overlaps that could be among an item's best ``k``.
 
     The k-th similarity without them is a ``bar`` that the true one cannot be below, and they can add no
-    more than the item's ``slack``, its number of busy members, to any overlap. An item is undecided if a
-    set that shares nothing but busy members with it might reach the bar; only those are searched in full.
+    more than the item's ``slack``, its number of busy members, to any overlap.
     """
     bars = _best(overlaps, k).where(F.col("place") == k).select("item", F.col("similarity").alias("bar"))
-    bounds = Lookup.of(
-        busy.groupBy("item", "size")
-        .agg(F.count("*").alias("slack"))
-        .join(bars, "item", "left")
-        .selectExpr("item", "slack", "bar", "bar IS NULL OR slack / size >= bar AS undecided")
-    )
+    bounds = Lookup.of(busy.groupBy("item").agg(F.count("*").alias("slack")).join(bars, "item", "left"))
     at_most = _similarity(F.least(F.col("common") + F.col("slack"), "partner_size"))
     contenders = bounds.join_to(overlaps, ["item"], "left").where(F.isnull("bar") | (at_most >= F.col("bar")))
+    within_reach = bounds.join_to(busy, ["item"]).where("bar IS NULL OR slack / size >= bar")
+    candidates = materialize(_summed(contenders.select(*_PAIR, "common").union(_strangers(within_reach, busy, k))))
 
-    partners = busy.selectExpr("member", "slices", "item AS partner", "size AS partner_size")
-    confirmed = (
-        contenders.where("NOT undecided")
-        .join(busy.select("item", "member"), "item")
-        .join(partners, ["partner", "member"], "left_semi")
+    shared = candidates.join(busy.select("item", "member"), "item").join(
+        busy.selectExpr("item AS partner", "member"), ["partner", "member"], "left_semi"
     )
-    searched = (
-        bounds.join_to(busy, ["item"])
-        .where("undecided")
+    return _summed(candidates.union(shared.select(*_PAIR, F.lit(1))))
+
+
+def _strangers(entries: DataFrame, busy: DataFrame, k: int) -> DataFrame:
+    """For the items of some busy ``entries``, the partners that could rank by shared busy members alone.
+
+    Among sets with the same busy members, told by a 128-bit fingerprint, the smaller is always the more similar.
+    So only the first ``k`` besides the item itself are needed, and one member of every set yields just that many.
+    """
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2))).alias("fingerprint")
+    smallest = top_per_group(busy.groupBy("item", "size").agg(fingerprint), ["fingerprint"], ["size", "item"], k + 1)
+    partners = (
+        lookup(busy, smallest.select("item"), ["item"])
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .join(partners.withColumn("slice", F.pmod(F.xxhash64("partner"), "slices")), ["member", "slice"])
+        .selectExpr("member", "slice", "item AS partner", "size AS partner_size")
+    )
+    return (
+        entries.withColumn("slice", F.pmod(F.xxhash64("item"), "slices"))
+        .join(partners, ["member", "slice"])
         .where("item != partner")
+        .select(*_PAIR, F.lit(0).alias("common"))
     )
-    columns = [*_PAIR, "size", "partner_size"]
-    shared = confirmed.select(columns).union(searched.select(columns)).withColumn("common", F.lit(1))
-    return _summed(contenders.select(*columns, "common").union(shared))

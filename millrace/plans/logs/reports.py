@@ -43,7 +43,7 @@ def field_table(lines: DataFrame) -> DataFrame:
 
 def stamped(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Every line with its event time. The lateness limit is declared for later steps and drops nothing."""
-    kept = lines.drop("received_at").columns
+    kept = lines.drop("received_at", "event_time").columns
     return parsed(lines).select(*kept, "event_time").withWatermark("event_time", lateness)
 
 

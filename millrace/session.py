@@ -7,8 +7,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from millrace.sources import files
+
 T = TypeVar("T")
 
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_TASK = 128 * 2**20
+# Beyond this, keeping track of the shuffle's blocks costs more than spilling does.
+_MAX_SHUFFLE_TASKS = 50_000
+
 _DEFAULTS = {
     # The jobs run unattended and serve no web page unless asked to.
     "spark.ui.enabled": "false",
@@ -30,9 +37,16 @@ def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Fit the number of shuffle tasks to the tables in ``data_dir``, unless the launcher has chosen one."""
+    if spark.conf.get(_SHUFFLE_TASKS, None) is None:
+        by_size = min(files.size_in_bytes(spark, data_dir) // _INPUT_BYTES_PER_TASK, _MAX_SHUFFLE_TASKS)
+        spark.conf.set(_SHUFFLE_TASKS, max(by_size, spark.sparkContext.defaultParallelism))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_TASKS))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -7,8 +7,10 @@ import pytest
 
 from millrace import cli
 from millrace.plans.logs.job import CONSOLE_VIEWS
+from millrace.session import shuffle_tasks, size_shuffles
 from millrace.settings import ObjectStore, Settings
-from tests.building import saved_csv
+from millrace.sources import files
+from tests.building import configured, saved_csv
 
 
 @pytest.fixture
@@ -63,6 +65,16 @@ def test_incomplete_settings_are_explained(session_conf, monkeypatch, capsys, na
     assert name in capsys.readouterr().err
 
 
+def test_shuffles_are_sized_to_the_input_unless_the_launcher_has_chosen(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(files, "size_in_bytes", lambda *_: 2**40)
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        size_shuffles(spark, tiny_dir)
+        assert shuffle_tasks(spark) == 3
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        size_shuffles(spark, tiny_dir)
+        assert shuffle_tasks(spark) == 8192
+
+
 def test_a_job_saves_its_reports_and_prints_a_preview(session_conf, tmp_path, capsys):
     cli.main(["job", "tweets", "--rows", "2", "--conf", "spark.executor.extraJavaOptions=-Da=b"])
     assert session_conf == {"spark.executor.extraJavaOptions": "-Da=b"}

@@ -152,3 +152,16 @@ def test_most_similar_sets_are_exact_however_the_work_is_divided(spark, max_bask
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         found = rows(most_similar_sets(table, 3, 2, max_basket, max_entries))
     assert_same_rows(found, list(brute_force_neighbours(memberships, 3, 2)))
+
+
+def test_sets_that_share_only_busy_members_find_their_smallest_partners(spark):
+    own_members = [(item, item * 10 + n) for item in range(60) for n in range(item * 7 % 5 + 1)]
+    memberships = own_members + [(item, -1) for item in range(60)] + [(item, -2) for item in range(0, 60, 3)]
+    found = most_similar_sets(frame(spark, "item long, member long", memberships), 3, 2, max_basket=10)
+    assert_same_rows(rows(found), list(brute_force_neighbours(memberships, 3, 2)))
+
+
+def test_one_member_of_every_set_does_not_make_the_work_quadratic(spark):
+    memberships = spark.range(100_000).selectExpr("id", "explode(array(id, -1))")
+    best = most_similar_sets(memberships, k=1, min_size=2).groupBy("partner", "similarity").count()
+    assert_same_rows(rows(best), [(0, 1 / 3, 99_999), (1, 1 / 3, 1)])
