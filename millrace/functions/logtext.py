@@ -14,7 +14,6 @@ LEVEL = r"\d+\s+\d+\s+\d+\s+(\w+)"
 COMPONENT = r"\s([\w.$]+):"
 BLOCK = r"(blk_-?\d+)"
 SOURCE = r"(/[\d.]+:\d+)"
-HOST = r"/([\d.]+):\d+"
 SIZE = r"size\s+(\d+)"
 TRANSFER = r"opening blk_-?\d+ from /([\d.]+):\d+ to /([\d.]+):\d+"
 
@@ -59,7 +58,7 @@ def source(line: Column) -> Column:
 
 def hostname(line: Column) -> Column:
     """The first address without its slash and port."""
-    return F.regexp_extract(line, HOST, 1)
+    return F.substring_index(F.substr(source(line), F.lit(2)), ":", 1)
 
 
 def block_size(line: Column) -> Column:

@@ -1,76 +1,81 @@
-"""Sum up many positions by a few centres (k-means, by straight-line distance in degrees)."""
+"""Sum up many positions by a few centres (k-means, by straight-line distance in degrees).
+
+MLlib's k-means ignores weights when it picks its first centres. On counts per cell, the many cells with a stray
+position would then draw the centres away from the few where nearly everyone is.
+"""
 
 import math
 
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.geo import STEPS_PER_DEGREE
-from millrace.sources.workspace import materialize, materialize_and_measure
+from millrace.sources.workspace import materialize
 
 Point = tuple[float, float]
 
 _AXES = ("longitude", "latitude")
 _CENTRES = pa.schema({"cluster": pa.int32(), "longitude": pa.float64(), "latitude": pa.float64(), "size": pa.int64()})
-_SEED = 1
 
 
 def cluster_positions(positions: DataFrame, k: int, tolerance: float = 0.1) -> DataFrame:
     """``k`` centres, or one per distinct position if there are fewer, with the ``size`` of their clusters.
 
-    The search runs on grid cells, whose number is bounded however many positions there are. The result is
-    then checked on the positions themselves, and refined until no cluster is empty and every centre lies
-    within ``tolerance`` degrees of its cluster's mean. Usually that takes a single pass.
+    No cluster is empty, and every centre lies within ``tolerance`` degrees of its cluster's mean. The search
+    runs on grid cells, whose number is bounded however many positions there are. It is finished on the
+    positions themselves, which usually takes a single pass.
     """
-    positions = materialize(positions.select(*_AXES))
-    centres, clusters = _centres_of_cells(positions, k, tolerance / 2), []
-    while centres:
-        clusters = _clusters(positions, centres)
-        means = [(cluster.longitude, cluster.latitude) for cluster in clusters]
-        outlier = _farthest(positions, means) if len(means) < k else None
-        settled = len(means) == len(centres) and max(map(math.dist, means, centres)) <= tolerance
-        if settled and outlier is None:
-            break
-        centres = means if outlier is None else [*means, outlier]
-    columns = [range(len(centres)), [x for x, _ in centres], [y for _, y in centres], [row.size for row in clusters]]
+    positions = materialize(positions.select(*_AXES)).withColumn("size", F.lit(1))
+    grid = [F.floor(F.col(axis) * STEPS_PER_DEGREE) for axis in _AXES]
+    cells = materialize(positions.groupBy(*grid).agg(*_mean_and_size()).select(*_AXES, "size"))
+
+    centres, _ = _settle(cells, [], k, tolerance)
+    centres, sizes = _settle(positions, centres, k, tolerance)
+    columns = [range(len(centres)), [x for x, _ in centres], [y for _, y in centres], sizes]
     return positions.sparkSession.createDataFrame(pa.table(columns, schema=_CENTRES))
 
 
-def _means_and_size() -> list[Column]:
-    """The mean is kept within the values' range, so that of equal values is exactly that value."""
-    means = [F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)).alias(axis) for axis in _AXES]
-    return [*means, F.count("*").alias("size")]
+def _settle(points: DataFrame, centres: list[Point], k: int, tolerance: float) -> tuple[list[Point], list[int]]:
+    """Lloyd's iteration over weighted points. Centres that are missing or lose all their points are drawn anew."""
+    while True:
+        while len(centres) < k and (drawn := _draw(points, centres)):
+            centres = [*centres, drawn]
+        if not centres:
+            return [], []
+        means, sizes = _clusters(points, centres)
+        if len(means) == len(centres) and max(map(math.dist, means, centres)) <= tolerance:
+            return centres, sizes
+        centres = means
 
 
-def _centres_of_cells(positions: DataFrame, k: int, tolerance: float) -> list[Point]:
-    grid = [F.floor(F.col(axis) * STEPS_PER_DEGREE) for axis in _AXES]
-    cells, measured = materialize_and_measure(
-        positions.groupBy(*grid).agg(*_means_and_size()).select(*_AXES, "size"), count=F.count("*")
-    )
-    if measured["count"] <= k or k == 1:
-        return [(cell.longitude, cell.latitude) for cell in cells.take(k)]
-    search = KMeans(k=k, weightCol="size", tol=tolerance, maxIter=100, seed=_SEED)
-    model = search.fit(cells.withColumn("features", array_to_vector(F.array(*_AXES))))
-    return [(float(longitude), float(latitude)) for longitude, latitude in model.clusterCenters()]
+def _draw(points: DataFrame, centres: list[Point]) -> Point | None:
+    """A point that is no centre yet, with a chance in proportion to its size and squared distance (k-means++).
+
+    A hash stands in for chance, so every run and every retried task draws the same point.
+    """
+    gap = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
+    hashed = F.hash(F.lit(len(centres)), *(F.round(axis, 9) for axis in _AXES))
+    waiting_time = -F.log((hashed + 0.5) / 2**32 + 0.5)
+    scored = points.withColumn("score", F.col("size") * gap / waiting_time)
+    best = scored.orderBy(F.desc("score"), *_AXES).first()
+    return (best.longitude, best.latitude) if best and best.score > 0 else None
 
 
-def _squared_distances(centres: list[Point]) -> Column:
-    distances = (f"pow(longitude - {x!r}D, 2) + pow(latitude - {y!r}D, 2)" for x, y in centres)
-    return F.array(*map(F.expr, distances))
+def _clusters(points: DataFrame, centres: list[Point]) -> tuple[list[Point], list[int]]:
+    """The means and sizes of the clusters that aren't empty, in the order of ``centres``; ties go to the first."""
+    nearest = F.array_position("distances", F.array_min("distances"))
+    measured = points.withColumn("distances", _squared_distances(centres))
+    clusters = sorted(measured.groupBy(nearest).agg(*_mean_and_size()).collect())
+    return [(row.longitude, row.latitude) for row in clusters], [row.size for row in clusters]
 
 
-def _clusters(positions: DataFrame, centres: list[Point]) -> list[Row]:
-    """Mean and size of each cluster that isn't empty, in the order of ``centres``; ties go to the first."""
-    nearest = F.array_position("distances", F.array_min("distances")).alias("cluster")
-    measured = positions.withColumn("distances", _squared_distances(centres))
-    return sorted(measured.groupBy(nearest).agg(*_means_and_size()).collect())
+def _mean_and_size() -> list[Column]:
+    """The mean is kept within the values' range, so that of equal values is exactly that value."""
+    means = [f"least(greatest(sum({axis} * size) / sum(size), min({axis})), max({axis})) AS {axis}" for axis in _AXES]
+    return [*map(F.expr, means), F.sum("size").alias("size")]
 
 
-def _farthest(positions: DataFrame, centres: list[Point]) -> Point | None:
-    """The position farthest from all centres, unless every position is a centre."""
-    gap = F.array_min(_squared_distances(centres))
-    position = positions.where(gap > 0).orderBy(gap.desc(), *_AXES).first()
-    return position and tuple(position)
+def _squared_distances(centres: list[Point]) -> Column:
+    distances = (f"pow(longitude - {x!r}D, 2) + pow(latitude - {y!r}D, 2)" for x, y in centres)
+    return F.expr(f"array({', '.join(distances)})")

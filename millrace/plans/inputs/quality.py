@@ -67,7 +67,7 @@ def log_checks(lines: DataFrame) -> DataFrame:
     counts = {
         "rows": F.count("*"),
         "bad_time": _lacking(logtext.event_seconds(line)),
-        "no_host": F.count("*") - F.count_if(line.rlike(logtext.HOST)),
+        "no_host": F.count("*") - F.count_if(line.rlike(logtext.SOURCE)),
         "no_block": F.count("*") - F.count_if(line.rlike(logtext.BLOCK)),
     }
     return _checks("log_lines", lines, counts)

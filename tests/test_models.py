@@ -143,6 +143,14 @@ def test_ten_centres_explain_most_of_the_spread(spark, sample_dir):
     assert squared_error_of_settled_clusters(clusters, positions) < np.var(positions, axis=0).sum() * len(positions) / 4
 
 
+def test_stray_positions_do_not_draw_the_centres_away_from_the_towns(spark):
+    towns = [(-100.0, 40.0), (-90.0, 40.0), (-80.0, 40.0)]
+    in_towns = spark.range(3_000_000).selectExpr("id % 3 * 10 - 100D AS longitude", "40D AS latitude")
+    strays = spark.range(2000).selectExpr("id % 100 - 140D", "id div 100 * 3D")
+    clusters = rows(cluster_positions(in_towns.union(strays), k=4))
+    assert all(min(math.dist(town, cluster[1:3]) for cluster in clusters) < 0.2 for town in towns)
+
+
 @pytest.mark.parametrize("distinct", [1, 2, 6])
 def test_positions_within_one_cell_still_get_their_own_centres(spark, distinct):
     positions = [(0.11 + step / 100, 0.3) for step in range(distinct)] * 3
