@@ -38,7 +38,8 @@ def event_time(line: Column) -> Column:
 
 def log_level(line: Column) -> Column:
     """The word after the date, the time and the thread number."""
-    return F.regexp_extract(line, LEVEL, 1)
+    # Trying again from every digit of a long number would find nothing new, and take quadratic time.
+    return F.regexp_extract(line, rf"(?<!\d){LEVEL}", 1)
 
 
 def component(line: Column) -> Column:

@@ -94,7 +94,7 @@ def _complete_cut_lines(templates: DataFrame, common: DataFrame) -> DataFrame:
     A template is common from a fixed share of the lines on, which bounds how many there can be.
     """
     # A cut can leave a value's sign or separator behind.
-    beginning = F.regexp_replace("template", r"[-.:]+$", "")
+    beginning = F.rtrim("template", F.lit("-.:"))
     whole = common.select(F.col("template").alias("whole"), F.col("line_count").alias("whole_count"))
     is_cut = (
         (F.left(beginning, F.lit(1)) == F.left("whole", F.lit(1)))

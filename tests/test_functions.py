@@ -161,3 +161,7 @@ def test_log_fields_take_their_first_match(spark):
         "": (None, "", "", "", "", "", None),
     }
     assert_maps(spark, lambda line: F.struct(*(getattr(logtext, name)(line) for name in readers)), expected)
+
+
+def test_a_level_is_found_behind_a_huge_number(spark):
+    assert evaluate(spark, logtext.log_level, ["9" * 500_000 + "x1 2 3 WARN"]) == ["WARN"]

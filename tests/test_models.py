@@ -180,11 +180,12 @@ def test_templates_mask_values_names_and_lists_and_absorb_cut_lines(spark, tmp_p
     sent = [log_line(n, f"sent blk_{n - 9} to /10.0.0.{n}:80") for n in range(1000)]
     logins = [log_line(5, f"user {letter * 3} signed in") for letter in ascii_lowercase]
     lists = [log_line(6, "dropping" + " blk_7" * length) for length in (1, 2, 200)]
-    # One line is cut off on purpose.
-    data_dir = deliver_lines(tmp_path, *sent, *logins, *lists, log_line(7, "sent bl"), log_line(8, "on fire", "FATAL"))
+    # These two lines are cut off on purpose.
+    cut = [log_line(7, "sent bl"), log_line(7, "sent blk_-")]
+    data_dir = deliver_lines(tmp_path, *sent, *logins, *lists, *cut, log_line(8, "on fire", "FATAL"))
     found = logs.log_message_templates(spark, data_dir)
     assert rows(found.select("template", "line_count", "cut_count", "first_seen", "is_rare")) == [
-        ("INFO store.DataNode: sent blk_<*> to /<*>", 1001, 1, at(0), False),
+        ("INFO store.DataNode: sent blk_<*> to /<*>", 1002, 2, at(0), False),
         ("INFO store.DataNode: user <*> signed in", 26, 0, at(5), False),
         ("INFO store.DataNode: dropping blk_<*>", 3, 0, at(6), False),
         ("FATAL store.DataNode: on fire", 1, 0, at(8), True),
