@@ -46,7 +46,9 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in (tweet_queries, rating_queries, taxi_queries, log_queries, input_queries)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if "data_dir" in inspect.signature(function).parameters and not name.startswith("_")
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
     }
 
 

@@ -95,6 +95,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(cli.available_queries())
     assert all(line.endswith(".") for line in lines)
+    assert all(query.__module__.endswith(".queries") for query in cli.available_queries().values())
 
 
 @pytest.mark.parametrize("view", CONSOLE_VIEWS)
