@@ -27,6 +27,9 @@ _ROW_OVERHEAD = 32
 # Slices are this many times smaller than a task's fair share, so that they even out among the tasks.
 _SLICES_PER_TASK = 4
 
+# A key with so few rows is never worth splitting.
+_MIN_SLICE_ROWS = 100
+
 
 def fits_in_memory(spark: SparkSession, size: float) -> bool:
     """Whether a hash table of ``size`` bytes is within the session's limit."""
@@ -108,6 +111,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup.of(table).join_to(rows, keys, how)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table that grows with them and has at most one row per key, without storing it first.
+
+    The rows of a hot key are spread by their column ``salt``.
+    """
+    return HotKeys.of(rows, *keys, min_rows=_MIN_SLICE_ROWS).join(rows, table, [salt], how)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """Eight bytes per column, plus the length of each text, array or struct when written out."""
     lengths = (

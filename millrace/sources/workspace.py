@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,6 +10,8 @@ from millrace.sources import files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+_work_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -45,7 +48,7 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a work table, which is kept until the application ends.
+    """Compute ``rows`` once into a work table, which is kept until it is released or the application ends.
 
     This cuts the lineage in a way that survives the loss of executors. It also shows the planner the
     true size: a join broadcasts the table only if it is small, and can otherwise split skewed keys.
@@ -53,6 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "work")
     stored = save_table(rows, path)
     files.remove_on_exit(rows.sparkSession, path)
+    _work_tables[stored] = path
     return stored
 
 
@@ -61,3 +65,9 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of work tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        files.remove(table.sparkSession, _work_tables.pop(table))
