@@ -58,15 +58,15 @@ def dedup_substrings(
     """
     if min(min_words, seed_words) < 1:
         raise ValueError("A window needs at least one word.")
+    rows, texts = _rows_and_texts(docs)
     with freeing_shuffles(docs.sparkSession):
-        level = _Level.first(docs, min(seed_words, min_words), piece_bytes)
+        level = _Level.first(texts, min(seed_words, min_words), piece_bytes)
         while level.count and level.length < min_words:
             level = level.extended(min(2 * level.length, min_words))
         spans = materialize(level.copied_spans())
     release(level.survivors)
 
-    rows = boxed(docs).select("row", *identity()).join(spans, IDENTITY, "left")
-    rows = rows.withColumn("removed_spans", F.coalesce("spans", F.array().cast(SPANS)))
+    rows = rows.join(spans, IDENTITY, "left").withColumn("removed_spans", F.coalesce("spans", F.array().cast(SPANS)))
     rows = with_fields(rows, without_spans(F.col("removed_spans"), WHITESPACE))
     return unboxed(rows, "text", "n_words", "n_removed", "removed_spans")
 
@@ -75,7 +75,7 @@ def repeats_by_length(docs: DataFrame, seed_words: int = 4, piece_bytes: int = P
     """How many windows are repeated at ``seed_words``, twice that and so on until none are; to choose ``min_words``."""
     counts = {}
     with freeing_shuffles(docs.sparkSession):
-        level = _Level.first(docs, seed_words, piece_bytes)
+        level = _Level.first(_rows_and_texts(docs)[1], seed_words, piece_bytes)
         while level.count:
             counts[level.length] = level.count
             level = level.extended(2 * level.length)
@@ -83,6 +83,16 @@ def repeats_by_length(docs: DataFrame, seed_words: int = 4, piece_bytes: int = P
     return counts
 
 
+def _rows_and_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The boxed documents with their identity, and the ``text`` of each identity once."""
+    rows, repeated = boxed(docs).select("row", *identity()), has_repeated_ids(docs)
+    if not repeated:
+        # Ids alone tell the rows apart, and a constant variant takes no room in the parcels.
+        rows = rows.withColumn("variant", F.lit(0).cast("bigint"))
+    texts = rows.select(*IDENTITY, text().alias("text"))
+    return rows, texts.distinct() if repeated else texts
+
+
 @dataclass(frozen=True)
 class _Level:
     """The ``count`` repeated windows of one ``length``, stored as parcels for the exchange ``by_document``."""
@@ -94,12 +104,9 @@ class _Level:
     bucket_windows: int
 
     @classmethod
-    def first(cls, docs: DataFrame, length: int, piece_bytes: int) -> "_Level":
+    def first(cls, texts: DataFrame, length: int, piece_bytes: int) -> "_Level":
         """Name all windows of the corpus."""
-        texts = boxed(docs).select(*identity(), text().alias("text"))
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        # Where ids alone tell the rows apart, a constant variant takes no room in the parcels.
-        texts = texts.distinct() if has_repeated_ids(docs) else texts.withColumn("variant", F.lit(0))
         by_name = _by_name(size // piece_bytes + 1)
 
         def seed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
