@@ -116,7 +116,7 @@ class Words:
         texts, positions, hashes = self.windows(length)
         repeated = arrays.repeats(arrays.pair(hashes, texts))
         starts = self.first[texts[repeated]] + positions[repeated]
-        return self.count_covered(*arrays.merge_spans(starts, starts + length))
+        return self.count_covered(*self.merge_spans(starts, starts + length))
 
     def count_covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of each text's words in the given disjoint spans of numbered words."""
@@ -128,14 +128,19 @@ class Words:
         starts, ends = spans.flatten().flatten()
         return base + starts.to_numpy(), base + ends.to_numpy()
 
-    def write_spans(self, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-        """Spans of numbered words, merged within each text, as a column of type ``SPANS``."""
+    def merge_spans(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The union of spans of numbered words within each text."""
         # Moving each text up by one word keeps the spans of neighbouring texts from touching.
         texts = self.text_of(starts)
         starts, ends = arrays.merge_spans(starts + texts, ends + texts)
-        moved = self.first + np.arange(len(self.first))
-        texts = moved.searchsorted(starts, side="right") - 1
-        return span_lists(texts, starts - moved[texts], ends - moved[texts], len(self.counts))
+        texts = (self.first + np.arange(len(self.first))).searchsorted(starts, side="right") - 1
+        return starts - texts, ends - texts
+
+    def write_spans(self, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+        """Spans of numbered words, merged, as a column of type ``SPANS``."""
+        starts, ends = self.merge_spans(starts, ends)
+        texts = self.text_of(starts)
+        return span_lists(texts, starts - self.first[texts], ends - self.first[texts], len(self.counts))
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts without the given sorted, disjoint spans of numbered words and the separators that follow them."""
