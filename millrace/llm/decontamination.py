@@ -67,7 +67,7 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: i
     rows = boxed(docs, hit_spans=F.array().cast(SPANS), items=F.array().cast("array<string>"))
     rows, stored = _with_block(rows, next(blocks, []), window, shard_bytes), []
     for block in blocks:
-        so_far = materialize(rows)
+        so_far = materialize(rows.drop("n_words"))
         release(*stored)
         rows, stored = _with_block(so_far, block, window, shard_bytes), [so_far]
     return rows
