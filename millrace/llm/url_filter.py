@@ -24,6 +24,10 @@ _SUFFIXES = ("top_level", "domain", "extension")
 # A suffix's share of blocked URLs is drawn towards the overall share as if by so many URLs.
 _PRIOR_URLS = 20
 
+# A URL gets the suffix statistics of the other folds only. With its own label among them, the trees would learn to
+# read that label back from rare suffixes and nothing else.
+_FOLDS = 5
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -40,7 +44,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted ``trees``, with the number of labelled and of blocked URLs for each of the ``suffixes``."""
+    """Boosted ``trees``, with the number of labelled and of blocked URLs of all ``suffixes`` outside each fold."""
 
     trees: Sequence[Split | float]
     suffixes: Lookup
@@ -52,12 +56,16 @@ class UrlModel:
         The suffix statistics cover all of them, and the trees a sample of at most ``max_rows``.
         """
         examples = labelled.select("url", F.col("blocked").cast("int")).where("blocked IS NOT NULL").distinct()
+        urls, blocked = (
+            F.array(*(F.count_if(counted & (F.col("fold") != fold)) for fold in range(_FOLDS)))
+            for counted in (F.lit(True), F.col("blocked") == 1)
+        )
         suffixes = Lookup.of(
             _parsed(examples)
-            .select(F.explode(F.array(*_suffixes())).alias("suffix"), "row.blocked")
+            .select(F.explode(F.array(*_suffixes())).alias("suffix"), "fold", "row.blocked")
             .groupBy("suffix")
-            .agg(F.count("*").alias("urls"), F.sum("blocked").alias("blocked")),
-            blocked_share=F.try_divide(F.sum("blocked"), F.sum("urls")),
+            .agg(urls.alias("urls"), blocked.alias("blocked")),
+            blocked_share=F.try_divide(F.sum(F.get("blocked", 0)), F.sum(F.get("urls", 0))),
         )
         featured, names = _with_features(_parsed(bounded_sample(examples, F.col("url"), max_rows)), suffixes)
         sample = np.array(featured.select("row.blocked", *names).collect(), float).reshape(-1, len(names) + 1)
@@ -90,7 +98,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresh
 def _parsed(pages: DataFrame) -> DataFrame:
     rows = boxed(pages, url=F.coalesce("url", F.lit("")))
     host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
-    return with_fields(rows, F.struct(ascii_lower(host).alias("host"), path.alias("path")))
+    fold = F.pmod(F.hash("url"), F.lit(_FOLDS))
+    return with_fields(rows, F.struct(ascii_lower(host).alias("host"), path.alias("path"), fold.alias("fold")))
 
 
 def _ruling(rules: Sequence[Rule]) -> Column:
@@ -138,7 +147,7 @@ def _with_features(rows: DataFrame, suffixes: Lookup) -> tuple[DataFrame, list[s
     for kind, suffix in zip(_SUFFIXES, _suffixes()):
         counts = (f"{kind}_urls", f"{kind}_blocked")
         rows = suffixes.named(kind, *counts).join_to(rows.withColumn(kind, suffix), [kind], "left")
-        urls, blocked = (F.coalesce(count, F.lit(0)) for count in counts)
+        urls, blocked = (F.coalesce(F.get(count, "fold"), F.lit(0)) for count in counts)
         features |= {f"{kind}_frequency": urls, f"{kind}_blocked_share": (blocked + prior) / (urls + _PRIOR_URLS)}
     numbers = F.struct(*(value.cast("double").alias(name) for name, value in features.items()))
     return with_fields(rows, numbers), list(features)
