@@ -14,7 +14,7 @@ from millrace.llm.quality_rules import apply_quality_rules
 from millrace.llm.secret_scan import PATTERNS, scan_secrets
 from millrace.llm.substring_dedup import dedup_substrings
 from millrace.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
-from millrace.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, filter_urls, label_by_rules
+from millrace.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, filter_urls, weak_labels
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -31,9 +31,9 @@ def source_weight() -> Column:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL by the rules, or else by a model learnt from the URLs that they cover."""
+    """Allow or block every page's URL by the rules, or else by a model learnt from weakly labelled URLs."""
     pages = PAGES.read(spark, data_dir).select("page_id", "url")
-    judged = filter_urls(pages, URL_RULES, UrlModel.fit(label_by_rules(pages, URL_RULES)))
+    judged = filter_urls(pages, URL_RULES, UrlModel.fit(weak_labels(pages, URL_RULES)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -18,6 +18,9 @@ from millrace.operators.joins import Lookup
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that mark gambling, pill and adult sites when they stand alone in a host's name.
+SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "slots", "viagra", "xxx")
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SUFFIXES = ("top_level", "domain", "extension")
 
@@ -72,10 +75,14 @@ class UrlModel:
         return cls(boosting.fit(names, sample[:, 1:], sample[:, 0]), suffixes)
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``url`` of each page that a rule fits and whether it is ``blocked``, as examples for ``UrlModel.fit``."""
-    ruled = with_fields(_parsed(pages), _ruling(rules)).where("rule IS NOT NULL")
-    return ruled.select("url", (F.col("ruled") == BLOCK).alias("blocked"))
+def weak_labels(pages: DataFrame, rules: Sequence[Rule], spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Each page's ``url`` and whether it is ``blocked``, as examples for ``UrlModel.fit`` where nobody has judged any.
+
+    The label is a rule's verdict. If no rule fits, it is whether one of the ``spam_words`` is a word of the host.
+    """
+    is_spam = F.exists(F.split("host", "[^a-z]+"), lambda word: word.isin(*spam_words))
+    blocked = F.coalesce(F.col("ruled") == BLOCK, is_spam)
+    return with_fields(_parsed(pages), _ruling(rules)).select("url", blocked.alias("blocked"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:

@@ -15,7 +15,7 @@ from millrace.llm.quality_classifier import Ranker, classify_quality
 from millrace.llm.quality_rules import apply_quality_rules
 from millrace.llm.secret_scan import scan_secrets
 from millrace.llm.substring_dedup import dedup_substrings
-from millrace.llm.url_filter import UrlModel, filter_urls, label_by_rules
+from millrace.llm.url_filter import UrlModel, filter_urls, weak_labels
 from tests.building import frame
 from tests.comparing import assert_matches_sql, physical_plan
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, prose
@@ -30,7 +30,7 @@ STATEMENTS = {
 
 def urls(docs):
     pages = docs.withColumn("url", F.concat(F.lit("http://example.com/"), "text"))
-    return filter_urls(pages, queries.URL_RULES, UrlModel.fit(label_by_rules(pages, queries.URL_RULES)))
+    return filter_urls(pages, queries.URL_RULES, UrlModel.fit(weak_labels(pages, queries.URL_RULES)))
 
 
 def quality(docs):
