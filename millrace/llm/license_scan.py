@@ -171,7 +171,7 @@ class _Index:
                     yield found.score, found.matched / len(wording), -number, first + found.start, first + found.end
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """A template, a text and the word at which enough fingerprints say that the template starts, within its band."""
+        """A template, a text and a word near which enough fingerprints say that the template starts."""
         hashes, positions = fingerprints(words)
         keys = pc.index_in(hashes, self.keys).fill_null(-1).to_numpy()
         starts, keys = _word_at(words, positions[keys >= 0]), keys[keys >= 0]

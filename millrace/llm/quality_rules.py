@@ -8,7 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import SYMBOLS, ascii_lower, let, line_hash, lines_of, stripped, without_lines, words_of
-from millrace.llm.frames import IDENTITY, Fields, boxed, freeing_shuffles, identity, per_text, text, unboxed, with_fields
+from millrace.llm.frames import (
+    IDENTITY,
+    Fields,
+    boxed,
+    freeing_shuffles,
+    identity,
+    per_text,
+    text,
+    unboxed,
+    with_fields,
+)
 from millrace.llm.words import Words
 from millrace.operators.joins import lookup, salted_join
 from millrace.sources.workspace import materialize, release

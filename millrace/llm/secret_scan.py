@@ -80,12 +80,12 @@ def scan_secrets(
     kinds = F.array(*(F.lit(finder.kind) for finder in (*patterns, *classes)))
 
     def named(span: Column) -> Column:
-        return F.struct(F.get(kinds, span["rank"]).alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        return _struct(kind=F.get(kinds, span["rank"]), start=span["start"], end=span["end"])
 
     known = (_pattern_spans(text(), pattern, rank) for rank, pattern in enumerate(patterns))
     spans = F.concat(*known, _entropy_spans(text(), classes, len(patterns), allowed, window))
     secrets = F.transform(F.sort_array(spans), named)
-    return unboxed(with_fields(boxed(docs), F.struct(secrets.alias("secrets"))), "secrets")
+    return unboxed(with_fields(boxed(docs), _struct(secrets=secrets)), "secrets")
 
 
 def peak_entropy(candidate: Column, window: int) -> Column:
@@ -99,28 +99,29 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     def change(count: Column, by: int) -> Column:
         return F.coalesce(F.get(masses, count + by) - F.get(masses, count), F.lit(0.0))
 
-    def state(counts: Column, mass: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
-
     def least_mass(codes: Column) -> Column:
         def step(entering: Column, position: Column) -> Column:
             leaving = F.coalesce(F.get(codes, position - window), F.lit(-1))
-            return F.struct(entering.alias("entering"), leaving.alias("leaving"), (position >= window - 1).alias("full"))
+            return _struct(entering=entering, leaving=leaving, full=position >= window - 1)
 
         def slide(old: Column, move: Column) -> Column:
             entering, leaving, counts = move["entering"], move["leaving"], old["counts"]
             gained = change(F.get(counts, entering), 1) + change(F.get(counts, leaving), -1)
             mass = old["mass"] + F.when(entering == leaving, 0.0).otherwise(gained)
             counts = F.transform(counts, lambda n, i: n + (i == entering).cast("int") - (i == leaving).cast("int"))
-            return state(counts, mass, F.least(old["least"], F.when(move["full"], mass)))
+            return _struct(counts=counts, mass=mass, least=F.least(old["least"], F.when(move["full"], mass)))
 
-        empty = state(F.array_repeat(F.lit(0), _CODES), F.lit(0.0), F.lit(math.inf))
+        empty = _struct(counts=F.array_repeat(F.lit(0), _CODES), mass=F.lit(0.0), least=F.lit(math.inf))
         return F.aggregate(F.transform(codes, step), empty, slide)["least"]
 
     characters = F.transform(F.split(candidate, ""), lambda character: F.ascii(character) - _LOWEST_CODE)
     return math.log2(window) - let(characters, least_mass) / window
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _matches(content: Column, regex: str) -> Column:
     """Each match's ``start`` and ``value``. Starts come from the lengths of the matches and the gaps between them."""
 
@@ -129,7 +130,7 @@ def _matches(content: Column, regex: str) -> Column:
             return F.array(F.length(gap), F.coalesce(F.length(value), F.lit(0)))
 
         def paired(starts: Column) -> Column:
-            return F.transform(values, lambda v, i: F.struct(F.get(starts, 2 * i + 1).alias("start"), v.alias("value")))
+            return F.transform(values, lambda value, index: _struct(start=F.get(starts, 2 * index + 1), value=value))
 
         edges = sums_before(F.flatten(F.zip_with(F.split(content, regex), values, lengths)))
         return let(F.when(F.size(values) > 0, edges), paired)
@@ -138,8 +139,7 @@ def _matches(content: Column, regex: str) -> Column:
 
 
 def _span(match: Column, rank: Column) -> Column:
-    start = match["start"]
-    return F.struct(start.alias("start"), rank.alias("rank"), (start + F.length(match["value"])).alias("end"))
+    return _struct(start=match["start"], rank=rank, end=match["start"] + F.length(match["value"]))
 
 
 def _pattern_spans(content: Column, pattern: Pattern, rank: int) -> Column:
