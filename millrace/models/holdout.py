@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.workspace import materialize
+from millrace.operators.joins import Lookup
+from millrace.sources.workspace import materialize, release
 
 
 def hold_out_latest(history: DataFrame, min_movies: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Split ``history``, one timed row per user and movie, into rows to learn from and held-out rows.
+    """Split ``history``, one timed row per user and movie, into stored rows to learn from and held-out rows.
 
-    Users with at least ``min_movies`` rows give up their latest one, by ``rated_at`` and then ``movie_id``.
+    Users with at least ``min_movies`` rows give up their latest one, by ``rated_at`` and then ``movie_id``. The rows
+    to learn from have no time, but tell whether their user ``is_regular`` in that way.
     """
     history = materialize(history)
     details = history.drop("user_id", "rated_at", "movie_id").columns
-    held_out = materialize(
+    latest = Lookup.of(
         history.groupBy("user_id")
         .agg(F.count("*").alias("movies"), F.max(F.struct("rated_at", "movie_id", *details)).alias("latest"))
         .where(F.col("movies") >= min_movies)
-        .select("user_id", "latest.*")
     )
-    return history.join(held_out, ["user_id", "movie_id"], "left_anti"), held_out
+    training = materialize(
+        latest.join_to(history, ["user_id"], "left")
+        .where(~F.col("movie_id").eqNullSafe(F.col("latest.movie_id")))
+        .select("user_id", "movie_id", *details, F.isnotnull("movies").alias("is_regular"))
+    )
+    release(history)
+    return training, latest.table.select("user_id", "latest.*")

@@ -15,7 +15,7 @@ from millrace.functions.genres import GENRES, genre_bits, has_genre
 from millrace.operators.joins import Lookup, lookup
 from millrace.operators.ordered import sum_before
 from millrace.operators.ranking import top_per_group
-from millrace.sources.workspace import materialize
+from millrace.sources.workspace import release
 
 # Per movie, the columns with its number of viewers in each group.
 _GROUPS = [f"group_{index}" for index in range(len(GENRES))]
@@ -28,20 +28,20 @@ _PAGE = 16
 _TIES_PER_TASK = 1_000_000
 
 
-def recommend(history: DataFrame, movies: DataFrame, users: DataFrame, k: int = 10, refits: int = 1) -> DataFrame:
-    """``k`` unseen movies for each of ``users``, as ``user_id``, ``place`` and ``movie_id``.
+def recommend(history: DataFrame, movies: DataFrame, asks: Column, k: int = 10, refits: int = 1) -> DataFrame:
+    """``k`` unseen movies for each user in whose rows ``asks`` is true, as ``user_id``, ``place`` and ``movie_id``.
 
-    ``history`` has one row per user and movie, and at least one for each of ``users``. ``movies`` is the
-    catalog. A list is short only if the user has seen nearly every movie in ``history``.
+    ``history`` is a stored table with one row per user and movie, and ``movies`` is the catalog. A list is short
+    only if the user has seen nearly every movie in ``history``.
     """
-    asking = users.select("user_id", F.lit(True).alias("asks"))
-    history = materialize(lookup(history.select("user_id", "movie_id"), asking, ["user_id"], "left"))
-    catalog, seen = _viewed_movies(history, movies), history.where("asks").drop("asks")
+    catalog, seen = _viewed_movies(history, movies), history.where(asks).select("user_id", "movie_id")
     groups = _likeliest_groups(catalog.join_to(seen, ["movie_id"]), _genre_evidence(catalog))
     viewers = _viewers_per_group(seen, groups)
     for _ in range(refits):
+        superseded = groups.table, viewers.table
         groups = _likeliest_groups(viewers.join_to(seen, ["movie_id"]), _viewing_evidence(viewers))
         viewers = _viewers_per_group(seen, groups)
+        release(*superseded)
     return _first_unseen(groups.table, _pages(catalog, viewers), seen, k)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import Lookup
 from millrace.operators.regression import ridge_per_group
-from millrace.sources.workspace import materialize_and_measure
+from millrace.sources.workspace import release
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
@@ -27,11 +27,9 @@ class TasteModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, factors: int = 3, passes: int = 3, penalty: float = 3.0) -> "TasteModel":
-        """Learn from rows of ``user_id``, ``movie_id`` and ``rating``. The same rows give the same model."""
-        ratings, measured = materialize_and_measure(
-            ratings.select("user_id", "movie_id", "rating"), mean=F.avg("rating")
-        )
-        mean = measured["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2
+        """Learn from stored rows of ``user_id``, ``movie_id`` and ``rating``. The same rows give the same model."""
+        ratings = ratings.select("user_id", "movie_id", "rating")
+        mean = ratings.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
         features = ["1", *(f"w{index}" for index in range(1, factors + 1))]
 
         def solve(key: str, with_other_side: DataFrame) -> Lookup:
@@ -39,9 +37,12 @@ class TasteModel:
 
         scattered = {name: F.hash("movie_id", F.lit(name)) / 2.0**32 for name in features[1:]}
         users = solve("user_id", ratings.withColumns({"w0": F.lit(0.0), **scattered}))
-        for _ in range(passes):
+        for passes_left in reversed(range(passes)):
             movies = solve("movie_id", users.join_to(ratings, ["user_id"]))
+            release(users.table)
             users = solve("user_id", movies.join_to(ratings, ["movie_id"]))
+            if passes_left:
+                release(movies.table)
         return cls(mean, users, movies)
 
     def predict(self, pairs: DataFrame) -> DataFrame:

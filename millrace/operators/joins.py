@@ -5,7 +5,7 @@ slices, and the table's row for that key is copied to all of them.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import lru_cache
 from typing import Any
 
@@ -87,23 +87,31 @@ class Lookup:
 
     table: DataFrame
     measured: Mapping[str, Any]
+    only: Column | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, **measures: Column) -> "Lookup":
-        """Compute ``table`` once, and measure its ``rows``, its ``bytes`` and any further aggregates."""
-        size = F.nvl(F.sum(_row_bytes(table)), F.lit(0))
-        return cls(*materialize_and_measure(table, rows=F.count("*"), bytes=size, **measures))
+    def of(cls, table: DataFrame, only: Column | None = None, **measures: Column) -> "Lookup":
+        """Compute ``table`` once, and measure its ``rows``, its ``bytes`` and any further aggregates.
+
+        Given the condition ``only``, all rows are stored, but just those that meet it are counted and joined.
+        """
+        size = _row_bytes(table) if only is None else F.when(only, _row_bytes(table))
+        sizes = {"rows": F.count(size), "bytes": F.nvl(F.sum(size), F.lit(0))}
+        return cls(*materialize_and_measure(table, **sizes, **measures), only)
 
     def named(self, *columns: str) -> "Lookup":
         """The same table with other column names."""
-        return replace(self, table=self.table.toDF(*columns))
+        return Lookup(self._joined_rows().toDF(*columns), self.measured)
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner join or one of the left joins."""
         if fits_in_memory(rows.sparkSession, self.measured["bytes"]):
-            return rows.join(F.broadcast(self.table), list(keys), how)
+            return rows.join(F.broadcast(self._joined_rows()), list(keys), how)
         # The partition is part of the salt so that copies of one row are spread as well.
-        return HotKeys.of(rows, *keys).join(rows, self.table, [F.spark_partition_id(), *rows.columns], how)
+        return HotKeys.of(rows, *keys).join(rows, self._joined_rows(), [F.spark_partition_id(), *rows.columns], how)
+
+    def _joined_rows(self) -> DataFrame:
+        return self.table if self.only is None else self.table.where(self.only)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions import clock
 from millrace.operators.summary import section, summary
 from millrace.plans.logs import reports, streams
+from millrace.sources import files
 from millrace.sources.tables import LOG_LINES
 from millrace.sources.workspace import new_folder, output_folder
 from millrace.streaming.outputs import StreamOutput, follow, printed
@@ -78,6 +79,7 @@ def monitor_feed(feed: DataFrame, output_dir: str, run_seconds: float | None = N
 
     One stream does nothing but land the lines in files, and the reports read those. So there is one
     connection, all reports see the same lines, and every landed line counts once across restarts.
+    Files that have been read move on to an archive, so the folder that is watched holds only the last few.
     Without ``run_seconds`` the monitor runs until it is interrupted.
     """
     spark = feed.sparkSession
@@ -90,8 +92,8 @@ def monitor_feed(feed: DataFrame, output_dir: str, run_seconds: float | None = N
 
     # A new connection doesn't continue the last one's positions, so it gets a checkpoint of its own.
     landing = StreamOutput(spark, new_folder(spark, "feed"), feed.writeStream.foreachBatch(land), refresh="1 second")
-    spark.createDataFrame([], LOG_LINES.schema).write.parquet(landed, mode="ignore")
-    monitor = Monitor.of(LOG_LINES.stream(spark, f"{folder}/received"), folder)
+    files.make_folder(spark, landed)
+    monitor = Monitor.of(LOG_LINES.stream(spark, f"{folder}/received", archive_dir=f"{folder}/archive"), folder)
     run_live(landing, *monitor, seconds=run_seconds)
     monitor.catch_up()
     return monitor.read()

@@ -3,10 +3,10 @@
 Lines come as text in the column ``line``, or with their fields already parsed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions import logtext
+from millrace.functions import clock, logtext
 from millrace.operators.projection import select_once
 from millrace.operators.sketches import distinct_sketch
 
@@ -103,16 +103,49 @@ def host_traffic(lines: DataFrame, length: str = "1 minute", lateness: str = LAT
     )
 
 
-def active_blocks(lines: DataFrame, lateness: str, length: str = "10 minutes") -> DataFrame:
-    """Lines, and the estimated number of distinct blocks and hosts, per window of event time."""
-    blocks, hosts = (
-        F.hll_sketch_estimate(distinct_sketch(F.nullif(name, F.lit("")))) for name in ("block_id", "hostname")
-    )
+def activity_sketches(lines: DataFrame, window_seconds: int = 600) -> DataFrame:
+    """Per ``window`` of event time, in epoch seconds: the lines, and sketches of their ``blocks`` and ``hosts``."""
+    blocks, hosts = (distinct_sketch(F.nullif(name, F.lit(""))) for name in ("block_id", "hostname"))
     return (
         timed(lines, "block_id", "hostname")
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", length))
-        .agg(F.count("*").alias("line_count"), blocks.alias("block_estimate"), hosts.alias("host_estimate"))
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "window_start")
+        .groupBy(clock.floor_to(F.unix_seconds("event_time"), window_seconds).alias("window"))
+        .agg(F.count("*").alias("line_count"), blocks.alias("blocks"), hosts.alias("hosts"))
     )
+
+
+def combined_sketches(sketches: DataFrame) -> DataFrame:
+    """Several ``activity_sketches`` of the same windows as one."""
+    merged = (F.hll_union_agg(name).alias(name) for name in ("blocks", "hosts"))
+    return sketches.groupBy("window").agg(F.sum("line_count").alias("line_count"), *merged)
+
+
+def active_blocks(sketches: DataFrame) -> DataFrame:
+    """Lines, and the estimated number of distinct blocks and hosts, from each window's ``activity_sketches``."""
+    estimates = (F.hll_sketch_estimate(f"{name}s").alias(f"{name}_estimate") for name in ("block", "host"))
+    return sketches.select(F.timestamp_seconds("window").alias("window_start"), "line_count", *estimates)
+
+
+def host_spells(lines: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each line about a host as a spell of its own, with the ``interval`` of ``gap_seconds`` that it falls in."""
+    time = F.col("event_time")
+    interval = clock.floor_to(F.unix_seconds(time), gap_seconds).alias("interval")
+    spell = time.alias("first_time"), time.alias("last_time"), F.lit(1).alias("line_count")
+    return timed(lines, "hostname").where("hostname != ''").select(interval, "hostname", *spell)
+
+
+def combined_spells(spells: DataFrame, by: str = "interval") -> DataFrame:
+    """One spell per host and value of ``by``. An interval is too short to hold a gap."""
+    return spells.groupBy(by, "hostname").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("line_count").alias("line_count"),
+    )
+
+
+def host_sessions(spells: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join ``combined_spells`` that are at most ``gap_seconds`` apart. However busy, a host has one per interval."""
+    in_order = Window.partitionBy("hostname").orderBy("interval")
+    silence = F.unix_seconds("first_time") - F.unix_seconds(F.lag("last_time").over(in_order))
+    marked = spells.withColumn("after_gap", silence > gap_seconds)
+    numbered = marked.withColumn("session", F.count_if("after_gap").over(in_order))
+    return combined_spells(numbered, "session").drop("session")

@@ -5,6 +5,7 @@ Each takes a stream of lines and the folder for its table and checkpoint. Run th
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from millrace.functions import logtext
 from millrace.operators.projection import select_once
 from millrace.plans.logs import reports
 from millrace.plans.logs.reports import LATENESS, REFRESH, parsed, timed
-from millrace.streaming.outputs import StreamOutput, appended, published, upserted
+from millrace.streaming.outputs import StreamOutput, accumulated, appended, published, upserted
 from millrace.streaming.state import drop_copies, match_within
 
 # How long outputs wait that must not miss what a sender delivers after a reconnect.
@@ -61,9 +62,10 @@ def host_traffic(lines: DataFrame, folder: str, lateness: str = LATENESS) -> Str
     return upserted(reports.host_traffic(lines, lateness=lateness), folder, ["hostname", "window_start"])
 
 
-def active_blocks(lines: DataFrame, folder: str, lateness: str = RECONNECT_LATENESS) -> StreamOutput:
-    """Keep the estimated number of active blocks and hosts per ten minutes current."""
-    return upserted(reports.active_blocks(lines, lateness), folder, ["window_start"])
+def active_blocks(lines: DataFrame, folder: str) -> StreamOutput:
+    """Keep the estimated number of active blocks and hosts per ten minutes current, however late a line comes."""
+    steps = reports.activity_sketches, reports.combined_sketches, reports.active_blocks
+    return accumulated(lines, folder, ["window"], *steps)
 
 
 def distinct_lines(lines: DataFrame, folder: str, lateness: str = RECONNECT_LATENESS) -> StreamOutput:
@@ -71,34 +73,14 @@ def distinct_lines(lines: DataFrame, folder: str, lateness: str = RECONNECT_LATE
     return appended(drop_copies(timed(lines, "line"), ["line", "event_time"], ("event_time", lateness)), folder)
 
 
-def host_sessions(
-    lines: DataFrame, folder: str, gap: str = "60 seconds", lateness: str = RECONNECT_LATENESS
-) -> StreamOutput:
-    """Each host's spells of activity, which end after more than ``gap`` of silence.
+def host_sessions(lines: DataFrame, folder: str, gap_seconds: int = 60) -> StreamOutput:
+    """Each host's spells of activity, which end after more than ``gap_seconds`` of silence.
 
-    A session is appended to the table and leaves the state once it is over. Reading the output adds
-    the sessions that are still open, from the stream's checkpoint.
+    A line may join two sessions however late it comes. So the table holds each host's first time, last time and
+    number of lines per interval of that length, and reading it joins neighbouring intervals.
     """
-    sessions = (
-        timed(lines, "hostname")
-        .where("hostname != ''")
-        .withWatermark("event_time", lateness)
-        .groupBy("hostname", F.session_window("event_time", gap))
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("line_count"),
-        )
-    )
-    closed = appended(sessions.drop("session_window"), folder)
-
-    def closed_and_open() -> DataFrame:
-        state = closed.state()
-        if state is None:
-            return closed.read()
-        return closed.read().union(state.select("key.hostname", "value.min", "value.max", "value.count"))
-
-    return replace(closed, read=closed_and_open)
+    spells, sessions = (partial(step, gap_seconds=gap_seconds) for step in (reports.host_spells, reports.host_sessions))
+    return accumulated(lines, folder, ["interval", "hostname"], spells, reports.combined_spells, sessions)
 
 
 def block_write_times(

@@ -14,7 +14,7 @@ from millrace.operators.similarity import most_similar_sets
 from millrace.plans.ratings import job, reports
 from millrace.sources.tables import MOVIES, RATINGS
 from millrace.sources.workspace import materialize, output_folder
-from millrace.streaming.outputs import StreamOutput, published
+from millrace.streaming.outputs import StreamOutput, accumulated
 from millrace.streaming.runner import final_result
 
 
@@ -135,17 +135,20 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen movies for each regular user, chosen without knowing the user's latest movie."""
     ratings, movies = RATINGS.read(spark, data_dir), MOVIES.read(spark, data_dir)
     listed = lookup(ratings.where(F.isnotnull("rated_at")), movies.select("movie_id"), ["movie_id"], "left_semi")
-    training, held_out = hold_out_latest(listed.groupBy("user_id", "movie_id").agg(F.max("rated_at").alias("rated_at")))
-    return recommend(training, movies, held_out.select("user_id"))
+    training, _ = hold_out_latest(listed.groupBy("user_id", "movie_id").agg(F.max("rated_at").alias("rated_at")))
+    return recommend(training, movies, asks=F.col("is_regular"))
 
 
 def live_genre_totals(ratings: DataFrame, movies: DataFrame, folder: str) -> StreamOutput:
     """Keep each genre's number and mean of ratings current for a stream of ratings.
 
-    The stream's state is per movie. The catalog is joined to those totals, so it needn't fit in memory,
-    a popular movie doesn't skew the join, and a corrected genre also applies to earlier ratings.
+    A batch is added up per movie, so that a popular one doesn't skew the join, and only its own movies are looked up.
     """
-    return published(reports.movie_totals(ratings), folder, lambda totals: reports.genre_totals(totals, movies))
+
+    def of_batch(batch: DataFrame) -> DataFrame:
+        return reports.mentioned_genres(reports.movie_totals(batch), movies)
+
+    return accumulated(ratings, folder, ["genre"], of_batch, reports.summed_by_genre, reports.genre_means)
 
 
 def stream_genre_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

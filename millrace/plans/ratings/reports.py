@@ -13,6 +13,7 @@ from millrace.functions import categories, clock
 from millrace.functions.genres import GENRES, distinct_genres, genre_bits, genre_mentions, has_genre
 from millrace.functions.parsing import nan_to_null
 from millrace.operators.joins import lookup
+from millrace.operators.ordered import max_before
 from millrace.operators.ranking import percentage, top, top_per_group, with_total
 from millrace.operators.sketches import distinct_sketch
 
@@ -67,8 +68,23 @@ def movie_totals(ratings: DataFrame) -> DataFrame:
 
 def genre_totals(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
     """Number and mean of ratings per genre. A rating counts once for each mention of the genre."""
-    mentions = per_movie.join(movies, "movie_id").withColumn("genre", F.explode(genre_mentions("genres")))
-    return mentions.groupBy("genre").agg(*_count_and_mean())
+    return genre_means(summed_by_genre(mentioned_genres(per_movie, movies)))
+
+
+def mentioned_genres(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ``movie_totals`` of listed movies, once for each mention of a ``genre``."""
+    return per_movie.join(movies, "movie_id").withColumn("genre", F.explode(genre_mentions("genres")))
+
+
+def summed_by_genre(totals: DataFrame) -> DataFrame:
+    """Totals like those of ``movie_totals``, added up per ``genre``."""
+    sums = (F.sum(name).alias(name) for name in ("rating_count", "star_total", "star_count"))
+    return totals.groupBy("genre").agg(*sums)
+
+
+def genre_means(per_genre: DataFrame) -> DataFrame:
+    """The number and mean of ratings from the totals of ``summed_by_genre``."""
+    return per_genre.select("genre", "rating_count", F.try_divide("star_total", "star_count").alias("avg_rating"))
 
 
 def _well_known_movies(per_movie: DataFrame, movies: DataFrame, min_ratings: int) -> DataFrame:
@@ -118,18 +134,19 @@ def weighted_top_movies(
 
 
 def revisions(ratings: DataFrame) -> DataFrame:
-    """Where users rated a movie again later: how often they moved from which band to which, and by how much.
+    """How often a user's next rating of the same movie moved from which band to which, and by how much on average.
 
-    Of several ratings in the same second, the lowest comes first.
+    Of several ratings in the same second, the lowest comes first. A repeated row is no new rating.
     """
-    act, first, last = F.struct("rated_at", "rating"), F.col("first.rating"), F.col("last.rating")
+    pair, rating, earlier = ["user_id", "movie_id"], F.col("rating"), F.col("earlier.rating")
+    known = ratings.dropna(subset=["rated_at", "rating"]).select(*pair, "rated_at", "rating")
+    acts = known.join(known.groupBy(pair).count().where("count > 1"), pair, "left_semi").distinct()
+    order, day = ["rated_at", "rating"], F.floor(F.col("rated_at") / clock.DAY)
     return (
-        ratings.dropna(subset=["rated_at", "rating"])
-        .groupBy("user_id", "movie_id")
-        .agg(F.min(act).alias("first"), F.max(act).alias("last"))
-        .where("first.rated_at < last.rated_at")
-        .groupBy(categories.rating_band(first).alias("first_group"), categories.rating_band(last).alias("last_group"))
-        .agg(F.count("*").alias("revision_count"), F.avg(last - first).alias("avg_change"))
+        max_before(acts, order, day, F.struct(*order), "earlier", keys=pair)
+        .where(earlier.isNotNull())
+        .groupBy(categories.rating_band(earlier).alias("from_group"), categories.rating_band(rating).alias("to_group"))
+        .agg(F.count("*").alias("revision_count"), F.avg(rating - earlier).alias("avg_change"))
     )
 
 

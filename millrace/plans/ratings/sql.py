@@ -84,16 +84,15 @@ QUALIFY place <= 10
 """
 
 REVISIONS = f"""
-WITH acts AS (
-    SELECT *, row_number() OVER (pair ORDER BY rated_at, stars) AS turn, count(*) OVER pair AS turns
-    FROM ({CLASSIFIED_RATINGS})
+WITH moves AS (
+    SELECT lag(rating_group) OVER pair AS from_group, rating_group AS to_group, stars - lag(stars) OVER pair AS change
+    FROM (SELECT DISTINCT * FROM ({CLASSIFIED_RATINGS}))
     WHERE rated_at IS NOT NULL AND stars IS NOT NULL
-    WINDOW pair AS (PARTITION BY user_id, movie_id)
+    WINDOW pair AS (PARTITION BY user_id, movie_id ORDER BY rated_at, stars)
 )
-SELECT a.rating_group AS first_group, b.rating_group AS last_group, count(*) AS revision_count,
-       avg(b.stars - a.stars) AS avg_change
-FROM acts a JOIN acts b USING (user_id, movie_id)
-WHERE a.turn = 1 AND b.turn = b.turns AND a.rated_at < b.rated_at
+SELECT from_group, to_group, count(*) AS revision_count, avg(change) AS avg_change
+FROM moves
+WHERE from_group IS NOT NULL
 GROUP BY ALL
 """
 

@@ -10,12 +10,15 @@ from millrace.sources.workspace import output_folder
 # Standard CSV: a header line, and quotes inside a quoted field doubled.
 DIALECT = {"header": True, "escape": '"'}
 
+# Spark reads a folder's files by the header of one of them. This makes a file with other columns fail the job.
+READ_OPTIONS = {**DIALECT, "enforceSchema": False}
+
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """The file's columns under their header names: all text, or typed at the cost of one more pass."""
-    return spark.read.options(**DIALECT, inferSchema=infer_types).csv(path)
+    return spark.read.options(**READ_OPTIONS, inferSchema=infer_types).csv(path)
 
 
 def save_rows(rows: DataFrame, path: str) -> DataFrame:

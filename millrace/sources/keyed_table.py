@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.sources import files
-from millrace.sources.workspace import materialize
+from millrace.sources.workspace import materialize_and_measure, release
 
 _VERSION = "_version"
 _PRESENT = "_present"
@@ -49,16 +49,13 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int = 0) -> None:
         """Make ``rows`` the whole table."""
-        self._forget_superseded(self._spans())
+        self._spans_before_writing(version)
         self._write(self._stamped(rows, version), _Span(0, version))
 
     def upsert(self, rows: DataFrame, version: int, keep: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key. Rows for which ``keep`` is false remove their key."""
-        spans = self._spans()
-        self._forget_superseded(spans)
+        spans = self._spans_before_writing(version)
         changes = self._stamped(rows, version, keep)
-        if spans and version < spans[-1].last:
-            raise ValueError(f"{self._path} is already past version {version}. Was its stream's checkpoint lost?")
         if spans and version == spans[-1].last:
             # Stored before a restart. A stream still has to compute the batch to commit its state.
             changes.write.format("noop").mode("append").save()
@@ -67,15 +64,31 @@ class KeyedTable:
         if len(spans) >= self._max_folders:
             self._merge_newest()
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``resolve`` makes of ``rows`` and the stored rows of their keys: one row per key.
+    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
+        """Upsert what ``resolve`` makes of ``rows`` and the stored rows of their keys, where that changes a row.
+
+        Keys must not be null. A ``version`` that is already stored isn't merged again; by default it is the next.
 
-        ``rows`` are resolved among themselves first. That leaves no hot key, and shows Spark whether they are
-        few enough to find the stored rows without shuffling the table.
+        ``rows`` are resolved among themselves first. That leaves no hot key, and shows Spark whether they are few
+        enough to find the stored rows without shuffling the table. Files outside their range of the first key,
+        which had best be a time, are skipped.
         """
-        spans, rows = self._spans(), materialize(resolve(rows))
-        affected = self.read().join(rows.select(self._keys), self._keys, "left_semi")
-        self.upsert(resolve(affected.unionByName(rows)), spans[-1].last + 1 if spans else 0)
+        spans, leading = self._spans(), F.col(self._keys[0])
+        if version is None:
+            version = spans[-1].last + 1 if spans else 0
+        rows, measured = materialize_and_measure(resolve(rows), low=F.min(leading), high=F.max(leading))
+        nearby = self._newest(spans, leading.between(measured["low"], measured["high"])).where(_PRESENT)
+        stored = nearby.select(self._schema.names).join(rows.select(self._keys), self._keys, "left_semi")
+        merged = resolve(stored.unionByName(rows)).select(stored.columns)
+        self.upsert(merged.subtract(stored) if spans else rows, version)
+        release(rows)
+
+    def _spans_before_writing(self, version: int) -> list[_Span]:
+        spans = self._spans()
+        if spans and version < spans[-1].last:
+            raise ValueError(f"{self._path} is already past version {version}. Was its stream's checkpoint lost?")
+        self._forget_superseded(spans)
+        return spans
 
     def _stamped(self, rows: DataFrame, version: int, keep: Column | None = None) -> DataFrame:
         stamps = {_VERSION: F.lit(version).cast("bigint"), _PRESENT: F.lit(True) if keep is None else keep}
@@ -94,16 +107,17 @@ class KeyedTable:
                 current.append(span)
         return current[::-1]
 
-    def _load(self, spans: Sequence[_Span]) -> DataFrame:
+    def _load(self, spans: Sequence[_Span], wanted_keys: Column | None) -> DataFrame:
         schema = StructType(list(self._schema)).add(_VERSION, "long").add(_PRESENT, "boolean")
-        return self._spark.read.schema(schema).parquet(*map(self._folder, spans))
+        rows = self._spark.read.schema(schema).parquet(*map(self._folder, spans))
+        return rows if wanted_keys is None else rows.where(wanted_keys)
 
-    def _newest(self, spans: Sequence[_Span]) -> DataFrame:
+    def _newest(self, spans: Sequence[_Span], wanted_keys: Column | None = None) -> DataFrame:
         """The newest row per key. Few changes are broadcast, so the large first folder isn't shuffled."""
         if len(spans) <= 1:
-            return self._load(spans)
-        changes = self._load(spans[1:])
-        unchanged = self._load(spans[:1]).alias("old").join(
+            return self._load(spans, wanted_keys)
+        changes = self._load(spans[1:], wanted_keys)
+        unchanged = self._load(spans[:1], wanted_keys).alias("old").join(
             changes.alias("new"),
             [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self._keys],
             "left_anti",

@@ -19,7 +19,10 @@ from pyspark.sql.types import (
 
 from millrace.functions.parsing import read_as
 from millrace.sources import files
-from millrace.sources.csv_files import DIALECT, read_csv
+from millrace.sources.csv_files import READ_OPTIONS, read_csv
+
+# By default a file stream silently skips files a week older than its newest, such as those of a backfill.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
 
 
 class Field(NamedTuple):
@@ -49,16 +52,23 @@ class Table:
             return self._typed(read_csv(spark, f"{path}.csv"))
         return spark.read.schema(self.schema).parquet(f"{path}.parquet")
 
-    def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's rows as its files arrive. Files that are already there come together by default."""
-        reader = spark.readStream
+    def stream(
+        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None, archive_dir: str | None = None
+    ) -> DataFrame:
+        """The table's rows as its files arrive, however old. Files that are already there come together by default.
+
+        Given an ``archive_dir``, finished files move there, so that looking for new ones stays cheap.
+        """
+        reader = spark.readStream.options(**ANY_FILE_AGE)
+        if archive_dir:
+            reader = reader.options(cleanSource="archive", sourceArchiveDir=archive_dir)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream accepts a single file only when it is named by a glob.
         pattern = f"{data_dir}/{{{self.name}}}"
         if self._is_csv(spark, data_dir):
             header = read_csv(spark, f"{pattern}.csv").schema
-            return self._typed(reader.schema(header).options(**DIALECT).csv(f"{pattern}.csv"))
+            return self._typed(reader.schema(header).options(**READ_OPTIONS).csv(f"{pattern}.csv"))
         return reader.schema(self.schema).parquet(f"{pattern}.parquet")
 
     def _is_csv(self, spark: SparkSession, data_dir: str) -> bool:

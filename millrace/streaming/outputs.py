@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.sources import files
 from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.tables import ANY_FILE_AGE
 
 
 @dataclass(frozen=True)
@@ -25,12 +26,6 @@ class StreamOutput:
         """The folder with the stream's position and state."""
         return f"{self.folder}/checkpoint"
 
-    def state(self) -> DataFrame | None:
-        """The ``key`` and ``value`` of what the stream holds after its last batch; None before the first."""
-        if not files.matching(self.spark, f"{self.checkpoint}/commits/[0-9]*"):
-            return None
-        return self.spark.read.format("statestore").load(self.checkpoint)
-
 
 def appended(rows: DataFrame, folder: str) -> StreamOutput:
     """Append each final row to a Parquet table exactly once."""
@@ -42,7 +37,8 @@ def appended(rows: DataFrame, folder: str) -> StreamOutput:
 
 def follow(output: StreamOutput) -> DataFrame:
     """The rows of an ``appended`` output as a stream of their own. Each of its batches shows up whole or not at all."""
-    return output.spark.readStream.schema(output.read().schema).parquet(f"{output.folder}/table")
+    reader = output.spark.readStream.options(**ANY_FILE_AGE)
+    return reader.schema(output.read().schema).parquet(f"{output.folder}/table")
 
 
 def upserted(totals: DataFrame, folder: str, keys: Sequence[str], keep: Column | None = None) -> StreamOutput:
@@ -53,19 +49,31 @@ def upserted(totals: DataFrame, folder: str, keys: Sequence[str], keep: Column |
     return StreamOutput(totals.sparkSession, folder, writer, table.read)
 
 
-def published(
-    totals: DataFrame,
+def accumulated(
+    rows: DataFrame,
     folder: str,
-    report: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-    refresh: str = "0 seconds",
+    keys: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    report: Callable[[DataFrame], DataFrame],
 ) -> StreamOutput:
-    """After each batch, replace a table by the whole of an aggregation, or by a ``report`` on it."""
-    spark = totals.sparkSession
-    schema = report(spark.read.schema(totals.schema).parquet()).schema
-    table = KeyedTable(spark, f"{folder}/table", schema, keys=())
-    writer = totals.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda current, batch_id: table.replace(report(current), batch_id))
-    return StreamOutput(spark, folder, writer, table.read, refresh)
+    """Add each batch's totals to a table exactly once, and read it through ``report``.
+
+    ``summarise`` makes totals of a batch's rows, and ``combine`` merges totals with the same ``keys``. The stream holds
+    no state, so it needs no limit on lateness, and a batch costs only what its own keys do.
+    """
+    spark = rows.sparkSession
+    schema = combine(summarise(spark.read.schema(rows.schema).parquet())).schema
+    table = KeyedTable(spark, f"{folder}/table", schema, keys)
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: table.merge(summarise(batch), combine, batch_id))
+    return StreamOutput(spark, folder, writer, lambda: report(table.read()))
+
+
+def published(totals: DataFrame, folder: str, refresh: str = "0 seconds") -> StreamOutput:
+    """After each batch, replace a table by the whole of an aggregation."""
+    table = KeyedTable(totals.sparkSession, f"{folder}/table", totals.schema, keys=())
+    writer = totals.writeStream.outputMode("complete").foreachBatch(table.replace)
+    return StreamOutput(totals.sparkSession, folder, writer, table.read, refresh)
 
 
 def printed(rows: DataFrame, folder: str, mode: str, shown: int = 20, refresh: str = "0 seconds") -> StreamOutput:

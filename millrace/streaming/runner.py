@@ -1,5 +1,10 @@
-"""Start streams, and stop them when their input is used up or their time is over."""
+"""Start streams, and stop them when their input is used up or their time is over.
 
+Each batch that drops rows for being behind a lateness limit is logged as a warning. Many in a row suggest that a
+line dated far ahead has moved the stream's clock.
+"""
+
+import logging
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -11,7 +16,10 @@ from millrace.sources import files
 from millrace.sources.workspace import is_local
 from millrace.streaming.outputs import StreamOutput
 
+_log = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.1
+_REPORT_SECONDS = 1.0
 
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -20,8 +28,10 @@ _CLASSES = "org.apache.spark.sql.execution.streaming"
 def drain(*outputs: StreamOutput) -> None:
     """Process everything that has arrived since the outputs last ran, then stop."""
     with _running(outputs, live=False) as queries:
-        for query in queries:
-            query.awaitTermination()
+        losses = _LateRows(outputs, queries)
+        while not all(query.awaitTermination(_REPORT_SECONDS) for query in queries):
+            losses.report()
+        losses.report()
 
 
 def final_result(output: StreamOutput) -> DataFrame:
@@ -37,12 +47,35 @@ def run_live(*outputs: StreamOutput, seconds: float | None = None) -> None:
     """
     with _running(outputs, live=True) as queries:
         deadline = float("inf") if seconds is None else time.monotonic() + seconds
+        losses = _LateRows(outputs, queries)
         while time.monotonic() < deadline and all(query.isActive for query in queries):
-            time.sleep(_POLL_SECONDS)
+            time.sleep(max(min(_REPORT_SECONDS, deadline - time.monotonic()), 0))
+            losses.report()
         for query in queries:
             _stop_after_batch(query)
         for query in queries:
             query.awaitTermination()
+        losses.report()
+
+
+class _LateRows:
+    """Follows the progress of streams, of which Spark keeps only the latest, for rows dropped as late."""
+
+    def __init__(self, outputs: Sequence[StreamOutput], queries: Sequence[StreamingQuery]):
+        self._queries = {output.folder: query for output, query in zip(outputs, queries)}
+        self._last_batch = dict.fromkeys(self._queries, -1)
+
+    def report(self) -> None:
+        """Log the batches that have dropped rows since the last call."""
+        for folder, query in self._queries.items():
+            latest = query.lastProgress
+            if latest is None or latest.batchId <= self._last_batch[folder]:
+                continue
+            for progress in query.recentProgress:
+                if progress.numInputRows and progress.batchId > self._last_batch[folder]:
+                    self._last_batch[folder] = progress.batchId
+                    if dropped := sum(step.numRowsDroppedByWatermark for step in progress.stateOperators):
+                        _log.warning("%s dropped %d late rows or totals in batch %d", folder, dropped, progress.batchId)
 
 
 def _stop_after_batch(query: StreamingQuery) -> None:
@@ -87,8 +120,6 @@ def _stream_defaults(output: StreamOutput) -> dict[str, str]:
         f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
         f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # A busy key's events are merged into sessions before they are shuffled.
-        f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     if is_local(output.spark):
         # Streams don't merge small partitions by themselves, and each one commits its own state.
