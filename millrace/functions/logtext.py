@@ -15,6 +15,8 @@ COMPONENT = r"\s([\w.$]+):"
 BLOCK = r"(blk_-?\d+)"
 SOURCE = r"(/[\d.]+:\d+)"
 SIZE = r"size\s+(\d+)"
+ACTION = r"\s[\w.$]+:\s+(\w+)"
+HOST = r"\d+\.\d+\.\d+\.\d+"
 TRANSFER = r"opening blk_-?\d+ from /([\d.]+):\d+ to /([\d.]+):\d+"
 
 # The words that mark the two ends of a block transfer, and the levels that report a problem.
@@ -62,6 +64,21 @@ def hostname(line: Column) -> Column:
     return F.substring_index(F.substr(source(line), F.lit(2)), ":", 1)
 
 
+def all_hosts(line: Column) -> Column:
+    """The distinct hosts named anywhere in the line, with or without slash and port."""
+    return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?<!\d){HOST}"), 0))
+
+
+def all_blocks(line: Column) -> Column:
+    """The distinct blocks named anywhere in the line."""
+    return F.array_distinct(F.regexp_extract_all(line, F.lit(BLOCK)))
+
+
+def action(line: Column) -> Column:
+    """The first word of the message, such as ``sealed``."""
+    return F.regexp_extract(line, ACTION, 1)
+
+
 def block_size(line: Column) -> Column:
     """The first size in bytes; null if there is none or it exceeds 64 bits."""
     # Most lines have no size, and a cast that fails costs far more than this test.

@@ -1,8 +1,8 @@
-"""Looking back over a stored log: late lines, silent hosts, unsafe blocks and central hosts."""
+"""Looking back over a stored log: late lines, silent hosts, the fate of blocks and central hosts."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import clock, logtext
@@ -57,14 +57,15 @@ def losses_by_limit(
 
 
 def host_silences(lines: DataFrame, longer_than: int = 600) -> DataFrame:
-    """Every stretch of over ``longer_than`` seconds between two lines about a host, with none in between.
+    """Every stretch of over ``longer_than`` seconds between two lines that name a host, with none in between.
 
+    Every address in a line counts, as sender or receiver and with or without port.
     No such stretch fits into an interval of that length, so only each interval's first and last line matter.
     """
     time, interval = F.unix_seconds("event_time"), F.col("interval")
     heard = (
-        timed(lines, "hostname")
-        .where("hostname != ''")
+        timed(lines, "line")
+        .withColumn("hostname", F.explode(logtext.all_hosts(F.col("line"))))
         .groupBy("hostname", clock.floor_to(time, longer_than).alias("interval"))
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
     )
@@ -81,20 +82,24 @@ def host_silences(lines: DataFrame, longer_than: int = 600) -> DataFrame:
 
 
 def unsafe_blocks(lines: DataFrame, copies: int = logtext.COPIES_PER_BLOCK) -> DataFrame:
-    """The blocks whose writing began, but that fewer than ``copies`` hosts sealed or whose sealed sizes differ."""
+    """The blocks whose writing began, but of which fewer than ``copies`` were sealed or whose sealed sizes differ.
+
+    Each distinct line that seals a block is one copy. Its address is of no help: it names the sender, which may
+    have sent several copies.
+    """
     line = F.col("line")
     seals = line.contains(logtext.SEALED)
     events = select_once(
         parsed(lines).where(seals | line.contains(logtext.OPENING)),
         "block_id",
-        F.when(seals, F.col("hostname")).alias("host"),
+        F.when(seals, F.unhex(F.sha2(line, 256))).alias("seal"),
         F.when(seals, F.col("block_size")).alias("size"),
     )
     return (
         events.where("block_id != ''")
         .groupBy("block_id")
         .agg(
-            F.count_distinct(F.nullif("host", F.lit(""))).alias("sealed_copies"),
+            F.count_distinct("seal").alias("sealed_copies"),
             F.min("size").alias("min_size"),
             F.max("size").alias("max_size"),
         )
@@ -102,6 +107,34 @@ def unsafe_blocks(lines: DataFrame, copies: int = logtext.COPIES_PER_BLOCK) -> D
     )
 
 
+def block_histories(lines: DataFrame) -> DataFrame:
+    """Per block, the first and last time, lines, distinct hosts and ``actions`` of the timed lines that name it.
+
+    A resent line counts once, and lines of the same second are in the order of their texts. Lines are sorted minute
+    by minute and reduced to their actions, so no task gets all the text about a much-mentioned block.
+    """
+    line, time = F.col("line"), F.col("event_time")
+    event = F.struct(time, line, logtext.action(line).alias("action")).alias("event")
+    minutes = (
+        select_once(timed(lines.select("line").distinct(), "line"), line, event, logtext.all_hosts(line).alias("hosts"))
+        .withColumn("block_id", F.explode(logtext.all_blocks(line)))
+        .groupBy("block_id", clock.floor_to(F.unix_seconds("event.event_time"), 60).alias("minute"))
+        .agg(F.sort_array(F.collect_list("event")).alias("events"), _all_distinct("hosts").alias("hosts"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("minute", F.col("events.action").alias("actions"))))
+    return minutes.groupBy("block_id").agg(
+        F.min(F.array_min("events.event_time")).alias("first_time"),
+        F.max(F.array_max("events.event_time")).alias("last_time"),
+        F.sum(F.size("events")).alias("line_count"),
+        F.size(_all_distinct("hosts")).cast("bigint").alias("host_count"),
+        F.flatten(in_order["actions"]).alias("actions"),
+    )
+
+
+def _all_distinct(arrays: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def host_ranks(lines: DataFrame, iterations: int = 10) -> DataFrame:
     """The PageRank of each host in the graph of block transfers."""
     line = F.col("line")

@@ -54,6 +54,11 @@ def block_copy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unsafe_blocks(LOG_LINES.read(spark, data_dir))
 
 
+def block_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each block's way through the log: when it appears, how many hosts it touches and what happens to it, in order."""
+    return audits.block_histories(LOG_LINES.read(spark, data_dir))
+
+
 def host_transfer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storage hosts ranked by the block transfers that lead to them."""
     return audits.host_ranks(LOG_LINES.read(spark, data_dir))
@@ -116,9 +121,12 @@ def stream_host_sessions(spark: SparkSession, data_dir: str, output_dir: str | N
     return _replay(spark, data_dir, output_dir, "host_sessions", streams.host_sessions)
 
 
-def stream_block_write_times(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The start, end and duration of each block transfer."""
-    return _replay(spark, data_dir, output_dir, "block_write_times", streams.block_write_times)
+def stream_block_write_times(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lateness: str = streams.RECONNECT_LATENESS
+) -> DataFrame:
+    """The start, end and duration of each block transfer whose lines come within ``lateness``."""
+    output = partial(streams.block_write_times, lateness=lateness)
+    return _replay(spark, data_dir, output_dir, "block_write_times", output)
 
 
 def stream_unfinished_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -123,13 +123,12 @@ GROUP BY lateness_seconds
 HOST_SILENCES = f"""
 SELECT hostname, lag(event_time) OVER (PARTITION BY hostname ORDER BY event_time) AS last_heard,
        event_time AS heard_again, date_diff('second', last_heard, event_time) AS seconds
-FROM ({TIMED_LINES})
-WHERE hostname <> ''
+FROM (SELECT event_time, unnest(regexp_extract_all(line, '{logtext.HOST}')) AS hostname FROM ({TIMED_LINES}))
 QUALIFY seconds > 600
 """
 
 UNSAFE_BLOCKS = f"""
-SELECT block_id, count(DISTINCT hostname) FILTER (seals AND hostname <> '') AS sealed_copies,
+SELECT block_id, count(DISTINCT line) FILTER (seals) AS sealed_copies,
        min(block_size) FILTER (seals) AS min_size, max(block_size) FILTER (seals) AS max_size
 FROM (SELECT *, contains(line, ' sealed blk_') AS seals FROM ({PARSED_LINES}))
 WHERE block_id <> '' AND (seals OR contains(line, ' opening blk_'))
@@ -137,6 +136,14 @@ GROUP BY block_id
 HAVING sealed_copies < 3 OR min_size <> max_size
 """
 
+BLOCK_HISTORIES = f"""
+SELECT block_id, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS line_count,
+       len(list_distinct(flatten(list(regexp_extract_all(line, '{logtext.HOST}'))))) AS host_count,
+       list({_first(logtext.ACTION)} ORDER BY event_time, line) AS actions
+FROM (SELECT DISTINCT *, unnest(regexp_extract_all(line, '{logtext.BLOCK}')) AS block_id FROM ({DISTINCT_LINES}))
+GROUP BY block_id
+"""
+
 TRANSFERS = f"""
 SELECT {_first(logtext.TRANSFER)} AS src, {_first(logtext.TRANSFER, 2)} AS dst, count(*) AS weight
 FROM log_lines
