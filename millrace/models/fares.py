@@ -1,4 +1,11 @@
-"""Predict taxi fares with a linear model that meter faults and overcharged trips don't distort."""
+"""Predict taxi fares with a linear model that meter faults and overcharged trips don't distort.
+
+No distance, duration or fare is too large to learn from. A reading is taken for a meter fault only if it is zero, or
+if it is unusually high and also disagrees with the trip's other reading; the training trips say what is usual.
+"""
+
+import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,44 +14,55 @@ from millrace.functions import clock
 from millrace.functions.categories import PERIODS, period_index
 from millrace.operators.regression import least_squares
 
-# Readings of zero or above these limits are taken for meter faults.
-_MAX_SECONDS = 6 * clock.HOUR
-_MAX_MILES = 300
-
-# Higher fares are learned from as if they were this, which keeps the sums finite.
-_MAX_FARE = 1e9
+# Usual values lie within so many interquartile ranges of the quartiles, on a logarithmic scale (Tukey's fences).
+_FENCE = 1.5
 
 # Errors up to this amount of money count in full; larger ones weigh less and less (Huber's loss).
 _ORDINARY_ERROR = 1.0
 
 
+class _Usual(NamedTuple):
+    """The range of the logarithm of a measure's usual values."""
+
+    low: float
+    high: float
+
+
 def predict_fares(training: DataFrame, trips: DataFrame, refits: int = 2) -> DataFrame:
     """Learn from ``training`` and add a ``prediction`` to ``trips``; no rows if there is nothing to learn from.
 
     Both have ``trip_miles``, ``trip_seconds`` and ``start_seconds``, and ``training`` also ``fare``. Each
     fit takes one pass, and weighs trips by their error in the fit before.
     """
-    if training.isEmpty():
-        return trips.withColumn("prediction", F.lit(0.0)).limit(0)
-    features, fare = _features(), F.col("fare")
-    examples = training.withColumns({**features, "fare": F.least(fare, F.lit(_MAX_FARE))})
-    tariff = F.lit(0.0)
+    fare = F.col("fare")
+    examples = training.where(fare < math.inf)
+    if examples.isEmpty():
+        return trips.withColumn("prediction", F.lit(0.0)).where(F.lit(not training.isEmpty()))
+    features, leverage = _features(examples)
+    examples, tariff = examples.withColumns(features), F.lit(0.0)
     for _ in range(1 + refits):
-        weighted = examples.withColumn("weight", 1 / F.greatest(F.abs(fare - tariff), F.lit(_ORDINARY_ERROR)))
-        tariff = least_squares(weighted, list(features), "fare", "weight")
+        weight = 1 / leverage / F.greatest(F.abs(fare - tariff), F.lit(_ORDINARY_ERROR))
+        tariff = least_squares(examples.withColumn("weight", weight), list(features), "fare", "weight")
     return trips.withColumns(features).select(*trips.columns, F.greatest(tariff, F.lit(0.0)).alias("prediction"))
 
 
-def _features() -> dict[str, Column]:
-    """Where one reading is faulty, the other has a rate of its own that makes up for it."""
+def _features(training: DataFrame) -> tuple[dict[str, Column], Column]:
+    """The features, and how many times too long to be usual a trip is, so that one such trip can't bend the fit.
+
+    Where one reading is faulty, the other has a rate of its own that makes up for it.
+    """
     miles, seconds = F.col("trip_miles"), F.col("trip_seconds")
-    has_miles, has_seconds = (miles > 0) & (miles <= _MAX_MILES), (seconds > 0) & (seconds <= _MAX_SECONDS)
+    distance, duration = F.log(miles), F.log(seconds)
+    usual_distance, usual_duration, usual_speed = _usual(training, distance, duration, distance - duration)
+    agree = F.coalesce((distance - duration).between(*usual_speed), F.lit(False))
+    has_miles = (miles > 0) & (miles < math.inf) & (agree | (distance <= usual_distance.high))
+    has_seconds = (seconds > 0) & (agree | (duration <= usual_duration.high))
     period = period_index(clock.hour_of_day(F.col("start_seconds")))
 
     def only(condition: Column, value: Column | int = 1) -> Column:
         return F.when(condition, value).otherwise(0.0)
 
-    return {
+    features = {
         "miles": only(has_miles, miles),
         "minutes": only(has_seconds, seconds / 60),
         "miles_alone": only(has_miles & ~has_seconds, miles),
@@ -53,3 +71,15 @@ def _features() -> dict[str, Column]:
         "no_reading": only(~has_miles & ~has_seconds),
         **{name.lower(): only(period == index) for index, name in enumerate(PERIODS[:-1], start=1)},
     }
+    return features, F.exp(F.greatest(F.log("miles") - usual_distance.high, F.lit(0.0)))
+
+
+def _usual(training: DataFrame, *logarithms: Column) -> list[_Usual]:
+    """The usual range of each measure. Without finite values to tell, everything is usual."""
+    finite = (F.when(F.abs(value) < math.inf, value) for value in logarithms)
+    ranges = []
+    for quartiles in training.agg(*(F.percentile_approx(value, [0.25, 0.75]) for value in finite)).first():
+        low, high = quartiles or (-math.inf, math.inf)
+        margin = _FENCE * (high - low) + 1e-9
+        ranges.append(_Usual(low - margin, high + margin))
+    return ranges

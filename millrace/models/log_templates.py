@@ -1,8 +1,8 @@
 """Discover the kinds of message in a log, without knowing them beforehand.
 
 Lines are first reduced to shapes by masking their numbers, which is the only pass over all of them. Among
-the shapes, positions that take many different words are then masked too, and lines that were cut off are
-counted under the message they began.
+the shapes, positions that take many different words are then masked too. A template that may be a cut-off
+form of another names that one, but keeps its own row, since it may as well be a rare, complete message.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,16 +22,16 @@ _REPEATED_WORD = r"(?<![^ ])([^ ]*<\*>)(?: \1(?![^ ]))++"
 # Shapes are compared if they have equally many words and agree in level, component and first word.
 _FIXED_WORDS = 3
 
-# A line counts as cut off if it is the beginning of a common template this many times as frequent.
+# A template looks cut off if it is the beginning of a common one this many times as frequent.
 _CUT_RATIO = 10
 
 
 def discover_templates(lines: DataFrame, max_variants: int = 20, rare_share: float = 0.001) -> DataFrame:
     """One row per message ``template``, most frequent first. Every line counts in exactly one.
 
-    A position with over ``max_variants`` different words is a variable. ``cut_count`` tells how many of the
-    lines were cut off, ``is_rare`` whether they are under ``rare_share`` of all lines, and ``first_seen``
-    whether the message is new. ``example_line_id`` points to one of the complete lines.
+    A position with over ``max_variants`` different words is a variable. ``is_rare`` tells whether the lines are
+    under ``rare_share`` of all, ``first_seen`` whether the message is new, and ``example_line_id`` points to one of
+    them. ``likely_whole`` is the far more common template that begins with this one, if there is any.
     """
     line, time = F.col("line"), F.col("event_time")
     shapes, measured = materialize_and_measure(
@@ -47,9 +47,8 @@ def discover_templates(lines: DataFrame, max_variants: int = 20, rare_share: flo
     )
     share = F.col("line_count") / (measured["lines"] or 1)
     templates = materialize(_combined(_mask_variable_words(shapes, max_variants)))
-    cut_count = F.sum(F.when(F.isnull("example_line_id"), F.col("line_count")).otherwise(0)).alias("cut_count")
     return (
-        _combined(_complete_cut_lines(templates, templates.where(share >= rare_share)), cut_count)
+        _with_likely_whole(templates, templates.where(share >= rare_share))
         .withColumns({"percentage": share * 100, "is_rare": share < rare_share})
         .orderBy(F.desc("line_count"), "template")
     )
@@ -61,10 +60,9 @@ def _tidy(shape: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(spaced, _LEADING_VALUES, ""), _REPEATED_WORD, "$1")
 
 
-def _combined(shapes: DataFrame, *more: Column) -> DataFrame:
+def _combined(shapes: DataFrame) -> DataFrame:
     return shapes.groupBy("template").agg(
         F.sum("line_count").alias("line_count"),
-        *more,
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.min("example_line_id").alias("example_line_id"),
@@ -88,8 +86,8 @@ def _mask_variable_words(shapes: DataFrame, max_variants: int) -> DataFrame:
     return lookup(shapes, variables, ["family"], "left").withColumn("template", F.array_join(masked, " "))
 
 
-def _complete_cut_lines(templates: DataFrame, common: DataFrame) -> DataFrame:
-    """Rename cut templates to the most frequent common one that they begin; they stop being examples.
+def _with_likely_whole(templates: DataFrame, common: DataFrame) -> DataFrame:
+    """Add to each template that looks cut off the most frequent common one that it begins.
 
     A template is common from a fixed share of the lines on, which bounds how many there can be.
     """
@@ -104,7 +102,5 @@ def _complete_cut_lines(templates: DataFrame, common: DataFrame) -> DataFrame:
     return (
         templates.join(F.broadcast(whole), is_cut, "left")
         .groupBy(templates.columns)
-        .agg(F.max(F.struct("whole_count", "whole"))["whole"].alias("whole"))
-        .withColumn("example_line_id", F.when(F.isnull("whole"), F.col("example_line_id")))
-        .withColumn("template", F.coalesce("whole", "template"))
+        .agg(F.max(F.struct("whole_count", "whole"))["whole"].alias("likely_whole"))
     )
