@@ -1,9 +1,12 @@
 """Check delivered CSV lines, and load or merge them into stored tables.
 
 Lines come as rows of ``file_id``, ``feed``, ``line_no`` and ``line``. Each feed gets a folder with its
-``table`` and a ``quarantine`` of rejected lines. Every step can be repeated after a failure.
+``table``, a ``quarantine`` of rejected lines and a ledger of ``finished`` files. Every step can be repeated after a
+failure.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,10 +17,10 @@ from millrace.functions.delimited import field_text, split_fields
 from millrace.functions.parsing import nan_to_null, read_as
 from millrace.operators.projection import select_once
 from millrace.operators.ranking import greatest_per_key
-from millrace.session import run_together
 from millrace.sources import files, tables
+from millrace.sources.delivered_files import unfinished_lines
 from millrace.sources.keyed_table import KeyedTable
-from millrace.sources.workspace import output_folder
+from millrace.sources.workspace import materialize_and_measure, output_folder, release
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -47,7 +50,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def check(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's data lines with their typed columns and the ``reason`` to reject them, null if none."""
+    """The feed's data lines with their typed columns and, only if faulty, their text and the ``reason``."""
     schema, fields = feed.table.schema, F.col("fields")
     texts = {f"{name}_text": field_text(F.get(fields, index)) for index, name in enumerate(schema.names)}
     values = {column.name: read_as(F.col(f"{column.name}_text"), column.dataType) for column in schema}
@@ -63,7 +66,8 @@ def check(lines: DataFrame, feed: Feed) -> DataFrame:
         .withColumns(texts)
         .withColumns(values)
     )
-    return select_once(typed, *LINE_KEY, "line", reason.alias("reason"), *schema.names)
+    judged = select_once(typed, *LINE_KEY, "line", reason.alias("reason"), *schema.names)
+    return judged.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -82,19 +86,37 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/quarantine")
 
 
-def _append_new(rows: DataFrame, path: str, delivery: DataFrame) -> DataFrame:
-    """Append the rows whose line the table lacks, and return the table.
-
-    Comparing single lines, not whole files, also completes a load that was cut off halfway. Only stored
-    files as recent as those of ``delivery`` are looked at.
-    """
-    spark = rows.sparkSession
-    reader = spark.read.schema(rows.schema)
-    if files.exists(spark, path):
-        oldest = delivery.agg(F.min("file_id")).scalar()
-        rows = rows.join(reader.parquet(path).where(F.col("file_id") >= oldest), LINE_KEY, "left_anti")
-    rows.write.parquet(path, mode="append")
-    return reader.parquet(path)
+@dataclass(frozen=True)
+class _Checked:
+    """A delivery's stored ``lines`` after ``check``, and the ``oldest`` file among them, null if there is none."""
+
+    lines: DataFrame
+    oldest: int | None
+
+    def append_new(self, rows: DataFrame, path: str) -> DataFrame:
+        """Append those of these ``rows`` whose line the table lacks, and return the table.
+
+        Comparing single lines, not whole files, also completes a load that was cut off halfway. Only stored
+        files as recent as the delivery's are looked at.
+        """
+        spark = rows.sparkSession
+        reader = spark.read.schema(rows.schema)
+        if not files.exists(spark, path):
+            rows.write.parquet(path)
+        elif self.oldest is not None:
+            recent = reader.parquet(path).where(F.col("file_id") >= self.oldest)
+            rows.join(recent, LINE_KEY, "left_anti").write.parquet(path, mode="append")
+        return reader.parquet(path)
+
+
+@contextmanager
+def _checked(lines: DataFrame, feed: Feed, folder: str) -> Iterator[_Checked]:
+    """Parse the lines once, and quarantine the rejected ones."""
+    stored, measured = materialize_and_measure(check(lines, feed), oldest=F.min("file_id"))
+    delivery = _Checked(stored, measured["oldest"])
+    delivery.append_new(rejected(stored), f"{folder}/quarantine")
+    yield delivery
+    release(stored)
 
 
 def load(lines: DataFrame, feed: Feed, folder: str) -> DataFrame:
@@ -102,26 +124,18 @@ def load(lines: DataFrame, feed: Feed, folder: str) -> DataFrame:
 
     Returns every line loaded so far, with ``accepted`` and, where that is true, its typed columns.
     """
-    checked = check(lines, feed)
-    table, quarantine = run_together(
-        lines.sparkSession,
-        lambda: _append_new(accepted(checked), f"{folder}/table", lines),
-        lambda: _append_new(rejected(checked), f"{folder}/quarantine", lines),
-    )
-    set_aside = quarantine.select(*LINE_KEY, F.lit(False).alias("accepted"))
+    with _checked(lines, feed, folder) as delivery:
+        table = delivery.append_new(accepted(delivery.lines), f"{folder}/table")
+    set_aside = quarantine(lines.sparkSession, folder).select(*LINE_KEY, F.lit(False).alias("accepted"))
     return set_aside.unionByName(table.withColumn("accepted", F.lit(True)), allowMissingColumns=True)
 
 
-def _prepare_merge(lines: DataFrame, feed: Feed, initial: DataFrame, folder: str) -> tuple[KeyedTable, DataFrame]:
-    """Quarantine the rejected lines, and give the stored table, ``initial`` at first, and the accepted lines."""
-    spark, checked = lines.sparkSession, check(lines, feed)
-    table = KeyedTable(spark, f"{folder}/table", initial.schema, feed.ids)
-    run_together(
-        spark,
-        lambda: table.exists() or table.replace(initial),
-        lambda: _append_new(rejected(checked), f"{folder}/quarantine", lines),
-    )
-    return table, accepted(checked)
+def _stored_copy(initial: DataFrame, feed: Feed, folder: str) -> KeyedTable:
+    """The feed's table, which is ``initial`` at first."""
+    table = KeyedTable(initial.sparkSession, f"{folder}/table", initial.schema, feed.ids)
+    if not table.exists():
+        table.replace(initial)
+    return table
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -135,8 +149,9 @@ def merge_ratings(ratings: DataFrame, lines: DataFrame, folder: str) -> DataFram
 
     The latest rating wins wherever it came from, so the order of deliveries doesn't matter.
     """
-    table, delivered = _prepare_merge(lines, RATING_FEED, latest_ratings(ratings), folder)
-    table.merge(delivered.drop(*LINE_KEY), latest_ratings)
+    table = _stored_copy(latest_ratings(ratings), RATING_FEED, folder)
+    with _checked(lines, RATING_FEED, folder) as delivery:
+        table.merge(accepted(delivery.lines).drop(*LINE_KEY), latest_ratings)
     return table.read()
 
 
@@ -154,7 +169,18 @@ def upsert_movies(movies: DataFrame, lines: DataFrame, folder: str) -> DataFrame
     """
     no_line = dict.fromkeys(LINE_KEY, F.lit(None).cast("bigint"))
     initial = movies.withColumns({**no_line, "was_listed": F.lit(True)})
-    table, delivered = _prepare_merge(lines, MOVIE_FEED, initial, folder)
-    table.merge(delivered.withColumn("was_listed", F.lit(False)), _latest_entries)
+    table = _stored_copy(initial, MOVIE_FEED, folder)
+    with _checked(lines, MOVIE_FEED, folder) as delivery:
+        table.merge(accepted(delivery.lines).withColumn("was_listed", F.lit(False)), _latest_entries)
     status = F.when(F.isnull("file_id"), "kept").when(F.col("was_listed"), "updated").otherwise("inserted")
     return table.read().select(*movies.columns, status.alias("status"))
+
+
+def catch_up(spark: SparkSession, data_dir: str, feed: Feed, folder: str) -> DataFrame:
+    """Load or merge those of the feed's files in ``data_dir`` that no earlier call has finished; return the result."""
+    with unfinished_lines(spark, data_dir, feed.name, f"{folder}/finished") as lines:
+        if feed == RATING_FEED:
+            return merge_ratings(feed.table.read(spark, data_dir), lines, folder)
+        if feed == MOVIE_FEED:
+            return upsert_movies(feed.table.read(spark, data_dir), lines, folder)
+        return load(lines, feed, folder)

@@ -1,5 +1,7 @@
 """The whole delivery run: every feed checked, and loaded or merged into its table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,6 @@ from millrace.operators.summary import section, summary
 from millrace.plans.inputs import deliveries
 from millrace.plans.inputs.deliveries import MOVIE_FEED, RATING_FEED, TRIP_FEED, TWEET_FEED
 from millrace.session import run_together
-from millrace.sources.delivered_files import delivered_lines
-from millrace.sources.tables import MOVIES, RATINGS
 
 
 def delivery_load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -17,15 +17,8 @@ def delivery_load_job(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns (report, label, n) with a report per feed: the rows now 'stored', and the lines in quarantine
     for each reason, which tells a sender what to fix.
     """
-    lines = delivered_lines(spark, data_dir)
     folders = {feed: feed.folder(spark, output_dir) for feed in (TWEET_FEED, TRIP_FEED, RATING_FEED, MOVIE_FEED)}
-    tables = run_together(
-        spark,
-        lambda: deliveries.load(lines, TWEET_FEED, folders[TWEET_FEED]).where("accepted"),
-        lambda: deliveries.load(lines, TRIP_FEED, folders[TRIP_FEED]).where("accepted"),
-        lambda: deliveries.merge_ratings(RATINGS.read(spark, data_dir), lines, folders[RATING_FEED]),
-        lambda: deliveries.upsert_movies(MOVIES.read(spark, data_dir), lines, folders[MOVIE_FEED]),
-    )
+    tables = run_together(spark, *(partial(deliveries.catch_up, spark, data_dir, *place) for place in folders.items()))
     sections = []
     for (feed, folder), table in zip(folders.items(), tables):
         reasons = deliveries.quarantine(spark, folder).groupBy("reason").count()

@@ -1,6 +1,7 @@
 """Each load and check, run on the tables in ``data_dir``.
 
-Given an ``output_dir``, loads and merges build on what earlier calls stored there.
+Given an ``output_dir``, loads and merges build on what earlier calls stored there, and skip the files that those
+have finished.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +11,28 @@ from millrace.sources.delivered_files import delivered_lines
 from millrace.sources.tables import LOG_LINES, MOVIES, RATINGS, TAXI_TRIPS, TWEETS
 
 
+def _catch_up(spark: SparkSession, data_dir: str, feed: deliveries.Feed, output_dir: str | None) -> DataFrame:
+    return deliveries.catch_up(spark, data_dir, feed, feed.folder(spark, output_dir))
+
+
 def tweet_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered tweets into a table of text columns, setting broken lines aside."""
-    folder = deliveries.TWEET_FEED.folder(spark, output_dir)
-    return deliveries.load(delivered_lines(spark, data_dir), deliveries.TWEET_FEED, folder)
+    return _catch_up(spark, data_dir, deliveries.TWEET_FEED, output_dir)
 
 
 def trip_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered trips into a typed table, setting invalid lines aside."""
-    folder = deliveries.TRIP_FEED.folder(spark, output_dir)
-    return deliveries.load(delivered_lines(spark, data_dir), deliveries.TRIP_FEED, folder)
+    return _catch_up(spark, data_dir, deliveries.TRIP_FEED, output_dir)
 
 
 def rating_delivery_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered ratings into a stored copy of the ratings, keeping the latest per user and movie."""
-    folder = deliveries.RATING_FEED.folder(spark, output_dir)
-    return deliveries.merge_ratings(RATINGS.read(spark, data_dir), delivered_lines(spark, data_dir), folder)
+    return _catch_up(spark, data_dir, deliveries.RATING_FEED, output_dir)
 
 
 def movie_catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply delivered corrections and new titles to a stored copy of the catalog."""
-    folder = deliveries.MOVIE_FEED.folder(spark, output_dir)
-    return deliveries.upsert_movies(MOVIES.read(spark, data_dir), delivered_lines(spark, data_dir), folder)
+    return _catch_up(spark, data_dir, deliveries.MOVIE_FEED, output_dir)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

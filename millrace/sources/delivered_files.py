@@ -1,14 +1,21 @@
 """The lines of delivered CSV files, numbered so that a rejected one can be found again."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import lookup
+from millrace.operators.joins import Lookup, lookup
 from millrace.sources import files
 from millrace.sources.tables import CSV_LINES
-from millrace.sources.workspace import materialize
+from millrace.sources.workspace import materialize, release
 
 _FEED_AND_FILE_ID = r"/([^/]+)/(\d+)\.csv(\.\w+)?$"
+_CSV_FILES = {"pathGlobFilter": "*.csv*", "recursiveFileLookup": True}
+
+# A file is known by its id and its size, in bytes or lines, so one that was still growing is read again.
+_LEDGER = "file_id bigint, size bigint"
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,23 +26,53 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     if not files.exists(spark, f"{data_dir}/deliveries"):
         return CSV_LINES.read(spark, data_dir)
-    pattern = f"{data_dir}/deliveries/*/*.csv*"
-    if not files.matching(spark, pattern):
-        return spark.createDataFrame([], CSV_LINES.schema)
+    return numbered_lines(spark, [f"{data_dir}/deliveries"], **_origin())
+
+
+@contextmanager
+def unfinished_lines(spark: SparkSession, data_dir: str, feed: str, ledger: str) -> Iterator[DataFrame]:
+    """The ``delivered_lines`` of a feed's files that the table ``ledger`` doesn't list; other files aren't read.
+
+    They are added to the ledger once the block has succeeded.
+    """
+    folder, in_table = f"{data_dir}/deliveries/{feed}", not files.exists(spark, f"{data_dir}/deliveries")
+    if in_table:
+        lines = CSV_LINES.read(spark, data_dir).where(F.col("feed") == feed)
+        delivered = lines.groupBy("file_id").agg(F.count("*").alias("size"))
+    else:
+        listing = spark.read.load([folder] if files.exists(spark, folder) else [], "binaryFile", **_CSV_FILES)
+        delivered = listing.select(_origin()["file_id"].alias("file_id"), F.col("length").alias("size"), "path")
+    if files.exists(spark, ledger):
+        delivered = delivered.join(spark.read.schema(_LEDGER).parquet(ledger), ["file_id", "size"], "left_anti")
+    pending = Lookup.of(delivered, oldest=F.min("file_id"))
+
+    if not pending.measured["rows"]:
+        yield spark.read.schema(CSV_LINES.schema).parquet()
+    elif in_table:
+        yield pending.join_to(lines.where(F.col("file_id") >= pending.measured["oldest"]), ["file_id"], "left_semi")
+    else:
+        yield numbered_lines(spark, [file.path for file in pending.table.collect()], **_origin())
+    if pending.measured["rows"]:
+        pending.table.select("file_id", "size").write.parquet(ledger, mode="append")
+    release(pending.table)
+
+
+def _origin() -> dict[str, Column]:
+    """The ``file_id`` and ``feed`` that a ``path`` names."""
     feed, file_id = (F.regexp_extract("path", _FEED_AND_FILE_ID, group) for group in (1, 2))
     misnamed = F.raise_error(F.concat("path", F.lit(" is not named <file_id>.csv")))
-    return numbered_lines(spark, pattern, file_id=F.coalesce(file_id.try_cast("bigint"), misnamed), feed=feed)
+    return {"file_id": F.coalesce(file_id.try_cast("bigint"), misnamed), "feed": feed}
 
 
-def numbered_lines(spark: SparkSession, pattern: str, **per_file: Column) -> DataFrame:
-    """Each ``line`` of the text files with its ``line_no``, after the columns computed ``per_file`` from ``path``.
+def numbered_lines(spark: SparkSession, paths: Sequence[str], **per_file: Column) -> DataFrame:
+    """Each ``line`` of the CSV files with its ``line_no``, after the columns computed ``per_file`` from ``path``.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and these numbers are then
     shifted by the lengths of the splits before.
     """
     split = ["path", "offset"]
     lines = materialize(
-        spark.read.text(pattern)
+        spark.read.text(list(paths), **_CSV_FILES)
         .select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
         .toDF(*split, "number", "line")
     )
