@@ -9,6 +9,8 @@ from millrace.operators.graph.components import connected_components
 from millrace.operators.graph.pagerank import pagerank
 from millrace.operators.graph.paths import cheapest_routes, nearest_starts, shortest_paths
 from millrace.operators.graph.property_graph import Graph
+from millrace.operators.graph.strong_components import strong_components
+from millrace.operators.graph.triangles import triangle_counts
 
 __all__ = [
     "Graph",
@@ -18,4 +20,6 @@ __all__ = [
     "nearest_starts",
     "pagerank",
     "shortest_paths",
+    "strong_components",
+    "triangle_counts",
 ]

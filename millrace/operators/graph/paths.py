@@ -3,49 +3,53 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.graph.links import HUB_DEGREE, ITERATIONS_PER_PLAN, Links, reverse
 from millrace.operators.graph.property_graph import Graph
 from millrace.operators.joins import Lookup
-from millrace.sources.workspace import materialize, materialize_and_measure
+from millrace.sources.workspace import materialize, release
 
 
-def shortest_paths(edges: DataFrame, target: int | str, max_hops: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def shortest_paths(edges: DataFrame, target: int | str, max_hops: int) -> DataFrame:
     """For each other vertex ``id`` within ``max_hops`` of ``target``, its ``distance`` and one shortest ``path``.
 
     Of several shortest paths, the one through the lowest ids is given.
     """
-    links = Links(reverse(edges), F.lit(1), hub_degree)
-    start = F.struct(F.lit(0).alias("distance"), F.array("id").alias("path"))
+    start = F.struct(F.lit(0).alias("distance"), F.array("dst").alias("path"))
     longer = F.struct(
-        (F.col("best.distance") + 1).alias("distance"), F.concat(F.array("id"), "best.path").alias("path")
+        (F.col("best.distance") + 1).alias("distance"), F.concat(F.array("src"), "best.path").alias("path")
     )
-    return _relax(links, target, start, longer, max_hops).select("id", "best.*")
+    return _relax(edges.select("src", "dst"), target, start, longer, max_hops).select("id", "best.*")
 
 
-def cheapest_routes(
-    edges: DataFrame, cost: Column, target: int | str, max_hops: int, hub_degree: int = HUB_DEGREE
-) -> DataFrame:
+def cheapest_routes(edges: DataFrame, cost: Column, target: int | str, max_hops: int) -> DataFrame:
     """For each other vertex ``id``, the least total ``cost`` of at most ``max_hops`` edges to ``target``."""
-    links = Links(reverse(edges), cost, hub_degree)
-    routes = _relax(links, target, F.lit(0.0), F.col("best") + F.col("weight"), max_hops)
-    return routes.withColumnRenamed("best", "cost")
-
-
-def _relax(links: Links, target: int | str, start: Column, extended: Column, max_hops: int) -> DataFrame:
-    """Bellman-Ford: each vertex keeps the least value offered, and offers it on when it has improved."""
-    own = F.isnull("weight")
-    best = F.min(F.when(own, F.col("best")).otherwise(extended))
-    improved = ~best.eqNullSafe(F.min(F.when(own, F.col("best"))))
-    is_news, outcome = own | F.col("improved"), (best.alias("best"), improved.alias("improved"))
-
-    state = links.vertices().where(F.col("id") == target).withColumns({"best": start, "improved": F.lit(True)})
-    for hop in range(1, max_hops + 1):
-        state = links.send(state).where(is_news).groupBy("id").agg(*outcome)
-        if hop % ITERATIONS_PER_PLAN == 0 and hop < max_hops:
-            state, measured = materialize_and_measure(state, moving=F.bool_or("improved"))
-            if not measured["moving"]:
-                break
-    return state.where(F.col("id") != target).drop("improved")
+    priced = edges.select("src", "dst", cost.alias("cost"))
+    return _relax(priced, target, F.lit(0.0), F.col("best") + F.col("cost"), max_hops).toDF("id", "cost")
+
+
+def _relax(edges: DataFrame, target: int | str, start: Column, extended: Column, max_hops: int) -> DataFrame:
+    """Bellman-Ford: each vertex keeps the ``best`` value offered, and offers it on only when it has just improved.
+
+    That frontier is broadcast while it is small, so the edges aren't shuffled. The search ends when it is empty.
+    """
+    edges = materialize(edges.dropna().where(F.col("src") != target))
+    best, was = F.min("best"), F.min(F.when(F.col("known"), F.col("best")))
+
+    def offers(reached: DataFrame) -> DataFrame:
+        return reached.select(F.col("src").alias("dst"), extended.alias("best"), F.lit(False).alias("known"))
+
+    def settled(values: DataFrame) -> Lookup:
+        state = values.groupBy("dst").agg(best.alias("best"), (~best.eqNullSafe(was)).alias("improved"))
+        return Lookup.of(state, only=F.col("improved"))
+
+    state = settled(offers(edges.where((F.col("dst") == target) & F.lit(max_hops > 0)).withColumn("best", start)))
+    for _ in range(max_hops - 1):
+        if not state.measured["rows"]:
+            break
+        before = state.table
+        state = settled(offers(state.join_to(edges, ["dst"])).union(before.select("dst", "best", F.lit(True))))
+        release(before)
+    release(edges)
+    return state.table.select(F.col("dst").alias("id"), "best")
 
 
 def nearest_starts(graph: Graph, start: Column, target: Column, max_hops: int) -> DataFrame:
