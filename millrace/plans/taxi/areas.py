@@ -6,9 +6,12 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.parsing import nan_to_null
 from millrace.operators import graph
+from millrace.operators.joins import Lookup, lookup
+from millrace.operators.nearest import with_nearest_site
 from millrace.operators.ordered import with_place
 from millrace.operators.ranking import greatest_per_key, top, with_total
 from millrace.sources.tables import conform
+from millrace.sources.workspace import materialize
 
 LANDMARK = 49
 MAX_TRIPS = 10
@@ -44,7 +47,8 @@ def vertices(trips: DataFrame) -> DataFrame:
         )
         for end in ("pickup", "dropoff")
     ]
-    places = trips.select(F.inline(F.array(*ends))).where(F.isnotnull("id"))
+    # Picking the greatest row takes a sort, so the many equal ends are removed first.
+    places = trips.select(F.inline(F.array(*ends))).where(F.isnotnull("id")).distinct()
     return conform(greatest_per_key(places, ["id"], ["latitude", "longitude", "census_tract"]), VERTEX_SCHEMA)
 
 
@@ -108,6 +112,40 @@ def flow_balance(flows: DataFrame) -> DataFrame:
     )
 
 
+def round_trip_zones(flows: DataFrame) -> DataFrame:
+    """Each area's ``zone`` of areas that all reach each other, with the zone's size and its trips in and out."""
+    flows = materialize(flows.drop("total_fare"))
+    zones = Lookup.of(graph.strong_components(flows))
+    crossing = zones.named("dst", "to_zone").join_to(zones.named("src", "from_zone").join_to(flows, ["src"]), ["dst"])
+    trips = crossing.where("from_zone != to_zone").selectExpr(
+        "stack(2, to_zone, 0L, trip_count, 0L, from_zone, 0L, 0L, trip_count)"
+    )
+    names = ("zone_size", "zone_trips_in", "zone_trips_out")
+    counted = zones.table.selectExpr("component", "1L", "0L", "0L").union(trips).toDF("zone", *names)
+    totals = counted.groupBy("zone").agg(*(F.sum(name).alias(name) for name in names))
+    return lookup(zones.table.toDF("id", "zone"), totals, ["zone"]).select("id", "zone", *names)
+
+
+def recovered_areas(trips: DataFrame) -> DataFrame:
+    """For each trip end with a position on the globe but no area, the ``area`` of the nearest end that has both.
+
+    The ``distance`` is a straight line in degrees. A trip exported twice counts once.
+    """
+    ends = [
+        F.struct(
+            F.lit(end).alias("trip_end"),
+            F.col(f"{end}_area").alias("label"),
+            F.col(f"{end}_longitude").alias("x"),
+            F.col(f"{end}_latitude").alias("y"),
+        )
+        for end in ("pickup", "dropoff")
+    ]
+    placed = trips.select("trip_id", F.inline(F.array(*ends))).where("abs(x) <= 180 AND abs(y) <= 90")
+    unknown = placed.where(F.isnull("label")).drop("label").distinct()
+    found = with_nearest_site(unknown, placed.where(F.isnotnull("label")))
+    return found.select("trip_id", "trip_end", F.col("label").alias("area"), "distance")
+
+
 def landmark_distances(flows: DataFrame, landmark: int = LANDMARK, max_trips: int = MAX_TRIPS) -> DataFrame:
     """The fewest trips from each other area to ``landmark``, where that is at most ``max_trips``."""
     return graph.cheapest_routes(flows, F.lit(1), landmark, max_trips).select(

@@ -1,33 +1,59 @@
-"""How many taxis are needed at a time."""
+"""How many taxis are needed, when and where."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
-from millrace.operators.ordered import sum_before
+from millrace.operators.ordered import max_before, sum_before
 from millrace.operators.projection import select_once
+from millrace.sources.workspace import materialize
 
 QUARTER_HOUR = 900
 
+# A long stretch without starts and ends is filled in by many tasks, each of which makes at most so many rows.
+_INTERVALS_PER_PIECE = 10_000
+
 
 def under_way(trips: DataFrame, step_seconds: int = QUARTER_HOUR) -> DataFrame:
-    """Per interval of local time in which trips start or end: how many do, and how many are under way after it.
+    """Per interval of local time: how many trips start and end in it, and how many are under way after it.
 
-    A trip exported twice counts once, and one without a start or duration not at all. Each trip is two
-    events, however long it lasts.
+    Every interval in which any trip is on the road has a row. A trip exported twice counts once, and one without a
+    start or duration not at all. Each trip is two events, however long it lasts.
     """
-    start = clock.parse_seconds(F.col("trip_start"), clock.TWELVE_HOUR).alias("start")
-    timed = select_once(trips.where("trip_seconds >= 0"), "trip_id", "trip_seconds", start).dropna().distinct()
-    interval = F.col("interval_start")
+    timed = select_once(trips.where("trip_seconds >= 0"), "trip_id", "trip_seconds", _start()).dropna().distinct()
+    interval, change = F.col("interval_start"), F.col("started") - F.col("ended")
     changes = (
         timed.select(F.posexplode(F.array("start", F.col("start") + F.col("trip_seconds"))).alias("end", "time"))
         .groupBy(clock.floor_to(F.col("time"), step_seconds).alias("interval_start"))
         .agg(F.count_if(F.col("end") == 0).alias("started"), F.count_if(F.col("end") == 1).alias("ended"))
     )
-    change = F.col("started") - F.col("ended")
-    return sum_before(changes, [interval], clock.floor_to(interval, clock.DAY), change, "before").select(
-        clock.clock_text(interval).alias("interval_start"),
-        "started",
-        "ended",
-        (F.col("before") + change).alias("under_way"),
+    day = clock.floor_to(interval, clock.DAY)
+    changes = materialize(
+        max_before(sum_before(changes, [interval], day, change, "before"), [interval], day, interval, "previous")
+    )
+    eventful = changes.select(interval, "started", "ended", (F.col("before") + change).alias("under_way"))
+    return eventful.union(_uneventful(changes, step_seconds)).withColumn("interval_start", clock.clock_text(interval))
+
+
+def daily_pickups(trips: DataFrame) -> DataFrame:
+    """The ``pickups`` per ``area`` and local ``trip_date``. A trip exported twice counts once."""
+    timed = select_once(trips, "trip_id", F.col("pickup_area").alias("area"), _start()).dropna().distinct()
+    date = clock.calendar_date(F.col("start")).alias("trip_date")
+    return timed.groupBy("area", date).agg(F.count("*").alias("pickups"))
+
+
+def _start() -> Column:
+    return clock.parse_seconds(F.col("trip_start"), clock.TWELVE_HOUR).alias("start")
+
+
+def _uneventful(changes: DataFrame, step_seconds: int) -> DataFrame:
+    """The intervals between each change and the ``previous`` one, through which the trips from ``before`` go on."""
+    step, piece = F.lit(step_seconds).cast("bigint"), F.lit(step_seconds * _INTERVALS_PER_PIECE).cast("bigint")
+    first, last = F.col("previous") + step, F.col("interval_start") - step
+    intervals = F.sequence("from", F.least(F.col("from") + piece - step, last), step)
+    return (
+        changes.where((F.col("before") > 0) & (first <= last))
+        .withColumn("from", F.explode(F.sequence(first, last, piece)))
+        .repartition("from")
+        .select(F.explode(intervals), F.lit(0), F.lit(0), "before")
     )

@@ -11,8 +11,10 @@ from millrace.operators.joins import lookup
 from millrace.operators.ordered import exact_medians
 from millrace.operators.projection import select_once
 from millrace.sources.csv_files import read_csv
+from millrace.sources.tables import TAXI_TRIPS
 
 MEASURES = ("fare", "trip_miles", "trip_seconds")
+FARE_DRIVERS = ("trip_miles", "trip_seconds", "hour_of_day")
 METRICS_SCHEMA = (
     StructType()
     .add("fare", "double")
@@ -35,9 +37,13 @@ def fare_metrics(trips: DataFrame) -> DataFrame:
 
 
 def read_fare_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """Fare metrics from CSV. An unreadable number counts as missing, which drops its row."""
+    """Fare metrics from CSV, where the hour may be headed ``HourOfDay`` and the measures as in the trips' files.
+
+    An unreadable number counts as missing, which drops its row.
+    """
+    headers = {field.header: field.name for field in TAXI_TRIPS.fields} | {"HourOfDay": "hour_of_day"}
     typed = [read_as(F.col(field.name), field.dataType).alias(field.name) for field in METRICS_SCHEMA]
-    return select_once(read_csv(spark, path), *typed).dropna()
+    return select_once(read_csv(spark, path).withColumnsRenamed(headers), *typed).dropna()
 
 
 def describe(metrics: DataFrame) -> DataFrame:
@@ -61,6 +67,13 @@ def mean_fare_by(metrics: DataFrame, key: str) -> DataFrame:
     return metrics.groupBy(key).agg(F.avg("fare").alias("avg_fare"))
 
 
+def fares_by_value(metrics: DataFrame) -> DataFrame:
+    """The trips ``n`` and their ``avg_fare`` for each ``value`` of each ``metric`` in ``FARE_DRIVERS``, in one pass."""
+    values = metrics.select("fare", *(F.col(name).cast("double") for name in FARE_DRIVERS))
+    grouped = values.unpivot("fare", list(FARE_DRIVERS), "metric", "value").groupBy("metric", "value")
+    return grouped.agg(F.count("*").alias("n"), F.avg("fare").alias("avg_fare"))
+
+
 def fare_bins(metrics: DataFrame) -> DataFrame:
     """Trips and mean fare per 10 miles up to 100, and per 15 minutes up to 120."""
     dimensions = [("miles", F.col("trip_miles"), 10, 100), ("minutes", F.col("trip_seconds") / 60, 15, 120)]

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.summary import section, summary
-from millrace.plans.taxi import areas, fares
+from millrace.plans.taxi import areas, fare_job
 from millrace.session import run_together
-from millrace.sources.csv_files import ReportFile, save_rows
+from millrace.sources.csv_files import ReportFile
 from millrace.sources.tables import TAXI_TRIPS
 from millrace.sources.workspace import materialize, output_folder, save_table
 
@@ -15,26 +15,21 @@ TOP_BY_CONNECTIONS_FILE = ReportFile("top_areas_by_connections", ascending=("pla
 TOP_BY_FARES_FILE = ReportFile("top_areas_by_fares", ascending=("place",), columns=("id", "pagerank"))
 
 
-def save_fare_metrics(trips: DataFrame, output_dir: str | None) -> DataFrame:
-    """Save the metrics of all complete trips as CSV, in as many files as it takes, and read them back."""
-    return save_rows(fares.fare_metrics(trips), output_folder(trips.sparkSession, output_dir, "fare_metrics"))
-
-
 def taxi_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the graph's vertices and flows, the top areas by trips and by fares, and the fare metrics.
+    """Save the graph's vertices and flows, the top areas by trips and by fares, and all that the fare job saves.
 
     Returns the graph's size, the distances to the landmark, both rankings and the mean fare by hour as
     (report, label, measure).
     """
     trips = TAXI_TRIPS.read(spark, data_dir)
     flows = save_table(areas.flows(trips), output_folder(spark, output_dir, "area_flows"))
-    by_trips, by_fares, distances, vertices, metrics = run_together(
+    by_trips, by_fares, distances, vertices, fares = run_together(
         spark,
         lambda: TOP_BY_TRIPS_FILE.save(areas.top_five(areas.ranks_by_trips(flows)), output_dir),
         lambda: TOP_BY_FARES_FILE.save(areas.top_five(areas.ranks_by_fares(flows)), output_dir),
         lambda: materialize(areas.landmark_distances(flows)),
         lambda: save_table(areas.vertices(trips), output_folder(spark, output_dir, "area_vertices")),
-        lambda: save_fare_metrics(trips, output_dir),
+        lambda: fare_job.save_reports(fare_job.save_metrics(trips, output_dir), output_dir),
     )
     return summary(
         section("count", vertices.groupBy().count(), F.lit("areas"), measure="count"),
@@ -42,7 +37,7 @@ def taxi_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | None
         section("distance", distances, "id", measure="distance"),
         section("rank_trips", by_trips, "id", measure="pagerank"),
         section("rank_fares", by_fares, "id", measure="pagerank"),
-        section("fare_by_hour", fares.mean_fare_by(metrics, "hour_of_day"), "hour_of_day", measure="avg_fare"),
+        section("fare_by_hour", fares.mean_fare_by("hour_of_day"), "hour_of_day", measure="avg_fare"),
     )
 
 

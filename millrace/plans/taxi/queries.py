@@ -1,12 +1,15 @@
 """Each taxi report, run on the tables in ``data_dir``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import clock
+from millrace.models.demand import forecast_pickups
 from millrace.models.fares import predict_fares
 from millrace.operators import graph
-from millrace.plans.taxi import areas, demand, fares, job
+from millrace.plans.taxi import areas, demand, fare_job, fares, job
 from millrace.session import run_together
 from millrace.sources.csv_files import ReportFile
 from millrace.sources.tables import TAXI_TRIPS
@@ -121,6 +124,21 @@ def area_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(_flows(spark, data_dir))
 
 
+def area_round_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones within which trips lead there and back, with their trips in and out, to show where cabs strand."""
+    return areas.round_trip_zones(_flows(spark, data_dir))
+
+
+def area_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triangles of connected areas around each area, which tell close-knit districts from mere hubs."""
+    return graph.triangle_counts(_flows(spark, data_dir))
+
+
+def trip_area_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest known area for each trip end that has a position but no area."""
+    return areas.recovered_areas(TAXI_TRIPS.read(spark, data_dir))
+
+
 def area_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel districts: areas grouped by ten iterations of label propagation over trips."""
     return graph.label_propagation(_flows(spark, data_dir), F.col("trip_count"), areas.ITERATIONS)
@@ -131,9 +149,19 @@ def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.under_way(TAXI_TRIPS.read(spark, data_dir))
 
 
+def area_demand_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 1), days: int = 28
+) -> DataFrame:
+    """Each area's daily pickups over four weeks, beside their forecast from the trips before."""
+    daily = materialize(demand.daily_pickups(TAXI_TRIPS.read(spark, data_dir)))
+    forecast = forecast_pickups(daily.where(F.col("trip_date") < first_day), first_day, days)
+    known = forecast.join(daily.where(F.col("trip_date") >= first_day), ["area", "trip_date"], "left")
+    return known.select("area", "trip_date", F.coalesce("pickups", F.lit(0)).alias("pickups"), "forecast")
+
+
 def fare_metrics_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each complete trip's fare, distance, duration and start hour, saved as CSV and read back."""
-    return job.save_fare_metrics(TAXI_TRIPS.read(spark, data_dir), output_dir)
+    return fare_job.save_metrics(TAXI_TRIPS.read(spark, data_dir), output_dir)
 
 
 def fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:

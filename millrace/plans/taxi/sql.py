@@ -141,21 +141,75 @@ labelled(step, id, community) AS (
 SELECT id, community, count(*) OVER (PARTITION BY community) AS community_size FROM labelled WHERE step = 10
 """
 
+ROUND_TRIP_ZONES = f"""
+WITH RECURSIVE pairs AS MATERIALIZED ({PAIR_FARES}),
+reached(origin, id) AS (SELECT id, id FROM ({AREAS}) UNION SELECT origin, dst FROM reached JOIN pairs ON id = src),
+zones AS MATERIALIZED (
+    SELECT there.id, min(there.origin) AS zone, count(*) AS zone_size
+    FROM reached there JOIN reached back ON back.origin = there.id AND back.id = there.origin
+    GROUP BY ALL
+),
+crossings AS (
+    SELECT a.zone AS left_zone, b.zone AS entered_zone
+    FROM ({EDGES}) JOIN zones a ON a.id = src JOIN zones b ON b.id = dst
+    WHERE a.zone <> b.zone
+)
+SELECT *, (SELECT count(*) FROM crossings WHERE entered_zone = zone) AS zone_trips_in,
+       (SELECT count(*) FROM crossings WHERE left_zone = zone) AS zone_trips_out
+FROM zones
+"""
+
+TRIANGLES = f"""
+WITH links AS MATERIALIZED (SELECT DISTINCT src, dst FROM ({VOTES}) WHERE src <> dst),
+corners AS (SELECT a.src FROM links a JOIN links b USING (src) JOIN links c ON c.src = a.dst AND c.dst = b.dst)
+SELECT id, (SELECT count(*) FROM links WHERE src = id) AS neighbour_count,
+       (SELECT count(*) // 2 FROM corners WHERE src = id) AS triangle_count
+FROM ({AREAS})
+"""
+
+CLUSTERING = f"""
+SELECT *, 2 * triangle_count / nullif(neighbour_count * (neighbour_count - 1), 0) AS clustering FROM ({TRIANGLES})
+"""
+
+RECOVERED_AREAS = """
+WITH ends(trip_id, trip_end, area, x, y) AS (
+    SELECT trip_id, 'pickup', pickup_area, pickup_longitude, pickup_latitude FROM taxi_trips
+    UNION
+    SELECT trip_id, 'dropoff', dropoff_area, dropoff_longitude, dropoff_latitude FROM taxi_trips
+),
+placed AS (SELECT * FROM ends WHERE x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90),
+known AS (SELECT DISTINCT area, x, y FROM placed WHERE area IS NOT NULL)
+SELECT trip_id, trip_end, known.area, sqrt((placed.x - known.x) ** 2 + (placed.y - known.y) ** 2) AS distance
+FROM placed, known
+WHERE placed.area IS NULL
+QUALIFY row_number() OVER (PARTITION BY trip_id, trip_end ORDER BY round(distance, 12), known.area, distance) = 1
+"""
+
 TRIPS_UNDER_WAY = f"""
 WITH timed AS (
     SELECT DISTINCT trip_id, trip_seconds, {START_TIME} AS began FROM taxi_trips WHERE trip_seconds >= 0
 ),
 events(moment, started, ended) AS (
     SELECT began, 1, NULL FROM timed UNION ALL SELECT began + to_seconds(trip_seconds), NULL, 1 FROM timed
-)
-SELECT *, CAST(sum(started - ended) OVER (ORDER BY interval_start) AS BIGINT) AS under_way
-FROM (
-    SELECT strftime(time_bucket(INTERVAL 15 MINUTE, moment), '%Y-%m-%d %H:%M:%S') AS interval_start,
-           count(started) AS started, count(ended) AS ended
+),
+changes AS (
+    SELECT time_bucket(INTERVAL 15 MINUTE, moment) AS quarter, count(started) AS starts, count(ended) AS ends,
+           CAST(sum(starts - ends) OVER (ORDER BY quarter) AS BIGINT) AS under_way,
+           CASE WHEN under_way > 0 THEN lead(quarter) OVER (ORDER BY quarter) END AS next_change
     FROM events
     WHERE moment IS NOT NULL
-    GROUP BY ALL
+    GROUP BY quarter
 )
+SELECT strftime(shown, '%Y-%m-%d %H:%M:%S') AS interval_start, if(shown = quarter, starts, 0) AS started,
+       if(shown = quarter, ends, 0) AS ended, under_way
+FROM (SELECT *, unnest(coalesce(range(quarter, next_change, INTERVAL 15 MINUTE), [quarter])) AS shown FROM changes)
+"""
+
+DAILY_PICKUPS = f"""
+SELECT pickup_area AS area, CAST({START_TIME} AS DATE) AS trip_date, count(DISTINCT trip_id) AS pickups
+FROM taxi_trips
+WHERE area IS NOT NULL AND trip_date IS NOT NULL
+GROUP BY ALL
 """
 
 FARE_METRICS = f"""
@@ -204,6 +258,16 @@ WINDOW pair AS (PARTITION BY src, dst)
 QUALIFY count(*) OVER pair >= 5 AND fare > 4 * median_fare
 """
 
+FARE_ANALYSIS = f"""
+SELECT unnest(['mean', 'stddev', 'min', 'max']) AS report, metric, CAST(NULL AS DOUBLE) AS value, n,
+       unnest([mean, stddev, min_value, max_value]) AS measure
+FROM ({FARE_SUMMARY})
+UNION ALL SELECT 'fare_by_value', 'trip_miles', trip_miles, count(*), avg(fare) FROM ({FARE_METRICS}) GROUP BY ALL
+UNION ALL SELECT 'fare_by_value', 'trip_seconds', trip_seconds, count(*), avg(fare) FROM ({FARE_METRICS}) GROUP BY ALL
+UNION ALL SELECT 'fare_by_value', 'hour_of_day', hour_of_day, count(*), avg(fare) FROM ({FARE_METRICS}) GROUP BY ALL
+UNION ALL SELECT 'fare_by_bin', 'trip_' || dimension, bin_start, trip_count, avg_fare FROM ({FARE_BINS})
+"""
+
 TAXI_ANALYSIS = f"""
 SELECT 'count' AS report, 'trips' AS label, CAST(count(*) AS DOUBLE) AS measure FROM taxi_trips
 UNION ALL SELECT 'count', 'areas', count(*) FROM ({AREAS})
