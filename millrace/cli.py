@@ -11,9 +11,12 @@ from millrace.plans.inputs import queries as input_queries
 from millrace.plans.inputs.job import delivery_load_job
 from millrace.plans.logs import queries as log_queries
 from millrace.plans.logs.job import CONSOLE_VIEWS, log_monitor_job, monitor_feed, watch
+from millrace.plans.previews import queries as preview_queries
+from millrace.plans.previews.listings import print_previews
 from millrace.plans.ratings import queries as rating_queries
 from millrace.plans.ratings.job import rating_analysis_job
 from millrace.plans.taxi import queries as taxi_queries
+from millrace.plans.taxi.fare_job import fare_analysis_job
 from millrace.plans.taxi.job import taxi_analysis_job
 from millrace.plans.tweets import queries as tweet_queries
 from millrace.plans.tweets.job import tweet_analysis_job
@@ -23,10 +26,12 @@ from millrace.sources.socket_lines import socket_lines
 from millrace.sources.tables import LOG_LINES
 from millrace.sources.workspace import output_folder, save_table
 
+_FARE_JOB = "fares"
 _BATCH_JOBS = {
     "tweets": tweet_analysis_job,
     "ratings": rating_analysis_job,
     "taxi": taxi_analysis_job,
+    _FARE_JOB: fare_analysis_job,
     "deliveries": delivery_load_job,
 }
 _LOG_JOB = "logs"
@@ -34,6 +39,7 @@ _LOG_JOB = "logs"
 _ENVIRONMENT_HELP = """environment:
   MILLRACE_INPUT         folder with the tables, each as <name>.parquet or <name>.csv
   MILLRACE_OUTPUT        folder for the results
+  MILLRACE_FARE_METRICS  saved fare metrics for 'job fares' to start from instead of the trips
   MILLRACE_LOG_HOST      with MILLRACE_LOG_PORT, a socket to read log lines from instead of stored ones
   MILLRACE_RUN_SECONDS   how long 'job logs' and 'watch' keep running
   AWS_ENDPOINT_URL, AWS_ACCESS_KEY_ID, AWS_SECRET_ACCESS_KEY
@@ -44,7 +50,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of a session and a data folder in the ``queries`` modules, by name."""
     return {
         name: function
-        for module in (tweet_queries, rating_queries, taxi_queries, log_queries, input_queries)
+        for module in (tweet_queries, rating_queries, taxi_queries, log_queries, input_queries, preview_queries)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -54,7 +60,10 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def run_job(spark: SparkSession, job: str, settings: Settings) -> DataFrame:
     """Run a job, save all of its reports as the table ``<job>_summary``, and return that."""
-    if job != _LOG_JOB:
+    if job == _FARE_JOB and settings.fare_metrics:
+        size_shuffles(spark, settings.fare_metrics)
+        reports = fare_analysis_job(spark, settings.input_dir, settings.output_dir, settings.fare_metrics)
+    elif job != _LOG_JOB:
         size_shuffles(spark, settings.input_dir)
         reports = _BATCH_JOBS[job](spark, settings.input_dir, settings.output_dir)
     elif settings.log_socket:
@@ -90,6 +99,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with build_session(f"millrace {options.name}", settings.object_store.spark_conf() | dict(options.conf)) as spark:
         if options.command == "job":
             preview(run_job(spark, options.name, settings), options.rows)
+            print_previews(spark, settings.input_dir, options.name, options.rows)
         elif options.command == "query":
             run_query(spark, options.name, settings).show(options.rows, truncate=False)
         elif settings.log_socket:
@@ -101,7 +111,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _settings_for(options: argparse.Namespace) -> Settings:
     settings = Settings.from_environment()
     reads_socket = settings.log_socket and (options.command == "watch" or options.name == _LOG_JOB)
-    if not settings.input_dir and not reads_socket:
+    reads_metrics = settings.fare_metrics and options.name == _FARE_JOB
+    if not (settings.input_dir or reads_socket or reads_metrics):
         raise ValueError("Set MILLRACE_INPUT to the folder with the tables.")
     if not settings.output_dir and options.command != "watch":
         raise ValueError("Set MILLRACE_OUTPUT to the folder for the results.")

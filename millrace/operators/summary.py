@@ -22,6 +22,7 @@ def summary(*sections: DataFrame) -> DataFrame:
 
 def preview(reports: DataFrame, rows: int) -> None:
     """Print the ``rows`` rows with the largest values of each report in a summary."""
-    order = [F.desc(name) for name in reversed(reports.drop("report", "label").columns)]
-    shown = top_per_group(reports, ["report"], [*order, "label"], rows).orderBy("report", "place").drop("place")
+    labels = [name for name, kind in reports.drop("report").dtypes if kind == "string"]
+    order = [F.desc(name) for name in reversed(reports.drop("report", *labels).columns)]
+    shown = top_per_group(reports, ["report"], [*order, *labels], rows).orderBy("report", "place").drop("place")
     shown.show(shown.count(), truncate=False)

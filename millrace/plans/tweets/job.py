@@ -8,9 +8,9 @@ from millrace.operators.summary import section, summary
 from millrace.plans.tweets import reports
 from millrace.plans.tweets.reports import CELL
 from millrace.session import run_together
-from millrace.sources.csv_files import ReportFile
+from millrace.sources.csv_files import ReportFile, save_rows
 from millrace.sources.tables import TWEETS
-from millrace.sources.workspace import materialize
+from millrace.sources.workspace import materialize, output_folder
 
 GRID_COUNTS_FILE = ReportFile("tweet_grid_counts", largest_first="tweet_count", ascending=CELL)
 TIME_OF_DAY_FILE = ReportFile("tweet_time_of_day_counts", ascending=("period_index",))
@@ -23,9 +23,11 @@ def tweet_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     posts = reports.timed(totals)
     cells, hours = posts.where("per_cell"), posts.where("NOT per_cell")
 
+    # Nothing bounds the number of cells, so they are written by as many tasks as it takes.
+    grid = reports.grid_counts(cells).orderBy(F.desc("tweet_count"), *CELL)
     _, periods, weekdays = run_together(
         spark,
-        lambda: GRID_COUNTS_FILE.save(reports.grid_counts(cells), output_dir),
+        lambda: save_rows(grid, output_folder(spark, output_dir, GRID_COUNTS_FILE.name)),
         lambda: TIME_OF_DAY_FILE.save(reports.time_of_day_counts(hours), output_dir),
         lambda: WEEKDAY_TOTALS_FILE.save(reports.weekday_totals(hours), output_dir),
     )

@@ -32,6 +32,7 @@ class Settings:
     object_store: ObjectStore = ObjectStore()
     log_socket: tuple[str, int] | None = None
     run_seconds: float | None = None
+    fare_metrics: str | None = None
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Settings":
@@ -49,4 +50,5 @@ class Settings:
             ),
             log_socket=(host, int(port)) if host else None,
             run_seconds=float(run_seconds) if run_seconds else None,
+            fare_metrics=variable("MILLRACE_FARE_METRICS"),
         )
