@@ -9,7 +9,10 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT[]": "array<bigint>"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT[]": "array<bigint>", "VARCHAR[]": "array<string>"}
+
+# Longer results are compared as whole columns, and exactly.
+_ROW_BY_ROW = 1_000_000
 
 
 def _relation(statement: str, data_dir: str):
@@ -64,4 +67,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
     columns = list(zip(relation.columns, types))
     assert frame.dtypes == columns, f"{frame.dtypes} instead of {columns}"
-    assert_same_rows(rows(frame), relation.fetchall())
+    expected = relation.to_arrow_table()
+    if len(expected) <= _ROW_BY_ROW:
+        assert_same_rows(rows(frame), [tuple(row.values()) for row in expected.to_pylist()])
+    else:
+        order = [(name, "ascending") for name in relation.columns]
+        assert frame.toArrow().cast(expected.schema).sort_by(order).equals(expected.sort_by(order))

@@ -1,14 +1,11 @@
 """The Spark session and the folders of tables that the tests share."""
 
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 from millrace.operators.joins import BROADCAST_LIMIT
-from millrace.session import build_session
-from tests.building import configured, deliver
+from millrace.session import build_session, configured
+from tests.building import deliver, samples
 from tests.odd_rows import ODD_ROWS
 
 
@@ -38,7 +35,7 @@ def no_broadcasts(spark):
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +44,7 @@ def sample_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("sample")
     for table, rows in ODD_ROWS.items():
         deliver(folder, table, rows)
-        sample = pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.01", f"{table.name}.parquet"))
+        sample = pq.read_table(f"{samples('sf0.01')}/{table.name}.parquet")
         pq.write_table(sample, folder / f"{table.name}.parquet" / "sample.parquet")
     return str(folder)
 

@@ -7,10 +7,10 @@ import pytest
 
 from millrace import cli
 from millrace.plans.logs.job import CONSOLE_VIEWS
-from millrace.session import shuffle_tasks, size_shuffles
+from millrace.session import configured, shuffle_tasks, size_shuffles
 from millrace.settings import ObjectStore, Settings
 from millrace.sources import files
-from tests.building import configured, saved_csv
+from tests.building import saved_csv
 
 
 @pytest.fixture
@@ -78,11 +78,23 @@ def test_shuffles_are_sized_to_the_input_unless_the_launcher_has_chosen(spark, t
 def test_a_job_saves_its_reports_and_prints_a_preview(session_conf, tmp_path, capsys):
     cli.main(["job", "tweets", "--rows", "2", "--conf", "spark.executor.extraJavaOptions=-Da=b"])
     assert session_conf == {"spark.executor.extraJavaOptions": "-Da=b"}
-    assert capsys.readouterr().out.count("|time_period") == 2
+    printed = capsys.readouterr().out
+    assert printed.count("|time_period") == 2
+    header, *first_tweets = (line for line in printed.partition("weekday_tweets: ")[2].splitlines() if "|" in line)
+    assert "utc_time" in header and len(first_tweets) == 2
     assert (tmp_path / "tweets_summary" / "_SUCCESS").exists()
     assert len(saved_csv(tmp_path / "tweet_time_of_day_counts")) == 5
 
 
+def test_the_fare_job_can_start_from_saved_metrics_alone(session_conf, monkeypatch, tmp_path, capsys):
+    (tmp_path / "metrics.csv").write_text("fare,trip_miles,trip_seconds,HourOfDay\n8.5,1,60,23\n")
+    monkeypatch.setenv("MILLRACE_FARE_METRICS", str(tmp_path / "metrics.csv"))
+    monkeypatch.delenv("MILLRACE_INPUT")
+    cli.main(["job", "fares"])
+    assert "fare_by_bin" in capsys.readouterr().out
+    assert saved_csv(tmp_path / "avg_fare_by_hour_of_day") == [["hour_of_day", "avg_fare"], ["23", "8.5"]]
+
+
 def test_a_query_saves_its_own_outputs_and_its_result(session_conf, tmp_path, capsys):
     cli.main(["query", "rating_half_year_counts"])
     assert "Early Year" in capsys.readouterr().out

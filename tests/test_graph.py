@@ -79,9 +79,10 @@ def test_pagerank_needs_exactly_one_way_to_stop(edges, until):
         graph.pagerank(edges, F.col("weight"), **until)
 
 
-@pytest.mark.parametrize(("max_hops", "hub_degree"), [(3, 3), (40, 1000)])
-def test_shortest_paths(edges, max_hops, hub_degree):
-    found = rows(graph.shortest_paths(edges, 1, max_hops, hub_degree))
+@pytest.mark.parametrize(("max_hops", "joins"), [(3, "no_broadcasts"), (10**6, "spark")])
+def test_shortest_paths(request, edges, max_hops, joins):
+    request.getfixturevalue(joins)
+    found = rows(graph.shortest_paths(edges, 1, max_hops))
     assert {vertex: distance for vertex, distance, _ in found} == brute_force_costs(1, max_hops, weighted=False)
     for vertex, distance, path in found:
         assert (path[0], path[-1], len(path)) == (vertex, 1, distance + 1)
@@ -149,3 +150,19 @@ def test_edges_take_the_attributes_of_both_ends(spark):
     assert enriched.columns == ["src", "dst", "src_name", "dst_name"]
     assert_same_rows(rows(enriched), [(1, 2, "one", "two"), (2, 2, "two", "two"), (2, 3, "two", None)])
     assert rows(network.self_loops()) == [(2, 2)]
+
+
+@pytest.mark.parametrize("task_edges", [25, 1000])
+def test_strong_components(edges, task_edges):
+    reach = {vertex: {vertex} for vertex in VERTICES}
+    for _ in VERTICES:
+        for src, dst in _PAIRS:
+            reach[src] |= reach[dst]
+    expected = {vertex: min(other for other in reach[vertex] if vertex in reach[other]) for vertex in VERTICES}
+    assert sorted(rows(graph.strong_components(edges, task_edges))) == sorted(expected.items())
+
+
+def test_triangles(edges, no_broadcasts):
+    around = {v: {end for pair in _PAIRS if v in pair for end in pair} - {v} for v in VERTICES}
+    expected = [(v, len(around[v]), sum(len(around[v] & around[n]) for n in around[v]) // 2) for v in VERTICES]
+    assert sorted(rows(graph.triangle_counts(edges).drop("clustering"))) == expected

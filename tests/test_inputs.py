@@ -4,8 +4,8 @@ import pytest
 
 from millrace.plans.inputs import deliveries, queries, sql
 from millrace.plans.inputs.job import delivery_load_job
-from millrace.sources.tables import CSV_LINES, MOVIES, RATINGS
-from tests.building import frame
+from millrace.sources.tables import CSV_LINES, MOVIES, RATINGS, TAXI_TRIPS, TWEETS
+from tests.building import deliver, deliver_lines, frame, log_line, trip
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_rows
 
 STATEMENTS = {
@@ -79,3 +79,53 @@ def test_an_old_catalog_file_cannot_undo_a_newer_one(spark, tmp_path):
         updated = deliveries.upsert_movies(catalog, lines, str(tmp_path))
     expected = [(1, "Kept", "War", "kept"), (2, "New", None, "updated"), (3, "New", None, "inserted")]
     assert sorted(rows(updated)) == expected
+
+
+def test_merging_what_is_already_stored_writes_nothing(spark, tmp_path):
+    stored = frame(spark, RATINGS.schema, [(1, 1, 3.0, 50)])
+    deliveries.merge_ratings(stored, delivery(spark, 1, "ratings", "1,1,3,50", "1,1,5,9"), str(tmp_path))
+    assert len(list(tmp_path.glob("table/*"))) == 1
+
+
+@pytest.mark.parametrize("as_files", [True, False], ids=["files", "table of lines"])
+def test_a_rerun_parses_only_new_files_and_without_any_writes_nothing(spark, tmp_path, monkeypatch, as_files):
+    parsed, check, data_dir = [], deliveries.check, deliver(tmp_path, MOVIES, [(1, "Typo", "War")])
+    monkeypatch.setattr(deliveries, "check", lambda lines, feed: parsed.append(lines.count()) or check(lines, feed))
+
+    def run():
+        return sorted(rows(queries.movie_catalog_upsert(spark, data_dir, f"{data_dir}/out")))
+
+    for file_id, lines in enumerate([["header", "1,Right,War", "bad"], ["header", "2,New,War"]]):
+        if as_files:
+            (tmp_path / "deliveries/movies").mkdir(parents=True, exist_ok=True)
+            (tmp_path / f"deliveries/movies/{file_id}.csv").write_text("\n".join(lines))
+        else:
+            deliver(tmp_path, CSV_LINES, [(file_id, "movies", *line) for line in enumerate(lines, start=1)])
+        run()
+    written = set(tmp_path.glob("out/**/*"))
+    assert run() == [(1, "Right", "War", "updated"), (2, "New", "War", "inserted")]
+    assert parsed == [3, 2, 0] and set(tmp_path.glob("out/**/*")) == written
+
+
+def test_a_feed_without_a_folder_has_no_deliveries(spark, tmp_path):
+    (tmp_path / "deliveries").mkdir()
+    assert rows(queries.trip_csv_ingest(spark, str(tmp_path))) == []
+
+
+def test_one_misfit_widens_a_type_and_broken_lines_do_not_count(spark, tmp_path):
+    lines = ['a,b,c,"d e",f', "1, 1 ,1,1,", f'"2",{2**31},1e3,x,', ",,,,", "x,x", 'x,x,x,x,"open']
+    data_dir = deliver(tmp_path, CSV_LINES, [(1, "any", *line) for line in enumerate(lines, start=1)])
+    expected = [("a", "int", 1), ("b", "bigint", 1), ("c", "double", 1), ("d e", "string", 1), ("f", "string", 3)]
+    assert [row[2:] for row in sorted(rows(queries.csv_type_inference(spark, data_dir)))] == expected
+
+
+def test_the_quality_report_finds_one_flaw_of_each_kind(spark, tmp_path):
+    deliver(tmp_path, TWEETS, [(" 1 ", "2", "20240226120000", "-06"), ("1", "north", "20240230120000", "1.5")])
+    deliver(tmp_path, MOVIES, [(1, "A", "War")])
+    deliver(tmp_path, RATINGS, [(1, 1, 0.5, 1), (1, 1, 5.0, 2), (1, 2, 2.75, None)])
+    deliver(tmp_path, TAXI_TRIPS, [trip(1, 1, 2), trip(1, 1, 2), trip(2, 1, None, None, start="soon")])
+    data_dir = deliver_lines(tmp_path, log_line(0, "sent blk_1 to /10.0.0.1:1"), "blk_ 10.0.0.1")
+    found = rows(queries.input_quality_report(spark, data_dir))
+    sizes = {table: n for table, check, n in found if check == "rows"}
+    assert sizes == {"tweets": 2, "ratings": 3, "taxi_trips": 3, "log_lines": 2}
+    assert [n for _, check, n in found if check != "rows"] == [1] * 14

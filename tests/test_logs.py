@@ -1,11 +1,11 @@
-"""The log reports against their SQL, with all lines arriving together."""
+"""The log reports against their SQL, with all lines arriving together, and on made-up lines worked out by hand."""
 
 import pytest
 
 from millrace.plans.logs import audits, queries, reports, sql
 from millrace.plans.logs.job import log_monitor_job
-from millrace.sources.tables import LOG_LINES
-from tests.building import at, frame, log_line
+from millrace.sources.tables import BLOCK_LABELS, LOG_LINES
+from tests.building import at, deliver, deliver_lines, frame, log_line, stored_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_rows
 
 STATEMENTS = {
@@ -15,6 +15,7 @@ STATEMENTS = {
     queries.lateness_limit_losses: sql.LOSSES_BY_LIMIT,
     queries.host_silences: sql.HOST_SILENCES,
     queries.block_copy_audit: sql.UNSAFE_BLOCKS,
+    queries.block_histories: sql.BLOCK_HISTORIES,
     queries.host_transfer_pagerank: sql.HOST_RANKS,
     queries.stream_log_timestamps: sql.STAMPED_LINES,
     queries.stream_datanode_windows: sql.DATANODE_WINDOWS,
@@ -56,3 +57,45 @@ def test_lines_without_a_host_have_their_own_total_unless_dropped(spark):
     assert_same_rows(rows(reports.host_bytes(lines)), [("", 5), ("10.0.0.1", None)])
     assert rows(reports.host_bytes(lines, drop_unmatched=True)) == [("10.0.0.1", None)]
     assert rows(reports.info_block_counts(lines, drop_unmatched=True)) == [("10.0.0.1", 1)]
+
+
+def test_losses_fall_as_the_limit_rises(spark, tmp_path):
+    arrivals = [(0, 4000), (20, 3995), (20, 3960), (20, 0)]
+    lines = [(n, at(came), log_line(event)) for n, (came, event) in enumerate(arrivals)] + [(9, at(20), "untimed")]
+    found = sorted(rows(queries.lateness_limit_losses(spark, deliver(tmp_path, LOG_LINES, lines))))
+    assert found == [(5, 2, 50), (30, 2, 50), *((limit, 1, 25) for limit in (60, 300, 900, 1800, 3600))]
+
+
+def test_a_host_is_heard_of_as_receiver_and_without_a_port(spark, tmp_path):
+    everyone = "pulse /10.0.0.1:1 /10.0.0.2:1 /10.0.0.3:1"
+    meanwhile = log_line(600, "opening blk_1 from /10.0.0.9:1 to /10.0.0.2:1"), log_line(500, "sent blk_1 to 10.0.0.3")
+    data_dir = deliver_lines(tmp_path, log_line(0, everyone), *meanwhile, log_line(1100, everyone))
+    assert rows(queries.host_silences(spark, data_dir)) == [("10.0.0.1", at(0), at(1100), 1100)]
+
+
+def test_each_distinct_seal_is_a_copy_whatever_its_address(spark, tmp_path):
+    def seal(block, seconds, address="/10.0.0.1:1", size=10):
+        return log_line(seconds, f"sealed blk_{block} size {size} from {address}")
+
+    one_sender_and_no_port = seal(1, 0), seal(1, 1), seal(1, 2, "/10.0.0.2")
+    resent, uneven = (seal(2, 0), seal(2, 0), seal(2, 1)), (seal(3, 0), seal(3, 1), seal(3, 2, size=9))
+    never_sealed = log_line(0, "opening blk_4 from /10.0.0.1:1 to /10.0.0.2:1")
+    data_dir = deliver_lines(tmp_path, *one_sender_and_no_port, *resent, *uneven, never_sealed)
+    found = sorted(rows(queries.block_copy_audit(spark, data_dir)))
+    assert found == [("blk_2", 2, 10, 10), ("blk_3", 3, 9, 10), ("blk_4", 0, None, None)]
+
+
+def test_the_audit_mostly_agrees_with_the_labels(spark, sample_dir):
+    flagged = {row[0] for row in rows(queries.block_copy_audit(spark, sample_dir))}
+    labels = stored_rows(sample_dir, BLOCK_LABELS)
+    sound, faulty = ([block in flagged for block, bad, _ in labels if bad == kind] for kind in (False, True))
+    assert sum(sound) < 0.06 * len(sound) and sum(faulty) > 0.5 * len(faulty)
+
+
+def test_a_history_has_every_line_that_names_the_block_once_and_in_order(spark, tmp_path):
+    opening = log_line(5, "opening blk_1 from /10.0.0.1:1 to 10.0.0.2")
+    later = log_line(90, "dropped blk_2 blk_1 blk_1"), log_line(5, "sealed blk_1 from /10.0.0.1:2"), "untimed blk_1"
+    assert sorted(rows(queries.block_histories(spark, deliver_lines(tmp_path, *later, opening, opening)))) == [
+        ("blk_1", at(5), at(90), 3, 2, ["opening", "sealed", "dropped"]),
+        ("blk_2", at(90), at(90), 1, 0, ["dropped"]),
+    ]

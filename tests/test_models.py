@@ -3,6 +3,7 @@
 import math
 import statistics
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import islice, product
 from string import ascii_lowercase
 
@@ -18,18 +19,19 @@ from millrace.plans.taxi import sql as taxi_sql
 from millrace.plans.tweets import queries as tweets
 from millrace.plans.tweets import sql as tweet_sql
 from millrace.sources.tables import BLOCK_LABELS, MOVIES, RATINGS, TAXI_TRIPS
-from tests.building import at, deliver, deliver_lines, frame, log_line, stored_rows, trip
+from tests.building import at, deliver, deliver_lines, frame, log_line, samples, stored_rows, trip
 from tests.comparing import assert_same_rows, rows, sql_rows
 
 COLUMNS = {
     ratings.rating_predictions: "user_id bigint, movie_id bigint, rating double, prediction double",
     ratings.movie_recommendations: "user_id bigint, place int, movie_id bigint",
     taxi.fare_predictions: "trip_id bigint, fare double, prediction double",
+    taxi.area_demand_forecast: "area bigint, trip_date date, pickups bigint, forecast double",
     tweets.tweet_location_clusters: "cluster int, longitude double, latitude double, tweet_count bigint",
     logs.block_fault_scores: "block_id string, line_count bigint, score double",
     logs.log_message_templates: (
-        "template string, line_count bigint, cut_count bigint, first_seen timestamp, last_seen timestamp, "
-        "example_line_id bigint, percentage double, is_rare boolean"
+        "template string, line_count bigint, first_seen timestamp, last_seen timestamp, example_line_id bigint, "
+        "likely_whole string, percentage double, is_rare boolean"
     ),
 }
 
@@ -119,6 +121,47 @@ def test_neither_overcharged_nor_held_out_fares_distort_the_tariff(spark, tmp_pa
     assert found == [(-2, 777.0, pytest.approx(23, abs=0.2))]
 
 
+@pytest.mark.parametrize("short_trips", [0, 2000])
+def test_long_trips_are_priced_by_the_same_tariff(spark, tmp_path, short_trips):
+    def metered(trip_id, miles, day=2):
+        seconds = int(miles * (60 + trip_id % 40))
+        return trip(trip_id, 1, 2, 3 + 2 * miles + seconds / 100, miles, seconds, f"01/{day:02d}/2024 01:15:00 PM")
+
+    long = [metered(-miles, float(miles), day=25 if miles % 7 == 0 else 2) for miles in range(310, 900)]
+    data_dir = deliver(tmp_path, TAXI_TRIPS, long + [metered(n, 1.0 + n % 9) for n in range(short_trips)])
+    _, fares, predictions = zip(*rows(taxi.fare_predictions(spark, data_dir)))
+    assert predictions == pytest.approx(fares, rel=1e-3)
+
+
+def test_faulty_readings_and_fares_at_the_limits_of_doubles_do_no_harm(spark, tmp_path):
+    metered = [trip(n, 1, 2, 3.0 + 2 * n, float(n), 100 * n + n % 3) for n in range(1, 40)]
+    absurd = [trip(-1, 1, 2, math.inf), trip(-2, 1, 2, 1e308), trip(-3, 1, 2, 15.0, math.inf, 600)]
+    stuck = [trip(-n, 1, 2, 3.0 + 2 * n, 1e300, 100 * n, f"01/{20 + n}/2024 01:15:00 PM") for n in (4, 5)]
+    found = rows(taxi.fare_predictions(spark, deliver(tmp_path, TAXI_TRIPS, metered + absurd + stuck)))
+    assert found == [(-5, 13.0, pytest.approx(13, abs=0.5))]
+
+
+def test_the_forecast_covers_every_area_and_day_and_beats_the_daily_mean(spark):
+    data_dir, first_day = samples("sf0.1"), date(2024, 12, 1)
+    pickups = {(area, day): n for area, day, n in sql_rows(taxi_sql.DAILY_PICKUPS, data_dir)}
+    history, past_days = Counter(), {day for _, day in pickups if day < first_day}
+    for (area, day), n in pickups.items():
+        history.update({area: n} if day < first_day else {})
+    wanted = product(history, (first_day + timedelta(ahead) for ahead in range(28)))
+
+    found = rows(taxi.area_demand_forecast(spark, data_dir))
+    assert sorted(row[:3] for row in found) == sorted((*key, pickups.get(key, 0)) for key in wanted)
+    areas, _, true, forecast = zip(*found)
+    assert min(forecast) >= 0
+    assert math.dist(true, forecast) < 0.95 * math.dist(true, [history[area] / len(past_days) for area in areas])
+
+
+def test_later_trips_do_not_influence_the_forecast(spark, tmp_path):
+    later = [trip(n, 1 + n % 2, 2, start="12/01/2024 12:00:00 AM") for n in range(1, 9)]
+    found = sorted(rows(taxi.area_demand_forecast(spark, deliver(tmp_path, TAXI_TRIPS, [trip(0, 1, 2), *later]))))
+    assert found == [(1, date(2024, 12, day), 4 if day == 1 else 0, pytest.approx(1)) for day in range(1, 29)]
+
+
 @pytest.mark.parametrize(("training", "expected"), [([], []), ([trip(1, 1, 2, 8.0)], [8.0])], ids=["none", "one"])
 def test_fares_from_hardly_any_training_trips(spark, tmp_path, training, expected):
     data_dir = deliver(tmp_path, TAXI_TRIPS, [*training, trip(2, 1, 2, start="01/31/2024 01:15:00 PM")])
@@ -176,7 +219,7 @@ def test_held_out_verdicts_teach_nothing(spark, tmp_path):
     assert sorted(rows(logs.block_fault_scores(spark, data_dir))) == [("blk_1", 1, 0.5), ("blk_2", 1, 0.5)]
 
 
-def test_templates_mask_values_names_and_lists_and_absorb_cut_lines(spark, tmp_path):
+def test_templates_mask_values_names_and_lists_and_point_cut_lines_to_their_whole(spark, tmp_path):
     sent = [log_line(n, f"sent blk_{n - 9} to /10.0.0.{n}:80") for n in range(1000)]
     logins = [log_line(5, f"user {letter * 3} signed in") for letter in ascii_lowercase]
     lists = [log_line(6, "dropping" + " blk_7" * length) for length in (1, 2, 200)]
@@ -184,14 +227,24 @@ def test_templates_mask_values_names_and_lists_and_absorb_cut_lines(spark, tmp_p
     cut = [log_line(7, "sent bl"), log_line(7, "sent blk_-")]
     data_dir = deliver_lines(tmp_path, *sent, *logins, *lists, *cut, log_line(8, "on fire", "FATAL"))
     found = logs.log_message_templates(spark, data_dir)
-    assert rows(found.select("template", "line_count", "cut_count", "first_seen", "is_rare")) == [
-        ("INFO store.DataNode: sent blk_<*> to /<*>", 1002, 2, at(0), False),
-        ("INFO store.DataNode: user <*> signed in", 26, 0, at(5), False),
-        ("INFO store.DataNode: dropping blk_<*>", 3, 0, at(6), False),
-        ("FATAL store.DataNode: on fire", 1, 0, at(8), True),
+    whole = "INFO store.DataNode: sent blk_<*> to /<*>"
+    assert rows(found.select("template", "line_count", "likely_whole", "first_seen", "is_rare")) == [
+        (whole, 1000, None, at(0), False),
+        ("INFO store.DataNode: user <*> signed in", 26, None, at(5), False),
+        ("INFO store.DataNode: dropping blk_<*>", 3, None, at(6), False),
+        ("FATAL store.DataNode: on fire", 1, None, at(8), True),
+        ("INFO store.DataNode: sent bl", 1, whole, at(7), True),
+        ("INFO store.DataNode: sent blk_-", 1, whole, at(7), True),
     ]
 
 
+def test_a_rare_message_that_begins_a_common_one_keeps_its_own_row(spark, tmp_path):
+    recovered = [log_line(n, f"check of blk_{n} failed then passed") for n in range(1500)]
+    found = logs.log_message_templates(spark, deliver_lines(tmp_path, *recovered, log_line(0, "check of blk_5 failed")))
+    rare = rows(found.where("is_rare").select("template", "line_count", "example_line_id"))
+    assert rare == [("INFO store.DataNode: check of blk_<*> failed", 1, 1500)]
+
+
 def test_a_few_templates_account_for_every_line(spark, sample_dir):
     counts = [row.line_count for row in logs.log_message_templates(spark, sample_dir).collect()]
     assert sum(counts) == len(sql_rows(log_sql.STAMPED_LINES, sample_dir))

@@ -1,5 +1,6 @@
 """The general operators against plain Python."""
 
+import math
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from millrace.operators import ordered, ranking
 from millrace.operators.joins import BROADCAST_LIMIT, HotKeys, Lookup, lookup
+from millrace.operators.nearest import with_nearest_site
 from millrace.operators.regression import least_squares, ridge_per_group
 from millrace.operators.similarity import most_similar_sets
 from millrace.operators.sketches import frequent_values
-from tests.building import configured, frame
+from millrace.session import configured
+from tests.building import frame
 from tests.comparing import assert_same_rows, physical_plan, rows
 
 
@@ -165,3 +168,19 @@ def test_one_member_of_every_set_does_not_make_the_work_quadratic(spark):
     memberships = spark.range(100_000).selectExpr("id", "explode(array(id, -1))")
     best = most_similar_sets(memberships, k=1, min_size=2).groupBy("partner", "similarity").count()
     assert_same_rows(rows(best), [(0, 1 / 3, 99_999), (1, 1 / 3, 1)])
+
+
+def test_the_nearest_site_is_found_in_dense_towns_and_from_far_away(spark):
+    chance = random.Random(3)
+
+    def scattered(count):
+        return [(chance.gauss(0, spread), chance.gauss(0, spread)) for spread in (0.01, 1, 50) for _ in range(count)]
+
+    sites = [(*place, chance.randrange(99)) for place in [*scattered(100), (300.0, 1.0), (300.0, -1.0), (300.0, 1.0)]]
+    points = [*scattered(40), sites[0][:2], (900.0, 0.0)]
+    expected = []
+    for point in points:
+        distance, label = min((math.dist(point, site[:2]), site[2]) for site in sites)
+        expected.append((*point, label, distance))
+    tables = frame(spark, "x double, y double", points), frame(spark, "x double, y double, label long", sites)
+    assert_same_rows(rows(with_nearest_site(*tables, leaf_sites=20)), expected)

@@ -1,11 +1,13 @@
 """The ratings reports against their SQL, and on a few ratings whose results are worked out by hand."""
 
+from datetime import date
+
 import pytest
 
 from millrace.plans.ratings import queries, reports, sql
 from millrace.plans.ratings.job import rating_analysis_job
 from millrace.sources.tables import MOVIES, RATINGS
-from tests.building import frame, saved_csv
+from tests.building import deliver, frame, saved_csv
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_rows
 
 STATEMENTS = {
@@ -68,6 +70,65 @@ def test_top_movies_are_ordered_by_the_rounded_mean(spark):
     assert rows(found) == [(1, 3, 3.35, 3), (2, 1, 3.35, 2), (3, 2, 3.35, 2), (4, 4, None, 9)]
 
 
+@pytest.fixture
+def few_ratings(tmp_path) -> str:
+    """Ratings on the first days of January 2001, July 2002 and January 2004, of two listed movies and one other."""
+    early_2001, late_2002, early_2004 = 978_307_200, 1_025_481_600, 1_072_915_200
+    deliver(tmp_path, MOVIES, [(1, "A", "War|War|Drama"), (2, "B", "War")])
+    first_user = [(1, 1, 5.0, early_2001), (1, 2, 3.0, late_2002), (1, 9, 1.0, late_2002)]
+    others = [(2, 2, None, early_2001), (3, 1, 4.0, early_2004), (4, 9, 2.0, None)]
+    return deliver(tmp_path, RATINGS, first_user + others)
+
+
+def test_weighted_means_are_drawn_towards_the_mean_of_three(spark, few_ratings):
+    expected = [(1, 1, "A", (9 + 300) / 102, 2), (2, 2, "B", 3.0, 2)]
+    assert_same_rows(rows(queries.weighted_top_movies(spark, few_ratings)), expected)
+
+
+def test_a_trend_compares_only_neighbouring_years(spark, few_ratings):
+    assert sorted(rows(queries.genre_year_trends(spark, few_ratings))) == [
+        (2001, "Drama", 1, 5, 50, None),
+        (2001, "War", 2, 5, 100, None),
+        (2002, "War", 1, 3, 50, -1),
+        (2004, "Drama", 1, 4, 100, None),
+        (2004, "War", 1, 4, 100, None),
+    ]
+
+
+def test_profiles_leave_out_what_is_unknown(spark, few_ratings):
+    assert sorted(rows(queries.rater_profiles(spark, few_ratings))) == [
+        (1, 3, 3, 3, date(2001, 1, 1), date(2002, 7, 1), "Infrequent Rater", "War"),
+        (2, 1, 1, None, date(2001, 1, 1), date(2001, 1, 1), "Infrequent Rater", "War"),
+        (3, 1, 1, 4, date(2004, 1, 1), date(2004, 1, 1), "Infrequent Rater", "Drama"),
+        (4, 1, 1, 2, None, None, "Infrequent Rater", None),
+    ]
+
+
+def test_half_of_the_first_cohort_returns(spark, few_ratings):
+    found = sorted(rows(queries.rater_cohort_activity(spark, few_ratings)))
+    assert found == [(2001, 2001, 2, 2, 100), (2001, 2002, 1, 2, 50), (2004, 2004, 1, 1, 100)]
+
+
+def test_subtotals_add_up_ratings_but_not_users(spark, few_ratings):
+    found = {row[:3]: row[3:] for row in rows(queries.rating_calendar_totals(spark, few_ratings))}
+    expected = {
+        ("All", "All", "All"): (6, 4),
+        ("2002", "All", "All"): (2, 1),
+        ("All", "Late Year", "All"): (3, 2),
+        ("All", "Late Year", "Low"): (2, 2),
+        ("Unknown", "Late Year", "Low"): (1, 1),
+        ("2001", "Early Year", "Unknown"): (1, 1),
+    }
+    assert expected.items() <= found.items() and sum(count for count, _ in found.values()) == 8 * 6
+
+
+def test_every_change_of_mind_is_a_move(spark, tmp_path):
+    there_and_back = [(1, 1, 1.0, 0), (1, 1, 5.0, 10), (1, 1, 5.0, 10), (1, 1, None, 11), (1, 1, 1.0, 10**6)]
+    in_one_second, once = [(2, 1, 4.0, 7), (2, 1, 3.0, 7)], (2, 2, 1.0, 8)
+    found = queries.rating_revisions(spark, deliver(tmp_path, RATINGS, [*there_and_back, *in_one_second, once]))
+    assert sorted(rows(found)) == [("High", "Low", 1, -4), ("Low", "High", 1, 4), ("Medium", "Medium", 1, 1)]
+
+
 def test_the_job_reads_csv_and_a_rerun_replaces_its_files(spark, tiny_dir, tmp_path):
     rating_analysis_job(spark, tiny_dir, str(tmp_path))
     (tmp_path / "movies.csv").write_text('movieId,title,genres\n1,"One, ""Two""",War|Drama\n2,Three,War\n')

@@ -4,10 +4,12 @@ import gzip
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.session import configured
 from millrace.sources import workspace
 from millrace.sources.csv_files import ReportFile, read_csv, save_rows
 from millrace.sources.delivered_files import delivered_lines
@@ -16,7 +18,7 @@ from millrace.sources.socket_lines import socket_lines
 from millrace.sources.tables import CSV_LINES, RATINGS, TWEETS
 from millrace.streaming.outputs import appended
 from millrace.streaming.runner import final_result
-from tests.building import configured, frame, saved_csv
+from tests.building import frame, saved_csv
 from tests.comparing import assert_same_rows, rows
 
 TOTALS = StructType().add("key", "string").add("n", "long")
@@ -36,6 +38,14 @@ def test_csv_is_text_unless_types_are_inferred(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), infer_types=True).dtypes == [("Trip Miles", "double"), ("id", "int")]
 
 
+def test_csv_files_with_their_columns_in_another_order_are_refused(spark, tmp_path):
+    (tmp_path / "ratings.csv").mkdir()
+    (tmp_path / "ratings.csv/a.csv").write_text("userId,movieId,rating,timestamp\n1,2,3,4\n")
+    (tmp_path / "ratings.csv/b.csv").write_text("movieId,userId,rating,timestamp\n2,1,3,4\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        RATINGS.read(spark, str(tmp_path)).select("user_id").collect()
+
+
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="tweets.parquet nor tweets.csv"):
         TWEETS.read(spark, str(tmp_path))
@@ -93,6 +103,16 @@ def test_materialized_rows_depend_only_on_files_in_the_shared_folder(spark):
     assert {spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles()} == {True}
 
 
+def test_only_work_tables_can_be_released(spark, tmp_path):
+    work, saved = workspace.materialize(spark.range(1)), workspace.save_table(spark.range(1), str(tmp_path / "saved"))
+    folder = Path(work.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.exists()
+    workspace.release(work)
+    with pytest.raises(KeyError):
+        workspace.release(saved)
+    assert not folder.exists() and saved.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -137,7 +157,8 @@ def test_a_table_removes_only_folders_that_it_wrote_itself(spark, tmp_path):
     assert from_earlier_run.exists() and len(list(tmp_path.iterdir())) == 3
 
 
-def test_an_older_version_is_refused_rather_than_ignored(spark, tmp_path):
-    keyed_table(spark, tmp_path).upsert(frame(spark, TOTALS, [("a", 1)]), 5)
+@pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.replace])
+def test_an_older_version_is_refused_rather_than_ignored(spark, tmp_path, write):
+    write(keyed_table(spark, tmp_path), frame(spark, TOTALS, [("a", 1)]), 5)
     with pytest.raises(ValueError, match="checkpoint"):
-        keyed_table(spark, tmp_path).upsert(frame(spark, TOTALS, [("a", 2)]), 0)
+        write(keyed_table(spark, tmp_path), frame(spark, TOTALS, [("a", 2)]), 0)

@@ -1,11 +1,15 @@
 """Streams over several deliveries: lateness, restarts, repeated batches and live runs. All lines are made up."""
 
+import os
+import time
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.plans.logs import job, streams
 from millrace.plans.logs import queries as logs
@@ -16,10 +20,11 @@ from millrace.plans.taxi import queries as taxi
 from millrace.plans.taxi import sql as taxi_sql
 from millrace.plans.tweets import queries as tweets
 from millrace.plans.tweets import sql as tweet_sql
+from millrace.session import configured
 from millrace.sources.tables import LOG_LINES, MOVIES, RATINGS, TAXI_TRIPS, TWEETS
 from millrace.streaming.outputs import appended
 from millrace.streaming.runner import final_result, run_live
-from tests.building import at, configured, deliver, deliver_lines, log_line, stored_rows
+from tests.building import at, deliver, deliver_lines, log_line, stored_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
 
 HOST = "10.0.0.1"
@@ -60,6 +65,7 @@ def windows(counts: dict[int, int]) -> list[tuple]:
     [
         pytest.param(logs.stream_log_timestamps, LOG_LINES, log_sql.STAMPED_LINES, id="stamped lines"),
         pytest.param(logs.stream_host_bytes, LOG_LINES, log_sql.HOST_BYTES, id="host bytes"),
+        pytest.param(logs.stream_host_sessions, LOG_LINES, log_sql.HOST_SESSIONS, id="sessions"),
         pytest.param(logs.stream_unfinished_blocks, LOG_LINES, log_sql.UNFINISHED_BLOCKS, id="unfinished blocks"),
         pytest.param(ratings.stream_genre_ratings, RATINGS, rating_sql.GENRE_TOTALS, id="genres"),
         pytest.param(taxi.stream_area_pair_totals, TAXI_TRIPS, taxi_sql.DISTINCT_TRIP_TOTALS, id="area pairs"),
@@ -77,6 +83,21 @@ def test_a_restart_and_a_repeated_batch_change_nothing(spark, tiny_dir, tmp_path
     assert_matches_sql(result, statement, data_dir)
 
 
+def test_a_file_counts_however_old_it_is(spark, tmp_path, after):
+    after(logs.stream_host_bytes, sealed(0))
+    deliver_lines(tmp_path / "in", sealed(1))
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(max(tmp_path.glob("in/*/*.parquet")), (a_month_ago, a_month_ago))
+    assert after(logs.stream_host_bytes) == [(HOST, 20)]
+
+
+def test_rows_lost_to_a_line_from_the_future_are_reported(after, caplog):
+    after(logs.stream_datanode_windows, log_line(70 * 365 * 86_400))
+    assert "late rows" not in caplog.text
+    after(logs.stream_datanode_windows, log_line(0))
+    assert "datanode_windows dropped 2 late rows" in caplog.text
+
+
 def test_a_late_line_counts_only_in_windows_that_are_still_open(spark, tmp_path, after):
     after(logs.stream_datanode_windows, log_line(40), log_line(65), log_line(900, component="store.NameKeeper"))
     found = after(logs.stream_datanode_windows, log_line(10), log_line(41), log_line(61))
@@ -102,6 +123,12 @@ def test_sketches_carry_over_a_restart(after):
     assert after(logs.stream_approx_active_blocks, sealed(2), sealed(3, block=3), log_line(4)) == [(at(0), 5, 3, 1)]
 
 
+def test_a_line_hours_late_still_counts_among_the_active_blocks(after):
+    after(logs.stream_approx_active_blocks, sealed(0), sealed(10_800))
+    found = after(logs.stream_approx_active_blocks, sealed(1, block=2))
+    assert sorted(found) == [(at(0), 2, 2, 1), (at(10_800), 1, 1, 1)]
+
+
 def test_the_ranking_is_stored_and_read_largest_first(tmp_path, after):
     after(logs.stream_host_bytes, sealed(0, host="1.1", size=5), sealed(0, host="2.2", size=7), opening(0, host="0.0"))
     expected = [("1.1", 10), ("2.2", 7), ("0.0", None)]
@@ -119,11 +146,10 @@ def test_resent_lines_pass_once_and_old_ones_are_forgotten(spark, tmp_path, afte
     assert_same_rows(found, [(first, at(0)), (other, at(0)), (much_later, at(7200))])
 
 
-def test_a_late_line_joins_two_sessions_and_finished_ones_leave_the_state(spark, tmp_path, after):
-    assert len(after(logs.stream_host_sessions, sealed(0), sealed(120), sealed(181))) == 3
-    found = after(logs.stream_host_sessions, sealed(60), sealed(9000))
-    assert_same_rows(found, [(HOST, at(0), at(120), 3), (HOST, at(181), at(181), 1), (HOST, at(9000), at(9000), 1)])
-    assert state_rows(spark, tmp_path) == 1
+def test_a_line_hours_late_still_joins_two_sessions(after):
+    assert len(after(logs.stream_host_sessions, sealed(0), sealed(120), sealed(181), sealed(11_000))) == 4
+    found = after(logs.stream_host_sessions, sealed(60))
+    assert_same_rows(found, [(HOST, at(0), at(120), 3), (HOST, at(181), at(181), 1), (HOST, at(11_000), at(11_000), 1)])
 
 
 def test_transfers_match_in_either_order_and_are_then_forgotten(spark, tmp_path, after):
@@ -136,6 +162,12 @@ def test_transfers_match_in_either_order_and_are_then_forgotten(spark, tmp_path,
     assert [state_rows(spark, tmp_path, joinSide=side) for side in ("left", "right")] == [1, 1]
 
 
+def test_transfers_can_be_given_more_time_to_arrive(after):
+    patient = partial(logs.stream_block_write_times, lateness="4 hours")
+    after(patient, opening(0), opening(10_800, block=2), sealed(10_800, block=3))
+    assert after(patient, sealed(5)) == [("blk_1", HOST, at(0), at(5), 5)]
+
+
 def test_a_block_leaves_the_list_when_it_finishes_and_can_return(after):
     assert after(logs.stream_unfinished_blocks, opening(0), opening(0)) == [("blk_1", 1, 0)]
     assert after(logs.stream_unfinished_blocks, sealed(1), opening(0)) == []
@@ -180,6 +212,29 @@ def test_a_feed_that_cannot_be_replayed_is_counted_across_connections(spark, tmp
     assert_same_rows(rows(state), monitor_state(2))
 
 
+def test_files_that_have_been_read_can_move_to_an_archive(spark, tmp_path):
+    for seconds in range(4):
+        data_dir = deliver_lines(tmp_path / "in", log_line(seconds))
+    lines = LOG_LINES.stream(spark, data_dir, files_per_batch=1, archive_dir=str(tmp_path / "archive"))
+    assert final_result(appended(lines, str(tmp_path / "out"))).count() == 4
+    waiting, archived = (list(tmp_path.glob(f"{folder}/**/0*.parquet")) for folder in ("in", "archive"))
+    assert len(waiting) <= 2 and len(waiting) + len(archived) == 4
+
+
+def test_a_watched_ranking_prints_its_rows_every_fifteen_seconds(spark, tmp_path, monkeypatch):
+    triggers, trigger = [], DataStreamWriter.trigger
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda own, **when: triggers.append(when) or trigger(own, **when))
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    terminal, printed = console.out(), spark._jvm.java.io.ByteArrayOutputStream()
+    console.setOutDirect(spark._jvm.java.io.PrintStream(printed))
+    try:
+        job.watch(LOG_LINES.stream(spark, deliver_lines(tmp_path, sealed(0), sealed(1))), "host-bytes", run_seconds=1)
+    finally:
+        console.setOutDirect(terminal)
+    assert f"|{HOST}|20 " in printed.toString()
+    assert triggers == [{"processingTime": "15 seconds"}]
+
+
 def test_one_failing_stream_stops_the_others(spark, tmp_path):
     lines = LOG_LINES.stream(spark, deliver_lines(tmp_path / "in", "made-up failure"))
     failing = lines.where(F.isnull(F.raise_error(F.col("line"))))

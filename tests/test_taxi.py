@@ -2,10 +2,12 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from math import nan
 
 import pytest
 
 from millrace.plans.taxi import demand, queries, sql
+from millrace.plans.taxi.fare_job import fare_analysis_job
 from millrace.plans.taxi.job import taxi_analysis_job
 from millrace.sources.tables import TAXI_TRIPS
 from tests.building import deliver, frame, saved_csv, trip
@@ -13,6 +15,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_rows
 
 STATEMENTS = {
     taxi_analysis_job: sql.TAXI_ANALYSIS,
+    fare_analysis_job: sql.FARE_ANALYSIS,
     queries.area_vertices: sql.VERTICES,
     queries.trip_edges: sql.EDGES,
     queries.enriched_area_pairs: sql.ENRICHED_PAIRS,
@@ -30,6 +33,9 @@ STATEMENTS = {
     queries.area_rank_comparison: sql.RANK_COMPARISON,
     queries.area_components: sql.COMPONENTS,
     queries.area_communities: sql.COMMUNITIES,
+    queries.area_round_trip_zones: sql.ROUND_TRIP_ZONES,
+    queries.area_triangles: sql.CLUSTERING,
+    queries.trip_area_recovery: sql.RECOVERED_AREAS,
     queries.trips_under_way: sql.TRIPS_UNDER_WAY,
     queries.fare_metrics_export: sql.FARE_METRICS,
     queries.fare_summary: sql.FARE_SUMMARY,
@@ -76,10 +82,58 @@ def test_trips_stay_under_way_over_midnight(spark):
     long, short = (trip(n, 1, 2, seconds=n, start="01/01/2024 11:45:00 PM") for n in (1800, 899))
     assert sorted(rows(demand.under_way(frame(spark, TAXI_TRIPS.schema, [long, long, short])))) == [
         ("2024-01-01 23:45:00", 2, 1, 1),
+        ("2024-01-02 00:00:00", 0, 0, 1),
         ("2024-01-02 00:15:00", 0, 1, 0),
     ]
 
 
+def test_the_balance_counts_a_same_area_trip_both_ways(spark, tmp_path):
+    trips = [trip(1, 1, 2, 5.0)] * 2 + [trip(2, 1, 1, nan), trip(3, 2, 1, None), trip(4, 3, None)]
+    found = sorted(rows(queries.area_flow_balance(spark, deliver(tmp_path, TAXI_TRIPS, trips))))
+    assert found == [(1, 3, 2, -1, 2, 2, 10.0), (2, 1, 2, 1, 1, 1, None), (3, 0, 0, 0, 0, 0, None)]
+
+
+def test_an_area_with_few_but_costly_trips_gains_a_place(spark, tmp_path):
+    trips = [*(trip(n, 1, 2, 1.0) for n in range(3)), trip(3, 1, 3, 9.0)]
+    # Area 1 keeps 0.15 and passes on 0.85 of that, split three to one; the ranks are then scaled to sum to 3.
+    start, minor, major = (3 * (1 + 0.85 * share) / 3.85 for share in (0, 0.25, 0.75))
+    expected = [(1, start, 3, start, 3, 0), (2, major, 1, minor, 2, -1), (3, minor, 2, major, 1, 1)]
+    assert_same_rows(rows(queries.area_rank_comparison(spark, deliver(tmp_path, TAXI_TRIPS, trips))), expected)
+
+
+def test_zones_and_triangles_of_a_ring_with_a_dead_end(spark, tmp_path):
+    ends = [(1, 2), (2, 3), (3, 1), (2, 1), (3, 4), (3, 4), (4, 4), (None, 5)]
+    data_dir = deliver(tmp_path, TAXI_TRIPS, [trip(n, *pair) for n, pair in enumerate(ends)])
+    zones = sorted(rows(queries.area_round_trip_zones(spark, data_dir)))
+    assert zones == [(1, 1, 3, 0, 2), (2, 1, 3, 0, 2), (3, 1, 3, 0, 2), (4, 4, 1, 2, 0), (5, 5, 1, 0, 0)]
+    triangles = sorted(rows(queries.area_triangles(spark, data_dir)))
+    assert triangles == [(1, 2, 1, 1), (2, 2, 1, 1), (3, 3, 1, 1 / 3), (4, 1, 0, None), (5, 0, 0, None)]
+
+
+def test_an_end_without_an_area_gets_the_nearest_and_of_two_the_lower(spark, tmp_path):
+    def placed(trip_id, src, dst, *positions):
+        return (*trip(trip_id, src, dst)[:-4], *positions)
+
+    known, between = placed(1, 8, 7, 0.0, 0.0, 6.0, 8.0), placed(2, None, None, 3.0, 4.0, -0.0, 0.0)
+    data_dir = deliver(tmp_path, TAXI_TRIPS, [known, between, between, placed(3, None, None, 91.0, 0.0, nan, 0.0)])
+    assert sorted(rows(queries.trip_area_recovery(spark, data_dir))) == [(2, "dropoff", 8, 0), (2, "pickup", 7, 5)]
+
+
+@pytest.mark.parametrize("query", [queries.avg_fare_by_miles, queries.avg_fare_by_seconds, queries.avg_fare_by_hour])
+def test_mean_fares_come_in_ascending_order(spark, sample_dir, query):
+    values = [row[0] for row in rows(query(spark, sample_dir))]
+    assert len(values) >= 24 and values == sorted(values)
+
+
+def test_the_fare_job_saves_its_means_in_order_and_gives_the_same_from_its_saved_metrics(spark, tmp_path):
+    trips = [trip(1, 1, 2, 30.0, 10.0), trip(2, 1, 2, 4.0, -0.0), trip(3, 1, 2, 2.0, 0.0), trip(4, 1, 2, None)]
+    data_dir = deliver(tmp_path, TAXI_TRIPS, trips)
+    reports = rows(fare_analysis_job(spark, data_dir, data_dir))
+    assert {("mean", "fare", None, 3, 12), ("fare_by_bin", "trip_minutes", 0, 3, 12)} <= set(reports)
+    assert_same_rows(rows(fare_analysis_job(spark, None, data_dir, metrics_csv=f"{data_dir}/fare_metrics")), reports)
+    assert saved_csv(tmp_path / "avg_fare_by_trip_miles")[1:] == [["0.0", "3.0"], ["10.0", "30.0"]]
+
+
 def test_saved_metrics_keep_every_digit_and_feed_the_bin_report(spark, tmp_path):
     measures = [(0.1 + 0.2, 9.999999999999998, 899), (1.7976931348623157e308, 5e-324, -1)]
     data_dir = deliver(tmp_path, TAXI_TRIPS, [trip(n, None, None, *values) for n, values in enumerate(measures)])
@@ -107,3 +161,4 @@ def test_the_job_reads_csv_with_spaces_in_names_and_a_rerun_replaces_its_files(s
     assert [row[0] for row in saved_csv(tmp_path / "top_areas_by_trips")] == ["id", "2", "3", "1"]
     assert [row[0] for row in saved_csv(tmp_path / "top_areas_by_fares")] == ["id", "3", "2", "1"]
     assert [row[0] for row in saved_csv(tmp_path / "fare_metrics")] == ["fare", "1.0", "1.0", "10.0"]
+    assert saved_csv(tmp_path / "fare_summary")[1][:3] == ["fare", "3", "4.0"]

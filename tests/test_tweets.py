@@ -1,5 +1,7 @@
 """The tweet reports against their SQL, and on a few posts whose results are worked out by hand."""
 
+from datetime import date, datetime
+
 import pytest
 
 from millrace.plans.tweets import queries, reports, sql
@@ -73,6 +75,32 @@ def test_hotspots_join_diagonally_but_not_around_the_globe(spark):
     assert_same_rows(rows(reports.hotspot_regions(posts(spark, tweets))), [(0.0, 0.1, 2, 6), *alone])
 
 
+@pytest.fixture
+def two_cells(tmp_path) -> str:
+    """A cell with six posts in one evening hour, and one with a post in each of four hours around noon."""
+    evening = [("1", "1", "20240226201500", "-6")] * 6
+    noon = [("2", "2", f"20240226{hour}0000", zone) for hour, zone in ((10, "1"), (11, "1"), (12, "0"), (13, "0"))]
+    return deliver(tmp_path, TWEETS, [*evening, *noon, ("x", "1", MONDAY_NOON, "0")])
+
+
+def test_a_burst_is_measured_against_all_hours_with_posts(spark, two_cells):
+    assert rows(queries.tweet_cell_bursts(spark, two_cells)) == [(1, 1, datetime(2024, 2, 27, 2), 6, 6 / 5)]
+
+
+def test_top_cells_go_by_the_utc_day(spark, two_cells):
+    found = sorted(rows(queries.tweet_daily_top_cells(spark, two_cells)))
+    assert found == [(date(2024, 2, 26), 1, 2, 2, 4, 100), (date(2024, 2, 27), 1, 1, 1, 6, 100)]
+
+
+def test_periods_go_by_the_local_clock_and_the_earlier_wins_a_tie(spark, two_cells):
+    found = sorted(rows(queries.tweet_cell_local_periods(spark, two_cells)))
+    assert found == [(1, 1, 0, 0, 6, 0, "Evening"), (2, 2, 2, 2, 0, 0, "Morning")]
+
+
+def test_the_lower_of_two_equally_common_time_zones_is_the_usual_one(spark, two_cells):
+    assert rows(queries.tweet_timezone_conflicts(spark, two_cells)) == [(2, 2, 0, 4, 2)]
+
+
 def test_the_job_reads_csv_and_a_rerun_replaces_its_files(spark, tiny_dir, tmp_path):
     tweet_analysis_job(spark, tiny_dir, str(tmp_path))
     (tmp_path / "tweets.csv").write_text(
