@@ -5,6 +5,7 @@ divided by its quality weight, and documents are taken by rising key until their
 
 Only the key at which that happens is needed. A histogram of the keys shows the narrow range that holds it, and just
 that range is sorted. So no source is sorted by one task, the texts are not shuffled, and all of it is SQL.
+The targets are worked out by a single task, from one row per source.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -53,7 +53,7 @@ class UrlModel:
     suffixes: Lookup
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_rows: int = 50_000, boosting: Boosting = Boosting()) -> "UrlModel":
+    def fit(cls, labelled: DataFrame, max_rows: int = 20_000, boosting: Boosting = Boosting()) -> "UrlModel":
         """Learn from rows of ``url`` and ``blocked``; those with a null label are ignored, and repeats count once.
 
         The suffix statistics cover all of them, and the trees a sample of at most ``max_rows``.
