@@ -2,11 +2,13 @@
 
 Sets are dealt into tiles. A task receives the baskets of its tile's members, that is the sets each of them
 is in, counts one set's overlaps at a time, and passes on only the partners that can be among the best.
-A large set is split over several tiles. Members of very many sets are kept out of the baskets and
-added afterwards, wherever bounds show that they can change a list.
+Baskets are the bulk of the shuffle, so a set travels in them as a four-byte code from which its size and its
+tile follow. A large set is split over several tiles. Members of very many sets are kept out of the baskets
+and added afterwards, wherever bounds show that they can change a list.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import Lookup, lookup
+from millrace.operators.ordered import sum_before
 from millrace.operators.ranking import top_per_group
 from millrace.operators.tasks import in_parts, runs_in_tasks
 from millrace.session import shuffle_tasks
@@ -36,8 +39,8 @@ def most_similar_sets(
     only decide how the work is divided.
     """
     entries = materialize(memberships.toDF("item", "member").distinct())
-    sizes = Lookup.of(entries.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
-    entries = materialize(sizes.join_to(entries, ["item"]))
+    sets = _coded(entries.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
+    entries = sets.join_to(entries, ["item"])
 
     length = F.col("count")
     in_baskets = F.when(length <= max_basket, length)
@@ -47,7 +50,8 @@ def most_similar_sets(
         entries=F.nvl(F.sum(in_baskets), F.lit(1)),
         tiles=_tiles_needed(in_baskets, shuffle_tasks(entries.sparkSession), max_entries / 2),
     )
-    division = measured["tiles"], measured["entries"], max_entries
+    tiling = _Tiling.of(sets.table, measured["tiles"], measured["entries"])
+    division = sets, tiling, max_entries
     if measured["busy"]:
         slices = F.ceil(length / max_basket).alias("slices")
         busy = Lookup.of(members.where(length > max_basket).select("member", slices))
@@ -58,6 +62,40 @@ def most_similar_sets(
     return _best(overlaps, k).select("item", "place", "partner", "common", "similarity")
 
 
+def _coded(sizes: DataFrame) -> Lookup:
+    """Each ``item`` and its ``size`` with a ``code``, which numbers the sets from the smallest to the largest."""
+    chunk = F.struct("size", F.pmod(F.xxhash64("item"), F.lit(shuffle_tasks(sizes.sparkSession))))
+    numbered = sum_before(sizes, ["item"], chunk, F.lit(1), "code")
+    return Lookup.of(numbered.select("item", "size", F.col("code").cast("int")))
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """How codes are dealt to ``tiles``. A set with more members than a tile's ``share`` is split into such parts."""
+
+    tiles: int
+    share: float
+    sizes: np.ndarray
+    last_codes: np.ndarray
+
+    @classmethod
+    def of(cls, sets: DataFrame, tiles: int, entries: int) -> "_Tiling":
+        """Sets with n entries in all have under sqrt(2n) different sizes, so those can be collected."""
+        steps = np.array(sorted(sets.groupBy("size").agg(F.max("code")).collect()), np.int64).reshape(-1, 2)
+        return cls(tiles, entries / tiles, *steps.T)
+
+    def size(self, codes: np.ndarray) -> np.ndarray:
+        return self.sizes[self.last_codes.searchsorted(codes)]
+
+    def home(self) -> Column:
+        """The tile of an entry with the columns ``code``, ``size`` and its member's ``salt``."""
+        return (F.col("code") + F.col("salt") % F.ceil(F.col("size") / self.share)) % self.tiles
+
+    def homes(self, codes: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """``home`` for arrays."""
+        return (codes + salts % np.ceil(self.size(codes) / self.share).astype(np.int64)) % self.tiles
+
+
 def _tiles_needed(length: Column, at_least: int, tile_entries: float) -> Column:
     """The aggregate for the number of tiles. A basket is sent to at most as many tiles as it has sets."""
     everything_fits = F.sum(length) <= tile_entries
@@ -83,53 +121,46 @@ def _summed(overlaps: DataFrame) -> DataFrame:
     return overlaps.groupBy(_PAIR).agg(F.sum("common").alias("common"))
 
 
-def _basket_overlaps(entries: DataFrame, k: int, tiles: int, entry_count: int, max_entries: int) -> DataFrame:
-    """A set with more members than a tile's share of ``entry_count`` is split into parts of that size."""
-    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / (entry_count / tiles)))
-    tile = F.pmod(F.xxhash64("item", part), F.lit(tiles)).cast("int").alias("home")
-    id_type = entries.schema["item"].dataType.simpleString()
-
+def _basket_overlaps(entries: DataFrame, k: int, sets: Lookup, tiling: _Tiling, max_entries: int) -> DataFrame:
     def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in in_parts(batches, max_entries, size=lambda batch: len(batch["item"].flatten())):
-            yield from _contenders_in_tile(pa.Table.from_batches(held), k).to_batches()
-
-    return _summed(
-        entries.groupBy("member")
-        .agg(F.collect_list(F.struct("item", "size", tile)).alias("basket"))
-        .where("size(basket) > 1")
-        .select(F.explode(F.array_distinct("basket.home")).alias("tile"), "basket.item", "basket.size", "basket.home")
+        for held in in_parts(batches, max_entries, size=lambda batch: len(batch["codes"].flatten())):
+            yield from _contenders_in_tile(pa.Table.from_batches(held), k, tiling).to_batches()
+
+    coded = (
+        entries.withColumn("salt", F.pmod(F.hash("member"), F.lit(2**31 - 1)))
+        .groupBy("member", "salt")
+        .agg(F.collect_list("code").alias("codes"), F.collect_set(tiling.home()).alias("tiles"))
+        .where("size(codes) > 1")
+        .select(F.explode("tiles").alias("tile"), "salt", "codes")
         .groupBy("tile")
-        .applyInArrow(contenders, f"item {id_type}, partner {id_type}, size long, partner_size long, common long")
+        .applyInArrow(contenders, "code int, partner_code int, common long")
     )
+    overlaps = materialize(coded.groupBy("code", "partner_code").agg(F.sum("common").alias("common")))
+    partners = sets.named("partner", "partner_size", "partner_code")
+    return partners.join_to(sets.join_to(overlaps, ["code"]), ["partner_code"]).select(*_PAIR, "common")
 
 
 @runs_in_tasks
-def _contenders_in_tile(baskets: pa.Table, k: int) -> pa.Table:
-    """The overlaps that ``baskets`` show for the sets of their tile.
+def _contenders_in_tile(tile: pa.Table, k: int, tiling: _Tiling) -> pa.Table:
+    """The overlaps that some baskets of a ``tile`` show for its sets.
 
     A partner is left out if it would miss the best ``k`` even with all of the set's members that aren't here.
     """
-    items, sizes, homes = (baskets[name].combine_chunks() for name in ("item", "size", "home"))
-    encoded = items.flatten().dictionary_encode()
-    codes, coded_baskets = encoded.indices.to_numpy(), pa.ListArray.from_arrays(items.offsets, encoded.indices)
-    size = np.zeros(len(encoded.dictionary), np.int64)
-    size[codes] = sizes.flatten().to_numpy()
-
-    own = np.flatnonzero(homes.flatten().to_numpy() == baskets["tile"][0].as_py())
+    baskets = tile["codes"].combine_chunks()
+    codes, rows = baskets.flatten().to_numpy(), baskets.value_parent_indices().to_numpy()
+    own = np.flatnonzero(tiling.homes(codes, tile["salt"].to_numpy()[rows]) == tile["tile"][0].as_py())
     own = own[codes[own].argsort()]
-    own_items, starts = np.unique(codes[own], return_index=True)
+    own_codes, starts = np.unique(codes[own], return_index=True)
     found = []
-    for item, members in zip(own_items, np.split(items.value_parent_indices().to_numpy()[own], starts[1:])):
-        met = coded_baskets.take(members).flatten().to_numpy()
-        partners, common = np.unique(met[met != item], return_counts=True)
-        at_least = _jaccard(common, size[item], size[partners])
-        at_most = _jaccard(np.minimum(common + size[item] - len(members), size[partners]), size[item], size[partners])
+    for code, size, members in zip(own_codes, tiling.size(own_codes), np.split(rows[own], starts[1:])):
+        met = baskets.take(members).flatten().to_numpy()
+        partners, common = np.unique(met[met != code], return_counts=True)
+        partner_sizes = tiling.size(partners)
+        at_least = _jaccard(common, size, partner_sizes)
+        at_most = _jaccard(np.minimum(common + size - len(members), partner_sizes), size, partner_sizes)
         kept = at_most >= (np.partition(at_least, -k)[-k] if len(partners) > k else 0)
-        found.append((np.full(kept.sum(), item), partners[kept], common[kept]))
-
-    item, partner, common = map(np.concatenate, zip(*found))
-    ids = {"item": encoded.dictionary.take(item), "partner": encoded.dictionary.take(partner)}
-    return pa.table({**ids, "size": size[item], "partner_size": size[partner], "common": common})
+        found.append((np.full(kept.sum(), code), partners[kept], common[kept]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["code", "partner_code", "common"])
 
 
 def _with_busy_members(overlaps: DataFrame, busy: DataFrame, k: int) -> DataFrame:
