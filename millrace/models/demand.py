@@ -17,7 +17,7 @@ _WEEK = range(7)
 def forecast_pickups(history: DataFrame, first_day: date, days: int) -> DataFrame:
     """The ``forecast`` for each ``area`` of a stored ``history`` on each ``trip_date`` of ``days`` from ``first_day``.
 
-    ``history`` has the ``pickups`` per ``area`` and ``trip_date``. Only the city's total per day reaches the driver.
+    ``history`` has the ``pickups`` per ``area`` and ``trip_date``. Only the city's total per day is collected.
     """
     city = dict(history.groupBy("trip_date").agg(F.sum("pickups")).collect())
     expected = _expected_by_weekday(city)

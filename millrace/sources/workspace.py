@@ -27,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+    folder = tempfile.mkdtemp(prefix="millrace-")
+    files.remove_on_exit(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
