@@ -176,10 +176,11 @@ def _with_busy_members(overlaps: DataFrame, busy: DataFrame, k: int) -> DataFram
     within_reach = bounds.join_to(busy, ["item"]).where("bar IS NULL OR slack / size >= bar")
     candidates = materialize(_summed(contenders.select(*_PAIR, "common").union(_strangers(within_reach, busy, k))))
 
-    shared = candidates.join(busy.select("item", "member"), "item").join(
-        busy.selectExpr("item AS partner", "member"), ["partner", "member"], "left_semi"
-    )
-    return _summed(candidates.union(shared.select(*_PAIR, F.lit(1))))
+    lists = Lookup.of(busy.groupBy("item").agg(F.collect_list("member")))
+    for side in ("item", "partner"):
+        candidates = lists.named(side, f"busy_in_{side}").join_to(candidates, [side], "left")
+    shared = F.nvl(F.array_size(F.array_intersect("busy_in_item", "busy_in_partner")), F.lit(0))
+    return candidates.select(*_PAIR, (F.col("common") + shared).alias("common"))
 
 
 def _strangers(entries: DataFrame, busy: DataFrame, k: int) -> DataFrame:
