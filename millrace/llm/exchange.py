@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
+from millrace.session import shuffle_tasks
 
 # The Spark schema of what ``Exchange.pack`` returns.
-PARCELS = "bucket bigint, records bigint, parcel binary"
+PARCELS = "bucket int, records bigint, parcel binary"
 
 # The most parcels that one batch of records is cut into.
 FAN_OUT = 1024
@@ -43,7 +44,12 @@ class Exchange:
         widths = self._widths()
         for wide, narrow in zip(widths, widths[1:]):
             parcels = self._relay(parcels, wide, narrow)
-        return parcels.groupBy("bucket")
+        return self.in_buckets(parcels)
+
+    @staticmethod
+    def in_buckets(rows: DataFrame) -> GroupedData:
+        """``rows`` grouped by ``bucket``. The buckets are dealt to the tasks in turn, which is fairer than by hash."""
+        return rows.repartitionById(shuffle_tasks(rows.sparkSession), "bucket").groupBy("bucket")
 
     def reduce(self, parcels: DataFrame, function: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each bucket's records."""
@@ -74,7 +80,7 @@ class Exchange:
     def _pack(self, records: np.ndarray, width: int) -> pa.Table:
         if self.combine:
             records = self.combine(records)
-        targets = (self.route(records) % self.buckets // width).astype(np.int64)
+        targets = (self.route(records) % self.buckets // width).astype(np.int32)
         order = (targets % FAN_OUT).astype(np.uint16).argsort(kind="stable")
         targets, rows = targets[order], records.take(order).view(np.uint8).reshape(-1, self.record.itemsize)
         starts, counts = arrays.runs(targets)

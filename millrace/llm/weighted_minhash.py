@@ -75,7 +75,7 @@ def signed_vectors(texts: DataFrame, count: int, blocks: int, similarity: Simila
     """
     by_name = Exchange(_COUNT, lambda counts: counts["name"], blocks)
     by_block = Exchange(_COUNT, lambda counts: counts["block"], blocks)
-    block = F.pmod(F.xxhash64("stretch"), F.lit(blocks)).alias("block")
+    block = F.pmod(F.xxhash64("stretch"), F.lit(blocks)).cast("int").alias("block")
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +89,8 @@ def signed_vectors(texts: DataFrame, count: int, blocks: int, similarity: Simila
 
     reported = texts.select(block, "text").mapInArrow(report, PARCELS)
     answers = by_name.reduce(reported, lambda counts: by_block.pack(_shared_counts(counts)), PARCELS)
-    with_answers = texts.select(block, "node", "text").groupBy("block").cogroup(by_block.gather(answers))
+    in_blocks = by_block.in_buckets(texts.select(block.alias("bucket"), "node", "text"))
+    with_answers = in_blocks.cogroup(by_block.gather(answers))
     return with_answers.applyInArrow(sign, "node long, weight double, reach double, entries binary, bands array<long>")
 
 
