@@ -36,7 +36,7 @@ _LINKS_PER_BATCH = 100_000
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """Add each document's ``class_id``, the smallest ``doc_id`` that a chain of similar texts links it to, and ``kept``.
+    """Add ``class_id``, the smallest ``doc_id`` that a chain of similar texts links a document to, and ``kept``.
 
     A shingle is a run of words between ASCII whitespace, with A-Z lower-cased. Its weight in a text is its number of
     occurrences times ``1 + ln((1 + N) / (1 + n))``, where ``n`` of the corpus's ``N`` distinct texts have it.
@@ -59,7 +59,7 @@ def find_near_duplicates(
     with freeing_shuffles(docs.sparkSession):
         texts, measured = materialize_and_measure(distinct, count=F.count("*"), size=F.sum(F.octet_length("text")))
         blocks = (measured["size"] or 0) // block_bytes + 1
-        vectors = materialize(signed_vectors(texts, measured["count"], blocks, similarity))
+        vectors = signed_vectors(texts, measured["count"], blocks, similarity)
         classes = materialize(_classes(texts, _linked_nodes(vectors, similarity, block_bytes)))
         release(texts, vectors)
         rows = salted_join(rows, classes, ["digest"], salt="id", how="left")

@@ -8,10 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.llm import arrays
 from millrace.llm.exchange import PARCELS, Exchange
 from millrace.llm.words import PIECE_BYTES, Words, pieces
+from millrace.sources.workspace import materialize, release
 
 # One shingle of a text's vector.
 ENTRY = np.dtype([("name", "u8"), ("weight", "f4")])
@@ -67,7 +69,7 @@ def stretch(node: Column, text: Column, block_bytes: int) -> Column:
 
 
 def signed_vectors(texts: DataFrame, count: int, blocks: int, similarity: Similarity) -> DataFrame:
-    """Weigh the shingles of ``count`` distinct ``texts`` (``node``, ``stretch``, ``text``), and sign the vectors.
+    """A work table with the signed vectors of ``count`` distinct ``texts`` (``node``, ``stretch``, ``text``).
 
     Each block of texts reports a shingle once, and hears back only about those that several texts have. The others
     add to a text's ``weight`` but can't be shared, so ``entries`` leaves them out, and ``reach`` is the greatest
@@ -88,10 +90,12 @@ def signed_vectors(texts: DataFrame, count: int, blocks: int, similarity: Simila
         return pa.Table.from_pylist(vectors, _VECTORS)
 
     reported = texts.select(block, "text").mapInArrow(report, PARCELS)
-    answers = by_name.reduce(reported, lambda counts: by_block.pack(_shared_counts(counts)), PARCELS)
+    # With the few answers stored, the many reports can be freed before the texts are shuffled.
+    answers = materialize(by_name.reduce(reported, lambda counts: by_block.pack(_shared_counts(counts)), PARCELS))
     in_blocks = by_block.in_buckets(texts.select(block.alias("bucket"), "node", "text"))
-    with_answers = in_blocks.cogroup(by_block.gather(answers))
-    return with_answers.applyInArrow(sign, "node long, weight double, reach double, entries binary, bands array<long>")
+    vectors = materialize(in_blocks.cogroup(by_block.gather(answers)).applyInArrow(sign, from_arrow_schema(_VECTORS)))
+    release(answers)
+    return vectors
 
 
 def consistent_samples(names: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
