@@ -32,6 +32,9 @@ from millrace.sources.workspace import materialize, materialize_and_measure, rel
 _TILE = ("hub", "tile_row", "tile_column")
 _LINKS_PER_BATCH = 100_000
 
+# In the first step a tile costs only one more copy of the hub, so tiles are this many times smaller and spread evenly.
+_FINER_FOR_HUBS = 64
+
 
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = PIECE_BYTES
@@ -102,7 +105,7 @@ def _linked_nodes(vectors: DataFrame, similarity: Similarity, tile_bytes: int) -
         return materialize(connected_components(links).selectExpr("id AS node", "component AS label"))
 
     stars = materialize(_stars(vectors))
-    spokes = materialize(_links(_hubs_against_members(stars), vectors, similarity, tile_bytes))
+    spokes = materialize(_links(_hubs_against_members(stars), vectors, similarity, tile_bytes // _FINER_FOR_HUBS + 1))
     labels = labelled(spokes)
     unsettled, measured = materialize_and_measure(_outsiders_against_all(stars, labels), count=F.count_if("asks"))
     if measured["count"]:
