@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from millrace.llm import queries
 from millrace.llm.quality_classifier import Ranker, classify_quality, fit_preferences
 from millrace.llm.sampling import bounded_sample
-from millrace.llm.tables import DOCUMENTS, LABELS
+from millrace.llm.tables import DOCUMENTS, LABELS, PAGES
 from millrace.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, filter_urls
-from tests.building import deliver, frame, samples, stored_rows
+from tests.building import deliver, frame, stored_rows
 from tests.llm.corpus import by_id, column, documents, prose
 
 
@@ -50,11 +50,12 @@ def test_the_trees_judge_unseen_urls_from_a_bounded_sample(spark):
     assert np.mean([(row.verdict == BLOCK) == row.blocked for row in judged]) > 0.95
 
 
-def test_where_no_rule_fits_spam_hosts_are_blocked_and_others_allowed(spark):
-    unruled = queries.url_filter(spark, samples("sf0.1")).where("rule IS NULL").collect()
-    spam = [row.verdict for row in unruled if "casino" in row.host or "pills" in row.host]
-    plain = [row.verdict for row in unruled if "-" not in row.host]
-    assert spam.count(BLOCK) > 0.8 * len(spam) and plain.count(ALLOW) > 0.95 * len(plain)
+def test_where_no_rule_fits_spam_hosts_are_blocked_and_others_allowed(spark, corpus_dir, tmp_path):
+    spam = [(-n, f"http://casino-{prose(n, 1)}.example.org/en/{n}", "") for n in range(10, 50)]
+    data_dir = deliver(tmp_path, PAGES, stored_rows(corpus_dir, PAGES) + spam)
+    unruled = queries.url_filter(spark, data_dir).where("rule IS NULL").collect()
+    assert [row.verdict for row in unruled if row.page_id <= -10] == [BLOCK] * len(spam)
+    assert np.mean([row.verdict == ALLOW for row in unruled if "-" not in row.host]) > 0.95
 
 
 def test_a_sample_is_bounded_and_independent_of_the_partitioning(spark):
