@@ -14,5 +14,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The code that tasks call travels with them, so executors needn't install the library.
+# The code that tasks call travels with them, so executors needn't install the library. A class travels whole, so
+# none that tasks use may refer to the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

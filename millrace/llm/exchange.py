@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.llm import arrays
-from millrace.session import shuffle_tasks
 
 # The Spark schema of what ``Exchange.pack`` returns.
 PARCELS = "bucket int, records bigint, parcel binary"
@@ -49,7 +48,8 @@ class Exchange:
     @staticmethod
     def in_buckets(rows: DataFrame) -> GroupedData:
         """``rows`` grouped by ``bucket``. The buckets are dealt to the tasks in turn, which is fairer than by hash."""
-        return rows.repartitionById(shuffle_tasks(rows.sparkSession), "bucket").groupBy("bucket")
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket")
 
     def reduce(self, parcels: DataFrame, function: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each bucket's records."""

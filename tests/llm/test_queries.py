@@ -1,8 +1,12 @@
 """The exact reports against their SQL, and what all operators promise about odd rows and foreign columns."""
 
+import pickle
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from millrace.llm import queries, sql
@@ -62,6 +66,23 @@ OPERATORS = {
 # Names that the operators use for their own work, and one that needs quoting.
 FOREIGN = ["row", "doc", "variant", "id", "hash", "key", "digest", "spans", "count", "origin", "_slice", "a.b `c`"]
 
+# Broadcast values exist only on executors, so here they stand for their ids.
+LOAD_WITHOUT_LIBRARY = """
+import pickle, sys, pyspark.core.broadcast
+sys.modules["millrace"], pyspark.core.broadcast._from_id = None, int
+for code in pickle.load(sys.stdin.buffer):
+    pickle.loads(code)
+"""
+
+
+@pytest.fixture
+def bare_executors(monkeypatch):
+    """Check that all code which is sent to tasks can be loaded where the library isn't installed."""
+    sent, dumps = [], cloudpickle.dumps
+    monkeypatch.setattr(cloudpickle, "dumps", lambda *arguments: sent.append(dumps(*arguments)) or sent[-1])
+    yield
+    subprocess.run([sys.executable, "-c", LOAD_WITHOUT_LIBRARY], input=pickle.dumps(sent), check=True)
+
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, corpus_dir, query):
@@ -69,7 +90,7 @@ def test_query_matches_its_sql(spark, corpus_dir, query):
 
 
 @pytest.mark.parametrize("operator", OPERATORS)
-def test_every_odd_row_gets_a_result_and_keeps_its_own_columns(spark, no_broadcasts, operator):
+def test_every_odd_row_gets_a_result_and_keeps_its_own_columns(spark, no_broadcasts, bare_executors, operator):
     very_long = prose("long", 30_000).replace("a ", "a\n") + " " + "z" * 20_000
     rows = [(n, text, None if n % 2 else "web") for n, text in enumerate((*ODD_TEXTS, very_long))]
     rows += [(20, prose(1, 30), "web")] * 2 + [(20, prose(2, 30), "web"), (None, prose(3, 30), None), (None,) * 3]
