@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators.graph.property_graph import Graph
 from millrace.operators.joins import Lookup
-from millrace.sources.workspace import materialize, release
+from millrace.sources.workspace import materialize, materialize_and_measure, release
+
+# About the fewest edges that are worth a task in each hop.
+_MIN_EDGES_PER_TASK = 50_000
 
 
 def shortest_paths(edges: DataFrame, target: int | str, max_hops: int) -> DataFrame:
@@ -31,15 +34,16 @@ def _relax(edges: DataFrame, target: int | str, start: Column, extended: Column,
 
     That frontier is broadcast while it is small, so the edges aren't shuffled. The search ends when it is empty.
     """
-    edges = materialize(edges.dropna().where(F.col("src") != target))
+    edges, measured = materialize_and_measure(edges.dropna().where(F.col("src") != target), count=F.count("*"))
+    tasks = measured["count"] // _MIN_EDGES_PER_TASK + 1
     best, was = F.min("best"), F.min(F.when(F.col("known"), F.col("best")))
 
     def offers(reached: DataFrame) -> DataFrame:
         return reached.select(F.col("src").alias("dst"), extended.alias("best"), F.lit(False).alias("known"))
 
     def settled(values: DataFrame) -> Lookup:
-        state = values.groupBy("dst").agg(best.alias("best"), (~best.eqNullSafe(was)).alias("improved"))
-        return Lookup.of(state, only=F.col("improved"))
+        outcome = best.alias("best"), (~best.eqNullSafe(was)).alias("improved")
+        return Lookup.of(values.coalesce(tasks).groupBy("dst").agg(*outcome), only=F.col("improved"))
 
     state = settled(offers(edges.where((F.col("dst") == target) & F.lit(max_hops > 0)).withColumn("best", start)))
     for _ in range(max_hops - 1):
