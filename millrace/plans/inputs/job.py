@@ -21,7 +21,8 @@ def delivery_load_job(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = run_together(spark, *(partial(deliveries.catch_up, spark, data_dir, *place) for place in folders.items()))
     sections = []
     for (feed, folder), table in zip(folders.items(), tables):
+        stored = table.where("accepted") if "accepted" in table.columns else table
         reasons = deliveries.quarantine(spark, folder).groupBy("reason").count()
-        sections.append(section(feed.name, table.groupBy().count(), F.lit("stored"), n="count"))
+        sections.append(section(feed.name, stored.groupBy().count(), F.lit("stored"), n="count"))
         sections.append(section(feed.name, reasons, "reason", n="count"))
     return summary(*sections)
