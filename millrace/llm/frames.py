@@ -49,6 +49,15 @@ def identity(*content: Column) -> list[Column]:
     return [doc.alias("doc"), F.xxhash64(*content, text()).alias("variant")]
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to each document the columns of the row of ``findings`` that has its identity, or nulls.
+
+    Findings grow with the corpus and compress so well that their files say little about their size in memory, so
+    Spark is kept from broadcasting them.
+    """
+    return rows.join(findings.hint("merge"), IDENTITY, "left")
+
+
 def has_repeated_ids(docs: DataFrame) -> bool:
     """Whether any two rows share a ``doc_id``. Only that column is read."""
     return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import ascii_lower, line_hash, lines_of, stripped, without_lines
-from millrace.llm.frames import IDENTITY, boxed, freeing_shuffles, identity, text, unboxed
+from millrace.llm.frames import IDENTITY, boxed, freeing_shuffles, identity, text, unboxed, with_findings
 from millrace.operators.joins import salted_join
 from millrace.sources.workspace import materialize, release
 
@@ -41,7 +41,7 @@ def dedup_lines(docs: DataFrame, max_documents: int = 1, min_length: int = 10, k
         "n_lines": F.size(lines_of(text())).cast("bigint"),
         "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint"),
     }
-    return unboxed(rows.join(dropped, IDENTITY, "left").withColumns(results), *results)
+    return unboxed(with_findings(rows, dropped).withColumns(results), *results)
 
 
 def _hashed_lines(rows: DataFrame, min_length: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import arrays
 from millrace.llm.expressions import SYMBOLS
-from millrace.llm.frames import IDENTITY, Fields, boxed, identity, per_text, unboxed, with_fields
+from millrace.llm.frames import IDENTITY, Fields, boxed, identity, per_text, unboxed, with_fields, with_findings
 from millrace.llm.sampling import bounded_sample
 from millrace.llm.words import Words
 from millrace.sources.workspace import materialize
@@ -110,7 +110,7 @@ def classify_quality(docs: DataFrame, ranker: Ranker, drop_share: float | None =
     shift = math.log(PASS_SCORE / (1 - PASS_SCORE)) - _cut(strengths, ranker, drop_share) + 1e-9
     score = 1 / (1 + F.exp(-(F.col("strength") + shift)))
     results = {"score": score, "predicted": (score >= PASS_SCORE).cast("int")}
-    return unboxed(rows.join(strengths, IDENTITY, "left").withColumns(results), "strength", *results)
+    return unboxed(with_findings(rows, strengths).withColumns(results), "strength", *results)
 
 
 def _cut(strengths: DataFrame, ranker: Ranker, drop_share: float | None) -> float:

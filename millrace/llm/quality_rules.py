@@ -18,6 +18,7 @@ from millrace.llm.frames import (
     text,
     unboxed,
     with_fields,
+    with_findings,
 )
 from millrace.llm.words import Words
 from millrace.operators.joins import lookup, salted_join
@@ -57,7 +58,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
     """
     site = F.col("row")[host]
     rows = boxed(docs).select("row", *identity(site))
-    rows = rows.join(_boilerplate(rows.withColumn("host", F.xxhash64(site)), limits), IDENTITY, "left")
+    rows = with_findings(rows, _boilerplate(rows.withColumn("host", F.xxhash64(site)), limits))
 
     schema = ", ".join(f"{name} bigint" for name in _WORD_COUNTS)
     rows = with_fields(rows, per_text(lambda texts: _word_counts(texts, limits.repeat_window), schema))

@@ -28,6 +28,7 @@ from millrace.llm.frames import (
     text,
     unboxed,
     with_fields,
+    with_findings,
     without_spans,
 )
 from millrace.llm.words import PIECE_BYTES, SPANS, WHITESPACE, Words, pieces, span_lists
@@ -66,7 +67,7 @@ def dedup_substrings(
         spans = materialize(level.copied_spans())
     release(level.survivors)
 
-    rows = rows.join(spans, IDENTITY, "left").withColumn("removed_spans", F.coalesce("spans", F.array().cast(SPANS)))
+    rows = with_findings(rows, spans).withColumn("removed_spans", F.coalesce("spans", F.array().cast(SPANS)))
     rows = with_fields(rows, without_spans(F.col("removed_spans"), WHITESPACE))
     return unboxed(rows, "text", "n_words", "n_removed", "removed_spans")
 
