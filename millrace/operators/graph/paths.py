@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.graph.links import ITERATIONS_PER_PLAN
 from millrace.operators.graph.property_graph import Graph
-from millrace.operators.joins import Lookup
-from millrace.sources.workspace import materialize, materialize_and_measure, release
+from millrace.operators.joins import Lookup, fits_in_memory
+from millrace.sources.workspace import materialize, release
 
 # About the fewest edges that are worth a task in each hop.
 _MIN_EDGES_PER_TASK = 50_000
@@ -32,25 +33,36 @@ def cheapest_routes(edges: DataFrame, cost: Column, target: int | str, max_hops:
 def _relax(edges: DataFrame, target: int | str, start: Column, extended: Column, max_hops: int) -> DataFrame:
     """Bellman-Ford: each vertex keeps the ``best`` value offered, and offers it on only when it has just improved.
 
-    That frontier is broadcast while it is small, so the edges aren't shuffled. The search ends when it is empty.
+    That frontier is stored, and broadcast while it is small, so the edges aren't shuffled. Where the edges are small
+    enough to be broadcast themselves, several hops go into one plan. The search ends when the frontier is empty.
     """
-    edges, measured = materialize_and_measure(edges.dropna().where(F.col("src") != target), count=F.count("*"))
-    tasks = measured["count"] // _MIN_EDGES_PER_TASK + 1
+    usable = Lookup.of(edges.dropna().where(F.col("src") != target))
+    edges, tasks = usable.table, usable.measured["rows"] // _MIN_EDGES_PER_TASK + 1
+    hops_per_plan = ITERATIONS_PER_PLAN if fits_in_memory(edges.sparkSession, usable.measured["bytes"]) else 1
+    known = F.col("dst"), F.col("best"), F.lit(True).alias("known")
+    offered = F.col("src").alias("dst"), extended.alias("best"), F.lit(False).alias("known")
     best, was = F.min("best"), F.min(F.when(F.col("known"), F.col("best")))
-
-    def offers(reached: DataFrame) -> DataFrame:
-        return reached.select(F.col("src").alias("dst"), extended.alias("best"), F.lit(False).alias("known"))
-
-    def settled(values: DataFrame) -> Lookup:
-        outcome = best.alias("best"), (~best.eqNullSafe(was)).alias("improved")
-        return Lookup.of(values.coalesce(tasks).groupBy("dst").agg(*outcome), only=F.col("improved"))
-
-    state = settled(offers(edges.where((F.col("dst") == target) & F.lit(max_hops > 0)).withColumn("best", start)))
-    for _ in range(max_hops - 1):
+    outcome = best.alias("best"), (~best.eqNullSafe(was)).alias("improved")
+
+    def settled(values: DataFrame) -> DataFrame:
+        return values.coalesce(tasks).groupBy("dst").agg(*outcome)
+
+    def advanced(values: DataFrame, hops_left: int) -> Lookup:
+        """The state after the hop that gave ``values`` and as many more as one plan takes."""
+        state = settled(values)
+        for _ in range(min(hops_per_plan, hops_left) - 1):
+            frontier = state.withColumn("via", F.when(F.col("improved"), F.col("dst")))
+            reached = frontier.join(F.broadcast(edges.withColumnRenamed("dst", "via")), "via", "left")
+            state = settled(reached.select(F.inline(F.array(F.struct(*known), F.struct(*offered)))).dropna())
+        return Lookup.of(state, only=F.col("improved"))
+
+    last_edges = edges.where((F.col("dst") == target) & F.lit(max_hops > 0))
+    state = advanced(last_edges.withColumn("best", start).select(*offered), max_hops)
+    for hops_left in range(max_hops - hops_per_plan, 0, -hops_per_plan):
         if not state.measured["rows"]:
             break
         before = state.table
-        state = settled(offers(state.join_to(edges, ["dst"])).union(before.select("dst", "best", F.lit(True))))
+        state = advanced(state.join_to(edges, ["dst"]).select(*offered).union(before.select(*known)), hops_left)
         release(before)
     release(edges)
     return state.table.select(F.col("dst").alias("id"), "best")

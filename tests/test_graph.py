@@ -79,7 +79,7 @@ def test_pagerank_needs_exactly_one_way_to_stop(edges, until):
         graph.pagerank(edges, F.col("weight"), **until)
 
 
-@pytest.mark.parametrize(("max_hops", "joins"), [(3, "no_broadcasts"), (10**6, "spark")])
+@pytest.mark.parametrize(("max_hops", "joins"), [(3, "no_broadcasts"), (0, "spark"), (13, "spark"), (10**6, "spark")])
 def test_shortest_paths(request, edges, max_hops, joins):
     request.getfixturevalue(joins)
     found = rows(graph.shortest_paths(edges, 1, max_hops))
