@@ -5,9 +5,14 @@ is in, counts one set's overlaps at a time, and passes on only the partners that
 Baskets are the bulk of the shuffle, so a set travels in them as a four-byte code from which its size and its
 tile follow. A large set is split over several tiles. Members of very many sets are kept out of the baskets
 and added afterwards, wherever bounds show that they can change a list.
+
+A basket is copied to every tile that it touches, so there are as few tiles as memory allows. A task must hold
+either its tile's baskets or, while they stream past, one counter per set of the tile and partner. The counters
+don't grow with the members, so for a given number of sets the shuffle is linear in the input.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +27,15 @@ from millrace.operators.tasks import in_parts, runs_in_tasks
 from millrace.session import shuffle_tasks
 from millrace.sources.workspace import materialize, materialize_and_measure
 
-# The most sets in a basket, and about the most basket entries that a task holds in memory.
+# The most sets in a basket, and about the most basket entries or counters that a task holds in memory.
 MAX_BASKET = 20_000
 MAX_ENTRIES = 20_000_000
 
 _PAIR = ["item", "partner", "size", "partner_size"]
+_PAIRS_PER_BATCH = 100_000
+
+# A set's code, the sorted codes in some of its baskets, its own included, and in how many of them each is.
+_Overlaps = Iterable[tuple[int, np.ndarray, np.ndarray]]
 
 
 def most_similar_sets(
@@ -48,9 +57,9 @@ def most_similar_sets(
         entries.groupBy("member").count().where(length > 1),
         busy=F.count_if(length > max_basket),
         entries=F.nvl(F.sum(in_baskets), F.lit(1)),
-        tiles=_tiles_needed(in_baskets, shuffle_tasks(entries.sparkSession), max_entries / 2),
+        tiles=_tiles_for_baskets(in_baskets, max_entries / 2),
     )
-    tiling = _Tiling.of(sets.table, measured["tiles"], measured["entries"])
+    tiling = _Tiling.of(sets, measured["entries"], measured["tiles"], max_entries)
     division = sets, tiling, max_entries
     if measured["busy"]:
         slices = F.ceil(length / max_basket).alias("slices")
@@ -71,18 +80,24 @@ def _coded(sizes: DataFrame) -> Lookup:
 
 @dataclass(frozen=True)
 class _Tiling:
-    """How codes are dealt to ``tiles``. A set with more members than a tile's ``share`` is split into such parts."""
+    """How codes are dealt to ``tiles``. A set with more members than a tile's ``share`` is split into such parts.
+
+    If ``counters_fit``, a task has room to count all overlaps of its tile at once.
+    """
 
     tiles: int
     share: float
+    counters_fit: bool
     sizes: np.ndarray
     last_codes: np.ndarray
 
     @classmethod
-    def of(cls, sets: DataFrame, tiles: int, entries: int) -> "_Tiling":
+    def of(cls, sets: Lookup, entries: int, tiles_for_baskets: int, max_counters: int) -> "_Tiling":
         """Sets with n entries in all have under sqrt(2n) different sizes, so those can be collected."""
-        steps = np.array(sorted(sets.groupBy("size").agg(F.max("code")).collect()), np.int64).reshape(-1, 2)
-        return cls(tiles, entries / tiles, *steps.T)
+        steps = np.array(sorted(sets.table.groupBy("size").agg(F.max("code")).collect()), np.int64).reshape(-1, 2)
+        tiles_for_counters = sets.measured["rows"] ** 2 // max_counters + 1
+        tiles = max(min(tiles_for_baskets, tiles_for_counters), shuffle_tasks(sets.table.sparkSession))
+        return cls(tiles, entries / tiles, tiles >= tiles_for_counters, *steps.T)
 
     def size(self, codes: np.ndarray) -> np.ndarray:
         return self.sizes[self.last_codes.searchsorted(codes)]
@@ -96,10 +111,9 @@ class _Tiling:
         return (codes + salts % np.ceil(self.size(codes) / self.share).astype(np.int64)) % self.tiles
 
 
-def _tiles_needed(length: Column, at_least: int, tile_entries: float) -> Column:
-    """The aggregate for the number of tiles. A basket is sent to at most as many tiles as it has sets."""
-    everything_fits = F.sum(length) <= tile_entries
-    return F.greatest(F.lit(at_least), F.when(~everything_fits, F.ceil(F.sum(length * length) / tile_entries)))
+def _tiles_for_baskets(length: Column, tile_entries: float) -> Column:
+    """The aggregate for the tiles it takes to hold all baskets. One is sent to at most as many tiles as it has sets."""
+    return F.when(F.sum(length) > tile_entries, F.ceil(F.sum(length * length) / tile_entries)).otherwise(1)
 
 
 @runs_in_tasks
@@ -123,8 +137,12 @@ def _summed(overlaps: DataFrame) -> DataFrame:
 
 def _basket_overlaps(entries: DataFrame, k: int, sets: Lookup, tiling: _Tiling, max_entries: int) -> DataFrame:
     def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in in_parts(batches, max_entries, size=lambda batch: len(batch["codes"].flatten())):
-            yield from _contenders_in_tile(pa.Table.from_batches(held), k, tiling).to_batches()
+        parts = in_parts(batches, max_entries, size=lambda batch: len(batch["codes"].flatten()))
+        overlaps = (found for held in parts for found in _overlaps_in(pa.Table.from_batches(held), tiling))
+        if tiling.counters_fit:
+            overlaps = _added_up(overlaps, tiling.last_codes[-1] + 1)
+        for found in in_parts(_contenders(overlaps, k, tiling), _PAIRS_PER_BATCH, size=lambda pairs: len(pairs[0])):
+            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["code", "partner_code", "common"])
 
     coded = (
         entries.withColumn("salt", F.pmod(F.hash("member"), F.lit(2**31 - 1)))
@@ -141,26 +159,36 @@ def _basket_overlaps(entries: DataFrame, k: int, sets: Lookup, tiling: _Tiling,
 
 
 @runs_in_tasks
-def _contenders_in_tile(tile: pa.Table, k: int, tiling: _Tiling) -> pa.Table:
-    """The overlaps that some baskets of a ``tile`` show for its sets.
-
-    A partner is left out if it would miss the best ``k`` even with all of the set's members that aren't here.
-    """
+def _overlaps_in(tile: pa.Table, tiling: _Tiling) -> _Overlaps:
+    """The overlaps that some baskets of a ``tile`` show for its sets."""
     baskets = tile["codes"].combine_chunks()
     codes, rows = baskets.flatten().to_numpy(), baskets.value_parent_indices().to_numpy()
     own = np.flatnonzero(tiling.homes(codes, tile["salt"].to_numpy()[rows]) == tile["tile"][0].as_py())
     own = own[codes[own].argsort()]
     own_codes, starts = np.unique(codes[own], return_index=True)
-    found = []
-    for code, size, members in zip(own_codes, tiling.size(own_codes), np.split(rows[own], starts[1:])):
-        met = baskets.take(members).flatten().to_numpy()
-        partners, common = np.unique(met[met != code], return_counts=True)
-        partner_sizes = tiling.size(partners)
+    for code, members in zip(own_codes, np.split(rows[own], starts[1:])):
+        yield code, *np.unique(baskets.take(members).flatten().to_numpy(), return_counts=True)
+
+
+@runs_in_tasks
+def _added_up(overlaps: _Overlaps, sets: int) -> _Overlaps:
+    counters = defaultdict(lambda: np.zeros(sets, np.int64))
+    for code, partners, common in overlaps:
+        counters[code][partners] += common
+    for code, common in counters.items():
+        yield code, np.flatnonzero(common).astype(np.int32), common[common > 0]
+
+
+@runs_in_tasks
+def _contenders(overlaps: _Overlaps, k: int, tiling: _Tiling) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each set's pairs, without the partners that would miss the best ``k`` even with all of its other members."""
+    for code, met, counts in overlaps:
+        partners, common, counted = met[met != code], counts[met != code], counts.max()
+        size, partner_sizes = tiling.size(code), tiling.size(partners)
         at_least = _jaccard(common, size, partner_sizes)
-        at_most = _jaccard(np.minimum(common + size - len(members), partner_sizes), size, partner_sizes)
+        at_most = _jaccard(np.minimum(common + size - counted, partner_sizes), size, partner_sizes)
         kept = at_most >= (np.partition(at_least, -k)[-k] if len(partners) > k else 0)
-        found.append((np.full(kept.sum(), code), partners[kept], common[kept]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["code", "partner_code", "common"])
+        yield np.full(kept.sum(), code), partners[kept], common[kept]
 
 
 def _with_busy_members(overlaps: DataFrame, busy: DataFrame, k: int) -> DataFrame:

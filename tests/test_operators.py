@@ -157,6 +157,16 @@ def test_most_similar_sets_are_exact_however_the_work_is_divided(spark, max_bask
     assert_same_rows(found, list(brute_force_neighbours(memberships, 3, 2)))
 
 
+@pytest.mark.parametrize("sets", [20, 400], ids=["few sets of many members", "many sets of few members"])
+def test_most_similar_sets_are_exact_whether_tasks_hold_counters_or_baskets(spark, sets):
+    chance = random.Random(sets)
+    memberships = [(chance.randrange(sets), member) for member in range(600) for _ in range(3)]
+    memberships += [(-1, member) for member in range(0, 600, 3)]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        found = rows(most_similar_sets(frame(spark, "item long, member long", memberships), 3, 2, max_entries=100))
+    assert_same_rows(found, list(brute_force_neighbours(memberships, 3, 2)))
+
+
 def test_sets_that_share_only_busy_members_find_their_smallest_partners(spark):
     own_members = [(item, item * 10 + n) for item in range(60) for n in range(item * 7 % 5 + 1)]
     memberships = own_members + [(item, -1) for item in range(60)] + [(item, -2) for item in range(0, 60, 3)]
