@@ -8,6 +8,8 @@ They take a DataFrame of documents (``doc_id``, ``text`` and, where it matters,
 - A null text is an empty one. Texts are always read whole.
 - Rows with the same ``doc_id`` are one document. A null ``doc_id`` comes after all others, and a null ``source``
   is a source of its own.
+- Those that count across documents read their input more than once, and again after a lost executor. It should be
+  a stored table, which gives the same rows in the same order each time.
 """
 
 import sys

@@ -56,8 +56,12 @@ class Exchange:
         return self.gather(parcels).applyInArrow(lambda bucket: function(self.unpack(bucket)), schema)
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
-        """The records in ``parcels``. Called in tasks."""
-        codec, size = pa.Codec("zstd"), self.record.itemsize
+        """The records in ``parcels``, in an order that doesn't depend on that of their arrival. Called in tasks.
+
+        A task that is run again after a lost executor must send on just what it did before, as some of its receivers
+        may have finished.
+        """
+        parcels, codec, size = parcels.sort_by("parcel"), pa.Codec("zstd"), self.record.itemsize
         edges = arrays.bounds(parcels["records"].to_numpy()).tolist()
         records = np.empty((edges[-1], size), np.uint8)
         for start, end, parcel in zip(edges, edges[1:], parcels["parcel"]):

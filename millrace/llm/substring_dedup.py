@@ -91,7 +91,8 @@ def _rows_and_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Ids alone tell the rows apart, and a constant variant takes no room in the parcels.
         rows = rows.withColumn("variant", F.lit(0).cast("bigint"))
     texts = rows.select(*IDENTITY, text().alias("text"))
-    return rows, texts.distinct() if repeated else texts
+    # Which windows meet in a piece decides where they go, so a task that is run again must see the same order.
+    return rows, texts.distinct().sortWithinPartitions(IDENTITY) if repeated else texts
 
 
 @dataclass(frozen=True)

@@ -81,3 +81,11 @@ def test_records_reach_their_bucket_over_several_hops(spark, monkeypatch):
 
     counted = route.reduce(spark.range(1000).mapInArrow(pack, PARCELS), count, "key long, n long")
     assert sorted(counted.collect()) == sorted(Counter(n % 101 for n in range(1000)).items())
+
+
+def test_a_task_that_is_run_again_sends_the_same_parcels_however_its_input_arrives():
+    record = np.dtype([("key", "u8")])
+    route = Exchange(record, lambda records: records["key"], buckets=3)
+    arrivals = [route.pack(np.arange(start, start + 50).view(record)) for start in (0, 30, 60)]
+    first, again = (route.pack(route.unpack(pa.concat_tables(order))) for order in (arrivals, arrivals[::-1]))
+    assert first == again
