@@ -31,6 +31,9 @@ _VECTORS = pa.schema(
     }
 )
 
+# The most blocks that report a shingle to the same task. In a larger corpus, each such district is added up first.
+DISTRICT_BLOCKS = 2**16
+
 # Sampling works on so many shingles at a time, which keeps its arrays in the processor's cache.
 _SHINGLES_AT_ONCE = 256
 
@@ -75,23 +78,16 @@ def signed_vectors(texts: DataFrame, count: int, blocks: int, similarity: Simila
     add to a text's ``weight`` but can't be shared, so ``entries`` leaves them out, and ``reach`` is the greatest
     weight that a partner can have. Texts with too little to share for any partner get no row.
     """
-    by_name = Exchange(_COUNT, lambda counts: counts["name"], blocks)
     by_block = Exchange(_COUNT, lambda counts: counts["block"], blocks)
     block = F.pmod(F.xxhash64("stretch"), F.lit(blocks)).cast("int").alias("block")
 
-    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, size in zip(*arrays.runs(batch["block"].to_numpy())):
-                yield from by_name.pack(_block_counts(batch.slice(start, size), similarity.shingle_words)).to_batches()
-
     def sign(texts: pa.Table, parcels: pa.Table) -> pa.Table:
         shared, parts = by_block.unpack(parcels), pieces(pc.binary_length(texts["text"]), PIECE_BYTES)
         vectors = [vector for part in parts for vector in _vectors(texts[part], shared, count, similarity)]
         return pa.Table.from_pylist(vectors, _VECTORS)
 
-    reported = texts.select(block, "text").mapInArrow(report, PARCELS)
     # With the few answers stored, the many reports can be freed before the texts are shuffled.
-    answers = materialize(by_name.reduce(reported, lambda counts: by_block.pack(_shared_counts(counts)), PARCELS))
+    answers = _answers(texts.select(block, "text"), similarity.shingle_words, by_block)
     in_blocks = by_block.in_buckets(texts.select(block.alias("bucket"), "node", "text"))
     vectors = materialize(in_blocks.cogroup(by_block.gather(answers)).applyInArrow(sign, from_arrow_schema(_VECTORS)))
     release(answers)
@@ -118,6 +114,45 @@ def consistent_samples(names: np.ndarray, weights: np.ndarray, count: int) -> np
     return samples
 
 
+def _answers(texts: DataFrame, length: int, by_block: Exchange) -> DataFrame:
+    """A work table of parcels that tell each ``block`` how many ``texts`` have its shingles, where several do.
+
+    A shingle's reports go to one bucket per district. If there are several, these buckets report their sums in turn,
+    as if they were blocks, and pass on what they hear back. So no task meets all reports of a common shingle.
+    """
+    blocks = by_block.buckets
+    districts = -(-blocks // DISTRICT_BLOCKS)
+    by_name = Exchange(_COUNT, lambda counts: counts["name"], blocks)
+    by_district = Exchange(_COUNT, lambda counts: counts["name"] % blocks + counts["block"] % districts, blocks)
+
+    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, size in zip(*arrays.runs(batch["block"].to_numpy())):
+                yield from by_district.pack(_block_counts(batch.slice(start, size), length)).to_batches()
+
+    def answered(reports: DataFrame) -> DataFrame:
+        return materialize(by_name.reduce(reports, lambda counts: by_block.pack(_shared(_totalled(counts))), PARCELS))
+
+    def report_sums(counts: np.ndarray) -> pa.Table:
+        counts = _totalled(counts)
+        sums = counts.take(arrays.runs(counts["name"])[0])
+        sums["block"] = by_district.route(sums) % blocks
+        return by_name.pack(sums)
+
+    def pass_on(reports: pa.Table, totals: pa.Table) -> pa.Table:
+        counts = by_district.unpack(reports)
+        counts["texts"] = _frequencies(counts["name"].copy(), by_block.unpack(totals))
+        return by_block.pack(_shared(counts))
+
+    reported = texts.mapInArrow(report, PARCELS)
+    if districts == 1:
+        return answered(reported)
+    totals = answered(by_district.reduce(reported, report_sums, PARCELS))
+    answers = materialize(by_district.gather(reported).cogroup(by_block.gather(totals)).applyInArrow(pass_on, PARCELS))
+    release(totals)
+    return answers
+
+
 def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct shingles: the text, the hash and how often it occurs. A short text is one shingle."""
     words = Words.of(texts, lower=True)
@@ -145,20 +180,30 @@ def _block_counts(texts: pa.RecordBatch, length: int) -> np.ndarray:
     return counts
 
 
-def _shared_counts(counts: np.ndarray) -> np.ndarray:
+def _totalled(counts: np.ndarray) -> np.ndarray:
+    """The counts sorted by name, each with the sum for its name."""
     counts = counts.take(counts["name"].argsort())
     starts, sizes = arrays.runs(counts["name"])
     counts["texts"] = np.add.reduceat(counts["texts"], starts).repeat(sizes)
+    return counts
+
+
+def _shared(counts: np.ndarray) -> np.ndarray:
     return counts.compress(counts["texts"] > 1)
 
 
+def _frequencies(names: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """How many texts have each of the ``names``: one, unless it is among the ``shared`` counts."""
+    found = pc.index_in(names, pa.array(shared["name"].copy())).fill_null(-1).to_numpy()
+    return np.append(shared["texts"], 1)[found]
+
+
 def _vectors(texts: pa.Table, shared: np.ndarray, count: int, similarity: Similarity) -> Iterator[dict]:
     rows, names, occurrences = _shingles(texts["text"].combine_chunks(), similarity.shingle_words)
-    found = pc.index_in(names, pa.array(shared["name"].copy())).fill_null(-1).to_numpy()
-    frequencies = np.append(shared["texts"], 1)
-    weights = (occurrences * (1 + np.log((1 + count) / (1 + frequencies)))[found]).astype(np.float32)
+    frequencies = _frequencies(names, shared)
+    weights = (occurrences * (1 + np.log((1 + count) / (1 + frequencies)))).astype(np.float32)
 
-    weight, shareable = np.bincount(rows, weights), np.bincount(rows, weights * (found >= 0))
+    weight, shareable = np.bincount(rows, weights), np.bincount(rows, weights * (frequencies > 1))
     reach, edges = shareable / similarity.min_overlap - weight, arrays.bounds(np.bincount(rows))
     for row in np.flatnonzero(reach >= similarity.threshold * weight):
         own = slice(edges[row], edges[row + 1])
@@ -170,6 +215,6 @@ def _vectors(texts: pa.Table, shared: np.ndarray, count: int, similarity: Simila
             "node": texts["node"][row].as_py(),
             "weight": weight[row],
             "reach": reach[row],
-            "entries": entries.compress(found[own] >= 0).tobytes(),
+            "entries": entries.compress(frequencies[own] > 1).tobytes(),
             "bands": bands.view(np.int64),
         }

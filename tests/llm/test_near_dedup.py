@@ -8,10 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from millrace.llm import arrays, queries
+from millrace.llm import arrays, exchange, queries, weighted_minhash
 from millrace.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from millrace.llm.tables import DOCUMENTS
-from millrace.llm.weighted_minhash import Similarity, consistent_samples
+from millrace.llm.weighted_minhash import Similarity, consistent_samples, signed_vectors
 from tests.building import frame, stored_rows
 from tests.llm.corpus import by_id, column, documents, edited, prose, words
 
@@ -61,6 +61,19 @@ def test_no_link_is_lost_in_a_crowd_of_variants_that_spans_many_tiles(spark, no_
     assert column(found, "class_id") == expected
 
 
+@pytest.mark.parametrize("district_blocks", [3, 100])
+def test_shingles_are_counted_over_the_whole_corpus_however_it_is_divided(spark, monkeypatch, district_blocks):
+    monkeypatch.setattr(weighted_minhash, "DISTRICT_BLOCKS", district_blocks)
+    monkeypatch.setattr(exchange, "FAN_OUT", 4)
+    texts = [f"{prose('everywhere', 40)} {prose(n % 17, 20)} page{n}" for n in range(50)]
+    frequency = Counter(shingle for text in texts for shingle in shingles(text))
+    expected = [sum(1 + math.log(51 / (1 + frequency[shingle])) for shingle in shingles(text)) for text in texts]
+
+    nodes = frame(spark, "node long, stretch long, text string", [(n, n, text) for n, text in enumerate(texts)])
+    weights = dict(signed_vectors(nodes, len(texts), 11, Similarity()).select("node", "weight").collect())
+    assert weights == pytest.approx(dict(enumerate(expected)))
+
+
 def test_short_and_wordless_texts_match_only_their_like(spark):
     docs = documents(spark, ["Two words", "two\nWORDS ", "words two", None, "", " \n", "two"])
     assert column(find_near_duplicates(docs), "class_id") == [0, 0, 2, 3, 3, 3, 6]
