@@ -5,13 +5,14 @@ weighted Jaccard similarity reaches the threshold. No bucket is expanded into pa
 
 1. Every node is compared with the hub of each of its buckets: the lightest node, which has the fewest rare shingles
    and so is the closest to a common original. A hub and the nodes of all its buckets are a star.
-2. Where a star still holds several classes after that, the nodes outside its largest class are compared with all
-   the others, except where their weights alone rule out a link.
+2. Where a star still holds several classes after that, each node is reduced to its difference from the hub. As the
+   hub is the lightest, a node that missed it can be similar to another only by shingles that both have beyond it.
+   Nodes that can share none drop out, and those outside the largest class are looked up in an index of the rest.
 
 Both steps cut a star into tiles of bounded size, and a tile reports only the links that join two classes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.llm import arrays
 from millrace.llm.frames import boxed, freeing_shuffles, has_repeated_ids, text, unboxed
@@ -30,9 +32,22 @@ from millrace.operators.tasks import in_parts
 from millrace.sources.workspace import materialize, materialize_and_measure, release
 
 _TILE = ("hub", "tile_row", "tile_column")
-_LINKS_PER_BATCH = 100_000
+_LINKS = pa.schema({"src": pa.int64(), "dst": pa.int64()})
+_DIFFERENCES = pa.schema(
+    {
+        "hub": pa.int64(),
+        "node": pa.int64(),
+        "label": pa.int64(),
+        "outside": pa.bool_(),
+        "need": pa.float64(),
+        "entries": pa.binary(),
+    }
+)
+
+# About what a node takes in a task, apart from its entries.
+_NODE_BYTES = 512
 
-# In the first step a tile costs only one more copy of the hub, so tiles are this many times smaller and spread evenly.
+# Beside a hub, a tile costs only one more copy of it, so tiles are this many times smaller and spread evenly.
 _FINER_FOR_HUBS = 64
 
 
@@ -104,13 +119,19 @@ def _linked_nodes(vectors: DataFrame, similarity: Similarity, tile_bytes: int) -
         return materialize(connected_components(links).selectExpr("id AS node", "component AS label"))
 
     stars = materialize(_stars(vectors))
-    spokes = materialize(_links(_hubs_against_members(stars), vectors, similarity, tile_bytes // _FINER_FOR_HUBS + 1))
+    # Two nodes are similar if the weight that their entries have in common reaches the sum of their needs.
+    vectors = vectors.select("node", "entries", (F.col("weight") * similarity.min_overlap).alias("need"))
+    everyone = _beside_hubs(stars.select("hub", "node", "size"), vectors, tile_bytes)
+    spokes = materialize(_per_tile(everyone.withColumn("label", F.col("node")), _links, _LINKS))
     labels = labelled(spokes)
-    unsettled, measured = materialize_and_measure(_outsiders_against_all(stars, labels), count=F.count_if("asks"))
+    unsettled, measured = materialize_and_measure(_unsettled(stars, labels), count=F.count_if("outside"))
     if measured["count"]:
-        further = materialize(_links(unsettled, vectors, similarity, tile_bytes))
+        differences = materialize(_per_tile(_beside_hubs(unsettled, vectors, tile_bytes), _differences, _DIFFERENCES))
+        roles = {"asks": F.col("outside"), "answers": F.lit(True), "size": F.octet_length("entries") + _NODE_BYTES}
+        further = materialize(_per_tile(_shaped(differences.withColumns(roles), tile_bytes), _links, _LINKS))
         if not further.isEmpty():
             labels = labelled(spokes.unionByName(further))
+        release(differences, further)
     release(stars, spokes, unsettled)
     return labels
 
@@ -127,13 +148,8 @@ def _stars(vectors: DataFrame) -> DataFrame:
     return members.where("node != hub").select("hub", *facts).distinct()
 
 
-def _hubs_against_members(stars: DataFrame) -> DataFrame:
-    members = stars.selectExpr("hub", "node", "size", "false AS asks")
-    hubs = stars.selectExpr("hub", "hub AS node", "1 AS size", "true AS asks").distinct()
-    return members.unionByName(hubs).withColumns({"label": F.col("node"), "answers": ~F.col("asks")})
-
-
-def _outsiders_against_all(stars: DataFrame, labels: DataFrame) -> DataFrame:
+def _unsettled(stars: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of stars with several classes, with their ``label`` and whether they are ``outside`` the largest."""
     members = stars.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = (
         members.groupBy("hub", "label")
@@ -143,25 +159,43 @@ def _outsiders_against_all(stars: DataFrame, labels: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     hopeful = salted_join(members, mixed, ["hub"], salt="node").where("reach >= lightest")
-    return hopeful.selectExpr("hub", "node", "size", "label", "label != largest AS asks", "true AS answers")
+    return hopeful.selectExpr("hub", "node", "size", "label", "label != largest AS outside")
 
 
-def _links(members: DataFrame, vectors: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
-    """Compare each star's members that ``asks`` with those that ``answers``; link labels as ``src`` and ``dst``."""
+def _beside_hubs(members: DataFrame, vectors: DataFrame, tile_bytes: int) -> DataFrame:
+    """Shaped stars with their vectors, in which the hub asks and the ``members`` answer."""
+    hubs = members.selectExpr("hub", "hub AS node", "1 AS size").distinct()
+    is_hub = F.col("node") == F.col("hub")
+    nodes = members.unionByName(hubs, allowMissingColumns=True).withColumns({"asks": is_hub, "answers": ~is_hub})
+    return _shaped(nodes, tile_bytes // _FINER_FOR_HUBS + 1).join(vectors, "node")
+
+
+def _shaped(nodes: DataFrame, tile_bytes: int) -> DataFrame:
+    """Add each star's ``height`` and ``width`` in tiles, from the ``size`` of what ``asks`` and what ``answers``."""
 
     def tiles(side: str) -> Column:
         return F.ceil(F.sum(F.when(F.col(side), F.col("size"))) / tile_bytes)
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes = (node for batch in batches for node in batch.to_pylist())
-        links = (link for _, tile in groupby(nodes, itemgetter(*_TILE)) for link in _tile_links(tile, similarity))
-        for part in in_parts(links, _LINKS_PER_BATCH, lambda link: 1):
-            yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*part)], ["src", "dst"])
+    shapes = nodes.groupBy("hub").agg(tiles("asks").alias("height"), tiles("answers").alias("width")).dropna()
+    return salted_join(nodes, shapes, ["hub"], salt="node")
+
+
+def _per_tile(shaped: DataFrame, function: Callable[[list, list], Iterable[dict]], schema: pa.Schema) -> DataFrame:
+    """The rows that ``function`` makes of the asking and the answering nodes of each tile that has both."""
 
-    shapes = members.groupBy("hub").agg(tiles("asks").alias("height"), tiles("answers").alias("width")).dropna()
-    placed = salted_join(members, shapes, ["hub"], salt="node").join(vectors.drop("bands"), "node")
-    tiled = placed.select("hub", "label", "weight", "reach", "entries", F.inline(_places()))
-    return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(compare, "src bigint, dst bigint")
+    def results(nodes: Iterable[dict]) -> Iterator[dict]:
+        for _, tile in groupby(nodes, itemgetter(*_TILE)):
+            sides = {asking: list(side) for asking, side in groupby(tile, itemgetter("asking"))}
+            if len(sides) == 2:
+                yield from function(sides[True], sides[False])
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = results(node for batch in batches for node in batch.to_pylist())
+        for part in in_parts(rows, PIECE_BYTES, lambda row: _NODE_BYTES + len(row.get("entries", b""))):
+            yield pa.RecordBatch.from_pylist(part, schema)
+
+    tiled = shaped.select("*", F.inline(_places())).drop("size", "asks", "answers", "height", "width")
+    return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "asking").mapInArrow(apply, from_arrow_schema(schema))
 
 
 def _places() -> Column:
@@ -180,31 +214,40 @@ def _places() -> Column:
     )
 
 
-def _tile_links(tile: Iterable[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Enough links between labels to join all similar pairs of an asking and an answering node."""
-    nodes = sorted(tile, key=itemgetter("asking", "weight"))
-    answers = [node["entries"] for node in nodes if not node["asking"]]
-    labels, weights = (np.array([node[fact] for node in nodes]) for fact in ("label", "weight"))
-    entries = np.frombuffer(b"".join(answers), ENTRY)
-    edges, entry_weights = arrays.bounds([len(data) // ENTRY.itemsize for data in answers]), entries["weight"].copy()
-    vocabulary, codes = np.unique(entries["name"], return_inverse=True)
-
-    for asker in range(len(answers), len(nodes)):
-        within_reach = weights[: len(answers)].searchsorted(nodes[asker]["reach"], side="right")
-        if (labels[:within_reach] == labels[asker]).all():
-            continue
-        own, end = _dense(np.frombuffer(nodes[asker]["entries"], ENTRY), vocabulary), edges[within_reach]
-        common = np.add.reduceat(np.minimum(own[codes[:end]], entry_weights[:end]), edges[:within_reach], dtype=float)
-        similar = common >= similarity.min_overlap * (weights[:within_reach] + weights[asker])
-        joined = np.setdiff1d(labels[:within_reach][similar], labels[asker])
-        yield from ((int(labels[asker]), other) for other in joined.tolist())
-        labels[np.isin(labels, joined)] = labels[asker]
-
-
-def _dense(entries: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """A vector's weight for each name in the sorted ``vocabulary``."""
-    places = vocabulary.searchsorted(entries["name"])
-    known = vocabulary.take(places, mode="clip") == entries["name"]
-    weights = np.zeros(len(vocabulary), np.float32)
-    weights[places[known]] = entries["weight"][known]
-    return weights
+def _links(askers: list[dict], answers: list[dict]) -> Iterator[dict]:
+    """Enough links between labels to join all similar pairs. An asker meets only the entries that it shares."""
+    labels, needs = (np.array([node[fact] for node in answers + askers]) for fact in ("label", "need"))
+    entries, count = np.frombuffer(b"".join(node["entries"] for node in answers), ENTRY), len(answers)
+    holders = np.arange(count).repeat([len(node["entries"]) // ENTRY.itemsize for node in answers])
+    order = entries["name"].argsort()
+    names, weights, holders = entries["name"][order], entries["weight"][order], holders[order]
+
+    for asker, node in enumerate(askers, count):
+        own = np.frombuffer(node["entries"], ENTRY)
+        starts, ends = (names.searchsorted(own["name"], side) for side in ("left", "right"))
+        entry, nth = arrays.members(ends - starts)
+        met = starts[entry] + nth
+        common = np.bincount(holders[met], np.minimum(own["weight"][entry], weights[met]), count)
+        linked = labels[:count][(common >= needs[:count] + needs[asker]) & (labels[:count] != labels[asker])]
+        if len(linked):
+            yield from ({"src": labels[asker], "dst": other} for other in np.unique(linked))
+            labels[np.isin(labels, linked)] = labels[asker]
+
+
+def _differences(hubs: list[dict], members: list[dict]) -> Iterator[dict]:
+    """The members that have any entries beyond their hub's, with just those and, under other names, what they lack.
+
+    Two members share the hub's weight, less what each lacks, plus what their differences have in common. The first
+    two terms move into their needs, so differences are compared just like whole vectors.
+    """
+    hub = np.frombuffer(hubs[0]["entries"], ENTRY)
+    half_of_hub = hub["weight"].sum(dtype=float) / 2
+    for node in members:
+        own = np.frombuffer(node["entries"], ENTRY)
+        names, places = np.unique(np.append(own["name"], hub["name"]), return_inverse=True)
+        excess = np.bincount(places, np.append(own["weight"], -hub["weight"]))
+        if (excess > 0).any():
+            entries = np.empty(len(names), ENTRY)
+            entries["name"], entries["weight"] = np.where(excess > 0, names, ~names), np.abs(excess)
+            need = node["need"] - half_of_hub - excess[excess < 0].sum()
+            yield node | {"need": need, "entries": entries.compress(excess != 0).tobytes()}

@@ -61,6 +61,16 @@ def test_no_link_is_lost_in_a_crowd_of_variants_that_spans_many_tiles(spark, no_
     assert column(found, "class_id") == expected
 
 
+def test_variants_that_cut_repeat_and_add_passages_have_the_classes_of_all_pairs(spark):
+    draw, passages = random.Random(1), [prose(n, 14) for n in range(18)]
+    parts = [passages[draw.randint(0, 3) : 12] + draw.choices(passages[8:], k=draw.randint(0, 4)) for _ in range(120)]
+    texts = [*map(" ".join, parts), *(prose(-n, 20) for n in range(1, 100))]
+    expected = brute_force(texts)
+    assert 10 < len(set(expected[:120])) < len(set(texts[:120])) - 10
+    found = find_near_duplicates(documents(spark, texts), Similarity(band_rows=3), block_bytes=20_000)
+    assert column(found, "class_id") == expected
+
+
 @pytest.mark.parametrize("district_blocks", [3, 100])
 def test_shingles_are_counted_over_the_whole_corpus_however_it_is_divided(spark, monkeypatch, district_blocks):
     monkeypatch.setattr(weighted_minhash, "DISTRICT_BLOCKS", district_blocks)
