@@ -57,8 +57,8 @@ def find_near_duplicates(
     """Add ``class_id``, the smallest ``doc_id`` that a chain of similar texts links a document to, and ``kept``.
 
     A shingle is a run of words between ASCII whitespace, with A-Z lower-cased. Its weight in a text is its number of
-    occurrences times ``1 + ln((1 + N) / (1 + n))``, where ``n`` of the corpus's ``N`` distinct texts have it.
-    ``block_bytes`` is about what a task holds at a time and doesn't change the result.
+    occurrences times ``1 - ln((1 + n) / (1 + N) + smoothing)``, where ``n`` of the corpus's ``N`` distinct texts have
+    it. ``block_bytes`` is about what a task holds at a time and doesn't change the result.
 
     A text too short for a shingle is one shingle, so all null, empty and blank texts are one class. The document
     that names its class is ``kept``, in each of its rows if it is repeated; of different texts with that id, the one

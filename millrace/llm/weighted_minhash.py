@@ -44,16 +44,26 @@ class Similarity:
 
     Texts of similarity ``s`` are compared with probability ``1 - (1 - s ** band_rows) ** bands``, which by default
     is 99.96% at the threshold.
+
+    ``smoothing`` is added to the share of texts that have a shingle. Without it, the unique shingles of an edit would
+    weigh ever more as the corpus grows, until the near copies of a widespread text no longer matched.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 20
     band_rows: int = 5
+    smoothing: float = 0.001
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
-            raise ValueError("The threshold must be above 0 and at most 1, and the other settings at least 1.")
+            raise ValueError("The threshold must be above 0 and at most 1, and the counts at least 1.")
+        if not 0 <= self.smoothing <= 1:
+            raise ValueError("The smoothing must be from 0 to 1.")
+
+    def rarity(self, frequencies: np.ndarray, count: int) -> np.ndarray:
+        """The inverse document frequency of shingles that so many of ``count`` texts have."""
+        return 1 - np.log((1 + frequencies) / (1 + count) + self.smoothing)
 
     @property
     def min_overlap(self) -> float:
@@ -201,7 +211,7 @@ def _frequencies(names: np.ndarray, shared: np.ndarray) -> np.ndarray:
 def _vectors(texts: pa.Table, shared: np.ndarray, count: int, similarity: Similarity) -> Iterator[dict]:
     rows, names, occurrences = _shingles(texts["text"].combine_chunks(), similarity.shingle_words)
     frequencies = _frequencies(names, shared)
-    weights = (occurrences * (1 + np.log((1 + count) / (1 + frequencies)))).astype(np.float32)
+    weights = (occurrences * similarity.rarity(frequencies, count)).astype(np.float32)
 
     weight, shareable = np.bincount(rows, weights), np.bincount(rows, weights * (frequencies > 1))
     reach, edges = shareable / similarity.min_overlap - weight, arrays.bounds(np.bincount(rows))

@@ -21,11 +21,15 @@ def shingles(text):
     return Counter(tuple(split[at : at + 5]) for at in range(max(len(split) - 4, 1)))
 
 
+def idf(frequency, count):
+    return 1 + math.log((1 + count) / (1 + frequency + (1 + count) / 1000))
+
+
 def brute_force(texts):
     """The position of the first text in each text's class."""
     counts = {text: shingles(text) for text in texts}
     frequency = Counter(shingle for found in counts.values() for shingle in found)
-    rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()}
+    rarity = {shingle: idf(n, len(counts)) for shingle, n in frequency.items()}
     weight = {text: sum(n * rarity[shingle] for shingle, n in found.items()) for text, found in counts.items()}
     label = {text: texts.index(text) for text in counts}
     for a, b in combinations(counts, 2):
@@ -44,6 +48,12 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says():
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.025)
 
 
+def test_weights_do_not_drift_as_the_corpus_grows():
+    small, large = (Similarity().rarity(np.array([1, 2, count // 100, count // 3]), count) for count in (10**6, 10**11))
+    assert small == pytest.approx(large, rel=0.001)
+    assert (np.diff(small) < 0).all()
+
+
 def test_the_sample_corpus_has_the_classes_of_all_pairs(spark, corpus_dir):
     ids, texts = zip(*sorted((row[0], row[1] or "") for row in stored_rows(corpus_dir, DOCUMENTS)))
     expected = [(doc_id, ids[first], doc_id == ids[first]) for doc_id, first in zip(ids, brute_force(texts))]
@@ -77,7 +87,7 @@ def test_shingles_are_counted_over_the_whole_corpus_however_it_is_divided(spark,
     monkeypatch.setattr(exchange, "FAN_OUT", 4)
     texts = [f"{prose('everywhere', 40)} {prose(n % 17, 20)} page{n}" for n in range(50)]
     frequency = Counter(shingle for text in texts for shingle in shingles(text))
-    expected = [sum(1 + math.log(51 / (1 + frequency[shingle])) for shingle in shingles(text)) for text in texts]
+    expected = [sum(idf(frequency[shingle], len(texts)) for shingle in shingles(text)) for text in texts]
 
     nodes = frame(spark, "node long, stretch long, text string", [(n, n, text) for n, text in enumerate(texts)])
     weights = dict(signed_vectors(nodes, len(texts), 11, Similarity()).select("node", "weight").collect())
