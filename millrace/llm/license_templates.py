@@ -94,5 +94,6 @@ TEMPLATES = (
     Template("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE),
     *(Template(name, _GNU_NOTICE.format(title=title, version=version)) for name, (title, version) in _GNU.items()),
     *(Template(name, f"{opening} {title}", 1.0) for name, title in _TITLES for opening in _OPENINGS),
+    *(Template(name, f"SPDX-License-Identifier: {name}", 1.0) for name in dict(_TITLES)),
     Template("All-Rights-Reserved", "All rights reserved", 1.0),
 )
