@@ -1,10 +1,14 @@
 """Find the passages of evaluation benchmarks in training text, so that a model isn't tested on what it has seen.
 
 Each task cuts its documents into shards, builds an FM-index over a shard's words and searches it for all of the
-benchmark's windows. The corpus is never shuffled, and words are compared exactly, not by hashes.
+benchmark's windows. Words are compared exactly, not by hashes.
+
+A benchmark that fits into one block needs no shuffle. Each further block costs a pass over the corpus that stores
+only its hits, and the texts are then shuffled once to meet those.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +18,20 @@ from pyspark.sql import functions as F
 
 from millrace.llm import arrays
 from millrace.llm.fm_index import NOTHING, UNKNOWN, FMIndex
-from millrace.llm.frames import Fields, boxed, per_text, unboxed, with_fields, without_spans
+from millrace.llm.frames import (
+    IDENTITY,
+    Fields,
+    boxed,
+    identity,
+    per_text,
+    unboxed,
+    with_fields,
+    with_findings,
+    without_spans,
+)
 from millrace.llm.words import NOT_ALPHANUMERIC, SPANS, Words
 from millrace.operators.tasks import in_parts
-from millrace.sources.workspace import materialize, release
+from millrace.sources.workspace import materialize
 
 # The text in one index, and the most of the benchmark that is broadcast at a time.
 SHARD_BYTES = 2 * 2**20
@@ -65,12 +79,20 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: i
     blocks = in_parts(items.where("size > 0").toLocalIterator(), block_bytes, lambda item: item["size"])
 
     rows = boxed(docs, hit_spans=F.array().cast(SPANS), items=F.array().cast("array<string>"))
-    rows, stored = _with_block(rows, next(blocks, []), window, shard_bytes), []
-    for block in blocks:
-        so_far = materialize(rows.drop("n_words"))
-        release(*stored)
-        rows, stored = _with_block(so_far, block, window, shard_bytes), [so_far]
-    return rows
+    first_block = next(blocks, [])
+    hits = [_stored_hits(_with_block(rows, block, window, shard_bytes)) for block in blocks]
+    return _with_block(_with_hits(rows, hits) if hits else rows, first_block, window, shard_bytes)
+
+
+def _stored_hits(rows: DataFrame) -> DataFrame:
+    return materialize(rows.where(F.size("hit_spans") > 0).select(*identity(), "hit_spans", "items"))
+
+
+def _with_hits(rows: DataFrame, hits: Sequence[DataFrame]) -> DataFrame:
+    """The boxed documents with the ``hit_spans`` and ``items`` of all stored ``hits``, not merged yet, or nulls."""
+    gathered = (F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "items"))
+    findings = reduce(DataFrame.union, hits).groupBy(IDENTITY).agg(*gathered)
+    return with_findings(rows.select("row", *identity()), findings)
 
 
 def _with_block(rows: DataFrame, items: Sequence[Row], window: int, shard_bytes: int) -> DataFrame:
@@ -81,7 +103,7 @@ def _with_block(rows: DataFrame, items: Sequence[Row], window: int, shard_bytes:
         F.col("hit_spans"),
         piece_bytes=shard_bytes,
     )
-    all_items = F.array_union("items", F.array_compact("found")).alias("items")
+    all_items = F.array_union(F.coalesce("items", F.array()), F.array_compact("found")).alias("items")
     return with_fields(rows, found).select("row", "n_words", F.col("spans").alias("hit_spans"), all_items)
 
 

@@ -1,5 +1,8 @@
 """Benchmark decontamination on made-up documents and items."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from millrace.llm.decontamination import cut_contamination, find_contamination
@@ -30,6 +33,17 @@ def test_windows_are_found_merged_and_traced_to_their_items(spark, limits):
     ]
 
 
+def test_passes_over_a_large_benchmark_agree_with_one_pass_and_store_no_text(spark):
+    draw, passages = random.Random(0), [prose(n, 7) for n in range(6)]
+    items = frame(spark, BENCHMARK.schema, [(n % 4, " ".join(draw.choices(passages, k=3))) for n in range(6)])
+    rows = [(doc_id, " ".join(draw.choices(passages, k=5))) for doc_id in [*range(20), 3, 3, None, None]]
+    docs = frame(spark, "doc_id long, text string", [*rows, *rows[:3], (30, None)])
+
+    at_once, in_passes = find_contamination(docs, items), find_contamination(docs, items, block_bytes=250)
+    assert Counter(map(repr, in_passes.collect())) == Counter(map(repr, at_once.collect()))
+    assert spark.read.parquet(*in_passes.inputFiles()).columns == ["doc", "variant", "hit_spans", "items"]
+
+
 def test_cutting_removes_the_quote_and_nothing_else(spark):
     docs = documents(spark, [f"Voilà:\n{QUESTION}? Yes.", prose(0, 30)])
     cut = cut_contamination(docs, frame(spark, BENCHMARK.schema, [(1, QUESTION)]))
