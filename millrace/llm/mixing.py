@@ -3,22 +3,28 @@
 A source is first taken whole as often as its budget allows. For the rest, each document draws an exponential key
 divided by its quality weight, and documents are taken by rising key until their sizes add up to what is left.
 
-Only the key at which that happens is needed. A histogram of the keys shows the narrow range that holds it, and just
-that range is sorted. So no source is sorted by one task, the texts are not shuffled, and all of it is SQL.
-The targets are worked out by a single task, from one row per source.
+Only the key at which that happens is needed. A histogram of the keys shows the range that holds it, a histogram of
+that range shows the sliver, and just the sliver's keys are sorted. So no source is sorted by one task, the texts are
+not shuffled, and all of it is SQL. The targets are worked out by a single task, from one row per source.
 """
 
+import sys
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import SYMBOLS, let, words_of
 from millrace.llm.frames import boxed, text, unboxed, with_fields
 from millrace.operators.joins import Lookup, lookup
-from millrace.operators.ordered import value_range
 from millrace.sources.workspace import materialize, release
 
 _MIN_QUALITY = 1e-9
 
+# The histograms cut up the logarithm of the keys, so the scale of the qualities doesn't matter: a range holds at most
+# about one in 700 of a source's documents, and each of its 65,536 slivers one in 45 million.
+_PARTS_PER_E_FOLD = {"range": 2**8, "sliver": 2**24}
+
 
 def plan_mix(
     docs: DataFrame,
@@ -44,7 +50,9 @@ def plan_mix(
     if budget < 0 or max_epochs < 1:
         raise ValueError("The budget must not be negative, and there must be at least one epoch.")
     rows = _keyed(docs, quality, seed)
-    draws = materialize(rows.select("origin", "size", "key", value_range(F.col("key")).alias("range")))
+    log_key = F.log(F.greatest("key", F.lit(sys.float_info.min)))
+    parts = (F.floor(log_key * count).alias(name) for name, count in _PARTS_PER_E_FOLD.items())
+    draws = materialize(rows.select("origin", "size", "key", *parts))
     histogram = materialize(draws.groupBy("origin", "range").agg(F.sum("size").alias("size")))
     targets = materialize(_targets(histogram, weight, budget, max_epochs))
     plan = Lookup.of(targets.join(_last_keys(draws, histogram, targets), "origin", "left"))
@@ -117,7 +125,8 @@ def _last_keys(draws: DataFrame, histogram: DataFrame, targets: DataFrame) -> Da
         before = F.sum("size").over(Window.partitionBy("origin").orderBy(order)) - F.col("size")
         return parts.withColumn("remainder", F.col("remainder") - before).where("remainder >= 0 AND remainder < size")
 
-    last_ranges = crossing(histogram.join(targets.select("origin", "remainder"), "origin"), "range").drop("size")
-    in_last_range = lookup(draws, last_ranges, ["origin", "range"])
-    keys = in_last_range.groupBy("origin", "key", "remainder").agg(F.sum("size").alias("size"))
-    return crossing(keys, "key").selectExpr("origin", "key AS last_key", "2 * remainder >= size AS takes_last")
+    last = crossing(histogram.join(targets.select("origin", "remainder"), "origin"), "range")
+    for coarse, fine in pairwise([*_PARTS_PER_E_FOLD, "key"]):
+        inside = lookup(draws, last.drop("size"), ["origin", coarse])
+        last = crossing(inside.groupBy("origin", fine, "remainder").agg(F.sum("size").alias("size")), fine)
+    return last.selectExpr("origin", "key AS last_key", "2 * remainder >= size AS takes_last")

@@ -59,3 +59,10 @@ def test_a_document_is_drawn_in_proportion_to_its_quality(spark, no_broadcasts):
     copies = column(plan_mix(documents(spark, ["word"] * 9000), F.lit(1), budget=0.06, quality=quality), "copies")
     drawn = Counter(doc_id % 3 for doc_id, taken in enumerate(copies) if taken)
     assert sum(copies) == 540 and drawn[2] == 0 and 3 < drawn[0] / drawn[1] < 5
+
+
+def test_the_scale_of_the_qualities_does_not_change_the_mix(spark):
+    docs = documents(spark, ["word " * (1 + n % 7) for n in range(3000)])
+    small, large = (plan_mix(docs, F.lit(1), budget=0.5, quality=F.lit(2.0**power)) for power in (-20, 60))
+    assert column(small, "taken") == column(large, "taken")
+    assert sum(column(large, "taken")) == pytest.approx(large.first().target, abs=4)
