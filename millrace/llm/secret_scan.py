@@ -77,6 +77,8 @@ def scan_secrets(
     A null or empty text has an empty array. Each row is scanned alone and whole, whatever its ``doc_id``. An empty
     table gives an empty one, and ``secrets`` replaces an input column of that name.
     """
+    if window < 1:
+        raise ValueError("A window needs at least one character.")
     kinds = F.array(*(F.lit(finder.kind) for finder in (*patterns, *classes)))
 
     def named(span: Column) -> Column:
@@ -92,30 +94,39 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` consecutive characters of a candidate.
 
     That is ``log2(window) - mass / window``, where ``mass`` is the sum of ``n * log2(n)`` over the characters' counts.
-    Each step changes only the counts of the character that enters the window and of the one that leaves it.
+    Each step changes only the counts of the character that enters the window and of the one that leaves it. As a step
+    has to copy the array of counts, they are packed as the digits of a few 64-bit numbers.
     """
     masses = F.lit([n * math.log2(max(n, 1)) for n in range(window + 1)])
+    base, digits = window + 1, 63 // window.bit_length()
+    numbers = F.lit([code // digits for code in range(_CODES)])
+    units = F.lit([base ** (code % digits) for code in range(_CODES)]).cast("array<bigint>")
 
-    def change(count: Column, by: int) -> Column:
+    def counter_of(character: Column) -> Column:
+        code = F.ascii(character) - _LOWEST_CODE
+        return _struct(number=F.get(numbers, code), unit=F.get(units, code))
+
+    def change(counts: Column, counter: Column, by: int) -> Column:
+        count = (F.call_function("div", F.get(counts, counter["number"]), counter["unit"]) % base).cast("int")
         return F.coalesce(F.get(masses, count + by) - F.get(masses, count), F.lit(0.0))
 
-    def least_mass(codes: Column) -> Column:
-        def step(entering: Column, position: Column) -> Column:
-            leaving = F.coalesce(F.get(codes, position - window), F.lit(-1))
-            return _struct(entering=entering, leaving=leaving, full=position >= window - 1)
+    def unit_in(number: Column, counter: Column) -> Column:
+        return F.when(number == counter["number"], counter["unit"]).otherwise(0)
 
-        def slide(old: Column, move: Column) -> Column:
-            entering, leaving, counts = move["entering"], move["leaving"], old["counts"]
-            gained = change(F.get(counts, entering), 1) + change(F.get(counts, leaving), -1)
-            mass = old["mass"] + F.when(entering == leaving, 0.0).otherwise(gained)
-            counts = F.transform(counts, lambda n, i: n + (i == entering).cast("int") - (i == leaving).cast("int"))
-            return _struct(counts=counts, mass=mass, least=F.least(old["least"], F.when(move["full"], mass)))
+    def slide(old: Column, move: Column) -> Column:
+        entering, leaving, counts = move["entering"], move["leaving"], old["counts"]
+        gained = change(counts, entering, 1) + change(counts, leaving, -1)
+        mass = old["mass"] + F.when(entering == leaving, 0.0).otherwise(gained)
+        counts = F.transform(counts, lambda packed, at: packed - unit_in(at, leaving) + unit_in(at, entering))
+        return _struct(counts=counts, mass=mass, least=F.least(old["least"], F.when(leaving.isNotNull(), old["mass"])))
 
-        empty = _struct(counts=F.array_repeat(F.lit(0), _CODES), mass=F.lit(0.0), least=F.lit(math.inf))
-        return F.aggregate(F.transform(codes, step), empty, slide)["least"]
+    def least_mass(counters: Column) -> Column:
+        moves = F.transform(counters, lambda own, at: _struct(entering=own, leaving=F.get(counters, at - window)))
+        zeros = F.array_repeat(F.lit(0).cast("bigint"), math.ceil(_CODES / digits))
+        empty = _struct(counts=zeros, mass=F.lit(0.0), least=F.lit(math.inf))
+        return F.aggregate(moves, empty, slide, lambda last: F.least(last["least"], last["mass"]))
 
-    characters = F.transform(F.split(candidate, ""), lambda character: F.ascii(character) - _LOWEST_CODE)
-    return math.log2(window) - let(characters, least_mass) / window
+    return math.log2(window) - let(F.transform(F.split(candidate, ""), counter_of), least_mass) / window
 
 
 def _struct(**fields: Column) -> Column:

@@ -48,10 +48,13 @@ def test_known_forms_are_found_where_plain_python_finds_them(spark, corpus_dir,
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(s.startswith(k) for s in expected) for k in KINDS]
 
 
-def test_the_sliding_entropy_equals_that_of_the_best_window(spark):
-    candidates = ["a" * 20, "+z" * 15, *(made_up(string.ascii_letters[: n // 3], n) for n in range(20, 120, 7))]
-    expected = [max(entropy(text[at : at + 20]) for at in range(len(text) - 19)) for text in candidates]
-    assert evaluate(spark, lambda text: peak_entropy(text, 20), candidates) == pytest.approx(expected, abs=1e-9)
+@pytest.mark.parametrize("window", [1, 20, 127])
+def test_the_sliding_entropy_equals_that_of_the_best_window(spark, window):
+    alphabet = string.ascii_letters + string.digits + "+/_-"
+    candidates = ["+z" * window, *(character * (window + extra) for character in alphabet for extra in (0, 2))]
+    candidates += [made_up(alphabet[: 6 + extra // 2], window + extra) for extra in range(0, 120, 7)]
+    expected = [max(entropy(text[at : at + window]) for at in range(len(text) - window + 1)) for text in candidates]
+    assert evaluate(spark, lambda text: peak_entropy(text, window), candidates) == pytest.approx(expected, abs=1e-9)
 
 
 def test_random_strings_are_judged_by_their_class_unless_allowed(spark):
