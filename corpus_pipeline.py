@@ -4,7 +4,7 @@ Each stage takes all that its predecessor kept and is saved as Parquet, so a los
 only. The stages pass on every column of their input, whatever its name; ``n_chars`` follows the text where they edit
 it. An empty table stays empty. The operators in ``millrace.llm`` say what becomes of nulls, ties and repeated rows.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT_DIR [--after STAGE]
 """
 
 import argparse
@@ -20,6 +20,7 @@ from millrace.llm.quality_rules import apply_quality_rules
 from millrace.llm.queries import source_weight
 from millrace.llm.tables import BENCHMARK, DOCUMENTS
 from millrace.session import build_session, size_shuffles
+from millrace.sources import files
 from millrace.sources.workspace import output_folder, save_table
 
 
@@ -57,14 +58,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, saving each under its name, and return the mix."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for name, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, after: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, saving each under its name, and return the mix.
+
+    To take up a run that broke off, name in ``after`` the last stage that it saved in ``output_dir``.
+    """
+    names = [name for name, _ in STAGES]
+    remaining = STAGES[names.index(after) + 1 :] if after else STAGES
+    docs = _finished(spark, output_folder(spark, output_dir, after)) if after else DOCUMENTS.read(spark, sf_dir)
+    for name, stage in remaining:
         docs = save_table(stage(spark, docs, sf_dir), output_folder(spark, output_dir, name))
     return docs
 
 
+def _finished(spark: SparkSession, folder: str) -> DataFrame:
+    """A stage's saved table. One whose writing broke off is refused, as it may hold only part of the documents."""
+    if not files.exists(spark, f"{folder}/_SUCCESS"):
+        raise ValueError(f"{folder} holds no finished stage.")
+    return spark.read.parquet(folder)
+
+
 def _essentials(docs: DataFrame) -> DataFrame:
     """The columns that the operators read, and all but the text in ``others``, where no result can replace them."""
     others = (F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns if name != "text")
@@ -84,10 +97,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="the folder for each stage's table")
+    parser.add_argument("--after", choices=list(dict(STAGES)), help="go on from what an earlier run saved for it")
     arguments = parser.parse_args()
     with build_session("millrace corpus pipeline") as spark:
         size_shuffles(spark, arguments.data_dir)
-        print(f"{run(spark, arguments.data_dir, arguments.output_dir).count()} documents in the mix")
+        mix = run(spark, arguments.data_dir, arguments.output_dir, arguments.after)
+        print(f"{mix.count()} documents in the mix")
 
 
 if __name__ == "__main__":

@@ -54,3 +54,14 @@ def test_a_stage_takes_odd_rows_and_passes_foreign_columns_on(spark, tmp_path, n
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     deliver(tmp_path, BENCHMARK, [])
     assert corpus_pipeline.run(spark, deliver(tmp_path, DOCUMENTS, [])).collect() == []
+
+
+def test_a_run_goes_on_only_from_a_finished_stage(spark, tmp_path):
+    saved = frame(spark, DOCUMENTS.schema, [(7, prose(7, 30), "en", "web", 0)])
+    saved.write.parquet(f"{tmp_path}/decontamination")
+    saved.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/line_dedup")
+
+    mix = corpus_pipeline.run(spark, f"{tmp_path}/unread", str(tmp_path), after="decontamination")
+    assert mix.select("doc_id", "epoch").collect() == [(7, 1)]
+    with pytest.raises(ValueError, match="no finished stage"):
+        corpus_pipeline.run(spark, f"{tmp_path}/unread", str(tmp_path), after="line_dedup")
