@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import queries
-from millrace.llm.mixing import expand_mix, plan_mix
+from millrace.llm.mixing import _keyed, expand_mix, plan_mix
 from millrace.llm.tables import DOCUMENTS
 from tests.building import frame, stored_rows
 from tests.llm.corpus import SCHEMA, by_id, column, documents, prose, words
@@ -66,3 +66,12 @@ def test_the_scale_of_the_qualities_does_not_change_the_mix(spark):
     small, large = (plan_mix(docs, F.lit(1), budget=0.5, quality=F.lit(2.0**power)) for power in (-20, 60))
     assert column(small, "taken") == column(large, "taken")
     assert sum(column(large, "taken")) == pytest.approx(large.first().target, abs=4)
+
+
+def test_the_histograms_cut_each_source_where_sorting_all_of_its_keys_does(spark):
+    docs = frame(spark, SCHEMA, [(n, prose(n, 1 + n % 9), "hot" if n % 3 else f"site{n % 4}") for n in range(6000)])
+    planned, words_before = by_id(plan_mix(docs, F.lit(1), budget=0.3)), Counter()
+    for draw in _keyed(docs, None, 0).orderBy("key").collect():
+        row = planned[draw.row.doc_id]
+        assert row.copies == (words_before[row.source] + row.size / 2 <= round(row.target))
+        words_before[row.source] += row.size
