@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions import categories, clock
 from millrace.functions.genres import GENRES, distinct_genres, genre_bits, genre_mentions, has_genre
 from millrace.functions.parsing import nan_to_null
+from millrace.operators.counting import ROWS_PER_TASK, partial_counts
 from millrace.operators.joins import lookup
 from millrace.operators.ordered import max_before
 from millrace.operators.ranking import percentage, top, top_per_group, with_total
@@ -256,22 +257,29 @@ def cohort_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
-def calendar_totals(ratings: DataFrame) -> DataFrame:
+def calendar_totals(ratings: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Ratings and exact distinct users by year, half of the year and band, with 'All' for every subtotal.
 
     A cube with a distinct count would shuffle each rating eight times. The eight combinations of half
-    and band are columns here, so only the year needs a second copy.
+    and band are columns here, so only the year needs a second copy, which is made after the shuffle.
+    A task holds the users of about ``rows_per_task`` ratings, however large the table is.
     """
     cells = list(product(categories.HALF_YEARS, categories.RATING_BANDS))
+    positions = [
+        F.when((F.col("time_of_year") == half) & (F.col("rating_group") == band), position)
+        for position, (half, band) in enumerate(cells)
+    ]
     in_cell = [
-        F.count_if((F.col("time_of_year") == half) & (F.col("rating_group") == band)).alias(f"{half} {band}")
-        for half, band in cells
+        F.sum(F.when(F.col("cell") == position, F.col("count")).otherwise(0)).alias(f"{half} {band}")
+        for position, (half, band) in enumerate(cells)
     ]
-    year_label = F.when(F.grouping("year") == 1, _ALL).otherwise(F.col("year").cast("string"))
+    placed = classified(ratings).select("user_id", "year", F.coalesce(*positions).alias("cell"))
+    year_labels = F.array(F.nvl(F.col("year").cast("string"), F.lit("Unknown")), F.lit(_ALL))
     per_user = (
-        classified(ratings)
-        .groupingSets([["user_id", "year"], ["user_id"]], "user_id", "year")
-        .agg(F.nvl(year_label, F.lit("Unknown")).alias("year_label"), *in_cell)
+        partial_counts(placed, "user_id", rows_per_task)
+        .withColumn("year_label", F.explode(year_labels))
+        .groupBy("user_id", "year_label")
+        .agg(*in_cell)
     )
 
     def subtotal(half: str, band: str) -> Column:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators import ordered, ranking
+from millrace.operators.counting import partial_counts
 from millrace.operators.joins import BROADCAST_LIMIT, HotKeys, Lookup, lookup
 from millrace.operators.nearest import with_nearest_site
 from millrace.operators.regression import least_squares, ridge_per_group
@@ -194,3 +195,15 @@ def test_the_nearest_site_is_found_in_dense_towns_and_from_far_away(spark):
         expected.append((*point, label, distance))
     tables = frame(spark, "x double, y double", points), frame(spark, "x double, y double, label long", sites)
     assert_same_rows(rows(with_nearest_site(*tables, leaf_sites=20)), expected)
+
+
+def test_partial_counts_keep_every_row_and_thin_out_a_hot_key(spark):
+    values = [(7 if n % 2 else n or None, n % 3 or None) for n in range(20_000)]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "250"}):
+        counts = partial_counts(frame(spark, "key bigint, kind int", values).coalesce(1), "key", rows_per_task=1000)
+        found = rows(counts.withColumn("task", F.spark_partition_id()))
+    assert Counter((key, kind) for key, kind, count, _ in found for _ in range(count)) == Counter(values)
+    assert len({(key, task) for key, _, _, task in found}) == len({key for key, _ in values})
+    # Each of the twenty parts passes on the hot key's three kinds once.
+    assert sum(key == 7 for key, *_ in found) == 20 * 3
+    assert max(Counter(task for *_, task in found).values()) <= 1000

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from millrace.plans.ratings import queries as ratings
+from millrace.plans.ratings.reports import calendar_totals
 from millrace.plans.taxi import queries as taxi
 from millrace.plans.tweets import queries as tweets
 from tests.comparing import physical_plan
@@ -51,3 +52,12 @@ def test_top_lists_need_no_full_sort(spark, tiny_dir, query):
 @pytest.mark.parametrize("query", [tweets.tweet_daily_top_cells, ratings.top_movies_per_genre])
 def test_top_lists_per_group_are_cut_before_the_shuffle(spark, tiny_dir, query):
     assert re.search(r"row_number\(\), 10, Partial", physical_plan(query(spark, tiny_dir)))
+
+
+@pytest.mark.parametrize("millions", [10, 40])
+def test_subtotals_hold_the_users_of_a_million_ratings_per_task(spark, millions):
+    many = spark.range(millions * 10**6).selectExpr("id AS user_id", "id % 10 / 2 AS rating", "id AS rated_at")
+    plan = physical_plan(calendar_totals(many))
+    order = steps(plan)
+    assert re.findall(r"hashpartitioning\(user_id.*, (\d+)\)", plan) == [str(millions)]
+    assert order.index("Exchange") < order.index("HashAggregate")

@@ -6,6 +6,7 @@ import pytest
 
 from millrace.plans.ratings import queries, reports, sql
 from millrace.plans.ratings.job import rating_analysis_job
+from millrace.session import configured
 from millrace.sources.tables import MOVIES, RATINGS
 from tests.building import deliver, frame, saved_csv
 from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_rows
@@ -122,6 +123,12 @@ def test_subtotals_add_up_ratings_but_not_users(spark, few_ratings):
     assert expected.items() <= found.items() and sum(count for count, _ in found.values()) == 8 * 6
 
 
+def test_subtotals_are_the_same_when_ratings_are_counted_in_many_parts(spark, sample_dir):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        found = reports.calendar_totals(RATINGS.read(spark, sample_dir), rows_per_task=1000)
+        assert_matches_sql(found, sql.CALENDAR_TOTALS, sample_dir)
+
+
 def test_every_change_of_mind_is_a_move(spark, tmp_path):
     there_and_back = [(1, 1, 1.0, 0), (1, 1, 5.0, 10), (1, 1, 5.0, 10), (1, 1, None, 11), (1, 1, 1.0, 10**6)]
     in_one_second, once = [(2, 1, 4.0, 7), (2, 1, 3.0, 7)], (2, 2, 1.0, 8)
