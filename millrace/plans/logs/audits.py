Stop reshuffling log text in block_histories

Symptom: block_histories wrote and read 198 MB of shuffle for a 20 MB log.
Evidence: Dropping resent lines shuffled all text (38 MB), grouping shuffled it again for every block named (133 MB), and merging the minutes took 27 MB.
Fix: Short lines travel once as plain text and are deduplicated and parsed in their block's minute; long lines are parsed first and send only a head and a rank to their blocks; minutes go on as narrow rows.
Effect: at 1 GB of input CPU 452 -> 325 s, shuffle 2.04 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.29 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 134 -> 34 MB; at 6 GB of input CPU 1250 -> 1073 s, shuffle 12.45 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.77 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 369 -> 34 MB; with hot keys, at 1 GB of input CPU 336 -> 328 s, shuffle 2.04 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.29 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 134 -> 34 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import clock, logtext
@@ -15,6 +15,9 @@ from millrace.sources.workspace import materialize
 
 LIMITS_TO_COMPARE = (LATENESS_SECONDS, 30, 60, 300, 900, 1800, 3600)
 
+# The most characters of a line that are copied to each block it names. Results don't depend on it.
+_HEAD_LENGTH = 256
+
 
 def _arrivals(lines: DataFrame, batch_seconds: int, *columns: str) -> DataFrame:
     """Timed lines with the seconds that they are ``behind`` the latest event of all earlier batches, if any."""
@@ -113,24 +116,62 @@ def block_histories(lines: DataFrame) -> DataFrame:
     A resent line counts once, and lines of the same second are in the order of their texts. Lines are sorted minute
     by minute and reduced to their actions, so no task gets all the text about a much-mentioned block.
     """
-    line, time = F.col("line"), F.col("event_time")
-    event = F.struct(time, line, logtext.action(line).alias("action")).alias("event")
+    whole_lines = F.transform(F.collect_set("line"), lambda line: _event(line, F.lit(0)))
     minutes = (
-        select_once(timed(lines.select("line").distinct(), "line"), line, event, logtext.all_hosts(line).alias("hosts"))
-        .withColumn("block_id", F.explode(logtext.all_blocks(line)))
-        .groupBy("block_id", clock.floor_to(F.unix_seconds("event.event_time"), 60).alias("minute"))
-        .agg(F.sort_array(F.collect_list("event")).alias("events"), _all_distinct("hosts").alias("hosts"))
+        _block_mentions(lines)
+        .groupBy("block_id", clock.floor_to(F.unix_seconds("event_time"), 60).alias("minute"))
+        .agg(F.sort_array(F.concat(whole_lines, F.collect_list("event"))).alias("events"))
+        .select(
+            "block_id",
+            F.array_min("events.event_time").alias("first"),
+            F.array_max("events.event_time").alias("last"),
+            F.array_distinct(F.flatten("events.hosts")).alias("hosts"),
+            F.col("events.action").alias("actions"),
+        )
+        # A block's minutes are in different tasks, so gathering them before the shuffle would only widen the rows.
+        .repartition("block_id")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("minute", F.col("events.action").alias("actions"))))
+    in_order = F.sort_array(F.collect_list(F.struct("first", "actions")))
     return minutes.groupBy("block_id").agg(
-        F.min(F.array_min("events.event_time")).alias("first_time"),
-        F.max(F.array_max("events.event_time")).alias("last_time"),
-        F.sum(F.size("events")).alias("line_count"),
+        F.min("first").alias("first_time"),
+        F.max("last").alias("last_time"),
+        F.sum(F.size("actions")).alias("line_count"),
         F.size(_all_distinct("hosts")).cast("bigint").alias("host_count"),
         F.flatten(in_order["actions"]).alias("actions"),
     )
 
 
+def _block_mentions(lines: DataFrame) -> DataFrame:
+    """A row for each ``block_id`` in each timed line, with the ``event_time`` and either the ``line`` or its ``event``.
+
+    A short line is smallest as plain text, and its resent copies are left in. A long one may name hundreds of blocks,
+    so it is parsed here, once, and a rank stands in for the text that would otherwise be copied to all of them.
+    """
+    line = F.col("line")
+    texts, is_long = lines.select(line).where(line.contains("blk_")), F.length(line) > _HEAD_LENGTH
+    shared = "event_time", logtext.all_blocks(line).alias("blocks")
+    rank = F.row_number().over(Window.partitionBy(_head(line)).orderBy(line))
+    short = timed(texts.where(~is_long), "line").select(*shared, line)
+    long = select_once(timed(texts.where(is_long).distinct(), "line"), *shared, _event(line, rank).alias("event"))
+    mentions = short.unionByName(long, allowMissingColumns=True)
+    return mentions.select(F.explode("blocks").alias("block_id"), "event_time", "line", "event")
+
+
+def _head(line: Column) -> Column:
+    return F.substring(line, 1, _HEAD_LENGTH)
+
+
+def _event(line: Column, rank: Column) -> Column:
+    """What a history needs of a line. With its ``rank`` among the lines of one head, it sorts by time and text."""
+    return F.struct(
+        logtext.event_time(line).alias("event_time"),
+        _head(line).alias("head"),
+        rank.alias("rank"),
+        logtext.action(line).alias("action"),
+        logtext.all_hosts(line).alias("hosts"),
+    )
+
+
 def _all_distinct(arrays: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 

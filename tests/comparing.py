@@ -2,12 +2,13 @@
 
 import io
 import math
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT[]": "array<bigint>", "VARCHAR[]": "array<string>"}
 
@@ -44,6 +45,19 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_bytes(spark: SparkSession, query: Callable[[], DataFrame]) -> int:
+    """The bytes written to shuffles while ``query`` is built and run, those for its work tables included."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    query().write.format("noop").mode("overwrite").save()
+    return so_far() - before
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.ui.showConsoleProgress": "false",
+        # Keep the shuffle counters current after every task.
+        "spark.ui.liveUpdate.period": "0",
         "spark.log.level": "ERROR",
     }
     with build_session("millrace tests", conf) as session:

@@ -1,12 +1,14 @@
 """The log reports against their SQL, with all lines arriving together, and on made-up lines worked out by hand."""
 
+import random
+
 import pytest
 
 from millrace.plans.logs import audits, queries, reports, sql
 from millrace.plans.logs.job import log_monitor_job
 from millrace.sources.tables import BLOCK_LABELS, LOG_LINES
 from tests.building import at, deliver, deliver_lines, frame, log_line, stored_rows
-from tests.comparing import assert_matches_sql, assert_same_rows, rows, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows, shuffled_bytes, sql_rows
 
 STATEMENTS = {
     log_monitor_job: sql.LOG_MONITOR,
@@ -99,3 +101,30 @@ def test_a_history_has_every_line_that_names_the_block_once_and_in_order(spark,
         ("blk_1", at(5), at(90), 3, 2, ["opening", "sealed", "dropped"]),
         ("blk_2", at(90), at(90), 1, 0, ["dropped"]),
     ]
+
+
+def test_lines_of_one_second_are_ordered_by_their_whole_text_however_long(spark, tmp_path):
+    # Made up for the test: the lines differ only after a long common start, and their lengths straddle the head's.
+    texts = [
+        log_line(5, f"{action}{length} blk_1 10.0.0.{length} blk_{length % 3}", level="é" * length)
+        for length in (*range(170, 250, 3), 400)
+        for action in ("sent", "Sent", "dropped")
+    ]
+    starts = [texts[-1].replace("é", "blk_1", 1)[:length] for length in (255, 256, 257, 258)]
+    with_tab = [text.replace(" 200005", "\t200006") for text in (texts[0], texts[-1])]
+    data_dir = deliver_lines(tmp_path, *with_tab, *texts, *starts, *reversed(texts))
+    assert_matches_sql(queries.block_histories(spark, data_dir), sql.BLOCK_HISTORIES, data_dir)
+
+
+def test_histories_skip_missing_untimed_and_blockless_lines(spark):
+    # Broken lines, made up for the test.
+    broken = [None, "", "blk_1", "blk_1 " * 99, "250231 200000 blk_1", log_line(0, "sent blk_"), log_line(0)]
+    lines = frame(spark, "line string", zip([*broken, "250331 200000 blk_1"] * 2))
+    assert rows(audits.block_histories(lines)) == [("blk_1", at(0), at(0), 1, 0, [""])]
+
+
+def test_a_line_is_not_shuffled_whole_for_each_of_its_blocks(spark):
+    chance = random.Random(1)
+    blocks = [[f"blk_{chance.getrandbits(63)}" for _ in range(2000)] for _ in range(2)]
+    lines = frame(spark, "line string", [(log_line(0, "dropped " + " ".join(named)),) for named in blocks])
+    assert shuffled_bytes(spark, lambda: audits.block_histories(lines)) < 500 * sum(map(len, blocks))
