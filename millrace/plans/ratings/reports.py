Shuffle ratings once, by user, in rater_profiles

Symptom: rater_profiles wrote and read 188 MB of shuffle for about 35 MB of ratings and movies.
Evidence: Adding up per user and movie left 4,485,592 of 4,500,000 rows but widened them (117 MB), and scattered each user so that 1.4 million wide partial profiles followed (71 MB).
Fix: Narrow rating rows are shuffled once by user and both groupings finish there; a count of user ids first finds the users too large for one task, whose ratings are still added up in steps.
Effect: at 1 GB of input CPU 324 -> 323 s, shuffle 2.11 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 604 -> 361 MB; at 6 GB of input CPU 1757 -> 1385 s, shuffle 21.01 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.84 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 875 -> 673 MB; with hot keys, at 1 GB of input CPU 271 -> 344 s, shuffle 1.60 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.78 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 503 -> 328 MB.

@@ -13,10 +13,11 @@ from millrace.functions import categories, clock
 from millrace.functions.genres import GENRES, distinct_genres, genre_bits, genre_mentions, has_genre
 from millrace.functions.parsing import nan_to_null
 from millrace.operators.counting import ROWS_PER_TASK, partial_counts
-from millrace.operators.joins import lookup
+from millrace.operators.joins import HotKeys, lookup
 from millrace.operators.ordered import max_before
 from millrace.operators.ranking import percentage, top, top_per_group, with_total
 from millrace.operators.sketches import distinct_sketch
+from millrace.session import shuffle_tasks
 
 MIN_RATINGS = 100
 
@@ -216,13 +217,30 @@ def user_class_counts(per_user: DataFrame) -> DataFrame:
 
 
 def user_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per user: ratings, distinct movies, mean rating, first and last date, class and most-rated genre."""
+    """Per user: ratings, distinct movies, mean rating, first and last date, class and most-rated genre.
+
+    Adding up per user and movie before a shuffle would widen the rows and merge few, so ratings are shuffled once,
+    by user. Only those of users with too many for one task are added up in steps, first by movie.
+    """
+    day = F.floor(F.col("rated_at") / clock.DAY).alias("day")
+    rated = _with_genre_bits(ratings, movies, "left").select("rating", day, "user_id", "movie_id", "genre_bits")
+    # A task holds the partial and the final totals of both groupings, so it gets a third of the usual share.
+    tasks = 3 * shuffle_tasks(ratings.sparkSession)
+    hot_users = HotKeys.of(ratings, "user_id").slices
+    if hot_users is None:
+        return _profiles(rated.repartition(tasks, "user_id"))
+    hot, others = (rated.join(F.broadcast(hot_users), "user_id", how) for how in ("left_semi", "left_anti"))
+    return _profiles(others.repartition(tasks, "user_id")).union(_profiles(hot))
+
+
+def _profiles(rated: DataFrame) -> DataFrame:
     count = F.col("rating_count")
     per_genre = F.array(*(F.sum(F.when(has_genre("genre_bits", genre), count)) for genre in GENRES))
+    # As a double, since the day of the lowest times begins outside the 64-bit range.
+    midnight = F.col("day").cast("double") * clock.DAY
     return (
-        _with_genre_bits(ratings, movies, "left")
-        .groupBy("user_id", "movie_id", "genre_bits")
-        .agg(*_totals(), F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
+        rated.groupBy("user_id", "movie_id", "genre_bits")
+        .agg(*_totals(), F.min(midnight).alias("first"), F.max(midnight).alias("last"))
         .groupBy("user_id")
         .agg(
             *_count_and_mean(),

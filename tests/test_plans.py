@@ -5,7 +5,7 @@ import re
 import pytest
 
 from millrace.plans.ratings import queries as ratings
-from millrace.plans.ratings.reports import calendar_totals
+from millrace.plans.ratings.reports import calendar_totals, user_profiles
 from millrace.plans.taxi import queries as taxi
 from millrace.plans.tweets import queries as tweets
 from tests.comparing import physical_plan
@@ -61,3 +61,14 @@ def test_subtotals_hold_the_users_of_a_million_ratings_per_task(spark, millions)
     order = steps(plan)
     assert re.findall(r"hashpartitioning\(user_id.*, (\d+)\)", plan) == [str(millions)]
     assert order.index("Exchange") < order.index("HashAggregate")
+
+
+@pytest.mark.parametrize(
+    ("user", "shuffles"),
+    [("id % 1000", ["user_id"]), ("if(id % 5 = 0, 0, id)", ["user_id", "user_id, movie_id, genre_bits", "user_id"])],
+    ids=["even users", "one hot user"],
+)
+def test_profiles_take_one_shuffle_and_spread_only_hot_users_by_movie(spark, user, shuffles):
+    rated = spark.range(9000).selectExpr(f"{user} AS user_id", "id % 99 AS movie_id", "3D AS rating", "id AS rated_at")
+    plan = physical_plan(user_profiles(rated, spark.range(99).selectExpr("id AS movie_id", "'War' AS genres")))
+    assert re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan)) == shuffles

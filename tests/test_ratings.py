@@ -105,6 +105,21 @@ def test_profiles_leave_out_what_is_unknown(spark, few_ratings):
     ]
 
 
+@pytest.mark.parametrize("bystanders", [0, 1000], ids=["as hot users", "as ordinary users"])
+def test_profiles_count_missing_ids_repeats_and_impossible_times(spark, bystanders):
+    # Broken rows, made up for the test.
+    odd = [(None, 1, 4.0, -1), (None, None, 2.0, 86_399), (1, 2, float("nan"), -(2**63)), (1, None, None, 0)] * 2
+    odd += [(2, 1, 1.0, 86_400), (2, 1, 2.0, 2**63 - 1)]
+    ratings = frame(spark, RATINGS.schema, odd + [(10 + user, 1, 3.0, 0) for user in range(bystanders)])
+    movies = frame(spark, MOVIES.schema, [(1, "A", None), (2, "B", "War"), (2, "B", "Drama|War"), (None, "C", "War")])
+    expected = [
+        (None, 4, 2, 3, date(1969, 12, 31), date(1970, 1, 1), "Infrequent Rater", None),
+        (1, 6, 3, None, None, date(1970, 1, 1), "Infrequent Rater", "War"),
+        (2, 2, 1, 1.5, date(1970, 1, 2), None, "Infrequent Rater", None),
+    ]
+    assert_same_rows(rows(reports.user_profiles(ratings, movies).where("nvl(user_id, 0) < 10")), expected)
+
+
 def test_half_of_the_first_cohort_returns(spark, few_ratings):
     found = sorted(rows(queries.rater_cohort_activity(spark, few_ratings)))
     assert found == [(2001, 2001, 2, 2, 100), (2001, 2002, 1, 2, 50), (2004, 2004, 1, 1, 100)]
